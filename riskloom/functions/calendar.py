@@ -2,9 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import column, kind_of
+
 SATURDAY = 5
 
 CALENDAR_COLUMNS = (
@@ -17,15 +19,16 @@ CALENDAR_COLUMNS = (
 )
 
 
-def wall_clock(time: Column, *, lenient: bool = False) -> Column:
-    """Text or a timestamp as the time that was written; an offset such as +03:00 is ignored.
+def wall_clock(table: DataFrame, name: str, *, lenient: bool = False) -> Column:
+    """A text or time column as the time that was written; an offset such as +03:00 is ignored.
 
     Unreadable text fails the job, or becomes null if `lenient`.
     """
+    time = column(name)
     parsed = time.try_cast("timestamp_ntz")
-    if lenient:
+    if lenient or kind_of(table.schema[name].dataType) == "time":
         return parsed
-    complaint = F.concat(F.lit("Unreadable time: "), time.cast("string"))
+    complaint = F.concat(F.lit(f"Unreadable time in {name}: "), time)
     return F.coalesce(parsed, F.when(time.isNotNull(), F.raise_error(complaint)))
 
 

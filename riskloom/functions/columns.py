@@ -13,6 +13,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from riskloom.schemas import ROW_IDS
+
 
 def quoted(name: str) -> str:
     """The name as an SQL identifier, whatever dots, spaces or backticks it holds."""
@@ -52,6 +54,11 @@ def numeric_columns(table: DataFrame) -> list[str]:
     return [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
 
 
+def row_ids(table: DataFrame) -> list[str]:
+    """Names of the columns that say which record, delivery or transaction a row is."""
+    return [name for name in ROW_IDS if name in table.columns]
+
+
 def text_columns(table: DataFrame) -> list[str]:
     """Names of the string columns, in table order."""
     return [field.name for field in table.schema if isinstance(field.dataType, StringType)]

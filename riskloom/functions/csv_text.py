@@ -43,9 +43,9 @@ def is_decimal(field: Column) -> Column:
 
 
 def parse_field(field: Column, data_type: DataType) -> Column:
-    """The field as `data_type`; null if it is empty or does not fit the type."""
+    """The field as `data_type`; null if it does not fit."""
     if isinstance(data_type, StringType):
-        return F.when(field != "", field)
+        return field
     if isinstance(data_type, IntegralType):
         return F.when(field.rlike(_INTEGER), field.try_cast(data_type))
     if is_floating(data_type):

@@ -1,6 +1,7 @@
 """K-means over some coordinate columns: from seeded starts, or from no seed at all."""
 
 from collections.abc import Mapping, Sequence
+from itertools import batched, product
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -8,8 +9,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.ml.layout import fixed_layout
+from riskloom.operators.cleaning import is_complete
 from riskloom.session import map_concurrently
-from riskloom.sources.scratch import cached
 
 # Cluster id to position.
 Centres = Mapping[int, Sequence[float]]
@@ -17,31 +19,37 @@ Centres = Mapping[int, Sequence[float]]
 STARTS = 10
 MAX_ITERATIONS = 300
 
+# Cells are this many standard deviations wide. If pooling loses more than the tolerated share of
+# a clustering's cost, the clusters are too tight for the cells and the points are used instead.
+_CELL_WIDTH = 1 / 128
+_POOLING_TOLERANCE = 0.001
+
+# A seeded clustering has converged when no more than this share of the points still moves.
+_RESTLESS_SHARE = 0.001
+
 
 class Clustering(NamedTuple):
-    """Centres, and the sum of the points' squared distances to the nearest of them."""
+    """Centres, and the sum of the points' squared distances to their cluster's mean."""
 
     cost: float
     centres: Centres
 
 
-def _distances_sql(coordinates: Sequence[str], centres: Centres) -> str:
-    def squared_distance(centre: Sequence[float]) -> str:
-        gaps = (f"({name} - {float(at)!r}D)" for name, at in zip(coordinates, centre, strict=True))
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+def _nearest(coordinates: Sequence[str], centres: Centres) -> Column:
+    """The struct of the smallest squared `distance` to a centre and that centre's `id`."""
+
+    def candidate(cluster_id: int) -> str:
+        centre = zip(coordinates, centres[cluster_id], strict=True)
+        gaps = (f"({name} - {float(position)!r}D)" for name, position in centre)
+        distance = " + ".join(f"{gap} * {gap}" for gap in gaps)
+        return f"struct({distance} AS distance, {cluster_id} AS id)"
 
-    return f"array({', '.join(squared_distance(centres[no]) for no in sorted(centres))})"
+    return F.expr(f"array_min(array({', '.join(map(candidate, centres))}))")
 
 
 def nearest_centre(coordinates: Sequence[str], centres: Centres) -> Column:
     """The id of the nearest centre, the lowest on ties; null if a coordinate is."""
-    distances = _distances_sql(coordinates, centres)
-    position = F.expr(f"int(array_position({distances}, array_min({distances}))) - 1")
-    return F.get(F.lit(sorted(centres)), position)
-
-
-def _nearest_distance(coordinates: Sequence[str], centres: Centres) -> Column:
-    return F.expr(f"array_min({_distances_sql(coordinates, centres)})")
+    return F.when(is_complete(coordinates), _nearest(coordinates, centres)["id"])
 
 
 def settle(
@@ -49,25 +57,32 @@ def settle(
     coordinates: Sequence[str],
     cluster: Column,
     max_iterations: int = MAX_ITERATIONS,
-) -> Centres:
-    """From a given assignment, move the points to the nearest cluster mean until none moves.
+    restless_share: float = 0.0,
+) -> Clustering:
+    """From a given assignment, keep moving the points to the nearest cluster mean.
 
-    Each iteration is one aggregation. Spark ML's `KMeans` cannot be told where to start.
+    It ends when no more than `restless_share` of the points moved. Each iteration is one
+    aggregation. Spark ML's `KMeans` cannot be told where to start.
     """
+    count = F.count("*")
+    outputs = (
+        count.alias("size"),
+        F.expr("count_if(_now != _before) AS arrivals"),
+        F.array(*map(F.avg, coordinates)).alias("mean"),
+        (count * sum(map(F.var_pop, coordinates))).alias("scatter"),
+    )
     centres: Centres = {}
     previous = F.lit(-1)
-    for _ in range(max_iterations):
-        clusters = (
-            points.select(*coordinates, cluster.alias("_now"), previous.alias("_before"))
-            .groupBy("_now")
-            .agg(F.expr("count_if(_now != _before)"), *map(F.avg, coordinates))
-            .collect()
-        )
-        if not any(arrivals for _, arrivals, *_ in clusters):
+    for iteration in range(max_iterations + 1):
+        assigned = points.select(*coordinates, cluster.alias("_now"), previous.alias("_before"))
+        clusters = sorted(assigned.groupBy("_now").agg(*outputs).collect())
+        moved, total = (sum(row[name] for row in clusters) for name in ("arrivals", "size"))
+        if moved <= restless_share * total or iteration == max_iterations:
             break
-        centres = {cluster_id: mean for cluster_id, _, *mean in clusters}
+        centres = {row["_now"]: row.mean for row in clusters}
         previous, cluster = cluster, nearest_centre(coordinates, centres)
-    return centres
+    occupied = {row["_now"]: centres[row["_now"]] for row in clusters}
+    return Clustering(sum(row.scatter for row in clusters), occupied)
 
 
 def seeded_kmeans(
@@ -78,46 +93,93 @@ def seeded_kmeans(
     starts: int = STARTS,
     max_iterations: int = MAX_ITERATIONS,
 ) -> dict[int, Clustering]:
-    """For each number of clusters in `sizes`, the cheapest of several seeded fits.
+    """For each number of clusters in `sizes`, the best of several seeded starts.
 
-    The fits run side by side over one cached copy of the points. A size gets fewer clusters only
-    if there are too few distinct points, and more clusters never cost more than fewer.
-    """
-    assembler = VectorAssembler(inputCols=list(coordinates), outputCol="features")
-    attempts = [(size, seed + start) for size in sizes for start in range(starts)]
-    with cached(assembler.transform(points).select("features")) as vectors:
+    The many passes of the many starts run on the standardised points pooled into weighted cells,
+    of which there are far fewer. Only the winner is then settled on the points themselves.
 
-        def fit(attempt: tuple[int, int]) -> Clustering:
-            size, start_seed = attempt
-            model = KMeans(k=size, seed=start_seed, maxIter=max_iterations).fit(vectors)
-            centres = sorted(centre.tolist() for centre in model.clusterCenters())
-            return Clustering(model.summary.trainingCost, dict(enumerate(centres)))
+    A size gets fewer clusters only if there are too few distinct points, and more clusters never
+    cost more than fewer.
+    """
+    for cell_width in (_CELL_WIDTH, None):
+        cells, scatter = _pooled(points, coordinates, cell_width)
+        winners = _best_starts(cells, coordinates, sizes, seed, starts, max_iterations)
+        if all(scatter <= _POOLING_TOLERANCE * winner.cost for winner in winners):
+            break
 
-        fits = map_concurrently(points.sparkSession, fit, attempts)
+    def settled(centres: Centres) -> Clustering:
+        start = nearest_centre(coordinates, centres)
+        return settle(points, coordinates, start, max_iterations, _RESTLESS_SHARE)
 
+    finished = map_concurrently(points.sparkSession, settled, [won.centres for won in winners])
     best: dict[int, Clustering] = {}
-    for size in sorted(sizes):
-        own = (fitted for fitted, attempt in zip(fits, attempts) if attempt[0] == size)
-        cheapest = min([*own, *best.values()], key=lambda clustering: clustering.cost)
-        best[size] = _grow(points, coordinates, cheapest, size, max_iterations)
+    for size, own in sorted(zip(sizes, finished)):
+        best[size] = min([own, *best.values()], key=lambda clustering: clustering.cost)
+        while len(best[size].centres) < size:
+            grown = settled(_with_farthest_point(points, coordinates, best[size].centres))
+            if len(grown.centres) <= len(best[size].centres):
+                break
+            best[size] = grown
     return best
 
 
-def _grow(
-    points: DataFrame,
+def _pooled(
+    points: DataFrame, coordinates: Sequence[str], cell_width: float | None
+) -> tuple[DataFrame, float]:
+    """Each cell's mean and `weight`, and the summed squared distances that pooling loses.
+
+    Without a width, only identical points share a cell.
+    """
+    keys = {
+        f"_cell_{no}": F.floor(F.col(name) / cell_width) if cell_width else F.col(name)
+        for no, name in enumerate(coordinates)
+    }
+    count = F.count("*")
+    cells = (
+        points.withColumns(keys)
+        .groupBy(*keys)
+        .agg(
+            count.alias("weight"),
+            (count * sum(map(F.var_pop, coordinates))).alias("scatter"),
+            *(F.avg(name).alias(name) for name in coordinates),
+        )
+    )
+    size, scatter = cells.agg(count, F.sum("scatter")).first()
+    return fixed_layout(cells, size, *keys), scatter
+
+
+def _best_starts(
+    cells: DataFrame,
     coordinates: Sequence[str],
-    clustering: Clustering,
-    size: int,
+    sizes: Sequence[int],
+    seed: int,
+    starts: int,
     max_iterations: int,
-) -> Clustering:
-    """Bring a clustering up to `size` clusters, by giving the worst-served point its own."""
-    while len(clustering.centres) < size:
-        distance = _nearest_distance(coordinates, clustering.centres)
-        farthest = points.orderBy(distance.desc(), *coordinates).select(*coordinates).first()
-        start = dict(enumerate([*clustering.centres.values(), list(farthest)]))
-        centres = settle(points, coordinates, nearest_centre(coordinates, start), max_iterations)
-        if len(centres) <= len(clustering.centres):
-            break
-        cost = points.agg(F.sum(_nearest_distance(coordinates, centres))).first()[0]
-        clustering = Clustering(cost, centres)
-    return clustering
+) -> list[Clustering]:
+    """Per size, the cheapest of its starts. All fits run side by side."""
+    vectors = VectorAssembler(inputCols=list(coordinates), outputCol="features").transform(cells)
+    first_cells = sorted(map(list, cells.select(*coordinates).head(max(sizes, default=0) + 1)))
+
+    # `KMeans` fails if its start finds fewer than k points: when there are no more, or when far
+    # outliers take all the draws of its default two sampling steps.
+    def fit(attempt: tuple[int, int]) -> Clustering:
+        size, start = attempt
+        if len(first_cells) <= size:
+            return Clustering(0.0, dict(enumerate(first_cells)))
+        model = KMeans(
+            k=size, initSteps=size, seed=seed + start, maxIter=max_iterations, weightCol="weight"
+        ).fit(vectors)
+        centres = sorted(centre.tolist() for centre in model.clusterCenters())
+        return Clustering(model.summary.trainingCost, dict(enumerate(centres)))
+
+    fits = map_concurrently(cells.sparkSession, fit, product(sizes, range(starts)))
+    return [min(own, key=lambda fitted: fitted.cost) for own in batched(fits, starts)]
+
+
+def _with_farthest_point(
+    points: DataFrame, coordinates: Sequence[str], centres: Centres
+) -> Centres:
+    """The centres, and one more on the point that they serve worst."""
+    distance = _nearest(coordinates, centres)["distance"]
+    farthest = points.select(*coordinates).orderBy(distance.desc(), *coordinates).first()
+    return dict(enumerate([*centres.values(), list(farthest)]))

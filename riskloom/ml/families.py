@@ -119,8 +119,6 @@ def first_trees(
     if count == model.getNumTrees:
         return model
     # The constructor is public in Spark, but PySpark does not wrap it.
-    jvm, boosted = spark._jvm, model._java_obj
-    trees = jvm.java.util.Arrays.copyOf(boosted.trees(), count)
-    weights = jvm.java.util.Arrays.copyOf(boosted.treeWeights(), count)
-    constructor = jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    constructor = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    trees, weights = model._java_obj.trees()[:count], model._java_obj.treeWeights()[:count]
     return GBTClassificationModel(constructor(model.uid, trees, weights))

@@ -1,18 +1,19 @@
 """Models ready to score. Scoring is row by row, without a shuffle, for tables and streams alike."""
 
+import json
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.functions import credit
 from riskloom.functions.columns import quoted
 from riskloom.ml.families import GRADIENT_BOOSTING
-from riskloom.ml.trees import leaf_sum
+from riskloom.ml.trees import Forest
 from riskloom.operators.checks import require_columns
 from riskloom.operators.cleaning import is_complete
 from riskloom.schemas import RISK, SCORING_FEATURES
@@ -38,7 +39,9 @@ class RiskModel(ABC):
     def score(self, records: DataFrame) -> DataFrame:
         """Add the unrounded `risk`, the four published verdict columns and the `run_id`."""
         run_id = F.lit(self.run.run_id).cast("bigint")
-        return self.with_risk(records).withColumns({**credit.verdict(F.col(RISK)), "run_id": run_id})
+        return self.with_risk(records).withColumns(
+            {**credit.verdict(F.col(RISK)), "run_id": run_id}
+        )
 
 
 def _or_zero(coefficient: float | None) -> float:
@@ -54,13 +57,10 @@ class LinearModel(RiskModel):
         self.weights = {name: _or_zero(w) for name, w in (logged.get("weights") or {}).items()}
         super().__init__(run, self.weights)
 
-    def log_odds(self) -> Column:
-        """The linear score. It still tells records apart where the probability rounds to 0 or 1."""
-        terms = (f"{weight!r}D * {quoted(name)}" for name, weight in self.weights.items())
-        return F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
-
     def _with_probability(self, records: DataFrame, name: str) -> DataFrame:
-        return records.withColumn(name, credit.logistic(self.log_odds()))
+        terms = (f"{weight!r}D * {quoted(feature)}" for feature, weight in self.weights.items())
+        log_odds = F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
+        return records.withColumn(name, credit.logistic(log_odds))
 
 
 class StoredTrees(RiskModel):
@@ -68,15 +68,15 @@ class StoredTrees(RiskModel):
 
     def __init__(self, run: Row, trees: DataFrame):
         super().__init__(run, SCORING_FEATURES)
-        self._leaf_sum, self._tree_count = leaf_sum(trees, self.features)
+        self._forest = Forest(trees, self.features)
 
     def _with_probability(self, records: DataFrame, name: str) -> DataFrame:
         total = F.col(name)
         if self.run.model_type == GRADIENT_BOOSTING.name:
             probability = credit.logistic(total)
         else:
-            probability = F.least(F.greatest(total / self._tree_count, F.lit(0.0)), F.lit(1.0))
-        return records.withColumn(name, self._leaf_sum).withColumn(name, probability)
+            probability = F.least(F.greatest(total / self._forest.size, F.lit(0.0)), F.lit(1.0))
+        return self._forest.with_leaf_sum(records, name).withColumn(name, probability)
 
 
 class SavedPipeline(RiskModel):
@@ -99,19 +99,39 @@ def with_predicted_risk(pipeline: PipelineModel, records: DataFrame, name: str =
 
 def side_by_side(records: DataFrame, models: Sequence[RiskModel], keep: Sequence[str]) -> DataFrame:
     """One row of (`keep`..., `run_id`, `model_type`, `risk`) per record and model, in one scan."""
+    entries = []
     for no, model in enumerate(models):
         records = model.with_risk(records, f"_risk_{no}")
-    risks = {model: F.col(f"_risk_{no}") for no, model in enumerate(models)}
-    return stack_scores(records, risks, keep, RISK)
+        run = (F.lit(model.run.run_id), F.lit(model.run.model_type))
+        entries.append(F.struct(*run, F.col(f"_risk_{no}").alias(RISK)))
+    entry_type = f"struct<run_id: bigint, model_type: string, {RISK}: double>"
+    return records.select(*keep, F.inline(F.array(*entries).cast(f"array<{entry_type}>")))
 
 
-def stack_scores(
-    records: DataFrame, scores: Mapping[RiskModel, Column], keep: Sequence[str], name: str
+def linear_scores(
+    records: DataFrame, models: Sequence[LinearModel], keep: Sequence[str]
 ) -> DataFrame:
-    """One row of (`keep`..., `run_id`, `model_type`, `name`) per record and score expression."""
-    entries = (
-        F.struct(F.lit(model.run.run_id), F.lit(model.run.model_type), score.alias(name))
-        for model, score in scores.items()
+    """One row of (`keep`..., `run_id`, `log_odds`) per record and model, in one scan.
+
+    Log-odds still tell records apart where their probabilities round to 0 or 1. The coefficients
+    are data to one formula, so the generated code stays small for any number of models.
+    """
+    features = list(dict.fromkeys(name for model in models for name in model.features))
+    require_columns(records, features)
+    coefficients = [
+        {
+            "run_id": model.run.run_id,
+            "_intercept": model.intercept,
+            **{f"_weight_{no}": model.weights.get(name, 0.0) for no, name in enumerate(features)},
+        }
+        for model in models
+    ]
+    fields = "".join(f", _weight_{no}: double" for no in range(len(features)))
+    each_model = F.from_json(
+        F.lit(
+            json.dumps(coefficients)
+        ), f"array<struct<run_id: bigint, _intercept: double{fields}>>"
     )
-    entry_type = f"array<struct<run_id: bigint, model_type: string, {name}: double>>"
-    return records.select(*keep, F.inline(F.array(*entries).cast(entry_type)))
+    terms = "".join(f" + _weight_{no} * {quoted(name)}" for no, name in enumerate(features))
+    paired = records.select("*", F.inline(each_model))
+    return paired.selectExpr(*keep, "run_id", f"_intercept{terms} AS log_odds")

@@ -2,11 +2,15 @@
 
 import json
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.param import Param, Params
+from pyspark.ml.pipeline import PipelineSharedReadWrite
 from pyspark.ml.util import DefaultParamsReader, MLReadable, MLWritable, MLWriter
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.session import map_concurrently
+
 
 def setting(name: str, doc: str) -> Param:
     """Declare a Spark ML parameter on a stage class. Its values must be plain JSON."""
@@ -30,26 +34,49 @@ class Persistable(Params, MLReadable, MLWritable):
         return _Reader(cls)
 
 
+def _write_metadata(spark: SparkSession, stage: Params, path: str, **content) -> None:
+    """Spark ML's metadata file. PySpark's own writer runs a Python task per cluster core for it."""
+    metadata = {
+        "class": f"{type(stage).__module__}.{type(stage).__name__}",
+        "uid": stage.uid,
+        "sparkVersion": spark.version,
+        "defaultParamMap": {},
+        **content,
+    }
+    line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(metadata)))
+    line.write.mode("overwrite").text(f"{path}/metadata")
+
+
+def save_pipeline(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Save the stages side by side, for `PipelineModel.load`, in place of any earlier model.
+
+    The list of stages is written last, so a stop before it leaves the earlier model in force.
+    """
+    stages = model.stages
+
+    def save(position: int) -> None:
+        stage = stages[position]
+        folder = PipelineSharedReadWrite.getStagePath(
+            stage.uid, position, len(stages), f"{path}/stages"
+        )
+        stage.write().session(spark).overwrite().save(folder)
+
+    map_concurrently(spark, save, range(len(stages)))
+    listing = {"stageUids": [stage.uid for stage in stages], "language": "Python"}
+    _write_metadata(spark, model, path, paramMap=listing)
+
+
 class _Writer(MLWriter):
     def __init__(self, stage: Persistable):
         super().__init__()
         self.stage = stage
 
     def saveImpl(self, path: str) -> None:
-        stage = self.stage
-        metadata = {
-            "class": f"{type(stage).__module__}.{type(stage).__name__}",
-            "uid": stage.uid,
-            "sparkVersion": self.sparkSession.version,
-            "paramMap": {param.name: value for param, value in stage.extractParamMap().items()},
-            "defaultParamMap": {},
-            "hasTable": stage.table is not None,
-        }
-        if stage.table is not None:
+        stage, has_table = self.stage, self.stage.table is not None
+        if has_table:
             stage.table.write.parquet(f"{path}/table")
-        # `DefaultParamsWriter` would start one Python worker per cluster core for this one line.
-        line = self.sparkSession.range(1, numPartitions=1).select(F.lit(json.dumps(metadata)))
-        line.write.text(f"{path}/metadata")
+        params = {param.name: value for param, value in stage.extractParamMap().items()}
+        _write_metadata(self.sparkSession, stage, path, paramMap=params, hasTable=has_table)
 
 
 class _Reader(DefaultParamsReader):

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from riskloom.functions.calendar import time_literal
 from riskloom.functions.numeric import denoised, percent, round_half_even
 from riskloom.ml import clustering
-from riskloom.ml.layout import fixed_layout
 from riskloom.ml.persistence import Persistable, setting
 from riskloom.operators.encoding import Scale, fit_scales
 from riskloom.operators.quantiles import group_quantiles, numbers_by_column
@@ -100,8 +99,7 @@ class RiskSegmenter(Estimator, Persistable):
         if seed is None:
             centres = _seedless_centres(points, key, k, iterations)
         else:
-            laid_out = fixed_layout(points, count, key)
-            fits = clustering.seeded_kmeans(laid_out, _COORDINATES, [k], seed, starts, iterations)
+            fits = clustering.seeded_kmeans(points, _COORDINATES, [k], seed, starts, iterations)
             centres = fits[k].centres
         clusters = standardised.groupBy(clustering.nearest_centre(_COORDINATES, centres))
         means = {no: mean for no, *mean in clusters.avg(*RFM_COLUMNS).collect()}
@@ -117,7 +115,7 @@ def _seedless_centres(points: DataFrame, key: str, k: int, iterations: int) -> c
     )
     start = F.expr(f"int({k} * _rank DIV {count})").alias("_start")
     with cached(ranked.select(*_COORDINATES, start)) as started:
-        return clustering.settle(started, _COORDINATES, F.col("_start"), iterations)
+        return clustering.settle(started, _COORDINATES, F.col("_start"), iterations).centres
 
 
 class RiskSegmentModel(Model, Persistable):
@@ -186,16 +184,14 @@ def sweep_cluster_counts(
     *,
     seed: int = 42,
     starts: int = clustering.STARTS,
-    key: str = CUSTOMER,
 ) -> DataFrame:
     """One row per number of clusters that the distinct points allow, to choose among them.
 
     `inertia` sums the squared standardised distances to the own cluster's mean.
     """
     count = _checked_count(customers)
-    standardised = _standardised(customers, fit_scales(customers, RFM_COLUMNS))
-    points = fixed_layout(standardised.select(key, *RFM_COLUMNS, *_COORDINATES), count, key)
-    distinct = points.select(*_COORDINATES).distinct().count()
+    points = _standardised(customers, fit_scales(customers, RFM_COLUMNS))
+    distinct = customers.select(*RFM_COLUMNS).distinct().count()
     possible = [size for size in sizes if size <= distinct]
     fits = clustering.seeded_kmeans(points, _COORDINATES, possible, seed, starts)
     return local_table(

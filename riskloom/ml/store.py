@@ -7,11 +7,13 @@ import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.calendar import time_literal
 from riskloom.functions.numeric import is_finite
 from riskloom.ml import runs as run_log
 from riskloom.ml.families import FAMILIES, LOGISTIC_REGRESSION
@@ -60,6 +62,18 @@ class Run:
     started_at: datetime = field(default_factory=utc_now)
 
 
+class Reign(NamedTuple):
+    """The time in which a run was its experiment's best: from `start` up to just before `end`."""
+
+    run: Row
+    start: datetime
+    end: datetime
+
+    def covers(self, time: Column) -> Column:
+        """Whether the time lies within the reign."""
+        return (time >= time_literal(self.start)) & (time < time_literal(self.end))
+
+
 class ModelStore:
     """A folder with the table `model_runs`, and the runs' models in one of three forms.
 
@@ -136,10 +150,12 @@ class ModelStore:
         log.info("Serving run %d (%s, ROC-AUC %.4f)", run.run_id, run.model_type, run.roc_auc)
         return self.load(run)
 
-    def champions(self, experiment: str = SERVED_EXPERIMENT) -> list[Row]:
+    def reigns(self, experiment: str = SERVED_EXPERIMENT) -> list[Reign]:
         """The runs that have been the experiment's best, in the order they took over."""
-        reigning = run_log.champions(self._experiment(experiment)).collect()
-        return sorted(reigning, key=lambda run: run.ended_at)
+        champions = run_log.champions(self._experiment(experiment)).collect()
+        champions.sort(key=lambda run: run.ended_at)
+        ends = [*(run.ended_at for run in champions[1:]), datetime.max]
+        return [Reign(run, run.ended_at, end) for run, end in zip(champions, ends)]
 
     def linear_models(self) -> list[LinearModel]:
         """Every finished logistic run, of any experiment, whose coefficients are in the log."""

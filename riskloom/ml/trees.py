@@ -1,7 +1,8 @@
 """Scoring with trees that are stored as rows of numbered nodes.
 
 Node 1 is the root. Node k sends a record to 2k if its feature is at most the threshold, and
-otherwise to 2k + 1. A node without a feature is a leaf.
+otherwise to 2k + 1. A node without a feature is a leaf. A missing node, like a leaf without a
+finite value, yields 0.
 """
 
 import math
@@ -12,16 +13,93 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# At 32 bytes a node, the most that is broadcast for one model is 256 MB.
-MAX_NODES = 8_000_000
+from riskloom.functions.columns import column
+from riskloom.functions.numeric import finite
+from riskloom.operators.joins import join_lookup
+from riskloom.sources.scratch import materialise
+
+# A model of up to this many nodes, at 32 bytes each, is broadcast.
+BROADCAST_NODES = 4_000_000
+
+
+class Forest:
+    """The trees of one model, as a table of `tree_id` and `nodes`."""
+
+    def __init__(self, trees: DataFrame, features: Sequence[str]):
+        self._trees = trees.select("tree_id", "nodes")
+        self._features = list(features)
+        self.size, nodes = trees.agg(F.count("*"), F.sum(F.size("nodes"))).first()
+        self._local_walk = self._broadcast() if nodes <= BROADCAST_NODES else None
+
+    def with_leaf_sum(self, records: DataFrame, name: str) -> DataFrame:
+        """Add the sum of the leaves that each record reaches."""
+        if self._local_walk is not None:
+            return records.withColumn(name, self._local_walk)
+        return self._walk_by_joins(records, name)
+
+    def _broadcast(self) -> Column:
+        """A forest is far too large for generated code, so Arrow batches walk it with NumPy."""
+        stored = self._trees.toArrow().sort_by("tree_id")["nodes"]
+        forest = self._trees.sparkSession.sparkContext.broadcast(
+            [_as_arrays(tree.as_py(), self._features) for tree in stored]
+        )
+
+        @F.pandas_udf("double")
+        def walk(records: pd.DataFrame) -> pd.Series:
+            cells = np.nan_to_num(records.to_numpy(dtype=np.float64)).ravel()
+            row_starts = np.arange(len(records)) * records.shape[1]
+            total = np.zeros(len(records))
+            for depth, feature, threshold, left_child, leaf_value in forest.value:
+                slot = np.zeros(len(records), dtype=np.intp)
+                for _ in range(depth):
+                    goes_left = cells[row_starts + feature[slot]] <= threshold[slot]
+                    slot = left_child[slot] + ~goes_left
+                total += leaf_value[slot]
+            return pd.Series(total)
+
+        return walk(F.struct(*(column(name).cast("double").alias(name) for name in self._features)))
+
+    def _walk_by_joins(self, records: DataFrame, name: str) -> DataFrame:
+        """For a model of any size: advance all walks one level per join with the node table."""
+        nodes = materialise(
+            self._trees.select("tree_id", F.inline("nodes"))
+            .select(
+                F.array("tree_id", "node_no").alias("_at"), "feature", "threshold", "leaf_value"
+            )
+            .dropDuplicates(["_at"])
+        )
+        tree_ids = F.lit([tree_id for (tree_id,) in self._trees.select("tree_id").collect()])
+        levels = (nodes.agg(F.max(F.col("_at")[1])).first()[0] or 0).bit_length()
+        cells = F.array(*(column(feature).cast("double") for feature in self._features))
+        cell = F.get(
+            "_cells", F.array_position(F.lit(self._features), F.col("feature")).cast("int") - 1
+        )
+        child = 2 * F.col("_at")[1] + F.when(
+            cell <= F.nanvl("threshold", F.lit(None)), 0
+        ).otherwise(1)
+
+        numbered = materialise(records.withColumn("_record", F.monotonically_increasing_id()))
+        walks = numbered.select(
+            "_record", cells.alias("_cells"), F.explode(tree_ids).alias("tree_id")
+        )
+        walks = walks.selectExpr("_record", "_cells", "array(tree_id, 1L) AS _at")
+        leaves = numbered.select("_record", F.lit(0.0).alias(name))
+        for _ in range(levels):
+            reached = materialise(join_lookup(walks, nodes, "_at", "inner"))
+            ended = reached.where("feature IS NULL")
+            leaves = leaves.union(ended.select("_record", finite(F.col("leaf_value"))))
+            walks = reached.where("feature IS NOT NULL").select(
+                "_record", "_cells", F.array(F.col("_at")[0], child).alias("_at")
+            )
+        totals = leaves.groupBy("_record").agg(F.sum(name).alias(name))
+        return numbered.join(totals, "_record").drop("_record")
 
 
 def _as_arrays(nodes: Sequence[dict], features: Sequence[str]) -> tuple:
     """One tree as (depth, feature, threshold, left child, leaf value), indexed by slot.
 
     A right child's slot follows the left one's. A leaf is its own left child and never sends a
-    record right, so all records can take the same number of steps. A missing node, like a leaf
-    without a finite value, yields 0.
+    record right, so all records can take the same number of steps.
     """
     by_number = {node["node_no"]: node for node in reversed(nodes) if node}
     numbers, slots = [1], []
@@ -38,33 +116,3 @@ def _as_arrays(nodes: Sequence[dict], features: Sequence[str]) -> tuple:
             slots.append((0, math.nan, len(numbers), 0.0))
         numbers += [2 * number, 2 * number + 1]
     return (numbers[-1].bit_length() - 1, *map(np.array, zip(*slots)))
-
-
-def leaf_sum(trees: DataFrame, features: Sequence[str]) -> tuple[Column, int]:
-    """The sum of the leaves that a record reaches in all `trees`, and the number of trees.
-
-    A forest is far too large for generated code, so each Arrow batch walks it with NumPy.
-    """
-    nodes = trees.agg(F.sum(F.size("nodes"))).first()[0] or 0
-    if nodes > MAX_NODES:
-        raise ValueError(f"A stored model may have {MAX_NODES} nodes; this one has {nodes}")
-    stored = trees.select("tree_id", "nodes").toArrow().sort_by("tree_id")["nodes"]
-    forest = trees.sparkSession.sparkContext.broadcast(
-        [_as_arrays(tree.as_py(), features) for tree in stored]
-    )
-
-    @F.pandas_udf("double")
-    def walk(records: pd.DataFrame) -> pd.Series:
-        cells = np.nan_to_num(records.to_numpy(dtype=np.float64)).ravel()
-        row_starts = np.arange(len(records)) * records.shape[1]
-        total = np.zeros(len(records))
-        for depth, feature, threshold, left_child, leaf_value in forest.value:
-            slot = np.zeros(len(records), dtype=np.intp)
-            for _ in range(depth):
-                goes_left = cells[row_starts + feature[slot]] <= threshold[slot]
-                slot = left_child[slot] + ~goes_left
-            total += leaf_value[slot]
-        return pd.Series(total)
-
-    record = F.struct(*(F.col(name).cast("double").alias(name) for name in features))
-    return walk(record), len(stored)

@@ -21,7 +21,11 @@ MAX_INDICATORS = 1000
 
 
 def _look_up(
-    table: DataFrame, maps: DataFrame, value_col: str, outputs: Mapping[str, str], null_as: str | None
+    table: DataFrame,
+    maps: DataFrame,
+    value_col: str,
+    outputs: Mapping[str, str],
+    null_as: str | None,
 ) -> DataFrame:
     """For each feature in `outputs`, add the value that `maps` has for the row's category."""
     maps = maps.select("feature", "category", value_col)
@@ -52,7 +56,9 @@ def fit_dictionaries(table: DataFrame, features: Sequence[str]) -> DataFrame:
     be as large as an id column.
     """
     categories = texts_by_feature(table, features).fillna(NULL_CATEGORY).distinct()
-    ranked = with_running_total(categories.withColumn("one", F.lit(1)), "feature", "category", "one")
+    ranked = with_running_total(
+        categories.withColumn("one", F.lit(1)), "feature", "category", "one"
+    )
     return materialise(ranked.select("feature", "category", F.col("weight_before").alias("code")))
 
 

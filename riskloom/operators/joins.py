@@ -18,6 +18,7 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 HOT_KEY_SHARE = 0.002
 
 _SALT = "_salt"
+_SALTS_PER_TASK = 8
 _ROW_OVERHEAD_BYTES = 48
 _FIELD_BYTES = 8
 
@@ -65,11 +66,12 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> Data
     key_hash = F.xxhash64(column(key))
     hot_hashes = rows.select(key_hash.alias("hash")).freqItems(["hash"], HOT_KEY_SHARE).first()[0]
     is_hot = key_hash.isin(hot_hashes)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Salts are hashed to tasks, so it takes several per task to even out the collisions.
+    salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The source partition separates even identical rows and, unlike a random number, is the
     # same when a lost task runs again.
-    salt = F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
+    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         rows.withColumn(_SALT, salt)
         .join(lookup.withColumn(_SALT, every_salt).hint("merge"), [key, _SALT], how)

@@ -44,9 +44,10 @@ def class_weights(labelled: DataFrame, label_col: str = LABEL) -> DataFrame:
     """One row per class with its size and its balanced weight."""
     require_label(labelled, label_col)
     sizes = dict(labelled.dropna(subset=label_col).groupBy(label_col).count().collect())
+    weights = balanced_weights(sizes)
     return local_table(
         labelled.sparkSession,
-        [(label, sizes[label], weight) for label, weight in sorted(balanced_weights(sizes).items())],
+        [(label, sizes[label], weights[label]) for label in sorted(sizes)],
         f"{label_col} int, row_count bigint, class_weight double",
     )
 

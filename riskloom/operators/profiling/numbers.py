@@ -48,7 +48,9 @@ class NumericProfile:
         self._spark = table.sparkSession
         self._numbers = numbers_by_column(table, self.columns)
 
-    def _extended(self, known: DataFrame, fields: StructType, found: Mapping[str, Sequence]) -> DataFrame:
+    def _extended(
+        self, known: DataFrame, fields: StructType, found: Mapping[str, Sequence]
+    ) -> DataFrame:
         """Per-column statistics with more `fields`, null for the columns that `found` lacks."""
         nothing = [None] * len(fields)
         rows = [(*row, *found.get(row.column_name, nothing)) for row in known.collect()]
@@ -242,9 +244,11 @@ class NumericProfile:
             "value_count",
             (low - margin).alias("start"),
             (high - low + 2 * margin).alias("span"),
+            (low == high).alias("constant"),
         )
         start, span = F.col("start"), F.col("span")
-        bin_of_value = F.least(F.floor((F.col("value") - start) * bins / span), F.lit(bins - 1))
+        by_offset = F.least(F.floor((F.col("value") - start) * bins / span), F.lit(bins - 1))
+        bin_of_value = F.when(F.col("constant"), bins // 2).otherwise(by_offset)
         one_count_per_bin = (
             self._beside(spans)
             .groupBy("column_name", bin_of_value.cast("int").alias("bin_no"))

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.calendar import wall_clock, whole_days
-from riskloom.functions.columns import column
 from riskloom.schemas import TIME
 
 
 def time_span(table: DataFrame, time_col: str = TIME) -> DataFrame:
     """One row: the first and last time, and the whole 24-hour periods between them."""
-    time = wall_clock(column(time_col), lenient=True)
+    time = wall_clock(table, time_col, lenient=True)
     first, last = F.min(time), F.max(time)
     return table.agg(
         first.alias("first_time"),
@@ -21,7 +20,7 @@ def time_span(table: DataFrame, time_col: str = TIME) -> DataFrame:
 
 def calendar_counts(table: DataFrame, time_col: str = TIME) -> DataFrame:
     """Row counts by hour, by weekday (Monday is 0), by month and by year, from one scan."""
-    time = wall_clock(column(time_col), lenient=True)
+    time = wall_clock(table, time_col, lenient=True)
     return (
         table.where(time.isNotNull())
         .select(

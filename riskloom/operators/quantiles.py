@@ -75,7 +75,9 @@ def group_quantiles(
     magnitude = F.floor(F.log2(F.abs(value)) * _CELLS_PER_DOUBLING)
     cells = _count_cells(numbers, group_by, [F.signum(value), magnitude])
     spots = {
-        group: [probability * (found[-1].start + found[-1].size - 1) for probability in probabilities]
+        group: [
+            probability * (found[-1].start + found[-1].size - 1) for probability in probabilities
+        ]
         for group, found in cells.items()
     }
     located = {

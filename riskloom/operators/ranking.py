@@ -76,10 +76,12 @@ def with_running_total(table: DataFrame, group: str, order_by: str, weight: str)
         .where("_elsewhere != 0")
     )
     piece = Window.partitionBy(group, _RANGE)
-    return ranges.join(F.broadcast(carried), [group, _RANGE], "left").select(
-        *table.columns,
-        (before(piece.orderBy(order_by)) + F.coalesce("_earlier", F.lit(0))).alias("weight_before"),
-        (F.sum(weight).over(piece) + F.coalesce("_elsewhere", F.lit(0))).alias("weight_total"),
+    weight_before = before(piece.orderBy(order_by)) + F.coalesce("_earlier", F.lit(0))
+    weight_total = F.sum(weight).over(piece) + F.coalesce("_elsewhere", F.lit(0))
+    # Hashing the ranges to tasks would give some tasks several and leave others idle.
+    one_range_per_task = ranges.repartitionById(ranges.rdd.getNumPartitions(), _RANGE)
+    return one_range_per_task.join(F.broadcast(carried), [group, _RANGE], "left").select(
+        *table.columns, weight_before.alias("weight_before"), weight_total.alias("weight_total")
     )
 
 

@@ -86,7 +86,7 @@ def customer_activity(
     require_columns(transactions, [customer_col, time_col, value_col])
     value = column(value_col).cast("double")
     return transactions.groupBy(column(customer_col)).agg(
-        F.max(wall_clock(column(time_col))).alias("last_time"),
+        F.max(wall_clock(transactions, time_col)).alias("last_time"),
         F.count(value).alias("frequency"),
         F.coalesce(F.sum(value), F.lit(0.0)).alias("monetary"),
         *also,

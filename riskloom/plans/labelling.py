@@ -19,6 +19,7 @@ from riskloom.plans.features import EVIDENCE_CATEGORIES
 from riskloom.plans.result import JobResult, Writer, finish
 from riskloom.schemas import CLUSTER, CUSTOMER, LABEL, TRANSACTION_COLUMNS
 from riskloom.session import run_concurrently
+from riskloom.sources.scratch import materialise
 from riskloom.sources.tables import write_csv
 
 log = logging.getLogger(__name__)
@@ -41,7 +42,7 @@ def _label(
     rfm = measure_rfm(transactions, also=also)
     model = (segmenter or RiskSegmenter()).fit(rfm.usable).measured_at(rfm.reference_time)
     model.write().overwrite().save(f"{output}/segment_model")
-    customers = model.transform(rfm.usable)
+    customers = materialise(model.transform(rfm.usable))
     write(customers.select(*CUSTOMER_COLUMNS), f"{output}/customers")
     classes = _class_counts(customers)
     imbalance = max(classes.values()) / min(classes.values())
@@ -74,7 +75,7 @@ def label_customers(
 
 
 def attach_target(engineered: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
-    """Add label, cluster and RFM metrics by customer. Unlabelled rows go, unless `how` is 'left'."""
+    """Add the customer's label, cluster and metrics. Only a 'left' join keeps unlabelled rows."""
     return join_lookup(engineered, customers.select(CUSTOMER, *TARGET_COLUMNS), CUSTOMER, how)
 
 

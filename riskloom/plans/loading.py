@@ -9,7 +9,7 @@ from riskloom.operators.checks import validate_table
 from riskloom.operators.cleaning import handle_missing, null_non_finite
 from riskloom.operators.joins import join_lookup
 from riskloom.plans.result import JobResult, finish
-from riskloom.schemas import CUSTOMER
+from riskloom.schemas import CUSTOMER, LINE_SCHEMA
 from riskloom.sources import csv_exports
 from riskloom.sources.scratch import cached, materialise
 from riskloom.sources.stored import BatchTable, KeyedTable
@@ -23,7 +23,7 @@ def ingest_exports(lines: DataFrame, output: str) -> JobResult:
     `<output>/files` records each file's verdict and how far it has been read. It is written last,
     so a run that stops before it is redone as a whole and loads nothing twice.
     """
-    validate_table(lines, csv_exports.LINE_SCHEMA.names)
+    validate_table(lines, LINE_SCHEMA.names)
     spark = lines.sparkSession
     transactions, quarantine, files = (
         BatchTable(spark, f"{output}/{name}") for name in ("transactions", "quarantine", "files")
@@ -32,7 +32,7 @@ def ingest_exports(lines: DataFrame, output: str) -> JobResult:
     unread = _unread_lines(lines, files.read(before=load_no)) if load_no else lines
     with cached(csv_exports.parse_lines(unread)) as parsed:
         good = parsed.where("reason IS NULL").drop("reason", "line_text")
-        bad = parsed.where("reason IS NOT NULL").select(*lines.columns, "reason")
+        bad = parsed.where("reason IS NOT NULL").select(*LINE_SCHEMA.names, "reason")
         loaded, quarantined = transactions.write(good, load_no), quarantine.write(bad, load_no)
     extents = lines.groupBy("file_name").agg(F.max("line_no").alias("last_line_no"))
     checked = files.write(csv_exports.check_files(lines).join(extents, "file_name"), load_no)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import credit
-from riskloom.functions.columns import numeric_columns
+from riskloom.functions.columns import numeric_columns, row_ids
 from riskloom.functions.numeric import round_half_even
 from riskloom.ml import runs as run_log
 from riskloom.ml.families import FAMILIES, Grid
@@ -30,16 +30,14 @@ from riskloom.operators.rfm import RFM_COLUMNS, measure_rfm
 from riskloom.operators.splitting import SplitSettings, assign_splits, split_sizes
 from riskloom.plans.features import EVIDENCE_CATEGORIES
 from riskloom.plans.result import JobResult, finish
-from riskloom.schemas import CLUSTER, CUSTOMER, IDENTIFIERS, LABEL, RISK
+from riskloom.schemas import CLUSTER, CUSTOMER, IDENTIFIERS, LABEL, RISK, ROW_IDS
 from riskloom.session import map_concurrently, run_concurrently
 from riskloom.sources.scratch import materialise
 from riskloom.sources.tables import local_table, write_csv
 
 log = logging.getLogger(__name__)
 
-# Columns that name a row; those that a table has are used to draw its split.
-_ROW_IDS = ("record_id", "delivery_id", "transaction_id")
-_NEVER_FEATURES = (*IDENTIFIERS, *_ROW_IDS, CLUSTER)
+_NEVER_FEATURES = (*IDENTIFIERS, *ROW_IDS, CLUSTER)
 
 
 @dataclass(frozen=True)
@@ -97,8 +95,8 @@ def prepare_matrix(table: DataFrame, settings: TrainingSettings = TrainingSettin
     """Keep row ids, label and features of the rows that are labelled 0 or 1 and have no gap."""
     require_label(table, settings.label_col)
     features = settings.features_of(table)
-    row_ids = [name for name in _ROW_IDS if name in table.columns]
-    rows = null_non_finite(table.select(*row_ids, settings.label_col, *features))
+    kept_too = [*row_ids(table), *filter(None, [settings.split.group_col])]
+    rows = null_non_finite(table.select(*kept_too, settings.label_col, *features))
     label = F.col(settings.label_col)
     labelled, complete = label.isNotNull() & label.isin(0, 1), is_complete(features)
     kept, unlabelled, incomplete = rows.agg(
@@ -117,7 +115,8 @@ def prepare_matrix(table: DataFrame, settings: TrainingSettings = TrainingSettin
 def split_matrix(table: DataFrame, settings: TrainingSettings = TrainingSettings()) -> JobResult:
     """`prepare_matrix`, then deal its rows into a test side and the training folds."""
     matrix, report = prepare_matrix(table, settings)
-    split = assign_splits(matrix, matrix.columns, settings.split, settings.label_col)
+    identity = row_ids(matrix) or matrix.columns
+    split = assign_splits(matrix, identity, settings.split, settings.label_col)
     return finish("Split", split, **report, class_counts=split_sizes(split, settings.label_col))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.calendar import CALENDAR_COLUMNS
 from riskloom.functions.columns import column
 from riskloom.functions.numeric import safe_ratio
+from riskloom.ml.persistence import save_pipeline
 from riskloom.ml.stages import LabelEncoder, Standardiser, WoeEncoder
 from riskloom.operators import aggregates, evidence
 from riskloom.operators.cleaning import null_cells, null_non_finite
@@ -61,7 +62,9 @@ def build_encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_fitted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's features by a pipeline that was fitted on the history, saved and loaded."""
     fitted = features.fit_features(inputs.history(spark, data_dir), inputs.labels(spark, data_dir))
-    engineered = _saved_and_loaded(spark, fitted).transform(inputs.feed(spark, data_dir))
+    model_path = scratch_folder(spark)
+    save_pipeline(spark, fitted, model_path)
+    engineered = features.apply_saved_features(inputs.feed(spark, data_dir), model_path)
     weights = fitted.stages[-1].getOutputCols()
     return engineered.select(
         *_DELIVERY_IDS, *CALENDAR_COLUMNS, *aggregates.AGGREGATE_COLUMNS, *weights

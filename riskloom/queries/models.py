@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.ml import runs
-from riskloom.ml.models import stack_scores
+from riskloom.ml.models import linear_scores
 from riskloom.ml.store import ModelStore, Registry
 from riskloom.operators import evaluation
 from riskloom.operators.ranking import ranked_report
@@ -16,9 +16,8 @@ from riskloom.sources.scratch import scratch_folder
 
 def _linear_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     """Every stored logistic model's log-odds for every usable record, and the number of models."""
-    scores = {model: model.log_odds() for model in ModelStore(spark, data_dir).linear_models()}
-    records = inputs.usable_records(spark, data_dir)
-    return stack_scores(records, scores, [LABEL], "log_odds"), len(scores)
+    models = ModelStore(spark, data_dir).linear_models()
+    return linear_scores(inputs.usable_records(spark, data_dir), models, [LABEL]), len(models)
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,9 @@ calendar AS (
 money AS (SELECT * FROM numbers WHERE column_name IN ('amount', 'transaction_value')),
 magnitudes AS (SELECT column_name, log10(x) AS x FROM money WHERE x > 0)"""
 
-COLUMN_PROFILE = f"WITH {_PROFILE} SELECT * FROM column_counts LEFT JOIN described USING (column_name)"
+COLUMN_PROFILE = f"""
+WITH {_PROFILE} SELECT * FROM column_counts LEFT JOIN described USING (column_name)
+"""
 
 FIRST_DELIVERIES = f"WITH {FEED} SELECT * FROM feed ORDER BY delivery_id LIMIT 5"
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.ml import families
 from riskloom.ml.models import with_predicted_risk
+from riskloom.ml.persistence import save_pipeline
 from riskloom.ml.scorecard import fit_scorecard
 from riskloom.ml.store import ModelStore
 from riskloom.ml.tuning import feature_importances, training_set
@@ -75,7 +76,13 @@ def grid_search_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(
         spark,
         [
-            (*point.settings.values(), records, *point.fold_aucs, point.mean_auc, point.settings == best)
+            (
+                *point.settings.values(),
+                records,
+                *point.fold_aucs,
+                point.mean_auc,
+                point.settings == best,
+            )
             for point in grid
         ],
         "max_depth int, min_leaf int, record_count bigint, "
@@ -140,7 +147,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_woe_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The odds ratios of a scorecard on the four categories, saved with its evidence maps."""
     scorecard = fit_scorecard(inputs.labelled_history(spark, data_dir))
-    scorecard.model.save(f"{scratch_folder(spark)}/model")
+    save_pipeline(spark, scorecard.model, scratch_folder(spark))
     return scorecard.odds_ratios
 
 

@@ -16,8 +16,8 @@ def _schema(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
-def _prefixed(schema: StructType, **types: DataType) -> StructType:
-    return StructType([*_schema(**types), *schema])
+def _joined(first: StructType, second: StructType) -> StructType:
+    return StructType([*first, *second])
 
 
 CUSTOMER = "customer_id"
@@ -48,9 +48,36 @@ TRANSACTION_SCHEMA = _schema(
 )
 TRANSACTION_COLUMNS = tuple(TRANSACTION_SCHEMA.names)
 IDENTIFIERS = ("transaction_id", "batch_id", "account_id", "subscription_id", "customer_id")
+ROW_IDS = ("record_id", "delivery_id", "transaction_id")
 CATEGORIES = ("product_category", "channel_id", "provider_id", "product_id")
 
-FEED_SCHEMA = _prefixed(TRANSACTION_SCHEMA, delivery_id=LongType(), arrived_at=TimestampNTZType())
+FEED_SCHEMA = _joined(
+    _schema(delivery_id=LongType(), arrived_at=TimestampNTZType()), TRANSACTION_SCHEMA
+)
+
+ENGINEERED_SCHEMA = _joined(
+    TRANSACTION_SCHEMA,
+    _schema(
+        transaction_hour=IntegerType(),
+        transaction_day=IntegerType(),
+        transaction_month=IntegerType(),
+        transaction_year=IntegerType(),
+        is_weekend=IntegerType(),
+        time_period=StringType(),
+        total_transaction_value=DoubleType(),
+        avg_transaction_value=DoubleType(),
+        std_transaction_value=DoubleType(),
+        min_transaction_value=DoubleType(),
+        max_transaction_value=DoubleType(),
+        transaction_count=LongType(),
+        value_range=DoubleType(),
+        value_cv=DoubleType(),
+        product_category_woe=DoubleType(),
+        channel_id_woe=DoubleType(),
+    ),
+)
+
+LINE_SCHEMA = _schema(file_name=StringType(), line_no=LongType(), line_text=StringType())
 
 LABEL_SCHEMA = _schema(customer_id=StringType(), is_high_risk=IntegerType())
 
@@ -75,8 +102,8 @@ REQUEST_SCHEMA = _schema(
 REQUEST_FIELDS = tuple(REQUEST_SCHEMA.names)
 SCORING_FEATURES = tuple(name for name in REQUEST_FIELDS if name not in IDENTIFIERS)
 
-SCORING_RECORD_SCHEMA = _prefixed(
-    REQUEST_SCHEMA, record_id=LongType(), received_at=TimestampNTZType()
+SCORING_RECORD_SCHEMA = _joined(
+    _schema(record_id=LongType(), received_at=TimestampNTZType()), REQUEST_SCHEMA
 )
 
 REQUEST_LOG_SCHEMA = _schema(

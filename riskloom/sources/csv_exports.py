@@ -4,20 +4,20 @@ Exports differ in column order and hold broken lines, so each line is read again
 header and keeps its line number. No step gathers a file in one task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from riskloom.functions import csv_text
-from riskloom.functions.columns import column, evaluated_once
+from riskloom.functions.columns import evaluated_once, quoted
 from riskloom.operators.joins import join_lookup
-from riskloom.schemas import TRANSACTION_SCHEMA
+from riskloom.schemas import LINE_SCHEMA, TRANSACTION_SCHEMA
 from riskloom.sources.filesystem import first_data_file
 from riskloom.sources.scratch import materialise
 from riskloom.sources.tables import local_table, read_input
 
-LINE_SCHEMA = StructType().add("file_name", "string").add("line_no", "long").add("line_text", "string")
-
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the CSV files at a path, or a Parquet table that already holds such lines."""
@@ -89,51 +89,52 @@ def check_files(lines: DataFrame, schema: StructType = TRANSACTION_SCHEMA) -> Da
     )
 
 
+def _layouts(lines: DataFrame, required: Sequence[str]) -> DataFrame:
+    """For the files that name each required column once: their width and where each one is."""
+    wanted, names = F.lit(list(required)), F.col("names")
+    width = F.size(names)
+    named_once = F.forall(wanted, lambda name: F.size(F.array_remove(names, name)) == width - 1)
+    positions = F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
+    usable = _headers(lines).where(named_once)
+    return usable.select("file_name", width.alias("width"), positions.alias("positions"))
+
+
 def parse_lines(lines: DataFrame, schema: StructType = TRANSACTION_SCHEMA) -> DataFrame:
     """Every non-empty data line with the schema's typed columns and a `reason` to reject it.
 
     The reason is null for a good line; a rejected one also keeps its `line_text`. Columns may
     come in any order, extra ones are ignored, nothing is trimmed and empty fields are null.
     """
-    required, names = F.lit(schema.names), F.col("names")
-    named_once = F.forall(
-        required, lambda name: F.size(F.array_remove(names, name)) == F.size(names) - 1
-    )
-    layouts = (
-        _headers(lines)
-        .where(named_once)
-        .select(
-            "file_name",
-            F.size(names).alias("width"),
-            F.transform(required, lambda name: F.array_position(names, name) - 1)
-            .cast("array<int>")
-            .alias("positions"),
-        )
-    )
-    data_lines = join_lookup(lines.where(_is_data_line()), materialise(layouts), "file_name")
-
-    fields, positions = F.col("fields"), F.col("positions")
-    texts = {name: F.get(fields, F.get(positions, no)) for no, name in enumerate(schema.names)}
-    typed = {f.name: csv_text.parse_field(texts[f.name], f.dataType) for f in schema}
+    layouts = materialise(_layouts(lines, schema.names))
+    data_lines = join_lookup(lines.where(_is_data_line()), layouts, "file_name")
+    texts = {
+        f"_text_{no}": F.expr(f"nullif(get(fields, get(positions, {no})), '')")
+        for no in range(len(schema))
+    }
+    typed = {
+        field.name: csv_text.parse_field(F.col(text), field.dataType)
+        for field, text in zip(schema, texts)
+    }
     misfits = F.concat_ws(
         ", ",
         *(
-            F.when(column(f.name).isNull() & (texts[f.name] != ""), f.name)
-            for f in schema
-            if not isinstance(f.dataType, StringType)
+            F.when(F.expr(f"{quoted(field.name)} IS NULL AND {text} IS NOT NULL"), field.name)
+            for field, text in zip(schema, texts)
+            if not isinstance(field.dataType, StringType)
         ),
     )
     reason = (
-        F.when(positions.isNull(), "the header does not name each required column once")
-        .when(fields.isNull(), "broken quoting")
-        .when(F.size(fields) != F.col("width"), "the field count differs from the header's")
+        F.when(F.isnull("positions"), "the header does not name each required column once")
+        .when(F.isnull("fields"), "broken quoting")
+        .when(F.size("fields") != F.col("width"), "the field count differs from the header's")
         .when(misfits != "", F.concat(F.lit("unreadable "), misfits))
     )
     return (
         _with_fields(data_lines)
+        .withColumns(texts)
         .withColumns(typed)
-        .withColumn("reason", reason)
-        .withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
+        .withColumn("reason", evaluated_once(reason))
+        .withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
         .select("file_name", "line_no", *schema.names, "reason", "line_text")
     )
 

@@ -35,7 +35,9 @@ class BatchTable:
         prefix = f"{BATCH_NO}="
         names = (name for name in child_names(self.spark, self.path) if name.startswith(prefix))
         newest_first = sorted((int(name.removeprefix(prefix)) for name in names), reverse=True)
-        return next((no + 1 for no in newest_first if write_finished(self.spark, self._folder(no))), 0)
+        return next(
+            (no + 1 for no in newest_first if write_finished(self.spark, self._folder(no))), 0
+        )
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those numbered below `before`."""

@@ -18,7 +18,8 @@ from riskloom.sources.filesystem import first_data_file
 
 log = logging.getLogger(__name__)
 
-_CSV_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+# Quotes are doubled. Unless told so twice, Spark takes a NUL beside a quote for an escape.
+_CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # By default Spark's writer trims spaces and drops microseconds.
 _CSV_WRITING = {
     **_CSV_DIALECT,
@@ -95,7 +96,7 @@ def conform(table: DataFrame, schema: StructType, *, lenient_times: bool = False
     require_columns(table, schema.names)
     conversions = {
         field.name: (
-            wall_clock(column(field.name), lenient=lenient_times)
+            wall_clock(table, field.name, lenient=lenient_times)
             if isinstance(field.dataType, TimestampNTZType)
             else column(field.name).cast(field.dataType)
         )

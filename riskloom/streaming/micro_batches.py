@@ -17,7 +17,9 @@ def read_stream(
         # A file source takes a folder or a glob, so one file is given as a glob.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return spark.readStream.schema(schema).option(
+        "maxFilesPerTrigger", files_per_batch
+    ).parquet(path)
 
 
 def start(

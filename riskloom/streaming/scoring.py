@@ -1,20 +1,15 @@
 """Scoring as data arrives. Each job appends to `<output>/scores` and `<output>/quarantine`."""
 
-from functools import reduce
-from itertools import zip_longest
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.functions.calendar import time_literal
-from riskloom.functions.credit import VERDICT_COLUMNS
 from riskloom.ml.models import RiskModel
 from riskloom.ml.store import SERVED_EXPERIMENT, ModelStore
-from riskloom.operators.deliveries import DELIVERY, as_scoring_records
+from riskloom.operators.deliveries import as_scoring_records
 from riskloom.operators.rfm import measure_rfm
 from riskloom.operators.validation import broken_fields, check_records, is_valid
-from riskloom.plans.scoring import PREDICTION_COLUMNS
+from riskloom.plans.scoring import PREDICTION_COLUMNS, predictions
 from riskloom.session import run_concurrently
 from riskloom.sources import requests as request_log
 from riskloom.sources.filesystem import exists
@@ -107,34 +102,33 @@ def score_records_with_reload(
     The run log is read anew for every micro-batch, so a better run takes over without a restart,
     and a late record still gets the model of its own time.
     """
-    loaded: dict[int, RiskModel] = {}
+    models: dict[int, RiskModel] = {}
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        champions = store.champions(experiment)
+        nonlocal models
         received, valid = F.col("received_at"), is_valid(batch.schema)
-        earliest, latest = batch.agg(F.min(received), F.max(received)).first()
-        parts = [local_table(batch.sparkSession, [], _RECORD_SCORE_SCHEMA)]
-        for run, successor in zip_longest(champions, champions[1:]):
-            retired = successor is not None and latest is not None and successor.ended_at <= earliest
-            if latest is None or run.ended_at > latest or retired:
-                loaded.pop(run.run_id, None)
-                continue
-            reign = received >= time_literal(run.ended_at)
-            if successor is not None:
-                reign &= received < time_literal(successor.ended_at)
-            if run.run_id not in loaded:
-                loaded[run.run_id] = store.load(run)
-            scored = loaded[run.run_id].score(batch.where(valid & reign))
-            parts.append(scored.select("record_id", "run_id", *VERDICT_COLUMNS))
-
-        has_model = received >= time_literal(champions[0].ended_at) if champions else F.lit(False)
-        rejected = batch.where(~(valid & has_model)).withColumns(
-            {
-                "reason": F.when(valid, "received before any model").otherwise("invalid"),
-                "broken_fields": broken_fields(batch.schema),
-            }
+        first, last = batch.agg(F.min(received), F.max(received)).first()
+        reigns = [
+            r for r in store.reigns(experiment) if first and r.start <= last and first < r.end
+        ]
+        models = {run.run_id: models.get(run.run_id) or store.load(run) for run, _, _ in reigns}
+
+        scores = local_table(batch.sparkSession, [], _RECORD_SCORE_SCHEMA)
+        has_model = F.lit(False)
+        for reign in reigns:
+            scored = models[reign.run.run_id].score(batch.where(valid & reign.covers(received)))
+            scores = scores.union(scored.select(*scores.columns))
+            has_model |= reign.covers(received)
+
+        reason = F.when(
+            F.size("broken_fields") > 0, "invalid"
+        ).otherwise("received before any model")
+        rejected = (
+            batch.where(~F.coalesce(valid & has_model, F.lit(False)))
+            .withColumn("broken_fields", broken_fields(batch.schema))
+            .withColumn("reason", reason)
         )
-        _append(output, batch_no, reduce(DataFrame.unionByName, parts), rejected)
+        _append(output, batch_no, scores, rejected)
 
     return start(records, handle, output, interval)
 
@@ -148,7 +142,6 @@ def score_transactions(
     def handle(batch: DataFrame, batch_no: int) -> None:
         with cached(as_scoring_records(batch, customers)) as records:
             valid, rejected = check_records(records)
-            scores = model.score(valid).select(DELIVERY, *PREDICTION_COLUMNS, "run_id")
-            _append(output, batch_no, scores, rejected)
+            _append(output, batch_no, predictions(model, valid), rejected)
 
     return start(feed, handle, output, interval)
