@@ -1,11 +1,36 @@
 """Comparing results, and running SQL over a data folder."""
 
 import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+# Makes small tables take the paths of large ones: salted joins, and groups that span tasks.
+AS_IF_LARGE = {
+    "spark.riskloom.broadcastBytes": "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings while the block runs."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def sql_over(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -34,10 +59,9 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=order)
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same column names and same rows, in any order, doubles to nine digits."""
-    found = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    found, wanted = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert found.column_names == wanted.column_names, (found.column_names, wanted.column_names)
     assert found.num_rows == wanted.num_rows, (found.num_rows, wanted.num_rows)
     for found_row, wanted_row in zip(_sorted_rows(found), _sorted_rows(wanted)):
