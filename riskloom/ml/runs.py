@@ -53,6 +53,11 @@ def _training_rank(*group: str) -> Column:
     return F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("roc_auc"), "run_id"))
 
 
+def with_best_marked(runs: DataFrame) -> DataFrame:
+    """Add `is_best` to a table with one row per run: true for the one that training would pick."""
+    return runs.withColumn("is_best", F.isnotnull("roc_auc") & (_training_rank() == 1))
+
+
 def compare_runs(runs: DataFrame) -> DataFrame:
     """Each session's runs ranked by unrounded ROC-AUC, with their metrics to 4 decimals."""
     ranked = contenders(runs).withColumn("model_rank", _training_rank("session_id"))

@@ -33,15 +33,15 @@ def fit_scorecard(
     """Fit with balanced class weights on rows labelled 0 or 1. Fails without both classes.
 
     Rows that agree on every category and the label are fitted as one weighted row, so the
-    solver's many passes read the distinct combinations, not the transactions.
+    transactions are read once and the solver's many passes see only distinct combinations.
     """
-    encoder = WoeEncoder(categories).fit(labelled)
     combinations = materialise(labelled.groupBy(*categories, LABEL).count())
     class_sizes = dict(combinations.groupBy(LABEL).sum("count").collect())
     if set(class_sizes) != {0, 1}:
         raise ValueError("A scorecard needs rows labelled 0, rows labelled 1 and no others")
     rows, weights = sum(class_sizes.values()), balanced_weights(class_sizes)
     weight = F.col("count") * F.when(F.col(LABEL) == 1, weights[1]).otherwise(weights[0])
+    encoder = WoeEncoder(categories, weightCol="count").fit(combinations)
     assembler = VectorAssembler(inputCols=encoder.getOutputCols(), outputCol="features")
     weighted = assembler.transform(encoder.transform(combinations)).select(
         "features", F.col(LABEL).alias("label"), weight.alias("weight")

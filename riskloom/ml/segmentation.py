@@ -91,8 +91,9 @@ class RiskSegmenter(Estimator, Persistable):
             self.getOrDefault, (self.k, self.seed, self.starts, self.maxIter, self.keyCol)
         )
         count = _checked_count(customers)
-        if count < k:
-            raise ValueError(f"{k} clusters need at least {k} usable customers, not {count}")
+        needed = 1 if seed is None else k
+        if count < needed:
+            raise ValueError(f"Clustering needs at least {needed} usable customers, not {count}")
         scales = fit_scales(customers, RFM_COLUMNS)
         standardised = _standardised(customers, scales)
         points = standardised.select(key, *_COORDINATES)

@@ -33,6 +33,9 @@ from riskloom.session import map_concurrently
 from riskloom.sources.scratch import cached
 from riskloom.sources.tables import local_table
 
+# Spares every fit a pass to count the classes, which a small fold might not both have.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 
 class GridPoint(NamedTuple):
     """One combination of settings and its ROC-AUC on each held-out fold."""
@@ -148,9 +151,8 @@ def training_set(
     assembler = VectorAssembler(
         inputCols=list(features), outputCol="features", handleInvalid="keep"
     )
-    assembled = assembler.transform(train).select(
-        "features", F.col(label_col).cast("double").alias("label"), "fold_no", "deal_no"
-    )
+    label = F.col(label_col).cast("double").alias("label", metadata=_TWO_CLASSES)
+    assembled = assembler.transform(train).select("features", label, "fold_no", "deal_no")
     laid_out = fixed_layout(assembled, sum(sizes.values()), "deal_no", F.xxhash64("features"))
     with cached(laid_out.drop("deal_no")) as vectors:
         yield TrainingSet(assembler, vectors, sizes, seed, class_weighted)

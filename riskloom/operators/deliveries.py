@@ -62,7 +62,7 @@ def as_scoring_records(feed: DataFrame, customers: DataFrame) -> DataFrame:
     figures = customers.select(CUSTOMER, *RFM_COLUMNS)
     time = F.col(TIME)
     return (
-        join_lookup(null_non_finite(feed), figures, CUSTOMER)
+        join_lookup(null_non_finite(feed), figures, CUSTOMER, few_rows=True)
         .withColumns(
             {
                 **calendar_features(time),

@@ -14,8 +14,10 @@ from riskloom.sources.scratch import materialise
 BROADCAST_SETTING = "spark.riskloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
-# Keys with at least this share of the rows are salted; adaptive execution splits milder skew.
-HOT_KEY_SHARE = 0.002
+# This many of the commonest keys, judged by a share of the rows, are salted. Any other key has
+# at most one row in that many, and adaptive execution splits what skew remains.
+HOT_KEYS = 500
+_HOT_KEY_SAMPLE = 0.01
 
 _SALT = "_salt"
 _SALTS_PER_TASK = 8
@@ -43,12 +45,14 @@ def join_lookup(
     how: str = "left",
     *,
     lookup_bytes: int | None = None,
+    few_rows: bool = False,
 ) -> DataFrame:
     """Join `rows` to a `lookup` with at most one row per key, keeping their column order.
 
     The lookup is measured first, unless `lookup_bytes` is known, so it should be cheap to read
     twice. Up to `spark.riskloom.broadcastBytes` it is broadcast and `rows` are not shuffled.
-    Beyond that both sides are shuffled, with hot and null keys spread over all tasks.
+    Beyond that both sides are shuffled, with hot and null keys spread over all tasks. For
+    `few_rows`, such as a micro-batch, a large lookup is first cut down to their keys.
 
     `how` is 'left', 'inner', 'left_semi' or 'left_anti'. Null keys match nothing.
     """
@@ -56,6 +60,9 @@ def join_lookup(
     size = table_bytes(lookup) if lookup_bytes is None else lookup_bytes
     if size <= limit:
         joined = rows.join(F.broadcast(lookup), key, how)
+    elif few_rows:
+        needed = join_lookup(lookup, rows.select(column(key)).distinct(), key, "left_semi")
+        return join_lookup(rows, materialise(needed), key, how)
     else:
         joined = _salted_join(rows, lookup, key, how)
     added = [name for name in joined.columns if name not in rows.columns]
@@ -64,8 +71,8 @@ def join_lookup(
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
     key_hash = F.xxhash64(column(key))
-    hot_hashes = rows.select(key_hash.alias("hash")).freqItems(["hash"], HOT_KEY_SHARE).first()[0]
-    is_hot = key_hash.isin(hot_hashes)
+    counts = rows.sample(_HOT_KEY_SAMPLE, seed=0).groupBy(key_hash).count()
+    is_hot = key_hash.isin([hashed for hashed, _ in counts.orderBy(F.desc("count")).head(HOT_KEYS)])
     # Salts are hashed to tasks, so it takes several per task to even out the collisions.
     salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The source partition separates even identical rows and, unlike a random number, is the
@@ -97,7 +104,7 @@ def merge_lookups(rows: DataFrame, lookups: Sequence[DataFrame], key: str) -> Da
     for lookup in lookups:
         require_columns(lookup, [key])
         require_unique(lookup, key)
-        taken = {*rows.columns, *(combined.columns if combined else ())} - {key}
+        taken = {*rows.columns, *(() if combined is None else combined.columns)} - {key}
         clashes = taken.intersection(lookup.columns)
         earlier = {name: f"{name}_x" for name in clashes}
         rows = rows.withColumnsRenamed(earlier)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import credit
 from riskloom.functions.numeric import round_half_even
-from riskloom.schemas import CUSTOMER, RISK
+from riskloom.schemas import CUSTOMER, LABEL, RISK
 
 
 def current_scores(scored: DataFrame) -> DataFrame:
@@ -45,6 +45,18 @@ def tier_summary(scored: DataFrame) -> DataFrame:
     )
 
 
+def tier_outcomes(scored: DataFrame) -> DataFrame:
+    """Per lending tier of labelled records: the predicted risk and the share labelled high risk.
+
+    Class weights shift a model's probabilities, so terms should rest on the observed rate.
+    """
+    return scored.groupBy(credit.lending_tier(F.col(RISK)).alias("tier")).agg(
+        F.count("*").alias("record_count"),
+        F.avg(RISK).alias("predicted_rate"),
+        F.avg(LABEL).alias("observed_rate"),
+    )
+
+
 def hourly_summary(scored: DataFrame, valid: Column) -> DataFrame:
     """Per clock hour of receipt: volume, rejections and verdicts. Works on tables and streams."""
     risk = F.when(valid, F.col(RISK))

@@ -16,6 +16,10 @@ HIGH_CARDINALITY = 50
 
 # HyperLogLog with 2^14 registers has a relative standard error of 0.8%.
 _SKETCH_BITS = 14
+# Every input split yields sketches, so they are merged in this many groups before the final one.
+_SKETCH_MERGERS = 1024
+
+_VALUE_BUCKETS = 2**14
 
 
 def cardinality_class(distinct: Column) -> Column:
@@ -96,44 +100,49 @@ def top_values(table: DataFrame, columns: Sequence[str], top: int = 10) -> DataF
 def estimate_cardinality(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Estimated distinct values of each text column. One scan; only sketches are shuffled."""
 
-    def estimate(name: str) -> Column:
+    def sketched(name: str) -> Column:
         # The sketch skips empty text, so it is fed a hash of the text.
         hashed = F.when(column(name).isNotNull(), F.xxhash64(column(name)))
-        sketch = F.hll_sketch_agg(hashed, _SKETCH_BITS)
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(column(name)).alias("filled_count"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+            F.count(column(name)).alias("filled"),
+            F.hll_sketch_agg(hashed, _SKETCH_BITS).alias("sketch"),
         )
 
     columns = text_columns(table) if columns is None else columns
-    return (
-        table.agg(F.array(*map(estimate, columns)).alias("estimates"))
-        .select(F.inline("estimates"))
-        .withColumn("cardinality_class", cardinality_class(F.col("distinct_estimate")))
+    estimates = (
+        table.withColumn("_merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy("_merger")
+        .agg(F.array(*map(sketched, columns)).alias("sketches"))
+        .select(F.inline("sketches"))
+        .groupBy("column_name")
+        .agg(F.sum("filled"), F.hll_sketch_estimate(F.hll_union_agg("sketch")))
     )
+    found = {name: counts for name, *counts in estimates.collect()}
+    return local_table(
+        table.sparkSession,
+        [(name, *found.get(name, (0, 0))) for name in columns],
+        "column_name string, filled_count bigint, distinct_estimate bigint",
+    ).withColumn("cardinality_class", cardinality_class(F.col("distinct_estimate")))
 
 
 def frequent_values(table: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
     """The values held by at least `share` of the rows, without counting all the others.
 
-    A first pass keeps at most 2 / `share` candidates per column, and cannot miss a frequent one.
-    A second counts only those, so nothing the size of an id column is shuffled.
+    A first pass counts rows per hash bucket. A frequent value must lie in a frequent bucket, of
+    which a column has at most 1 / `share`, and a second pass counts only the values in those.
     """
-    texts = table.select(*(column(name).cast("string") for name in columns))
-    slots = [f"slot_{no}" for no in range(len(columns))]
-    found = texts.toDF(*slots).freqItems(slots, share / 2).first()
-    candidates = local_table(
-        table.sparkSession,
-        [(name, value) for name, values in zip(columns, found) for value in values],
-        "feature string, category string",
-    )
-    all_rows = table.agg(F.count("*")).scalar()
-    return (
+    cells = (
         texts_by_feature(table, columns)
-        .join(F.broadcast(candidates), ["feature", "category"], "left_semi")
-        .groupBy("feature", "category")
-        .agg(F.count("*").alias("row_count"))
-        .where(F.try_divide("row_count", all_rows) >= share)
-        .toDF("column_name", "value_text", "row_count")
+        .toDF("column_name", "value_text")
+        .dropna()
+        .withColumn("bucket", F.pmod(F.hash("value_text"), F.lit(_VALUE_BUCKETS)))
     )
+    is_frequent = F.try_divide("row_count", F.lit(table.count())) >= share
+
+    def frequent(rows: DataFrame, unit: str) -> DataFrame:
+        counts = rows.groupBy("column_name", unit).agg(F.count("*").alias("row_count"))
+        return counts.where(is_frequent)
+
+    buckets = F.broadcast(frequent(cells, "bucket"))
+    return frequent(cells.join(buckets, ["column_name", "bucket"], "left_semi"), "value_text")

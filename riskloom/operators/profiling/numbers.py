@@ -14,8 +14,8 @@ from riskloom.operators.quantiles import QUARTILES, column_quantiles, numbers_by
 from riskloom.operators.ranking import ranked_report
 from riskloom.sources.tables import local_table
 
-# A quartile sketch is off by at most one part in this many, measured in ranks.
-SKETCH_ACCURACY = 5000
+# A sketched quartile is off by at most this share of the values.
+SKETCH_RANK_ERROR = 0.0002
 
 # Beyond this many bandwidths a Gaussian kernel is smaller than the smallest double.
 _KERNEL_SUPPORT = 39
@@ -93,8 +93,11 @@ class NumericProfile:
     def _quartiles(self) -> dict[str, list[float]]:
         if not self.approximate:
             return column_quantiles(self.table, self.columns, QUARTILES)
-        sketch = F.percentile_approx("value", list(QUARTILES), SKETCH_ACCURACY)
-        return dict(self._numbers.groupBy("column_name").agg(sketch).collect())
+        # Unlike `percentile_approx`, this merges the splits' sketches in a tree, not in one task.
+        slots = [f"slot_{no}" for no in range(len(self.columns))]
+        numbers = self.table.select(*(finite(column(name).cast("double")) for name in self.columns))
+        estimates = numbers.toDF(*slots).approxQuantile(slots, QUARTILES, SKETCH_RANK_ERROR)
+        return {name: cuts for name, cuts in zip(self.columns, estimates) if cuts}
 
     @cached_property
     def fences(self) -> dict[str, tuple[float, float]]:

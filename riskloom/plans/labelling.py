@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import quoted
@@ -28,10 +28,6 @@ CUSTOMER_COLUMNS = (CUSTOMER, *RFM_COLUMNS, CLUSTER, LABEL)
 TARGET_COLUMNS = (LABEL, CLUSTER, *RFM_COLUMNS)
 
 
-def _class_counts(labelled: DataFrame) -> dict[int | None, int]:
-    return dict(labelled.groupBy(LABEL).count().collect())
-
-
 def _label(
     transactions: DataFrame,
     output: str,
@@ -44,7 +40,7 @@ def _label(
     model.write().overwrite().save(f"{output}/segment_model")
     customers = materialise(model.transform(rfm.usable))
     write(customers.select(*CUSTOMER_COLUMNS), f"{output}/customers")
-    classes = _class_counts(customers)
+    classes = dict(customers.groupBy(LABEL).count().collect())
     imbalance = max(classes.values()) / min(classes.values())
     if imbalance > IMBALANCE_LIMIT:
         log.warning("The classes are imbalanced by %.1f to 1; train with class weights", imbalance)
@@ -101,23 +97,26 @@ def build_modeling_table(
     else:
         customers, report = _label(transactions, output, segmenter, write)
         merged = attach_target(engineered, customers, "left")
-    labelled = merged.where(F.col(LABEL).isNotNull())
 
-    evidence, rows_by_label, profiles = run_concurrently(
+    label = F.col(LABEL)
+    evidence, profiles = run_concurrently(
         transactions.sparkSession,
-        lambda: WoeEncoder(EVIDENCE_CATEGORIES).fit(labelled),
-        lambda: _class_counts(merged),
+        lambda: WoeEncoder(EVIDENCE_CATEGORIES).fit(merged),
         lambda: cluster_profiles(customers, report["reference_time"]).collect(),
     )
-    encoded = evidence.transform(labelled)
+    encoded = evidence.transform(merged)
     features = [name for name in encoded.columns if name not in TARGET_COLUMNS]
-    modeling = encoded.selectExpr(*map(quoted, features), *TARGET_COLUMNS)
+    every_row = encoded.selectExpr(*map(quoted, features), *TARGET_COLUMNS)
+
+    tally = Observation()
+    counts = (F.count_if(label.isNull()).alias("unlabelled"), F.count_if(label == 1).alias("risky"))
+    rows = write(every_row.observe(tally, *counts).dropna(subset=LABEL), f"{output}/modeling")
     return finish(
         "Modelling table",
-        modeling,
+        every_row.dropna(subset=LABEL),
         **report,
-        rows=write(modeling, f"{output}/modeling"),
-        rows_without_label=rows_by_label.pop(None, 0),
-        rows_by_label=rows_by_label,
+        rows=rows,
+        rows_without_label=tally.get["unlabelled"],
+        rows_by_label={0: rows - tally.get["risky"], 1: tally.get["risky"]},
         cluster_profiles=[profile.asDict() for profile in profiles],
     )

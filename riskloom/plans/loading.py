@@ -34,8 +34,7 @@ def ingest_exports(lines: DataFrame, output: str) -> JobResult:
         good = parsed.where("reason IS NULL").drop("reason", "line_text")
         bad = parsed.where("reason IS NOT NULL").select(*LINE_SCHEMA.names, "reason")
         loaded, quarantined = transactions.write(good, load_no), quarantine.write(bad, load_no)
-    extents = lines.groupBy("file_name").agg(F.max("line_no").alias("last_line_no"))
-    checked = files.write(csv_exports.check_files(lines).join(extents, "file_name"), load_no)
+    checked = files.write(csv_exports.check_files(lines), load_no)
     return finish(
         "Ingest", transactions.read(), files=checked, loaded=loaded, quarantined=quarantined
     )

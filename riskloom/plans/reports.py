@@ -103,20 +103,26 @@ def profile_transactions(transactions: DataFrame, output: str) -> JobResult:
 def build_figure_tables(transactions: DataFrame, output: str) -> JobResult:
     """Write one table per chart, and return all their points as (figure, series, item, measure)."""
     require_columns(transactions, TRANSACTION_COLUMNS)
+    spark = transactions.sparkSession
 
     def top_values() -> DataFrame:
         distinct = quality.distinct_counts(transactions.select(*CATEGORIES))
         return categories.top_values(transactions, CATEGORIES, 15).join(distinct, "column_name")
 
+    def boxes() -> DataFrame:
+        names = local_table(spark, [(name,) for name in BOX_PLOT_COLUMNS], "column_name string")
+        found = NumericProfile(transactions, BOX_PLOT_COLUMNS).box_plots()
+        return names.join(found, "column_name", "left").fillna(0, ["outlier_count"])
+
     figures = _publish(
-        transactions.sparkSession,
+        spark,
         output,
         lambda: {"histogram": NumericProfile(transactions, MONEY_COLUMNS).histogram(100)},
         lambda: {"log_histogram": log_histogram(transactions, MONEY_COLUMNS, 50)},
         lambda: {"calendar": times.calendar_counts(transactions)},
         lambda: {"top_values": top_values()},
         lambda: {"correlation": Correlations(transactions).matrix()},
-        lambda: {"outliers": NumericProfile(transactions, BOX_PLOT_COLUMNS).box_plots()},
+        lambda: {"outliers": boxes()},
     )
 
     def points(figure: str, series: str, item: Column, measure: str) -> DataFrame:

@@ -143,3 +143,9 @@ def iv_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each categorical feature's total information value and its grade."""
     labelled = inputs.labelled_history(spark, data_dir)
     return evidence.predictive_strength(evidence.class_counts(labelled, _DOCUMENTED_CATEGORIES))
+
+
+def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the feed's categories have moved so far from the history's that maps need a refit."""
+    history, feed = inputs.history(spark, data_dir), inputs.feed(spark, data_dir)
+    return evidence.population_stability(history, feed, _DOCUMENTED_CATEGORIES)

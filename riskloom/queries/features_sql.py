@@ -160,3 +160,20 @@ SELECT feature, count(*) AS categories, sum(iv_term) AS information_value,
             ELSE 'Not predictive' END AS strength
 FROM raw_evidence GROUP BY feature
 """
+
+POPULATION_STABILITY = f"""
+WITH labelled AS (
+    SELECT *, 0 AS is_high_risk FROM transaction_history
+    UNION ALL BY NAME SELECT *, 1 AS is_high_risk FROM transaction_feed),
+{CLASS_COUNTS},
+shares AS (
+    SELECT feature, negatives = 0 AS is_new,
+           (positives + 0.5) / nullif(sum(positives) OVER (PARTITION BY feature), 0) AS recent,
+           (negatives + 0.5) / nullif(sum(negatives) OVER (PARTITION BY feature), 0) AS past
+    FROM class_counts)
+SELECT feature, count(*) FILTER (is_new) AS new_categories,
+       coalesce(sum((recent - past) * ln(recent / past)), 0) AS stability_index,
+       CASE WHEN stability_index >= 0.25 THEN 'refit' WHEN stability_index >= 0.1 THEN 'watch'
+            ELSE 'stable' END AS drift
+FROM shares GROUP BY feature
+"""

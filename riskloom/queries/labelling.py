@@ -1,16 +1,18 @@
 """RFM metrics, customer segments and the proxy risk label."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.ml import segmentation
 from riskloom.ml.segmentation import RiskSegmenter
 from riskloom.operators import rfm
+from riskloom.operators.evaluation import classification_metrics
 from riskloom.operators.evidence import quartile_evidence
 from riskloom.operators.labels import binary_labels
 from riskloom.operators.rfm import RFM_COLUMNS
 from riskloom.plans import labelling
 from riskloom.queries import inputs
-from riskloom.schemas import CUSTOMER
+from riskloom.schemas import CUSTOMER, LABEL
 from riskloom.sources.scratch import materialise, scratch_folder
 
 
@@ -47,6 +49,19 @@ def repeatable_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return RiskSegmenter(seed=None).fit(customers).transform(customers)
 
 
+def proxy_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the seeded and the seedless proxy label match the labels that are known."""
+    customers = rfm_metrics(spark, data_dir)
+
+    def proxy(name: str, segmenter: RiskSegmenter) -> DataFrame:
+        labelled = segmenter.fit(customers).transform(customers)
+        return labelled.select(CUSTOMER, F.lit(name).alias("start"), F.col(LABEL).alias("proxy"))
+
+    both = proxy("seeded", RiskSegmenter()).union(proxy("seedless", RiskSegmenter(seed=None)))
+    known = both.join(binary_labels(inputs.labels(spark, data_dir)), CUSTOMER)
+    return classification_metrics(known, "start", F.col("proxy") == 1)
+
+
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, statistics and risk score of each of the three segments."""
     measured = rfm.measure_rfm(inputs.history(spark, data_dir))

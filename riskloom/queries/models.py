@@ -1,5 +1,8 @@
 """Evaluating, comparing and registering the models of the run log."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,31 +10,36 @@ from riskloom.ml import runs
 from riskloom.ml.models import linear_scores
 from riskloom.ml.store import ModelStore, Registry
 from riskloom.operators import evaluation
-from riskloom.operators.ranking import ranked_report
+from riskloom.operators.portfolio import tier_outcomes
 from riskloom.plans.training import report_logged_runs
 from riskloom.queries import inputs
 from riskloom.schemas import LABEL, RISK
 from riskloom.sources.scratch import scratch_folder
+from riskloom.sources.tables import local_table
 
 
-def _linear_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    """Every stored logistic model's log-odds for every usable record, and the number of models."""
+def _evaluated(
+    spark: SparkSession, data_dir: str, measure: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """One row per stored logistic model, with a measure of its log-odds on the usable records."""
     models = ModelStore(spark, data_dir).linear_models()
-    return linear_scores(inputs.usable_records(spark, data_dir), models, [LABEL]), len(models)
+    measured = measure(linear_scores(inputs.usable_records(spark, data_dir), models, [LABEL]))
+    run_ids = local_table(spark, [(model.run.run_id,) for model in models], "run_id bigint")
+    return run_ids.join(F.broadcast(measured), "run_id", "left")
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, accuracy, precision, recall and F1 of every stored logistic model."""
-    scored, _ = _linear_scores(spark, data_dir)
-    return evaluation.classification_metrics(scored, "run_id", F.col("log_odds") > 0)
+    predicted = F.col("log_odds") > 0
+    measure = partial(evaluation.classification_metrics, model_col="run_id", predicted=predicted)
+    return _evaluated(spark, data_dir, measure).fillna(0)
 
 
 def model_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC-AUC of every stored logistic model, with the best one marked."""
-    scored, models = _linear_scores(spark, data_dir)
-    aucs = evaluation.roc_auc(scored, "run_id", "log_odds")
-    ranked = ranked_report(aucs, [F.desc("roc_auc"), "run_id"], "rank", models)
-    return ranked.withColumn("is_best", F.expr("rank = 1 AND roc_auc IS NOT NULL")).drop("rank")
+    measure = partial(evaluation.roc_auc, model_col="run_id", score_col="log_odds")
+    aucs = _evaluated(spark, data_dir, measure).fillna(0, ["positives", "negatives"])
+    return runs.with_best_marked(aucs)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +48,12 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.roc_curve(model.with_risk(inputs.usable_records(spark, data_dir)), RISK)
 
 
+def tier_risk_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lending tier, the risk that the served model predicts beside the share that is known."""
+    model = ModelStore(spark, data_dir).load_best()
+    return tier_outcomes(model.with_risk(inputs.usable_records(spark, data_dir)))
+
+
 def compare_logged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training session's finished runs, ranked by their logged ROC-AUC."""
     output = f"{scratch_folder(spark)}/comparison"

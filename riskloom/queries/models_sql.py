@@ -5,6 +5,7 @@ from riskloom.queries.shared_sql import (
     HAS_ALL_FEATURES,
     LOG_ODDS,
     SERVED,
+    TIER,
     rounded,
     with_served_risk,
 )
@@ -32,9 +33,9 @@ confusion AS (
            count(*) FILTER (z > 0 AND NOT positive) AS fp,
            count(*) FILTER (z <= 0 AND positive) AS fn,
            count(*) FILTER (z <= 0 AND NOT positive) AS tn
-    FROM scores GROUP BY run_id)
+    FROM linear LEFT JOIN scores USING (run_id) GROUP BY run_id)
 SELECT run_id, tp AS true_positives, fp AS false_positives, fn AS false_negatives,
-       tn AS true_negatives, (tp + tn) / (tp + fp + fn + tn) AS accuracy,
+       tn AS true_negatives, if(tp + tn = 0, 0, (tp + tn) / (tp + fp + fn + tn)) AS accuracy,
        if(tp = 0, 0, tp / (tp + fp)) AS precision_score,
        if(tp = 0, 0, tp / (tp + fn)) AS recall_score,
        if(tp = 0, 0, 2 * tp / (2 * tp + fp + fn)) AS f1_score
@@ -52,7 +53,7 @@ aucs AS (
            count(*) FILTER (NOT positive) AS negatives,
            (sum(mid_rank) FILTER (positive) - positives * (positives + 1) / 2)
                / nullif(positives * negatives, 0) AS roc_auc
-    FROM ranked GROUP BY run_id)
+    FROM linear LEFT JOIN ranked USING (run_id) GROUP BY run_id)
 SELECT *, roc_auc IS NOT NULL
           AND row_number() OVER (ORDER BY roc_auc DESC NULLS LAST, run_id) = 1 AS is_best
 FROM aucs
@@ -73,6 +74,13 @@ SELECT cutoff_bp,
 FROM cutoffs
 """
 
+TIER_RISK_RATES = f"""
+WITH {_USABLE}, {SERVED}
+SELECT {TIER}, count(*) AS record_count, avg(p) AS predicted_rate,
+       avg(is_high_risk) AS observed_rate
+FROM {with_served_risk("usable")} GROUP BY tier
+"""
+
 _FINITE_METRICS = {name: f"if(isfinite({name}), {name}, NULL)" for name in _METRICS}
 
 RUN_COMPARISON = f"""

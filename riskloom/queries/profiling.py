@@ -30,6 +30,11 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.preview(inputs.feed(spark, data_dir), DELIVERY)
 
 
+def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column's type, and its numbers of rows, gaps and values."""
+    return quality.null_counts(inputs.history(spark, data_dir))
+
+
 def null_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's share of gaps, flagged if it is more than half empty."""
     return quality.null_fractions(quality.null_counts(inputs.history(spark, data_dir)))

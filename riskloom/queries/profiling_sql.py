@@ -79,6 +79,15 @@ WITH {_PROFILE} SELECT * FROM column_counts LEFT JOIN described USING (column_na
 
 FIRST_DELIVERIES = f"WITH {FEED} SELECT * FROM feed ORDER BY delivery_id LIMIT 5"
 
+TABLE_SUMMARY = f"""
+WITH {_PROFILE}
+SELECT column_name,
+       CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+            WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(column_type) END AS data_type,
+       kind, row_count, null_count, filled_count
+FROM column_counts JOIN (DESCRIBE transaction_history) USING (column_name)
+"""
+
 NULL_FRACTIONS = f"""
 WITH {_PROFILE}
 SELECT column_name, null_count / row_count AS null_fraction,

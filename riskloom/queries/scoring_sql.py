@@ -5,6 +5,7 @@ from riskloom.queries.shared_sql import (
     FEATURES,
     HAS_ALL_FEATURES,
     SERVED,
+    TIER,
     VERDICT_COLUMNS,
     with_served_risk,
 )
@@ -156,9 +157,7 @@ ORDER BY received_at DESC, record_id DESC
 
 LENDING_TIERS = f"""
 WITH {_SCORED_RECORDS}
-SELECT CASE WHEN p > 0.85 THEN 'rejected' WHEN p > 0.5 THEN 'high_risk'
-            WHEN p >= 0.3 THEN 'medium_risk' ELSE 'low_risk' END AS tier,
-       count(*) AS record_count, count(DISTINCT customer_id) AS customers,
+SELECT {TIER}, count(*) AS record_count, count(DISTINCT customer_id) AS customers,
        sum(amount) AS total_amount, avg(p) AS mean_probability,
        avg(credit_score) AS mean_credit_score, count(*) FILTER (confidence = 'low') AS review_count
 FROM scored GROUP BY tier

@@ -37,7 +37,7 @@ def statistics_of(value: str) -> str:
     """The eight standard aggregates of a value column."""
     return f"""
     coalesce(sum({value}), 0) AS total_transaction_value,
-    avg({value}) AS avg_transaction_value,
+    if(min({value}) = max({value}), min({value}), avg({value})) AS avg_transaction_value,
     coalesce(stddev_samp({value}), 0) AS std_transaction_value,
     min({value}) AS min_transaction_value,
     max({value}) AS max_transaction_value,
@@ -140,6 +140,9 @@ def with_served_risk(table: str) -> str:
           FROM (SELECT *, (SELECT s FROM served s) AS model FROM {table})))"""
 
 
+TIER = """CASE WHEN p > 0.85 THEN 'rejected' WHEN p > 0.5 THEN 'high_risk'
+    WHEN p >= 0.3 THEN 'medium_risk' ELSE 'low_risk' END AS tier"""
+
 VERDICT_COLUMNS = f"""
     {rounded("p", 4)} AS risk_probability,
     CASE WHEN p > 0.5 THEN 'high' ELSE 'low' END AS risk_category,

@@ -16,7 +16,7 @@ from riskloom.operators.splitting import SplitSettings
 from riskloom.plans import end_to_end, training
 from riskloom.plans.training import TrainingSettings
 from riskloom.queries import inputs
-from riskloom.schemas import LABEL, RISK, SCORING_FEATURES
+from riskloom.schemas import CUSTOMER, LABEL, RISK, SCORING_FEATURES
 from riskloom.session import run_concurrently
 from riskloom.sources.scratch import scratch_folder
 from riskloom.sources.tables import local_table
@@ -60,6 +60,12 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.select("record_id", LABEL, "split_name")
 
 
+def customer_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable records with a fifth of the customers held out whole, for an honest test."""
+    split = _split_records(spark, data_dir, SplitSettings(group_col=CUSTOMER))
+    return split.select("record_id", CUSTOMER, LABEL, "split_name", "fold_no")
+
+
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable records dealt into three folds with the same class shares."""
     folds = _split_records(spark, data_dir, _WITHOUT_TEST_ROWS)

@@ -75,8 +75,10 @@ def _with_fields(data_lines: DataFrame) -> DataFrame:
 
 
 def check_files(lines: DataFrame, schema: StructType = TRANSACTION_SCHEMA) -> DataFrame:
-    """Per file: its data lines, the required columns that its header lacks, and a verdict."""
-    sizes = lines.groupBy("file_name").agg(F.count_if(_is_data_line()).alias("data_lines"))
+    """Per file: its data lines, the columns its header lacks, a verdict and its last line."""
+    sizes = lines.groupBy("file_name").agg(
+        F.count_if(_is_data_line()).alias("data_lines"), F.max("line_no").alias("last_line_no")
+    )
     required = F.lit(schema.names)
     missing = F.coalesce(F.array_except(required, "names"), required)
     verdict = (
@@ -85,7 +87,11 @@ def check_files(lines: DataFrame, schema: StructType = TRANSACTION_SCHEMA) -> Da
         .otherwise("ok")
     )
     return sizes.join(_headers(lines), "file_name", "left").select(
-        "file_name", "data_lines", missing.alias("missing_columns"), verdict.alias("verdict")
+        "file_name",
+        "data_lines",
+        missing.alias("missing_columns"),
+        verdict.alias("verdict"),
+        "last_line_no",
     )
 
 

@@ -103,10 +103,10 @@ def test_file_verdicts(spark):
     )
     files = keyed(csv_exports.check_files(lines), "file_name")
     assert {name: row[1:] for name, row in files.items()} == {
-        "good": (1, [], "ok"),
-        "blank": (0, list(TRANSACTION_COLUMNS), "empty"),
-        "header_only": (0, [], "empty"),
-        "renamed": (1, ["batch_id", "amount"], "missing_columns"),
+        "good": (1, [], "ok", 2),
+        "blank": (0, list(TRANSACTION_COLUMNS), "empty", 1),
+        "header_only": (0, [], "empty", 2),
+        "renamed": (1, ["batch_id", "amount"], "missing_columns", 2),
     }
 
 

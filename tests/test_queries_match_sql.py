@@ -53,6 +53,7 @@ STATEMENTS = {
     features.woe_fit: features_sql.SMOOTHED_EVIDENCE,
     features.woe_iv_table: features_sql.RAW_EVIDENCE,
     features.iv_strength: features_sql.PREDICTIVE_STRENGTH,
+    features.category_drift: features_sql.POPULATION_STABILITY,
     labelling.rfm_metrics: labelling_sql.RFM_METRICS,
     labelling.rfm_checks: labelling_sql.RFM_RULE_VIOLATIONS,
     labelling.rfm_summary: labelling_sql.RFM_SUMMARY,
@@ -60,6 +61,7 @@ STATEMENTS = {
     profiling.profile_transactions: profiling_sql.COLUMN_PROFILE,
     profiling.build_figure_tables: profiling_sql.FIGURE_POINTS,
     profiling.preview_rows: profiling_sql.FIRST_DELIVERIES,
+    profiling.table_summary: profiling_sql.TABLE_SUMMARY,
     profiling.null_fractions: profiling_sql.NULL_FRACTIONS,
     profiling.missing_value_report: profiling_sql.MISSING_VALUES,
     profiling.duplicate_counts: profiling_sql.DUPLICATE_COUNTS,
@@ -85,6 +87,7 @@ STATEMENTS = {
     models.classification_metrics: models_sql.CLASSIFICATION_METRICS,
     models.model_roc_auc: models_sql.ROC_AUCS,
     models.roc_curve: models_sql.ROC_CURVE,
+    models.tier_risk_rates: models_sql.TIER_RISK_RATES,
     models.compare_logged_runs: models_sql.RUN_COMPARISON,
     models.register_model_versions: models_sql.MODEL_VERSIONS,
     models.best_run_per_experiment: models_sql.SERVED_RUNS,

@@ -140,6 +140,15 @@ def test_the_same_seed_gives_the_same_labels_on_any_partitioning(segmented):
     assert_same_rows(RiskSegmenter().fit(shuffled).transform(shuffled), segmented)
 
 
+def test_agreement_counts_the_proxy_against_known_labels(spark, small_data, segmented):
+    known = pd.read_parquet(f"{small_data}/risk_labels.parquet")
+    both = segmented.toPandas().merge(known, on="customer_id", suffixes=("_proxy", ""))
+    counts = both.value_counts(["is_high_risk_proxy", "is_high_risk"])
+    found = keyed(labelling.proxy_label_agreement(spark, small_data), "start")
+    assert found["seeded"][1:5] == (counts[1, 1], counts[1, 0], counts[0, 1], counts[0, 0])
+    assert sum(found["seedless"][1:5]) == len(both)
+
+
 def test_profiles_equal_pandas(segmented):
     profiles = keyed(cluster_profiles(segmented, MONDAY), "cluster_id")
     for cluster, members in segmented.toPandas().groupby("cluster_id"):

@@ -62,6 +62,14 @@ def test_a_group_is_never_torn_apart(spark):
     assert sum(side.split_name == "test" for side in sides.values()) == 10
 
 
+def test_a_fifth_of_the_customers_is_held_out_whole(spark, tiny_data):
+    split = training.customer_holdout_split(spark, tiny_data).toPandas()
+    assert len(split) == inputs.usable_records(spark, tiny_data).count()
+    customers = split.drop(columns="record_id").drop_duplicates()
+    assert customers.customer_id.is_unique
+    assert_stratified_split(customers)
+
+
 def test_the_usable_records_are_split_and_folded_at_random(spark, small_data):
     usable = inputs.usable_records(spark, small_data).toPandas()
     split = training.stratified_split(spark, small_data).toPandas()
