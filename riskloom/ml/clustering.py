@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.ml.layout import fixed_layout
+from riskloom.ml.layout import fixed_layout, task_count
 from riskloom.operators.cleaning import is_complete
 from riskloom.session import map_concurrently
 
@@ -145,7 +145,7 @@ def _pooled(
         )
     )
     size, scatter = cells.agg(count, F.sum("scatter")).first()
-    return fixed_layout(cells, size, *keys), scatter
+    return fixed_layout(cells, task_count(size), *keys), scatter
 
 
 def _best_starts(

@@ -15,6 +15,8 @@ from pyspark.ml.classification import (
 from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.ml.layout import SMALLEST_TASK_ROWS
+
 Settings = Mapping[str, float]
 Grid = Mapping[str, Sequence[float]]
 
@@ -27,6 +29,7 @@ class Family:
     default_grid: Grid
     build: Callable[[Settings, int, int], Estimator]
     class_weighted: bool = True
+    smallest_task_rows: int = SMALLEST_TASK_ROWS
 
     def points(self, grid: Grid | None = None) -> list[Settings]:
         """Every combination of settings. What `grid` leaves out keeps its default values."""
@@ -86,7 +89,11 @@ DECISION_TREE = Family(
     "decision_tree", {"max_depth": (5, 10, 20), "min_leaf": (1, 4)}, _decision_tree
 )
 RANDOM_FOREST = Family(
-    "random_forest", {"trees": (100,), "max_depth": (10, 20), "min_leaf": (1,)}, _random_forest
+    "random_forest",
+    {"trees": (100,), "max_depth": (10, 20), "min_leaf": (1,)},
+    _random_forest,
+    # Each pass grows all trees at once, so a row is much more work than in the other families.
+    smallest_task_rows=20_000,
 )
 GRADIENT_BOOSTING = Family(
     "gradient_boosting",

@@ -1,4 +1,8 @@
-"""Laying rows out so that seeded fits repeat."""
+"""Laying rows out so that seeded fits repeat.
+
+Spark ML seeds its random draws per partition, so one seed gives one model only if the rows lie the
+same way on every cluster.
+"""
 
 import math
 
@@ -6,20 +10,19 @@ from pyspark.sql import Column, DataFrame
 
 from riskloom.sources.scratch import materialise
 
-_SMALLEST_TASK_ROWS = 20_000
+# A fit runs up to a thousand jobs and several fits run at once, so most solvers would spend more
+# time starting smaller tasks than working in them.
+SMALLEST_TASK_ROWS = 100_000
 _LARGEST_TASK_ROWS = 2_000_000
 _TASKS_BEFORE_GROWING = 256
 
 
-def fixed_layout(table: DataFrame, rows: int, *keys: Column | str) -> DataFrame:
-    """Store the table with a partitioning and order that depend on its content alone.
+def task_count(rows: int, smallest_task_rows: int = SMALLEST_TASK_ROWS) -> int:
+    """How many partitions to fit on, judged by the rows and never by the cluster."""
+    small_tasks = min(math.ceil(rows / smallest_task_rows), _TASKS_BEFORE_GROWING)
+    return max(1, small_tasks, math.ceil(rows / _LARGEST_TASK_ROWS))
+
 
-    Spark ML seeds its random draws per partition, so one seed gives one model only if the rows
-    lie the same way on every cluster. The `keys` should tell the rows apart.
-    """
-    tasks = max(
-        1,
-        min(math.ceil(rows / _SMALLEST_TASK_ROWS), _TASKS_BEFORE_GROWING),
-        math.ceil(rows / _LARGEST_TASK_ROWS),
-    )
+def fixed_layout(table: DataFrame, tasks: int, *keys: Column | str) -> DataFrame:
+    """Store the table in an order that only its content decides. `keys` should tell rows apart."""
     return materialise(table.repartition(tasks, *keys).sortWithinPartitions(*keys))

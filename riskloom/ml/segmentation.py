@@ -150,13 +150,13 @@ def cluster_profiles(segmented: DataFrame, reference_time: datetime) -> DataFram
         .collect()
     )
     numbers = numbers_by_column(segmented, RFM_COLUMNS, keep=[CLUSTER])
-    medians = group_quantiles(numbers, [CLUSTER, "column_name"], [0.5])
+    medians = group_quantiles(numbers, [CLUSTER, "column_no"], [0.5])
     means = {no: mean for no, _, mean, _ in clusters}
     scores = risk_scores(means)
     profiles = local_table(
         segmented.sparkSession,
         [
-            (no, size, mean, [medians[no, name][0] for name in RFM_COLUMNS], deviation, scores[no])
+            (no, size, mean, [medians[no, m][0] for m in range(len(mean))], deviation, scores[no])
             for no, size, mean, deviation in clusters
         ],
         f"{CLUSTER} int, cluster_size bigint, "

@@ -19,7 +19,7 @@ from riskloom.ml import runs as run_log
 from riskloom.ml.families import FAMILIES, LOGISTIC_REGRESSION
 from riskloom.ml.models import LinearModel, RiskModel, SavedPipeline, StoredTrees
 from riskloom.operators.evaluation import METRIC_COLUMNS
-from riskloom.sources.filesystem import exists
+from riskloom.sources.filesystem import exists, first_data_file
 from riskloom.sources.scratch import materialise
 from riskloom.sources.stored import KeyedTable
 from riskloom.sources.tables import local_table, read_table, table_path
@@ -69,6 +69,10 @@ class Reign(NamedTuple):
     start: datetime
     end: datetime
 
+    def overlaps(self, first: datetime, last: datetime) -> bool:
+        """Whether the reign includes any time from `first` to `last`."""
+        return self.start <= last and first < self.end
+
     def covers(self, time: Column) -> Column:
         """Whether the time lies within the reign."""
         return (time >= time_literal(self.start)) & (time < time_literal(self.end))
@@ -87,10 +91,11 @@ class ModelStore:
         self._appending = threading.Lock()
 
     def runs(self) -> DataFrame:
-        """The run log as it is now."""
-        if not exists(self.spark, table_path(self.path, "model_runs")):
+        """The run log as it is now, with the columns of all who have written to it."""
+        path = table_path(self.path, "model_runs")
+        if not (exists(self.spark, path) and first_data_file(self.spark, path)):
             return local_table(self.spark, [], _RUN_SCHEMA)
-        return read_table(self.spark, self.path, "model_runs")
+        return self.spark.read.parquet(path, mergeSchema=True)
 
     def log_finished(
         self, run: Run, model: PipelineModel, params: Mapping, metrics: Mapping[str, float]

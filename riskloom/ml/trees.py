@@ -28,6 +28,7 @@ class Forest:
     def __init__(self, trees: DataFrame, features: Sequence[str]):
         self._trees = trees.select("tree_id", "nodes")
         self._features = list(features)
+        self._cells = [column(name).cast("double").alias(name) for name in features]
         self.size, nodes = trees.agg(F.count("*"), F.sum(F.size("nodes"))).first()
         self._local_walk = self._broadcast() if nodes <= BROADCAST_NODES else None
 
@@ -57,40 +58,33 @@ class Forest:
                 total += leaf_value[slot]
             return pd.Series(total)
 
-        return walk(F.struct(*(column(name).cast("double").alias(name) for name in self._features)))
+        return walk(F.struct(*self._cells))
 
     def _walk_by_joins(self, records: DataFrame, name: str) -> DataFrame:
         """For a model of any size: advance all walks one level per join with the node table."""
         nodes = materialise(
             self._trees.select("tree_id", F.inline("nodes"))
-            .select(
-                F.array("tree_id", "node_no").alias("_at"), "feature", "threshold", "leaf_value"
-            )
-            .dropDuplicates(["_at"])
+            .selectExpr("array(tree_id, node_no) AS place", "feature", "threshold", "leaf_value")
+            .withColumn("feature_no", F.array_position(F.lit(self._features), F.col("feature")))
+            .dropDuplicates(["place"])
         )
+        levels = (nodes.selectExpr("max(place[1])").first()[0] or 0).bit_length()
         tree_ids = F.lit([tree_id for (tree_id,) in self._trees.select("tree_id").collect()])
-        levels = (nodes.agg(F.max(F.col("_at")[1])).first()[0] or 0).bit_length()
-        cells = F.array(*(column(feature).cast("double") for feature in self._features))
-        cell = F.get(
-            "_cells", F.array_position(F.lit(self._features), F.col("feature")).cast("int") - 1
-        )
-        child = 2 * F.col("_at")[1] + F.when(
-            cell <= F.nanvl("threshold", F.lit(None)), 0
-        ).otherwise(1)
+        goes_left = "get(cells, int(feature_no) - 1) <= nanvl(threshold, NULL)"
+        child = f"array(place[0], 2 * place[1] + if({goes_left}, 0, 1)) AS place"
 
         numbered = materialise(records.withColumn("_record", F.monotonically_increasing_id()))
-        walks = numbered.select(
-            "_record", cells.alias("_cells"), F.explode(tree_ids).alias("tree_id")
+        walks = (
+            numbered.select("_record", F.array(*self._cells).alias("cells"))
+            .withColumn("tree_id", F.explode(tree_ids))
+            .selectExpr("_record", "cells", "array(tree_id, 1L) AS place")
         )
-        walks = walks.selectExpr("_record", "_cells", "array(tree_id, 1L) AS _at")
         leaves = numbered.select("_record", F.lit(0.0).alias(name))
         for _ in range(levels):
-            reached = materialise(join_lookup(walks, nodes, "_at", "inner"))
+            reached = materialise(join_lookup(walks, nodes, "place", "inner"))
             ended = reached.where("feature IS NULL")
             leaves = leaves.union(ended.select("_record", finite(F.col("leaf_value"))))
-            walks = reached.where("feature IS NOT NULL").select(
-                "_record", "_cells", F.array(F.col("_at")[0], child).alias("_at")
-            )
+            walks = reached.where("feature IS NOT NULL").selectExpr("_record", "cells", child)
         totals = leaves.groupBy("_record").agg(F.sum(name).alias(name))
         return numbered.join(totals, "_record").drop("_record")
 

@@ -4,13 +4,12 @@
 class weights per fold. Here all fits of all folds are submitted side by side.
 """
 
+import threading
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from itertools import product
 from statistics import fmean
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -26,11 +25,10 @@ from riskloom.ml.families import (
     first_trees,
     fit_classifier,
 )
-from riskloom.ml.layout import fixed_layout
+from riskloom.ml.layout import fixed_layout, task_count
 from riskloom.operators.labels import balanced_weights
 from riskloom.schemas import LABEL
 from riskloom.session import map_concurrently
-from riskloom.sources.scratch import cached
 from riskloom.sources.tables import local_table
 
 # Spares every fit a pass to count the classes, which a small fold might not both have.
@@ -56,26 +54,65 @@ class Tuned(NamedTuple):
     grid: list[GridPoint]
 
 
-@dataclass(frozen=True)
 class TrainingSet:
-    """Assembled training rows, shared by every fit. Make one with `training_set`."""
+    """The training side of `assign_splits`, assembled once and shared by every fit.
 
-    assembler: VectorAssembler
-    vectors: DataFrame
-    sizes: Mapping[tuple[int, int], int]
-    seed: int
-    class_weighted: bool
+    Use it in a `with` block, at the end of which the executors let go of the rows.
+    """
+
+    def __init__(
+        self,
+        split: DataFrame,
+        features: Sequence[str],
+        label_col: str = LABEL,
+        *,
+        seed: int = 42,
+        class_weighted: bool = True,
+    ):
+        train = split.where("split_name = 'train'")
+        counted = train.groupBy("fold_no", label_col).count().collect()
+        self._sizes = {(fold_no, label): size for fold_no, label, size in counted}
+        if {label for _, label in self._sizes} != {0, 1}:
+            raise ValueError("Training needs rows labelled 0, rows labelled 1 and no others")
+        self.row_count = sum(self._sizes.values())
+        self._seed = seed
+        self._class_weighted = class_weighted
+        self._assembler = VectorAssembler(
+            inputCols=list(features), outputCol="features", handleInvalid="keep"
+        )
+        label = F.col(label_col).cast("double").alias("label", metadata=_TWO_CLASSES)
+        self._rows = self._assembler.transform(train).select(
+            "features", label, "fold_no", "deal_no"
+        )
+        self._layouts: dict[int, DataFrame] = {}
+        self._laying_out = threading.Lock()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *exception) -> None:
+        for vectors in self._layouts.values():
+            vectors.unpersist()
+
+    def _vectors(self, family: Family) -> DataFrame:
+        """The rows, cached in as many partitions as suit the family. Large sets have one layout."""
+        tasks = task_count(self.row_count, family.smallest_task_rows)
+        with self._laying_out:
+            if tasks not in self._layouts:
+                laid_out = fixed_layout(self._rows, tasks, "deal_no", F.xxhash64("features"))
+                self._layouts[tasks] = laid_out.drop("deal_no").persist()
+            return self._layouts[tasks]
 
     def _fit(self, family: Family, settings: Settings, held_out: int | None) -> Model:
         class_sizes = Counter()
-        for (fold_no, label), size in self.sizes.items():
+        for (fold_no, label), size in self._sizes.items():
             if fold_no != held_out:
                 class_sizes[label] += size
-        rows = self.vectors
+        rows = self._vectors(family)
         if held_out is not None:
             rows = rows.where(F.col("fold_no") != held_out)
-        classifier = family.build(settings, class_sizes.total(), self.seed)
-        if self.class_weighted and family.class_weighted:
+        classifier = family.build(settings, class_sizes.total(), self._seed)
+        if self._class_weighted and family.class_weighted:
             weights = balanced_weights(class_sizes)
             weight = F.when(F.col("label") == 1, weights.get(1)).otherwise(weights.get(0))
             classifier, rows = classifier.setWeightCol("weight"), rows.withColumn("weight", weight)
@@ -83,13 +120,13 @@ class TrainingSet:
 
     def fit(self, family: Family, settings: Settings) -> PipelineModel:
         """Fit one setting on all training rows."""
-        return PipelineModel([self.assembler, self._fit(family, settings, held_out=None)])
+        return PipelineModel([self._assembler, self._fit(family, settings, held_out=None)])
 
     def cross_validate(self, family: Family, grid: Grid | None = None) -> list[GridPoint]:
         """Score every grid point on every fold, with a model fitted on the other folds."""
-        spark = self.vectors.sparkSession
+        spark = self._rows.sparkSession
         points = family.points(grid)
-        folds = sorted({fold_no for fold_no, _ in self.sizes})
+        folds = sorted({fold_no for fold_no, _ in self._sizes})
         # A short boosting run is the start of a longer one, so these share a fit.
         boosting = family is GRADIENT_BOOSTING
         sharing = defaultdict(list)
@@ -100,7 +137,7 @@ class TrainingSet:
         def validate(task: tuple[tuple, int]) -> dict[tuple[int, int], float]:
             fitted, fold_no = task
             model = self._fit(family, dict(fitted), held_out=fold_no)
-            held_out = self.vectors.where(F.col("fold_no") == fold_no)
+            held_out = self._vectors(family).where(F.col("fold_no") == fold_no)
             return {
                 (no, fold_no): _roc_auc(
                     first_trees(spark, model, points[no]["trees"]) if boosting else model, held_out
@@ -133,31 +170,6 @@ def _roc_auc(model: Model, vectors: DataFrame) -> float:
     return evaluator.evaluate(model.transform(vectors))
 
 
-@contextmanager
-def training_set(
-    split: DataFrame,
-    features: Sequence[str],
-    label_col: str = LABEL,
-    *,
-    seed: int = 42,
-    class_weighted: bool = True,
-) -> Iterator[TrainingSet]:
-    """Hold the training side of `assign_splits` on the executors while the block runs."""
-    train = split.where("split_name = 'train'")
-    counted = train.groupBy("fold_no", label_col).count().collect()
-    sizes = {(fold_no, label): size for fold_no, label, size in counted}
-    if {label for _, label in sizes} != {0, 1}:
-        raise ValueError("Training needs rows labelled 0, rows labelled 1 and no others")
-    assembler = VectorAssembler(
-        inputCols=list(features), outputCol="features", handleInvalid="keep"
-    )
-    label = F.col(label_col).cast("double").alias("label", metadata=_TWO_CLASSES)
-    assembled = assembler.transform(train).select("features", label, "fold_no", "deal_no")
-    laid_out = fixed_layout(assembled, sum(sizes.values()), "deal_no", F.xxhash64("features"))
-    with cached(laid_out.drop("deal_no")) as vectors:
-        yield TrainingSet(assembler, vectors, sizes, seed, class_weighted)
-
-
 def feature_importances(
     spark: SparkSession, models: Mapping[str, PipelineModel], top: int | None = None
 ) -> DataFrame:

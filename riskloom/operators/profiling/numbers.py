@@ -1,25 +1,38 @@
 """The distribution of numeric columns: moments, quartiles, outliers, histograms and densities."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from riskloom.functions.columns import column, numeric_columns
-from riskloom.functions.numeric import denoised, finite, percent, round_half_even, varies
+from riskloom.functions.numeric import finite, percent, round_half_even
 from riskloom.operators.quantiles import QUARTILES, column_quantiles, numbers_by_column
 from riskloom.operators.ranking import ranked_report
 from riskloom.sources.tables import local_table
 
-# A sketched quartile is off by at most this share of the values.
-SKETCH_RANK_ERROR = 0.0002
-
 # Beyond this many bandwidths a Gaussian kernel is smaller than the smallest double.
 _KERNEL_SUPPORT = 39
 
+_NO_FENCES = (-math.inf, math.inf)
+
+_EXTENT = (
+    "count(*) AS table_rows",
+    "count({x}) AS value_count",
+    "min({x}) AS min_value",
+    "max({x}) AS max_value",
+)
+# Merging partial aggregates leaves noise in the moments of a constant, so its extremes decide.
+_MOMENTS = (
+    "avg({x}) AS mean_value",
+    "stddev_samp({x}) * double(min({x}) < max({x})) AS std_value",
+    "if(min({x}) < max({x}), skewness({x}), NULL) AS skew",
+    "if(min({x}) < max({x}), kurtosis({x}), NULL) AS excess_kurtosis",
+)
+
 
 class NumericProfile:
     """Reports over the finite numbers of a table's numeric columns.
@@ -27,8 +40,8 @@ class NumericProfile:
     The statistics behind the reports are one row per column. Each is computed on first use, for
     all columns at once, and shared by every report that needs it.
 
-    Quartiles are exact unless `approximate`, which takes them from a one-pass sketch. Outliers
-    lie more than `fence_multiplier` interquartile ranges outside the quartiles.
+    Quartiles are exact, or off by at most the share `rank_error` of the values. Outliers lie
+    more than `fence_multiplier` interquartile ranges outside the quartiles.
     """
 
     def __init__(
@@ -37,67 +50,43 @@ class NumericProfile:
         columns: Sequence[str] | None = None,
         *,
         fence_multiplier: float = 1.5,
-        approximate: bool = False,
+        rank_error: float = 0.0,
     ):
         self.table = table
         self.columns = list(numeric_columns(table) if columns is None else columns)
         if not self.columns:
             raise ValueError("There is no numeric column to profile")
         self.fence_multiplier = fence_multiplier
-        self.approximate = approximate
+        self.rank_error = rank_error
         self._spark = table.sparkSession
-        self._numbers = numbers_by_column(table, self.columns)
-
-    def _extended(
-        self, known: DataFrame, fields: StructType, found: Mapping[str, Sequence]
-    ) -> DataFrame:
-        """Per-column statistics with more `fields`, null for the columns that `found` lacks."""
-        nothing = [None] * len(fields)
-        rows = [(*row, *found.get(row.column_name, nothing)) for row in known.collect()]
-        return local_table(self._spark, rows, StructType([*known.schema, *fields.toNullable()]))
-
-    def _aggregated(self, known: DataFrame, numbers: DataFrame, **statistics: Column) -> DataFrame:
-        result = numbers.groupBy("column_name").agg(
-            *(statistic.alias(name) for name, statistic in statistics.items())
+        self._slots = {name: f"slot_{no}" for no, name in enumerate(self.columns)}
+        self._finite = table.select(
+            *(finite(column(name).cast("double")).alias(slot) for name, slot in self._slots.items())
         )
-        found = {name: values for name, *values in result.collect()}
-        return self._extended(known, result.schema[1:], found)
 
-    def _beside(self, one_row_per_column: DataFrame) -> DataFrame:
-        return self._numbers.join(F.broadcast(one_row_per_column), "column_name")
-
-    @cached_property
-    def _names(self) -> DataFrame:
-        return local_table(self._spark, [(name,) for name in self.columns], "column_name string")
+    def _per_column(self, statistics: Callable[[str], Sequence[str]]) -> DataFrame:
+        """Aggregate, in one scan, the SQL that `statistics` gives for each column's `{x}`."""
+        structs = (
+            f"struct({', '.join(statistics(name)).format(x=slot)})"
+            for name, slot in self._slots.items()
+        )
+        result = self._finite.selectExpr(*structs)
+        rows = [(no, self.columns[no], *found) for no, found in enumerate(result.first())]
+        schema = StructType().add("column_no", "integer").add("column_name", "string")
+        return local_table(self._spark, rows, StructType([*schema, *result.schema[0].dataType]))
 
-    @cached_property
-    def _row_count(self) -> Column:
-        return F.lit(self.table.count())
+    def _beside(self, one_row_per_column: DataFrame) -> DataFrame:
+        """Every finite number as `value`, next to what is known about its column."""
+        numbers = numbers_by_column(self.table, self.columns)
+        return numbers.join(F.broadcast(one_row_per_column), "column_no")
 
     @cached_property
     def _moments(self) -> DataFrame:
-        value = F.col("value")
-        return self._aggregated(
-            self._names,
-            self._numbers,
-            value_count=F.count(value),
-            mean_value=F.avg(value),
-            std_value=denoised(F.stddev_samp(value), value),
-            min_value=F.min(value),
-            max_value=F.max(value),
-            skew=F.when(varies(value), F.skewness(value)),
-            excess_kurtosis=F.when(varies(value), F.kurtosis(value)),
-        ).fillna(0, ["value_count"])
+        return self._per_column(lambda name: _EXTENT + _MOMENTS)
 
     @cached_property
     def _quartiles(self) -> dict[str, list[float]]:
-        if not self.approximate:
-            return column_quantiles(self.table, self.columns, QUARTILES)
-        # Unlike `percentile_approx`, this merges the splits' sketches in a tree, not in one task.
-        slots = [f"slot_{no}" for no in range(len(self.columns))]
-        numbers = self.table.select(*(finite(column(name).cast("double")) for name in self.columns))
-        estimates = numbers.toDF(*slots).approxQuantile(slots, QUARTILES, SKETCH_RANK_ERROR)
-        return {name: cuts for name, cuts in zip(self.columns, estimates) if cuts}
+        return column_quantiles(self.table, self.columns, QUARTILES, self.rank_error)
 
     @cached_property
     def fences(self) -> dict[str, tuple[float, float]]:
@@ -109,28 +98,30 @@ class NumericProfile:
         }
 
     def _with_quartiles(self, known: DataFrame) -> DataFrame:
-        fields = StructType()
-        for name in ("q1", "median_value", "q3", "lower_bound", "upper_bound"):
-            fields.add(name, "double")
+        names = ("q1", "median_value", "q3", "lower_bound", "upper_bound")
         found = {name: (*cuts, *self.fences[name]) for name, cuts in self._quartiles.items()}
-        return self._extended(known, fields, found)
+        rows = [(*row, *found.get(row.column_name, [None] * len(names))) for row in known.collect()]
+        added = (StructField(name, DoubleType()) for name in names)
+        return local_table(self._spark, rows, StructType([*known.schema, *added]))
 
     @cached_property
     def _boxes(self) -> DataFrame:
-        quartiles = self._with_quartiles(self._names).where("q1 IS NOT NULL")
-        value = F.col("value")
-        low, high = value < F.col("lower_bound"), value > F.col("upper_bound")
-        return self._aggregated(
-            quartiles,
-            self._beside(quartiles),
-            value_count=F.count(value),
-            min_value=F.min(value),
-            max_value=F.max(value),
-            low_outliers=F.count_if(low),
-            high_outliers=F.count_if(high),
-            outlier_count=F.count_if(low | high),
-            lowest_inside=F.min(F.when(~low, value)),
-            highest_inside=F.max(F.when(~high, value)),
+        def statistics(name: str) -> Sequence[str]:
+            lower, upper = (f"double('{fence}')" for fence in self.fences.get(name, _NO_FENCES))
+            return (
+                *_EXTENT,
+                f"count_if({{x}} < {lower}) AS low_outliers",
+                f"count_if({{x}} > {upper}) AS high_outliers",
+                f"min({{x}}) FILTER (WHERE {{x}} >= {lower}) AS lowest_inside",
+                f"max({{x}}) FILTER (WHERE {{x}} <= {upper}) AS highest_inside",
+            )
+
+        outliers = F.expr("low_outliers + high_outliers")
+        return (
+            self._with_quartiles(self._per_column(statistics))
+            .where("value_count > 0")
+            .withColumn("outlier_count", outliers)
+            .withColumn("outlier_percent", percent(outliers, F.col("table_rows")))
         )
 
     def describe(self) -> DataFrame:
@@ -204,12 +195,12 @@ class NumericProfile:
             F.least("lowest_inside", "q1").alias("lower_whisker"),
             F.greatest("highest_inside", "q3").alias("upper_whisker"),
             "outlier_count",
-            percent(F.col("outlier_count"), self._row_count).alias("outlier_percent"),
+            "outlier_percent",
         )
 
     def outliers(self) -> DataFrame:
         """Outlier counts, worst column first, with advice on how to treat them."""
-        share = percent(F.col("outlier_count"), self._row_count)
+        share = F.col("outlier_percent")
         advice = (
             F.when(share > 10, "log_or_winsorize")
             .when(share > 5, "winsorize")
@@ -223,7 +214,7 @@ class NumericProfile:
             "low_outliers",
             "high_outliers",
             F.col("outlier_count").alias("total_outliers"),
-            share.alias("outlier_percent"),
+            share,
             advice.alias("advice"),
         )
         order = [F.desc("outlier_percent"), "column_name"]
@@ -231,7 +222,7 @@ class NumericProfile:
 
     def is_outlier(self, name: str) -> Column:
         """For the table's rows: whether the column lies strictly beyond a fence. Never null."""
-        lower, upper = self.fences.get(name, (-math.inf, math.inf))
+        lower, upper = self.fences.get(name, _NO_FENCES)
         return F.coalesce(~finite(column(name)).between(lower, upper), F.lit(False))
 
     def histogram(self, bins: int, *, keep_constant: bool = True) -> DataFrame:
@@ -243,6 +234,7 @@ class NumericProfile:
         low, high = F.col("min_value"), F.col("max_value")
         margin = F.when(low == high, 0.5).otherwise(0.0)
         spans = self._moments.where((low <= high) if keep_constant else (low < high)).select(
+            "column_no",
             "column_name",
             "value_count",
             (low - margin).alias("start"),
@@ -254,13 +246,13 @@ class NumericProfile:
         bin_of_value = F.when(F.col("constant"), bins // 2).otherwise(by_offset)
         one_count_per_bin = (
             self._beside(spans)
-            .groupBy("column_name", bin_of_value.cast("int").alias("bin_no"))
+            .groupBy("column_no", bin_of_value.cast("int").alias("bin_no"))
             .agg(F.count("*").alias("row_count"))
         )
         bin_no, width, count = F.col("bin_no"), span / bins, F.coalesce("row_count", F.lit(0))
         return (
             _numbered(spans, "bin_no", bins)
-            .join(F.broadcast(one_count_per_bin), ["column_name", "bin_no"], "left")
+            .join(F.broadcast(one_count_per_bin), ["column_no", "bin_no"], "left")
             .select(
                 "column_name",
                 "bin_no",
@@ -281,6 +273,7 @@ class NumericProfile:
         """
         count, spread = F.col("value_count"), F.expr("max_value - min_value")
         grids = self._moments.where("std_value > 0").select(
+            "column_no",
             "column_name",
             count,
             (F.col("min_value") - spread / 2).alias("start"),
@@ -299,17 +292,18 @@ class NumericProfile:
         kernel = F.exp(-(((grid_value - centre) / bandwidth) ** 2) / 2)
         one_mass_per_point = (
             self._beside(grids)
-            .groupBy(*grids.columns, F.floor((F.col("value") - start) * 8 * reach / bandwidth))
+            .groupBy("column_no", F.floor((F.col("value") - start) * 8 * reach / bandwidth))
             .agg(F.avg("value").alias("centre"), F.count("*").alias("pooled"))
+            .join(F.broadcast(grids), "column_no")
             .where(first <= last)
             .withColumn("point_no", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
-            .groupBy("column_name", "point_no")
+            .groupBy("column_no", "point_no")
             .agg(F.sum(F.col("pooled") * kernel).alias("mass"))
         )
         density = F.coalesce("mass", F.lit(0.0)) / (count * bandwidth * math.sqrt(2 * math.pi))
         return (
             _numbered(grids, "point_no", points)
-            .join(F.broadcast(one_mass_per_point), ["column_name", "point_no"], "left")
+            .join(F.broadcast(one_mass_per_point), ["column_no", "point_no"], "left")
             .select(
                 "column_name",
                 "point_no",

@@ -6,7 +6,7 @@ Spark's `percentile` and `median` keep every distinct value of a group in one ta
 import math
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Hashable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -32,53 +32,63 @@ class _Cell(NamedTuple):
     low: float
     high: float
 
-    def value_at(self, position: int) -> float | None:
-        """The value at a position of this cell, if its ends give it away."""
-        if position == self.start or self.low == self.high:
+    @property
+    def stop(self) -> int:
+        return self.start + self.size
+
+    def value_at(self, position: int, slack: float) -> float | None:
+        """The value at a position, or within `slack` places of it, if the ends give it away."""
+        if position == self.stop - 1:
+            return self.high
+        if position == self.start or self.low == self.high or self.size <= slack:
             return self.low
-        return self.high if position == self.start + self.size - 1 else None
+        return None
 
 
 def numbers_by_column(
     table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row of (`keep`..., `column_name`, `value`) per finite number in `columns`."""
-    doubles = (f"CAST({quoted(name)} AS DOUBLE) AS {quoted(name)}" for name in columns)
-    return (
-        table.selectExpr(*keep, *doubles)
-        .unpivot(list(keep), [quoted(name) for name in columns], "column_name", "value")
-        .where(is_finite(F.col("value")))
-    )
+    """One row of (`keep`..., `column_no`, `value`) per finite number in `columns`."""
+    doubles = ", ".join(f"double({quoted(name)})" for name in columns)
+    cells = table.selectExpr(*keep, f"posexplode(array({doubles})) AS (column_no, value)")
+    return cells.where(is_finite(F.col("value")))
 
 
 def column_quantiles(
-    table: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
+    table: DataFrame,
+    columns: Sequence[str],
+    probabilities: Sequence[float],
+    rank_error: float = 0.0,
 ) -> dict[str, list[float]]:
-    """Exact quantiles of each column's finite numbers. Columns without any are left out."""
+    """`group_quantiles` of each column's finite numbers. Columns without any are left out."""
     if not columns:
         return {}
-    found = group_quantiles(numbers_by_column(table, columns), ["column_name"], probabilities)
-    return {name: quantiles for (name,), quantiles in found.items()}
+    numbers = numbers_by_column(table, columns)
+    found = group_quantiles(numbers, ["column_no"], probabilities, rank_error)
+    return {columns[no]: quantiles for (no,), quantiles in found.items()}
 
 
 def group_quantiles(
-    numbers: DataFrame, group_by: Sequence[str], probabilities: Sequence[float]
+    numbers: DataFrame,
+    group_by: Sequence[str],
+    probabilities: Sequence[float],
+    rank_error: float = 0.0,
 ) -> dict[tuple, list[float]]:
-    """Exact quantiles of the finite `value` column, for a handful of groups of any size.
+    """Quantiles of the finite `value` column, for a handful of groups of any size.
 
     The first pass counts the values in logarithmic cells, which shows the cell that holds each
     wanted position. Every further pass splits only those cells, until their ends give the value
     away. Two passes are usual for money and six suffice for any doubles. Only counts are
     shuffled or collected, and all groups and probabilities share the passes.
+
+    A `rank_error` saves passes by letting a quantile be off by that share of the values.
     """
     value = F.col("value")
     magnitude = F.floor(F.log2(F.abs(value)) * _CELLS_PER_DOUBLING)
     cells = _count_cells(numbers, group_by, [F.signum(value), magnitude])
+    sizes = {group: found[-1].stop for group, found in cells.items()}
     spots = {
-        group: [
-            probability * (found[-1].start + found[-1].size - 1) for probability in probabilities
-        ]
-        for group, found in cells.items()
+        group: [share * (size - 1) for share in probabilities] for group, size in sizes.items()
     }
     located = {
         (group, position): _cell_holding(cells[group], position)
@@ -86,16 +96,16 @@ def group_quantiles(
         for spot in spots[group]
         for position in (math.floor(spot), math.ceil(spot))
     }
-    while unsettled := {at: cell for at, cell in located.items() if cell.value_at(at[1]) is None}:
+
+    def value_at(group: tuple, position: int) -> float | None:
+        return located[group, position].value_at(position, rank_error * sizes[group])
+
+    while unsettled := {at: cell for at, cell in located.items() if value_at(*at) is None}:
         located.update(_refine(numbers, group_by, unsettled))
 
     def interpolate(group: tuple, spot: float) -> float:
-        below, above = (
-            located[group, position].value_at(position)
-            for position in (math.floor(spot), math.ceil(spot))
-        )
-        share = spot % 1
-        return below if below == above else below * (1 - share) + above * share
+        below, above = value_at(group, math.floor(spot)), value_at(group, math.ceil(spot))
+        return below if below == above else below * (1 - spot % 1) + above * (spot % 1)
 
     return {group: [interpolate(group, spot) for spot in spots[group]] for group in cells}
 
@@ -111,8 +121,7 @@ def _count_cells(
     cells = defaultdict(list)
     for low, high, size, *group in sorted(counted.collect(), key=lambda row: row.low):
         found = cells[tuple(group)]
-        start = found[-1].start + found[-1].size if found else 0
-        found.append(_Cell(start, size, low, high))
+        found.append(_Cell(found[-1].stop if found else 0, size, low, high))
     return cells
 
 
@@ -122,7 +131,7 @@ def _cell_holding(cells: Sequence[_Cell], position: int) -> _Cell:
 
 def _refine(
     numbers: DataFrame, group_by: Sequence[str], unsettled: dict[tuple[tuple, int], _Cell]
-) -> dict[Hashable, _Cell]:
+) -> dict[tuple[tuple, int], _Cell]:
     """For each wanted (group, position), find the narrower cell that holds it, in one pass."""
     distinct = dict.fromkeys((group, cell) for (group, _), cell in unsettled.items())
     cell_numbers = {group_cell: cell_no for cell_no, group_cell in enumerate(distinct)}

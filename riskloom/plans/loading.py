@@ -51,15 +51,16 @@ def _unread_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def export_csv(table: DataFrame, output: str) -> JobResult:
-    """Overwrite a folder of headed CSV with the table, and return what reads back from it."""
-    rows = write_csv(null_non_finite(table), output)
-    return finish("Export", read_input(table.sparkSession, output, table.schema), rows=rows)
+    """Overwrite `<output>/csv` with the table as headed CSV, and return what reads back."""
+    path = f"{output}/csv"
+    rows = write_csv(null_non_finite(table), path)
+    return finish("Export", read_input(table.sparkSession, path, table.schema), rows=rows)
 
 
 def clean_transactions(transactions: DataFrame, output: str, strategy: str = "drop") -> JobResult:
-    """Write the transactions with their gaps dropped, or filled by mean, median or mode."""
-    rows = write_parquet(handle_missing(transactions, strategy), output)
-    cleaned = transactions.sparkSession.read.parquet(output)
+    """Write `<output>/cleaned`, with the gaps dropped or filled by mean, median or mode."""
+    cleaned = handle_missing(transactions, strategy)
+    rows = write_parquet(cleaned, f"{output}/cleaned")
     return finish("Cleaning", cleaned, strategy=strategy, rows=rows)
 
 

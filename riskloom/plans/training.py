@@ -18,7 +18,7 @@ from riskloom.ml.families import FAMILIES, Grid
 from riskloom.ml.models import with_predicted_risk
 from riskloom.ml.stages import CalendarFeatures, FiniteNumbers, WoeEncoder
 from riskloom.ml.store import SERVED_EXPERIMENT, ModelStore, Registry, Run, new_session_id
-from riskloom.ml.tuning import TrainingSet, Tuned, training_set
+from riskloom.ml.tuning import TrainingSet, Tuned
 from riskloom.operators import evaluation
 from riskloom.operators.aggregates import AGGREGATE_COLUMNS, value_statistics
 from riskloom.operators.checks import require_columns
@@ -95,8 +95,8 @@ def prepare_matrix(table: DataFrame, settings: TrainingSettings = TrainingSettin
     """Keep row ids, label and features of the rows that are labelled 0 or 1 and have no gap."""
     require_label(table, settings.label_col)
     features = settings.features_of(table)
-    kept_too = [*row_ids(table), *filter(None, [settings.split.group_col])]
-    rows = null_non_finite(table.select(*kept_too, settings.label_col, *features))
+    wanted = (*row_ids(table), settings.split.group_col, settings.label_col, *features)
+    rows = null_non_finite(table.select(*dict.fromkeys(name for name in wanted if name)))
     label = F.col(settings.label_col)
     labelled, complete = label.isNotNull() & label.isin(0, 1), is_complete(features)
     kept, unlabelled, incomplete = rows.agg(
@@ -161,7 +161,7 @@ def train_families(
         store.log_finished(run, tuned.model, {**tuned.settings, **common}, metrics)
         return Trained(run, tuned, measures)
 
-    with training_set(
+    with TrainingSet(
         split,
         features,
         settings.label_col,
@@ -222,8 +222,8 @@ def train_and_compare(
 
 
 def report_logged_runs(runs: DataFrame, output: str) -> JobResult:
-    """Write each session's ranked runs as headed CSV. Raises `ValueError` if none can win."""
+    """Write each session's ranked runs to `<output>/comparison` as CSV. Fails if none can win."""
     comparison = run_log.compare_runs(runs)
     if comparison.isEmpty():
         raise ValueError("No logged run is finished and has a ROC-AUC")
-    return finish("Run comparison", comparison, runs=write_csv(comparison, output))
+    return finish("Run comparison", comparison, runs=write_csv(comparison, f"{output}/comparison"))

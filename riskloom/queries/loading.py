@@ -27,13 +27,13 @@ def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as it reads back after being handed on as headed CSV."""
-    return loading.export_csv(inputs.history(spark, data_dir), f"{scratch_folder(spark)}/csv").table
+    return loading.export_csv(inputs.history(spark, data_dir), scratch_folder(spark)).table
 
 
 def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that have no gap in any column."""
-    output = f"{scratch_folder(spark)}/complete"
-    return loading.clean_transactions(inputs.history(spark, data_dir), output, "drop").table
+    history = inputs.history(spark, data_dir)
+    return loading.clean_transactions(history, scratch_folder(spark), "drop").table
 
 
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:

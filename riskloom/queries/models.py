@@ -56,8 +56,7 @@ def tier_risk_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_logged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training session's finished runs, ranked by their logged ROC-AUC."""
-    output = f"{scratch_folder(spark)}/comparison"
-    return report_logged_runs(ModelStore(spark, data_dir).runs(), output).table
+    return report_logged_runs(ModelStore(spark, data_dir).runs(), scratch_folder(spark)).table
 
 
 def register_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:

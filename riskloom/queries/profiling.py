@@ -152,5 +152,5 @@ def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_quartiles_and_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketched quartiles and fences of each numeric column, and the outliers beyond them."""
-    return NumericProfile(inputs.history(spark, data_dir), approximate=True).quartiles_and_fences()
+    """Each numeric column's quartiles to within 0.1% of its values, with fences and outliers."""
+    return NumericProfile(inputs.history(spark, data_dir), rank_error=0.001).quartiles_and_fences()

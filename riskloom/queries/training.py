@@ -10,7 +10,7 @@ from riskloom.ml.models import with_predicted_risk
 from riskloom.ml.persistence import save_pipeline
 from riskloom.ml.scorecard import fit_scorecard
 from riskloom.ml.store import ModelStore
-from riskloom.ml.tuning import feature_importances, training_set
+from riskloom.ml.tuning import TrainingSet, feature_importances
 from riskloom.operators import labels
 from riskloom.operators.splitting import SplitSettings
 from riskloom.plans import end_to_end, training
@@ -75,16 +75,15 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_search_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC-AUC of every decision-tree setting on every fold; the best is refitted and saved."""
     folds = _split_records(spark, data_dir, _WITHOUT_TEST_ROWS)
-    with training_set(folds, SCORING_FEATURES) as rows:
+    with TrainingSet(folds, SCORING_FEATURES) as rows:
         model, best, grid = rows.tune(families.DECISION_TREE)
     model.save(f"{scratch_folder(spark)}/model")
-    records = sum(rows.sizes.values())
     return local_table(
         spark,
         [
             (
                 *point.settings.values(),
-                records,
+                rows.row_count,
                 *point.fold_aucs,
                 point.mean_auc,
                 point.settings == best,
@@ -141,7 +140,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring features ranked by their weight in a forest and in a logistic regression."""
     forest, regression = families.RANDOM_FOREST, families.LOGISTIC_REGRESSION
     records = _split_records(spark, data_dir, _WITHOUT_TEST_ROWS)
-    with training_set(records, SCORING_FEATURES) as rows:
+    with TrainingSet(records, SCORING_FEATURES) as rows:
         models = run_concurrently(
             spark,
             lambda: rows.fit(forest, {"trees": 100, "max_depth": 10, "min_leaf": 1}),

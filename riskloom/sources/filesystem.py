@@ -1,5 +1,7 @@
 """Questions about folders that DataFrames cannot answer, for any Hadoop file system."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -33,19 +35,34 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def holds_only_table_files(spark: SparkSession, path: str) -> bool:
+    """Whether the path is absent, or a folder with nothing in it but what a Spark write leaves."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return True
+    _, table_files = _resolve(spark, f"{path}/{{part-,_,.}}*")
+    return len(file_system.globStatus(table_files) or ()) == len(file_system.listStatus(location))
+
+
 def first_data_file(spark: SparkSession, path: str) -> str | None:
-    """The name of some data file at or below a path or glob; None if there are only folders."""
+    """The name of some file that Spark would read at a path or glob; None if there is none."""
     file_system, location = _resolve(spark, path)
+
+    def visible_files(statuses) -> Iterator[str]:
+        for status in statuses:
+            name = status.getPath().getName()
+            if name.startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                yield from visible_files(file_system.listStatus(status.getPath()))
+            else:
+                yield name
+
     matches = file_system.globStatus(location)
     if not matches:
         raise FileNotFoundError(f"No such input: {path}")
-    for match in matches:
-        files = file_system.listFiles(match.getPath(), True)
-        while files.hasNext():
-            name = files.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                return name
-    return None
+    contents = (status for match in matches for status in file_system.listStatus(match.getPath()))
+    return next(visible_files(contents), None)
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:

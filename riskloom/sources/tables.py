@@ -14,7 +14,7 @@ from riskloom.functions.calendar import wall_clock
 from riskloom.functions.columns import column
 from riskloom.operators.checks import require_columns
 from riskloom.schemas import TRANSACTION_SCHEMA
-from riskloom.sources.filesystem import first_data_file
+from riskloom.sources.filesystem import first_data_file, holds_only_table_files
 
 log = logging.getLogger(__name__)
 
@@ -139,6 +139,10 @@ def read_transactions(spark: SparkSession, path: str, **options: bool) -> DataFr
 
 
 def _overwrite(table: DataFrame, path: str, file_format: str, **options) -> int:
+    if not holds_only_table_files(table.sparkSession, path):
+        raise FileExistsError(
+            f"Refusing to overwrite {path}, which is not a table that Spark wrote"
+        )
     written = Observation()
     counted = table.observe(written, F.count(F.lit(1)).alias("rows"))
     counted.write.format(file_format).mode("overwrite").options(**options).save(path)

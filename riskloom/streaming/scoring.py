@@ -1,11 +1,13 @@
 """Scoring as data arrives. Each job appends to `<output>/scores` and `<output>/quarantine`."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.ml.models import RiskModel
-from riskloom.ml.store import SERVED_EXPERIMENT, ModelStore
+from riskloom.ml.store import SERVED_EXPERIMENT, ModelStore, Reign
 from riskloom.operators.deliveries import as_scoring_records
 from riskloom.operators.rfm import measure_rfm
 from riskloom.operators.validation import broken_fields, check_records, is_valid
@@ -106,33 +108,36 @@ def score_records_with_reload(
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         nonlocal models
-        received, valid = F.col("received_at"), is_valid(batch.schema)
-        first, last = batch.agg(F.min(received), F.max(received)).first()
-        reigns = [
-            r for r in store.reigns(experiment) if first and r.start <= last and first < r.end
-        ]
+        first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
+        reigns = [] if first is None else store.reigns(experiment)
+        reigns = [reign for reign in reigns if reign.overlaps(first, last)]
         models = {run.run_id: models.get(run.run_id) or store.load(run) for run, _, _ in reigns}
-
-        scores = local_table(batch.sparkSession, [], _RECORD_SCORE_SCHEMA)
-        has_model = F.lit(False)
-        for reign in reigns:
-            scored = models[reign.run.run_id].score(batch.where(valid & reign.covers(received)))
-            scores = scores.union(scored.select(*scores.columns))
-            has_model |= reign.covers(received)
-
-        reason = F.when(
-            F.size("broken_fields") > 0, "invalid"
-        ).otherwise("received before any model")
-        rejected = (
-            batch.where(~F.coalesce(valid & has_model, F.lit(False)))
-            .withColumn("broken_fields", broken_fields(batch.schema))
-            .withColumn("reason", reason)
-        )
-        _append(output, batch_no, scores, rejected)
+        _append(output, batch_no, *_score_by_reign(batch, reigns, models))
 
     return start(records, handle, output, interval)
 
 
+def _score_by_reign(
+    records: DataFrame, reigns: Sequence[Reign], models: Mapping[int, RiskModel]
+) -> tuple[DataFrame, DataFrame]:
+    """The scores of the valid records that a reign covers, and all others with their reason."""
+    received, valid = F.col("received_at"), is_valid(records.schema)
+    scores = local_table(records.sparkSession, [], _RECORD_SCORE_SCHEMA)
+    has_model = F.lit(False)
+    for reign in reigns:
+        scored = models[reign.run.run_id].score(records.where(valid & reign.covers(received)))
+        scores = scores.union(scored.select(*scores.columns))
+        has_model |= reign.covers(received)
+
+    invalid = F.size("broken_fields") > 0
+    rejected = (
+        records.where(~F.coalesce(valid & has_model, F.lit(False)))
+        .withColumn("broken_fields", broken_fields(records.schema))
+        .withColumn("reason", F.when(invalid, "invalid").otherwise("received before any model"))
+    )
+    return scores, rejected
+
+
 def score_transactions(
     feed: DataFrame, history: DataFrame, model: RiskModel, output: str, interval: str | None = None
 ) -> StreamingQuery:

@@ -37,6 +37,13 @@ def test_quantiles_of_any_doubles(spark, sample):
     assert found["x"] == pytest.approx(np.quantile(sample, [0.25, 0.5, 1]))
 
 
+def test_a_rank_error_bounds_how_far_a_quantile_is_off(spark):
+    sample = np.random.default_rng(7).normal(size=5000)
+    found = column_quantiles(numbers(spark, x=sample), ["x"], PROBABILITIES, rank_error=0.02)["x"]
+    assert found == sorted(found) != list(np.quantile(sample, PROBABILITIES))
+    assert [(sample < x).mean() for x in found] == pytest.approx(PROBABILITIES, abs=0.02)
+
+
 def test_quantiles_skip_gaps_and_columns_without_numbers(spark):
     table = numbers(spark, x=[5, None, math.nan, 8, math.inf], none=[None] * 5)
     assert column_quantiles(table, ["x", "none"], [0.5]) == {"x": [6.5]}

@@ -98,7 +98,7 @@ def test_density_holds_when_the_grid_is_much_coarser_than_the_bandwidth(spark):
     assert_density_is_close(curves, samples)
 
 
-def test_sketched_quartiles_are_within_their_rank_error(spark, small_data, history):
+def test_estimated_quartiles_are_within_their_rank_error(spark, small_data, history):
     for row in profiling.approx_quartiles_and_fences(spark, small_data).collect():
         sample = history[row.column_name].dropna()
         assert row[1:4] == (len(sample), sample.min(), sample.max())
@@ -134,9 +134,8 @@ def test_correlations_use_the_rows_that_each_pair_has(spark):
     for a, b, _, pearson_r in correlations.matrix().collect():
         wanted = expected.loc[a, b]
         assert pearson_r == (None if math.isnan(wanted) else pytest.approx(wanted))
-    assert [
-        row[:2] + row[3:] for row in correlations.strong_pairs().collect()
-    ] == [("a", "b", True, 1)]
+    (strong,) = correlations.strong_pairs().collect()
+    assert tuple(strong) == ("a", "b", pytest.approx(expected.loc["a", "b"]), True, 1)
     fallback = correlations.strong_pairs(threshold=1.0)
     assert values(fallback, "feature_b") == ["flat_beside_b", "b"]
 

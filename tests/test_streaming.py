@@ -104,9 +104,8 @@ def test_a_better_model_takes_over_without_a_restart(spark, tmp_path, store):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert sorted(
-        row[:2] for row in scoring.read_scores(spark, output).collect()
-    ) == [(1, 1), (2, 2)]
+    scores = scoring.read_scores(spark, output).select("record_id", "run_id")
+    assert sorted(scores.collect()) == [(1, 1), (2, 2)]
 
 
 def test_deliveries_are_scored_with_figures_from_the_history(spark, tmp_path, store):

@@ -12,7 +12,7 @@ from riskloom.operators.checks import validate_table
 from riskloom.plans.loading import export_csv
 from riskloom.schemas import LABEL_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from riskloom.sources import scratch
-from riskloom.sources.tables import local_table, read_input, read_transactions
+from riskloom.sources.tables import local_table, read_input, read_transactions, write_csv
 from tests.builders import transactions
 from tests.support import assert_same_rows, values
 
@@ -47,6 +47,14 @@ def test_any_text_and_double_survive_csv(spark, tmp_path, rows):
     assert sorted(map(tuple, read_back.collect())) == sorted(rows)
 
 
+def test_only_tables_are_overwritten(spark, tmp_path):
+    notes = write(tmp_path, "keep me", "notes.txt")
+    for path in (str(tmp_path), notes):
+        with pytest.raises(FileExistsError):
+            write_csv(transactions(spark, {}), path)
+    assert Path(notes).read_text() == "keep me"
+
+
 def test_columns_are_found_by_name_and_extras_dropped(spark, tmp_path):
     path = write(tmp_path, "note,is_high_risk,customer_id\nhello,1,007\n")
     assert [tuple(row) for row in read_input(spark, path, LABEL_SCHEMA).collect()] == [("007", 1)]

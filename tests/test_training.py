@@ -11,7 +11,7 @@ from riskloom.ml.models import with_predicted_risk
 from riskloom.ml.persistence import save_pipeline
 from riskloom.ml.scorecard import fit_scorecard
 from riskloom.ml.store import ModelStore, Registry
-from riskloom.ml.tuning import feature_importances, training_set
+from riskloom.ml.tuning import TrainingSet, feature_importances
 from riskloom.operators.splitting import SplitSettings
 from riskloom.plans.training import (
     TrainingSettings,
@@ -51,7 +51,7 @@ def split(planted):
 
 @pytest.fixture(scope="module")
 def rows(split):
-    with training_set(split, FEATURES) as held:
+    with TrainingSet(split, FEATURES) as held:
         yield held
 
 
@@ -100,7 +100,7 @@ def test_the_regression_reaches_the_minimum_of_its_objective(split, rows):
 def test_fold_scores_equal_those_of_separate_fits(split, rows):
     boosting = families.GRADIENT_BOOSTING
     short, _ = rows.cross_validate(boosting, SMALL_GRIDS[boosting.name])
-    with training_set(split.where("fold_no != 1"), FEATURES) as other_folds:
+    with TrainingSet(split.where("fold_no != 1"), FEATURES) as other_folds:
         model = other_folds.fit(boosting, short.settings)
     held_out = with_predicted_risk(model, split.where("fold_no = 1")).toPandas()
     assert short.fold_aucs[1] == pytest.approx(pairwise_auc(held_out.is_high_risk, held_out.risk))
@@ -109,7 +109,7 @@ def test_fold_scores_equal_those_of_separate_fits(split, rows):
 def test_neither_test_rows_nor_the_layout_affect_a_seeded_fit(split, rows):
     settings = {"trees": 5, "max_depth": 4, "min_leaf": 1}
     flipped = F.expr("if(split_name = 'test', 1 - is_high_risk, is_high_risk)")
-    with training_set(
+    with TrainingSet(
         split.withColumn("is_high_risk", flipped).repartition(5), FEATURES
     ) as altered:
         forests = [source.fit(families.RANDOM_FOREST, settings) for source in (rows, altered)]
