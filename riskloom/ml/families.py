@@ -84,6 +84,7 @@ def _gradient_boosting(settings: Settings, rows: int, seed: int) -> Estimator:
     )
 
 
+# The families with their default grids. `c` is the inverse strength of the L2 penalty.
 LOGISTIC_REGRESSION = Family("logistic_regression", {"c": (0.1, 1, 10)}, _logistic_regression)
 DECISION_TREE = Family(
     "decision_tree", {"max_depth": (5, 10, 20), "min_leaf": (1, 4)}, _decision_tree

@@ -18,7 +18,7 @@ _TASKS_BEFORE_GROWING = 256
 
 
 def task_count(rows: int, smallest_task_rows: int = SMALLEST_TASK_ROWS) -> int:
-    """How many partitions to fit on, judged by the rows and never by the cluster."""
+    """How many partitions to fit on, which depends on the rows and never on the cluster."""
     small_tasks = min(math.ceil(rows / smallest_task_rows), _TASKS_BEFORE_GROWING)
     return max(1, small_tasks, math.ceil(rows / _LARGEST_TASK_ROWS))
 

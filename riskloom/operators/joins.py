@@ -14,7 +14,7 @@ from riskloom.sources.scratch import materialise
 BROADCAST_SETTING = "spark.riskloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
-# This many of the commonest keys, judged by a share of the rows, are salted. Any other key has
+# This many of the commonest keys, found in a sample of the rows, are salted. Any other key has
 # at most one row in that many, and adaptive execution splits what skew remains.
 HOT_KEYS = 500
 _HOT_KEY_SAMPLE = 0.01

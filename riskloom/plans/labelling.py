@@ -37,10 +37,13 @@ def _label(
 ) -> JobResult:
     rfm = measure_rfm(transactions, also=also)
     model = (segmenter or RiskSegmenter()).fit(rfm.usable).measured_at(rfm.reference_time)
-    model.write().overwrite().save(f"{output}/segment_model")
-    customers = materialise(model.transform(rfm.usable))
+    customers, _ = run_concurrently(
+        transactions.sparkSession,
+        lambda: materialise(model.transform(rfm.usable)),
+        lambda: model.write().overwrite().save(f"{output}/segment_model"),
+    )
     write(customers.select(*CUSTOMER_COLUMNS), f"{output}/customers")
-    classes = dict(customers.groupBy(LABEL).count().collect())
+    classes = dict(sorted(customers.groupBy(LABEL).count().collect()))
     imbalance = max(classes.values()) / min(classes.values())
     if imbalance > IMBALANCE_LIMIT:
         log.warning("The classes are imbalanced by %.1f to 1; train with class weights", imbalance)

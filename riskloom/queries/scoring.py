@@ -12,7 +12,7 @@ from riskloom.operators.validation import check_records
 from riskloom.plans import scoring
 from riskloom.queries import inputs
 from riskloom.schemas import RISK, SCORING_FEATURES
-from riskloom.sources.requests import decode_requests, judge_requests
+from riskloom.sources.requests import check_requests, decode_requests
 from riskloom.sources.scratch import scratch_folder
 
 
@@ -23,14 +23,14 @@ def parse_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged request's verdict, with its numbers of records and of invalid ones."""
-    judged = judge_requests(decode_requests(inputs.request_log(spark, data_dir)))
-    return judged.select("request_id", "endpoint", "record_count", "invalid_count", "verdict")
+    checked = check_requests(decode_requests(inputs.request_log(spark, data_dir)))
+    return checked.select("request_id", "endpoint", "record_count", "invalid_count", "verdict")
 
 
 def validate_scoring_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each typed record is valid, and which of its fields are broken."""
-    judged = scoring.validate_records(inputs.records(spark, data_dir), scratch_folder(spark)).table
-    return judged.select("record_id", "is_valid", "broken_fields")
+    checked = scoring.validate_records(inputs.records(spark, data_dir), scratch_folder(spark)).table
+    return checked.select("record_id", "is_valid", "broken_fields")
 
 
 def score_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,9 @@ IDENTIFIERS = ("transaction_id", "batch_id", "account_id", "subscription_id", "c
 ROW_IDS = ("record_id", "delivery_id", "transaction_id")
 CATEGORIES = ("product_category", "channel_id", "provider_id", "product_id")
 
+# All that it takes to measure and label customers.
+PURCHASE_SCHEMA = StructType([TRANSACTION_SCHEMA[name] for name in (CUSTOMER, TIME, VALUE)])
+
 FEED_SCHEMA = _joined(
     _schema(delivery_id=LongType(), arrived_at=TimestampNTZType()), TRANSACTION_SCHEMA
 )

@@ -5,13 +5,13 @@ import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, StructField, StructType, TimestampNTZType
 
 from riskloom.functions.calendar import wall_clock
-from riskloom.functions.columns import column
+from riskloom.functions.columns import column, is_floating, kind_of, text_columns
 from riskloom.operators.checks import require_columns
 from riskloom.schemas import TRANSACTION_SCHEMA
 from riskloom.sources.filesystem import first_data_file, holds_only_table_files
@@ -32,6 +32,9 @@ _CSV_WRITING = {
 # A file whose header differs from the first file's fails the read instead of shifting columns.
 _CSV_READING = {**_CSV_DIALECT, "enforceSchema": False, "mode": "FAILFAST"}
 
+# How other tools spell a missing number, in lower case.
+_GAP_WORDS = ("", "n/a", "na", "nan", "none", "null")
+
 # Export headers whose column name is not simply their snake_case form.
 _HEADER_ALIASES = {"Value": "transaction_value", "Cluster": "cluster_id"}
 
@@ -61,45 +64,33 @@ def _standard_name(header: str, declared: Sequence[str]) -> str:
     return name if name in declared and header not in declared else header
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, *, multi_line: bool = True
-) -> DataFrame:
-    """Headed CSV files, typed by `schema` or, without one, by an extra pass over all values.
-
-    Declared columns are found by name, in any order, and a value that does not fit fails the
-    read. Declared times and undeclared columns stay text; `conform` finishes the job.
-
-    Fields may hold line breaks, which gives each file to one task. Pass `multi_line=False` to
-    let Spark split very large files that have none.
-    """
+def _number(name: str, data_type: DataType) -> Column:
+    """A text column as numbers, as other tools write them: '2.0' is an integer and 'NA' a gap."""
+    text = column(name)
+    digits = text if is_floating(data_type) else F.regexp_replace(text, r"\.0+$", "")
+    complaint = F.concat(F.lit(f"Unreadable number in {name}: "), text)
+    is_gap = F.lower(F.trim(text)).isin(*_GAP_WORDS)
+    return F.coalesce(digits.try_cast(data_type), F.when(~is_gap, F.raise_error(complaint)))
 
-    def reader():
-        return spark.read.options(**_CSV_READING, multiLine=multi_line)
 
-    if schema is None:
-        return reader().csv(path, inferSchema=True)
-    types = {f.name: f.dataType for f in schema if not isinstance(f.dataType, TimestampNTZType)}
-    fields = [
-        StructField(header, types.get(_standard_name(header, schema.names), StringType()))
-        for header in reader().csv(path).columns
-    ]
-    return reader().schema(StructType(fields)).csv(path)
+def _converted(table: DataFrame, field: StructField, lenient_times: bool) -> Column:
+    if isinstance(field.dataType, TimestampNTZType):
+        return wall_clock(table, field.name, lenient=lenient_times)
+    if kind_of(field.dataType) == "number" and field.name in text_columns(table):
+        return _number(field.name, field.dataType)
+    return column(field.name).cast(field.dataType)
 
 
 def conform(table: DataFrame, schema: StructType, *, lenient_times: bool = False) -> DataFrame:
     """Exactly the declared columns, in their declared order and types.
 
-    CamelCase names such as `CustomerId` are recognised. An unreadable time fails the job, or
-    becomes null if `lenient_times`.
+    CamelCase names such as `CustomerId` are recognised. Text that is no number or time fails the
+    job, but an unreadable time becomes null if `lenient_times`.
     """
     table = table.toDF(*(_standard_name(name, schema.names) for name in table.columns))
     require_columns(table, schema.names)
     conversions = {
-        field.name: (
-            wall_clock(table, field.name, lenient=lenient_times)
-            if isinstance(field.dataType, TimestampNTZType)
-            else column(field.name).cast(field.dataType)
-        )
+        field.name: _converted(table, field, lenient_times)
         for field in schema
         if table.schema[field.name].dataType != field.dataType
     }
@@ -118,14 +109,21 @@ def read_input(
 ) -> DataFrame:
     """A file, folder or glob of Parquet or headed CSV, told apart by the file names.
 
+    The columns of a declared `schema` are found by name, in any order, and others are dropped.
+    Without one, the types of CSV columns are inferred by an extra pass over all values.
+
+    CSV fields may hold line breaks, which gives each file to one task. Pass `multi_line=False`
+    to let Spark split very large files that have none.
+
     Raises `FileNotFoundError` for a missing input, `ValueError` for one without content and
-    `KeyError` if it lacks a column of `schema`.
+    `KeyError` if it lacks a declared column.
     """
     file_name = first_data_file(spark, path)
     if file_name is None:
         raise ValueError(f"Input holds no files: {path}")
     if ".csv" in file_name.lower():
-        table = read_csv(spark, path, schema, multi_line=multi_line)
+        reader = spark.read.options(**_CSV_READING, multiLine=multi_line)
+        table = reader.csv(path, inferSchema=schema is None)
     else:
         table = spark.read.parquet(path)
     if not table.columns:

@@ -81,9 +81,9 @@ def score_requests(
     answered = _AnsweredRequests(f"{output}/answered")
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        decoded = request_log.decode_requests(answered.exclude(batch, batch_no))
-        with cached(request_log.judge_requests(decoded)) as judged:
-            accepted, rejected = request_log.by_verdict(judged)
+        decoded = request_log.decode_requests(answered.exclude(batch.distinct(), batch_no))
+        with cached(request_log.check_requests(decoded)) as checked:
+            accepted, rejected = request_log.by_verdict(checked)
             scored = model.score(request_log.request_records(accepted))
             scores = scored.select("request_id", *PREDICTION_COLUMNS, "run_id")
             _append(output, batch_no, scores, rejected)

@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql.types import StructType
 
 from riskloom.operators.checks import validate_table
 from riskloom.plans.loading import export_csv
@@ -69,6 +70,12 @@ def test_camel_case_headers_are_recognised(spark, tmp_path):
     assert table.first()[-5:] == (-20.0, 20.0, datetime(2024, 1, 2, 3, 4, 5), 2, 0)
 
 
+def test_numbers_are_read_as_other_tools_write_them(spark, tmp_path):
+    path = write(tmp_path, "whole,real\n20.0,-inf\n10,NA\nnan,1e3\n")
+    table = read_input(spark, path, StructType.fromDDL("whole int, real double"))
+    assert table.collect() == [(20, -math.inf), (10, None), (None, 1000)]
+
+
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
     table = read_input(spark, write(tmp_path, "a,b,c\n1,1.5,x\n2,,y\n"))
     assert [data_type for _, data_type in table.dtypes] == ["int", "double", "string"]
@@ -90,7 +97,7 @@ def test_missing_empty_and_incomplete_inputs_fail(spark, tmp_path):
 
 def test_a_misfit_value_or_a_shifted_header_fails_the_read(spark, tmp_path):
     misfit = write(tmp_path, "customer_id,is_high_risk\nC-1,maybe\n")
-    with pytest.raises(Exception, match="MALFORMED"):
+    with pytest.raises(Exception, match="Unreadable number in is_high_risk: maybe"):
         read_input(spark, misfit, LABEL_SCHEMA).collect()
     write(tmp_path, "customer_id,is_high_risk\n1,0\n")
     write(tmp_path, "is_high_risk,customer_id\n0,1\n", "other.csv")
