@@ -5,16 +5,11 @@ from dataclasses import dataclass
 from itertools import product
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    GBTClassificationModel,
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.util import HasTrainingSummary
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from riskloom.ml.ensembles import BoostedClassifier, ForestClassifier
 from riskloom.ml.layout import SMALLEST_TASK_ROWS
 
 Settings = Mapping[str, float]
@@ -64,7 +59,7 @@ def _decision_tree(settings: Settings, rows: int, seed: int) -> Estimator:
 
 def _random_forest(settings: Settings, rows: int, seed: int) -> Estimator:
     # Cached node ids spare shipping the whole growing forest to every task of every level.
-    return RandomForestClassifier(
+    return ForestClassifier(
         numTrees=settings["trees"],
         maxDepth=settings["max_depth"],
         minInstancesPerNode=settings["min_leaf"],
@@ -75,7 +70,7 @@ def _random_forest(settings: Settings, rows: int, seed: int) -> Estimator:
 
 
 def _gradient_boosting(settings: Settings, rows: int, seed: int) -> Estimator:
-    return GBTClassifier(
+    return BoostedClassifier(
         maxIter=settings["trees"],
         stepSize=settings["learning_rate"],
         maxDepth=settings["max_depth"],
@@ -118,15 +113,3 @@ def fit_classifier(classifier: Estimator, rows: DataFrame) -> Model:
     if isinstance(model, HasTrainingSummary):
         model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
     return model
-
-
-def first_trees(
-    spark: SparkSession, model: GBTClassificationModel, count: int
-) -> GBTClassificationModel:
-    """The model that boosting had reached after `count` trees."""
-    if count == model.getNumTrees:
-        return model
-    # The constructor is public in Spark, but PySpark does not wrap it.
-    constructor = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel
-    trees, weights = model._java_obj.trees()[:count], model._java_obj.treeWeights()[:count]
-    return GBTClassificationModel(constructor(model.uid, trees, weights))

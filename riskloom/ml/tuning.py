@@ -17,14 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.ml.families import (
-    GRADIENT_BOOSTING,
-    Family,
-    Grid,
-    Settings,
-    first_trees,
-    fit_classifier,
-)
+from riskloom.ml.families import GRADIENT_BOOSTING, Family, Grid, Settings, fit_classifier
 from riskloom.ml.layout import fixed_layout, task_count
 from riskloom.operators.labels import balanced_weights
 from riskloom.schemas import LABEL
@@ -140,7 +133,7 @@ class TrainingSet:
             held_out = self._vectors(family).where(F.col("fold_no") == fold_no)
             return {
                 (no, fold_no): _roc_auc(
-                    first_trees(spark, model, points[no]["trees"]) if boosting else model, held_out
+                    model.first_trees(spark, points[no]["trees"]) if boosting else model, held_out
                 )
                 for no in sharing[fitted]
             }
