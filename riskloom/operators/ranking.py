@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.sources.scratch import materialise
-from riskloom.sources.tables import local_table
 
 _RANGE = "_range"
 
@@ -37,17 +36,10 @@ def with_position(table: DataFrame, order_by: Sequence[str], name: str) -> tuple
     )
     sizes = sorted(ranges.groupBy(_RANGE).agg(F.min(name), F.count("*")).collect())
     starts = list(accumulate((size for _, _, size in sizes), initial=0))
-    one_shift_per_range = local_table(
-        table.sparkSession,
-        [(range_no, start - first) for (range_no, first, _), start in zip(sizes, starts)],
-        f"{_RANGE} int, _shift bigint",
-    )
-    numbered = (
-        ranges.join(F.broadcast(one_shift_per_range), _RANGE)
-        .withColumn(name, F.col(name) + F.col("_shift"))
-        .drop(_RANGE, "_shift")
-    )
-    return numbered, starts[-1]
+    shifts = {range_no: start - first for (range_no, first, _), start in zip(sizes, starts)}
+    listed = ", ".join(f"{shifts.get(no, 0)}L" for no in range(max(shifts, default=0) + 1))
+    position = F.col(name) + F.expr(f"array({listed})")[F.col(_RANGE)]
+    return ranges.withColumn(name, position).drop(_RANGE), starts[-1]
 
 
 def with_running_total(table: DataFrame, group: str, order_by: str, weight: str) -> DataFrame:
