@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import column
 from riskloom.functions.numeric import finite, varies
 from riskloom.operators.counting import texts_by_feature
-from riskloom.operators.joins import join_lookup, row_bytes
+from riskloom.operators.joins import EXPECTED_ROWS, expected_rows, join_lookup, row_bytes
 from riskloom.operators.ranking import with_running_total
 from riskloom.sources.scratch import materialise
 
@@ -28,11 +28,11 @@ def _look_up(
     null_as: str | None,
 ) -> DataFrame:
     """For each feature in `outputs`, add the value that `maps` has for the row's category."""
-    maps = maps.select("feature", "category", value_col)
+    maps = maps.select("feature", "category", value_col, EXPECTED_ROWS)
     sizes = dict(maps.groupBy("feature").agg(F.sum(row_bytes(maps))).collect())
     for feature, output in outputs.items():
         lookup = maps.where(F.col("feature") == feature).select(
-            F.col("category").alias("_category"), F.col(value_col).alias(output)
+            F.col("category").alias("_category"), F.col(value_col).alias(output), EXPECTED_ROWS
         )
         category = F.coalesce(column(feature).cast("string"), F.lit(null_as))
         keyed = table.withColumn("_category", category).drop(output)
@@ -43,7 +43,8 @@ def _look_up(
 
 def apply_evidence(table: DataFrame, evidence: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
     """Add each feature's weight of evidence under its output name; 0 if unseen or null."""
-    encoded = _look_up(table, evidence, "woe", outputs, null_as=None)
+    counted = evidence.withColumn(EXPECTED_ROWS, F.expr("positives + negatives"))
+    encoded = _look_up(table, counted, "woe", outputs, null_as=None)
     return encoded.withColumns(
         {name: F.coalesce(column(name), F.lit(0.0)) for name in outputs.values()}
     )
@@ -53,13 +54,13 @@ def fit_dictionaries(table: DataFrame, features: Sequence[str]) -> DataFrame:
     """(`feature`, `category`, `code`): each feature's texts, numbered in code point order.
 
     Numbers count as their text, so '10' precedes '2'. The dictionaries stay distributed and may
-    be as large as an id column.
+    be as large as an id column, so they keep each text's number of rows for their joins.
     """
-    categories = texts_by_feature(table, features).fillna(NULL_CATEGORY).distinct()
-    ranked = with_running_total(
-        categories.withColumn("one", F.lit(1)), "feature", "category", "one"
-    )
-    return materialise(ranked.select("feature", "category", F.col("weight_before").alias("code")))
+    cells = texts_by_feature(table, features).fillna(NULL_CATEGORY)
+    categories = cells.groupBy("feature", "category").agg(expected_rows(), F.lit(1).alias("one"))
+    ranked = with_running_total(categories, "feature", "category", "one")
+    code = F.col("weight_before").alias("code")
+    return materialise(ranked.select("feature", "category", code, EXPECTED_ROWS))
 
 
 def apply_dictionaries(
@@ -122,20 +123,32 @@ class Scale(NamedTuple):
         return (finite(column(name).cast("double")) - F.lit(self.mean)) / self.deviation
 
 
-def fit_scales(table: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
+def fit_scales(
+    table: DataFrame, columns: Sequence[str], weight_col: str | None = None
+) -> dict[str, Scale]:
     """Mean and population deviation of each column's finite numbers, from one pass.
 
-    A constant column gets the deviation 1. Spark ML's scaler would use the sample deviation.
+    A constant column gets the deviation 1. Spark ML's scaler would use the sample deviation. With
+    `weight_col`, a row stands for that many, which takes a second pass.
     """
 
-    def scale(name: str) -> Column:
-        number = column(name)
-        spread = F.struct(F.avg(number).alias("mean"), F.stddev_pop(number).alias("deviation"))
+    def weighted_mean(number: Column) -> Column:
+        weight = F.when(number.isNotNull(), column(weight_col))
+        return F.try_divide(F.sum(number * weight), F.sum(weight))
+
+    def scale(number: Column, mean: Column, deviation: Column) -> Column:
+        spread = F.struct(mean.alias("mean"), deviation.alias("deviation"))
         constant = F.struct(F.min(number).alias("mean"), F.lit(1.0).alias("deviation"))
-        return F.when(varies(number) & (F.stddev_pop(number) > 0), spread).otherwise(constant)
+        return F.when(varies(number) & (deviation > 0), spread).otherwise(constant)
 
     if not columns:
         return {}
-    numbers = table.select(*(finite(column(name).cast("double")).alias(name) for name in columns))
-    found = numbers.agg(*map(scale, columns)).first()
+    doubles = table.withColumns({name: finite(column(name).cast("double")) for name in columns})
+    numbers = [column(name) for name in columns]
+    if weight_col is None:
+        means, deviations = map(F.avg, numbers), map(F.stddev_pop, numbers)
+    else:
+        means = [F.lit(mean) for mean in doubles.agg(*map(weighted_mean, numbers)).first()]
+        deviations = (F.sqrt(weighted_mean((x - mean) ** 2)) for x, mean in zip(numbers, means))
+    found = doubles.agg(*map(scale, numbers, means, deviations)).first()
     return {name: Scale(*pair) for name, pair in zip(columns, found)}

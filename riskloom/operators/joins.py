@@ -7,20 +7,21 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import column, quoted, text_columns
+from riskloom.functions.columns import column, quoted, row_ids, text_columns
 from riskloom.operators.checks import require_columns
 from riskloom.sources.scratch import materialise
 
 BROADCAST_SETTING = "spark.riskloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
-# This many of the commonest keys, found in a sample of the rows, are salted. Any other key has
-# at most one row in that many, and adaptive execution splits what skew remains.
-HOT_KEYS = 500
-_HOT_KEY_SAMPLE = 0.01
+# A key that is expected on more rows than this is salted.
+TASK_ROWS_SETTING = "spark.riskloom.taskRows"
+DEFAULT_TASK_ROWS = 2_000_000
 
-_SALT = "_salt"
-_SALTS_PER_TASK = 8
+# A lookup may say in this column on how many rows each of its keys is expected.
+EXPECTED_ROWS = "_expected_rows"
+
+_SALT, _SALTS = "_salt", "_salts"
 _ROW_OVERHEAD_BYTES = 48
 _FIELD_BYTES = 8
 
@@ -51,38 +52,49 @@ def join_lookup(
 
     The lookup is measured first, unless `lookup_bytes` is known, so it should be cheap to read
     twice. Up to `spark.riskloom.broadcastBytes` it is broadcast and `rows` are not shuffled.
-    Beyond that both sides are shuffled, with hot and null keys spread over all tasks. For
-    `few_rows`, such as a micro-batch, a large lookup is first cut down to their keys.
+    Beyond that both sides are shuffled. Keys whose `EXPECTED_ROWS` would overfill a task are then
+    salted, and adaptive execution splits any other skew. Either way no job runs on `rows`, they
+    may be a stream, and later filters on them reach their scan.
 
+    For a table of `few_rows`, such as a micro-batch, a large lookup is first cut down to its keys.
     `how` is 'left', 'inner', 'left_semi' or 'left_anti'. Null keys match nothing.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     size = table_bytes(lookup) if lookup_bytes is None else lookup_bytes
     if size <= limit:
         joined = rows.join(F.broadcast(lookup), key, how)
-    elif few_rows:
+    elif few_rows and not rows.isStreaming:
         needed = join_lookup(lookup, rows.select(column(key)).distinct(), key, "left_semi")
         return join_lookup(rows, materialise(needed), key, how)
-    else:
+    elif EXPECTED_ROWS in lookup.columns:
         joined = _salted_join(rows, lookup, key, how)
-    added = [name for name in joined.columns if name not in rows.columns]
+    else:
+        joined = rows.join(lookup.hint("merge"), key, how)
+    added = [name for name in joined.columns if name not in (*rows.columns, EXPECTED_ROWS)]
     return joined.selectExpr(*map(quoted, [*rows.columns, *added]))
 
 
+def expected_rows() -> Column:
+    """The aggregate that gives a lookup, grouped from rows like those it will join, its counts."""
+    return F.count("*").alias(EXPECTED_ROWS)
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
-    key_hash = F.xxhash64(column(key))
-    counts = rows.sample(_HOT_KEY_SAMPLE, seed=0).groupBy(key_hash).count()
-    is_hot = key_hash.isin([hashed for hashed, _ in counts.orderBy(F.desc("count")).head(HOT_KEYS)])
-    # Salts are hashed to tasks, so it takes several per task to even out the collisions.
-    salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The source partition separates even identical rows and, unlike a random number, is the
-    # same when a lost task runs again.
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    """Copy each hot key's lookup row once per task that it fills, and deal its rows among them."""
+    task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    salts = F.greatest(F.ceil(F.col(EXPECTED_ROWS) / task_rows), F.lit(1))
+    hot_keys = lookup.where(salts > 1).select(column(key), salts.alias(_SALTS))
+    # Hashing only the ids, where there are any, leaves the other columns to be pruned.
+    hashable = [field.name for field in rows.schema if "map<" not in field.simpleString()]
+    draw = F.xxhash64(*map(column, row_ids(rows) or hashable))
+    salt = F.when(column(key).isNull(), draw).otherwise(F.pmod(draw, F.ifnull(_SALTS, F.lit(1))))
+    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    # Every hot key fills a task, so there are fewer of them than tasks.
     return (
-        rows.withColumn(_SALT, salt)
-        .join(lookup.withColumn(_SALT, every_salt).hint("merge"), [key, _SALT], how)
-        .drop(_SALT)
+        rows.join(F.broadcast(hot_keys), key, "left")
+        .withColumn(_SALT, salt)
+        .join(copies.hint("merge"), [key, _SALT], how)
+        .drop(_SALT, _SALTS)
     )
 
 

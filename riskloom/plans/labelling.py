@@ -12,7 +12,7 @@ from riskloom.ml.segmentation import RiskSegmenter, cluster_profiles
 from riskloom.ml.stages import CalendarFeatures, FiniteNumbers, WoeEncoder
 from riskloom.operators.aggregates import AGGREGATE_COLUMNS, value_statistics
 from riskloom.operators.checks import require_columns
-from riskloom.operators.joins import join_lookup
+from riskloom.operators.joins import EXPECTED_ROWS, join_lookup
 from riskloom.operators.labels import IMBALANCE_LIMIT
 from riskloom.operators.rfm import RFM_COLUMNS, measure_rfm
 from riskloom.plans.features import EVIDENCE_CATEGORIES
@@ -73,9 +73,16 @@ def label_customers(
     return JobResult(customers.select(*CUSTOMER_COLUMNS), report)
 
 
-def attach_target(engineered: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the customer's label, cluster and metrics. Only a 'left' join keeps unlabelled rows."""
-    return join_lookup(engineered, customers.select(CUSTOMER, *TARGET_COLUMNS), CUSTOMER, how)
+def attach_target(
+    rows: DataFrame, customers: DataFrame, how: str = "inner", also: Sequence[str] = ()
+) -> DataFrame:
+    """Add the customer's columns in `also`, and their label, cluster and metrics.
+
+    Only a 'left' join keeps unlabelled rows.
+    """
+    row_count = F.col("frequency").alias(EXPECTED_ROWS)
+    figures = customers.select(CUSTOMER, *also, *TARGET_COLUMNS, row_count)
+    return join_lookup(rows, figures, CUSTOMER, how)
 
 
 def build_modeling_table(
@@ -95,8 +102,7 @@ def build_modeling_table(
         require_columns(transactions, TRANSACTION_COLUMNS)
         customers, report = _label(transactions, output, segmenter, write, value_statistics())
         engineered = PipelineModel([FiniteNumbers(), CalendarFeatures()]).transform(transactions)
-        figures = customers.select(CUSTOMER, *AGGREGATE_COLUMNS, *TARGET_COLUMNS)
-        merged = join_lookup(engineered, figures, CUSTOMER)
+        merged = attach_target(engineered, customers, "left", also=AGGREGATE_COLUMNS)
     else:
         customers, report = _label(transactions, output, segmenter, write)
         merged = attach_target(engineered, customers, "left")

@@ -24,7 +24,7 @@ from riskloom.operators.aggregates import AGGREGATE_COLUMNS, value_statistics
 from riskloom.operators.checks import require_columns
 from riskloom.operators.cleaning import is_complete, null_non_finite
 from riskloom.operators.evaluation import CONFUSION_COLUMNS, METRIC_COLUMNS
-from riskloom.operators.joins import join_lookup
+from riskloom.operators.joins import EXPECTED_ROWS, expected_rows, join_lookup
 from riskloom.operators.labels import attach_labels, binary_labels, require_label
 from riskloom.operators.rfm import RFM_COLUMNS, measure_rfm
 from riskloom.operators.splitting import SplitSettings, assign_splits, split_sizes
@@ -80,10 +80,10 @@ def engineer_labelled_rows(history: DataFrame, labels: DataFrame) -> DataFrame:
     """
     rfm, evidence = run_concurrently(
         history.sparkSession,
-        lambda: measure_rfm(history, also=value_statistics()),
+        lambda: measure_rfm(history, also=[*value_statistics(), expected_rows()]),
         lambda: WoeEncoder(EVIDENCE_CATEGORIES).fit(attach_labels(history, labels)),
     )
-    figures = rfm.everyone.select(CUSTOMER, *AGGREGATE_COLUMNS, *RFM_COLUMNS)
+    figures = rfm.everyone.select(CUSTOMER, *AGGREGATE_COLUMNS, *RFM_COLUMNS, EXPECTED_ROWS)
     customers = materialise(figures.join(binary_labels(labels), CUSTOMER, "left"))
     dated = PipelineModel([FiniteNumbers(), CalendarFeatures()]).transform(history)
     return evidence.transform(join_lookup(dated, customers, CUSTOMER)).select(

@@ -15,6 +15,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Splitting a hot key is worth the further shuffle that an aggregation on it then needs.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Checkpoint files go when the DataFrame that reads them does.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Per-customer streaming state outgrows the executors' heaps.

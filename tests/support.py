@@ -1,7 +1,8 @@
 """Comparing results, and running SQL over a data folder."""
 
 import math
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Makes small tables take the paths of large ones: salted joins, and groups that span tasks.
 AS_IF_LARGE = {
     "spark.riskloom.broadcastBytes": "0",
+    "spark.riskloom.taskRows": "20",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
@@ -33,6 +35,31 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def jobs_run(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the ids of the Spark jobs that the block ran."""
+    context, group, job_ids = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "counted")
+    try:
+        yield job_ids
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    job_ids += context.statusTracker().getJobIdsForGroup(group)
+
+
+def counting_scans(table: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+    """The same table, and a function that tells how many times its rows have been read."""
+    rows, seen = table.count(), table.sparkSession.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return table.mapInArrow(tally, table.schema), lambda: seen.value / rows
+
+
 def sql_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the folder."""
     connection = duckdb.connect()

@@ -3,14 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.ml.store import ModelStore
 from riskloom.operators import deliveries
 from riskloom.operators.profiling.numbers import NumericProfile
 from riskloom.operators.ranking import with_running_total
 from riskloom.operators.validation import check_records
+from riskloom.plans.features import fit_features
 from riskloom.queries import features, inputs, profiling
-from tests.support import AS_IF_LARGE, configured, plan_of
+from riskloom.streaming.micro_batches import read_stream, start
+from tests.support import AS_IF_LARGE, assert_same_rows, configured, jobs_run, plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -31,10 +34,32 @@ def test_aggregates_read_two_columns_and_shuffle_once(spark, tiny_data):
     assert plan_of(aggregates).count("Exchange") == 1
 
 
-def test_salting_does_not_stop_column_pruning(spark, tiny_data):
+@pytest.fixture(scope="module")
+def fitted(spark, tiny_data):
+    return fit_features(inputs.history(spark, tiny_data), inputs.labels(spark, tiny_data))
+
+
+def test_large_lookups_stop_neither_column_pruning_nor_filters(spark, tiny_data, fitted):
     with configured(spark, AS_IF_LARGE):
-        labels = inputs.labelled_history(spark, tiny_data).select("is_high_risk")
+        labelled = inputs.labelled_history(spark, tiny_data)
+        labels = labelled.select("is_high_risk")
         assert columns_read(labels) == [["customer_id"], ["customer_id", "is_high_risk"]]
+        salted = fitted.stages[-2].transform(inputs.history(spark, tiny_data))
+        assert columns_read(salted.select("value_cv")) == [["transaction_id", "customer_id"]]
+        for table in (labelled, salted):
+            assert "GreaterThan(amount,100.0)" in plan_of(table.where("amount > 100"))
+
+
+def test_a_large_fit_transforms_lazily_and_works_on_a_stream(spark, tiny_data, fitted, tmp_path):
+    feed, batches = inputs.feed(spark, tiny_data), []
+    stream = read_stream(spark, f"{tiny_data}/transaction_feed.parquet", feed.schema)
+    with configured(spark, AS_IF_LARGE):
+        fitted.transform(feed.where(F.assert_true(F.col("delivery_id") < 0).isNull()))
+        query = start(
+            fitted.transform(stream), lambda rows, _: batches.append(rows.toArrow()), tmp_path, None
+        )
+        query.awaitTermination()
+    assert_same_rows(*batches, fitted.transform(feed))
 
 
 def test_scoring_needs_no_shuffle_and_its_rules_reach_the_scan(spark, tiny_data):
@@ -62,13 +87,10 @@ def test_running_totals_never_gather_a_group(spark):
 def test_profiling_more_columns_takes_no_more_passes(spark):
     def jobs_for(width: int) -> int:
         table = spark.range(1000).selectExpr(*(f"id % {no + 3} AS c{no}" for no in range(width)))
-        group = f"profile of {width}"
-        spark.sparkContext.setJobGroup(group, group)
-        profile = NumericProfile(table)
-        for report in (profile.shape(), profile.box_plots(), profile.histogram(5)):
-            report.collect()
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        with jobs_run(spark) as job_ids:
+            profile = NumericProfile(table)
+            for report in (profile.shape(), profile.box_plots(), profile.histogram(5)):
+                report.collect()
+        return len(job_ids)
 
     assert jobs_for(12) == jobs_for(2)
