@@ -16,9 +16,6 @@ from riskloom.sources.scratch import materialise
 # The category that a label dictionary files nulls under.
 NULL_CATEGORY = "nan"
 
-# Every indicator is a column of its own, which only works for a modest number of categories.
-MAX_INDICATORS = 1000
-
 
 def _look_up(
     table: DataFrame,
@@ -83,16 +80,11 @@ def unseen_categories(
     )
 
 
-def fit_categories(table: DataFrame, feature: str, limit: int = MAX_INDICATORS) -> list[str]:
-    """The feature's non-null values in ascending order, as text. Fails above `limit` of them."""
+def fit_categories(table: DataFrame, feature: str) -> list[str]:
+    """The feature's non-null values in ascending order, as text, to name a column after each."""
     distinct = table.select(column(feature).alias("value")).dropna().distinct()
-    found = distinct.orderBy("value").limit(limit + 1).select(F.col("value").cast("string"))
-    categories = [category for (category,) in found.collect()]
-    if len(categories) > limit:
-        raise ValueError(
-            f"{feature} has more than {limit} categories; use label or evidence encoding instead"
-        )
-    return categories
+    found = distinct.orderBy("value").select(F.col("value").cast("string"))
+    return [category for (category,) in found.collect()]
 
 
 def indicator_names(prefix: str, categories: Sequence[str], taken: Sequence[str]) -> list[str]:
