@@ -1,53 +1,65 @@
 """Getting transactions in and out: loading CSV exports, merging the feed, and exporting."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import deliveries
 from riskloom.operators.aggregates import aggregate_values
-from riskloom.operators.checks import validate_table
+from riskloom.operators.checks import require_columns, validate_table
 from riskloom.operators.cleaning import handle_missing, null_non_finite
 from riskloom.operators.joins import join_lookup
 from riskloom.plans.result import JobResult, finish
 from riskloom.schemas import CUSTOMER, LINE_SCHEMA
+from riskloom.session import run_concurrently
 from riskloom.sources import csv_exports
 from riskloom.sources.scratch import cached, materialise
 from riskloom.sources.stored import BatchTable, KeyedTable
 from riskloom.sources.tables import read_input, write_csv, write_parquet
 
+_LINE = ["file_name", "line_no"]
+
 
 def ingest_exports(lines: DataFrame, output: str) -> JobResult:
-    """Add the lines of CSV exports that no earlier run has seen to `<output>/transactions`.
+    """Add the lines of CSV exports that no earlier run has loaded to `<output>/transactions`.
 
-    Every non-empty data line ends up there or, with its reason, in `<output>/quarantine`.
-    `<output>/files` records each file's verdict and how far it has been read. It is written last,
-    so a run that stops before it is redone as a whole and loads nothing twice.
+    Every non-empty data line ends up there or, with its reason, in `read_quarantined_lines`. Lines
+    may come late or in any order, and one that is not loaded yet is judged anew whenever it is
+    delivered, so a corrected file loads under its old name. `<output>/files` logs the verdicts on
+    each delivery's files. A run that stops is made whole by repeating it, and loads nothing twice.
     """
-    validate_table(lines, LINE_SCHEMA.names)
-    spark = lines.sparkSession
-    transactions, quarantine, files = (
-        BatchTable(spark, f"{output}/{name}") for name in ("transactions", "quarantine", "files")
-    )
-    load_no = files.next_batch_no()
-    unread = _unread_lines(lines, files.read(before=load_no)) if load_no else lines
-    with cached(csv_exports.parse_lines(unread)) as parsed:
+    require_columns(lines, LINE_SCHEMA.names)
+    spark, files = lines.sparkSession, materialise(csv_exports.describe_files(lines))
+    validate_table(files)
+    transactions = BatchTable(spark, f"{output}/transactions")
+    quarantine = _quarantine(spark, output)
+    load_no, pending = transactions.next_batch_no(), lines
+    if load_no:
+        names = files.select("file_name")
+        loaded_before = join_lookup(transactions.read(), names, "file_name", "left_semi")
+        pending = lines.join(loaded_before, _LINE, "left_anti")
+    with cached(csv_exports.parse_lines(pending, files=files)) as parsed:
         good = parsed.where("reason IS NULL").drop("reason", "line_text")
         bad = parsed.where("reason IS NOT NULL").select(*LINE_SCHEMA.names, "reason")
-        loaded, quarantined = transactions.write(good, load_no), quarantine.write(bad, load_no)
-    checked = files.write(csv_exports.check_files(lines), load_no)
+        if quarantine.exists():
+            bad = bad.unionByName(quarantine.read().join(lines, _LINE, "left_anti"))
+        loaded = transactions.write(good, load_no)
+        verdicts = csv_exports.check_files(files)
+        quarantined, checked = run_concurrently(
+            spark,
+            lambda: quarantine.replace(bad),
+            lambda: BatchTable(spark, f"{output}/files").write(verdicts, load_no),
+        )
     return finish(
         "Ingest", transactions.read(), files=checked, loaded=loaded, quarantined=quarantined
     )
 
 
-def _unread_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The headers, and the lines past where earlier loads stopped."""
-    progress = files.groupBy("file_name").agg(F.max("last_line_no").alias("_read_up_to"))
-    return (
-        join_lookup(lines, progress, "file_name")
-        .where("line_no = 1 OR line_no > coalesce(_read_up_to, 0)")
-        .drop("_read_up_to")
-    )
+def _quarantine(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/quarantine", "file_name")
+
+
+def read_quarantined_lines(spark: SparkSession, output: str) -> DataFrame:
+    """The lines that `ingest_exports` could not load when it last saw them, with the reasons."""
+    return _quarantine(spark, output).read()
 
 
 def export_csv(table: DataFrame, output: str) -> JobResult:

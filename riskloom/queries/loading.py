@@ -17,7 +17,8 @@ def ingest_transaction_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each export is empty, lacks columns or can be loaded."""
-    return csv_exports.check_files(inputs.export_lines(spark, data_dir)).drop("last_line_no")
+    files = csv_exports.describe_files(inputs.export_lines(spark, data_dir))
+    return csv_exports.check_files(files).drop("last_line_no")
 
 
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from riskloom.functions import csv_text
 from riskloom.functions.columns import evaluated_once, quoted
-from riskloom.operators.joins import join_lookup
+from riskloom.operators.joins import EXPECTED_ROWS, join_lookup
 from riskloom.schemas import LINE_SCHEMA, TRANSACTION_SCHEMA
 from riskloom.sources.filesystem import first_data_file
 from riskloom.sources.scratch import materialise
@@ -74,11 +74,19 @@ def _with_fields(data_lines: DataFrame) -> DataFrame:
     return data_lines.withColumn("fields", evaluated_once(fields))
 
 
-def check_files(lines: DataFrame, schema: StructType = TRANSACTION_SCHEMA) -> DataFrame:
-    """Per file: its data lines, the columns its header lacks, a verdict and its last line."""
-    sizes = lines.groupBy("file_name").agg(
-        F.count_if(_is_data_line()).alias("data_lines"), F.max("line_no").alias("last_line_no")
+def describe_files(lines: DataFrame) -> DataFrame:
+    """Per file, from one scan: the `names` in its header, its data lines and its last line."""
+    header = F.max(F.expr("if(line_no = 1, nullif(line_text, ''), NULL)"))
+    files = lines.groupBy("file_name").agg(
+        F.count_if(_is_data_line()).alias("data_lines"),
+        F.max("line_no").alias("last_line_no"),
+        header.alias("header"),
     )
+    return files.withColumn("names", csv_text.split_fields(F.col("header"))).drop("header")
+
+
+def check_files(files: DataFrame, schema: StructType = TRANSACTION_SCHEMA) -> DataFrame:
+    """From `describe_files`: the columns that each header lacks, and a verdict on the file."""
     required = F.lit(schema.names)
     missing = F.coalesce(F.array_except(required, "names"), required)
     verdict = (
@@ -86,7 +94,7 @@ def check_files(lines: DataFrame, schema: StructType = TRANSACTION_SCHEMA) -> Da
         .when(F.size(missing) > 0, "missing_columns")
         .otherwise("ok")
     )
-    return sizes.join(_headers(lines), "file_name", "left").select(
+    return files.select(
         "file_name",
         "data_lines",
         missing.alias("missing_columns"),
@@ -95,23 +103,30 @@ def check_files(lines: DataFrame, schema: StructType = TRANSACTION_SCHEMA) -> Da
     )
 
 
-def _layouts(lines: DataFrame, required: Sequence[str]) -> DataFrame:
+def _layouts(files: DataFrame, required: Sequence[str]) -> DataFrame:
     """For the files that name each required column once: their width and where each one is."""
     wanted, names = F.lit(list(required)), F.col("names")
     width = F.size(names)
     named_once = F.forall(wanted, lambda name: F.size(F.array_remove(names, name)) == width - 1)
     positions = F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
-    usable = _headers(lines).where(named_once)
-    return usable.select("file_name", width.alias("width"), positions.alias("positions"))
+    return files.where(named_once).select(
+        "file_name",
+        width.alias("width"),
+        positions.alias("positions"),
+        F.col("data_lines").alias(EXPECTED_ROWS),
+    )
 
 
-def parse_lines(lines: DataFrame, schema: StructType = TRANSACTION_SCHEMA) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, schema: StructType = TRANSACTION_SCHEMA, files: DataFrame | None = None
+) -> DataFrame:
     """Every non-empty data line with the schema's typed columns and a `reason` to reject it.
 
     The reason is null for a good line; a rejected one also keeps its `line_text`. Columns may
     come in any order, extra ones are ignored, nothing is trimmed and empty fields are null.
+    Pass `files` if `describe_files` has been run already.
     """
-    layouts = materialise(_layouts(lines, schema.names))
+    layouts = materialise(_layouts(describe_files(lines) if files is None else files, schema.names))
     data_lines = join_lookup(lines.where(_is_data_line()), layouts, "file_name")
     texts = {
         f"_text_{no}": F.expr(f"nullif(get(fields, get(positions, {no})), '')")

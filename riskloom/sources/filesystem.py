@@ -27,6 +27,19 @@ def write_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def finished_children(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of the folders inside this one that a Spark write filled to its end."""
+    file_system, markers = _resolve(spark, f"{path}/*/_SUCCESS")
+    found = file_system.globStatus(markers) or ()
+    return sorted(marker.getPath().getParent().getName() for marker in found)
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files in a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Sorted names of the folder's entries; none if it is absent."""
     file_system, location = _resolve(spark, path)

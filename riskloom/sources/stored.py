@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column
 from riskloom.operators.joins import join_lookup
-from riskloom.sources.filesystem import child_names, write_finished
+from riskloom.sources.filesystem import child_names, finished_children, folder_bytes, write_finished
 from riskloom.sources.tables import write_parquet
 
 BATCH_NO = "batch_no"
@@ -30,19 +30,20 @@ class BatchTable:
         """Store a batch in place of any earlier attempt at it, and return its size."""
         return write_parquet(rows, self._folder(batch_no))
 
+    def _finished(self) -> list[int]:
+        parts = (name.partition("=") for name in finished_children(self.spark, self.path))
+        return [int(number) for prefix, _, number in parts if prefix == BATCH_NO]
+
     def next_batch_no(self) -> int:
         """The number after that of the last batch that was written to its end."""
-        prefix = f"{BATCH_NO}="
-        names = (name for name in child_names(self.spark, self.path) if name.startswith(prefix))
-        newest_first = sorted((int(name.removeprefix(prefix)) for name in names), reverse=True)
-        return next(
-            (no + 1 for no in newest_first if write_finished(self.spark, self._folder(no))), 0
-        )
+        return max(self._finished(), default=-1) + 1
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those numbered below `before`."""
-        rows = self.spark.read.parquet(self.path)
-        return (rows if before is None else rows.where(F.col(BATCH_NO) < before)).drop(BATCH_NO)
+    def read(self) -> DataFrame:
+        """The rows of all batches that were written to their end."""
+        folders = [self._folder(batch_no) for batch_no in self._finished()]
+        if not folders:
+            raise FileNotFoundError(f"No finished batch at {self.path}")
+        return self.spark.read.parquet(*folders)
 
 
 class _Version(NamedTuple):
@@ -56,15 +57,25 @@ class KeyedTable:
 
     Its folder holds numbered versions: full snapshots, and changes on top of the last snapshot.
     A version counts once its write has finished. Reading lets each key's latest change replace
-    all the snapshot's rows with that key. After `compact_after` changes a new snapshot is written,
-    and the versions before it may be expired by the storage's retention policy.
+    all the snapshot's rows with that key.
+
+    Every `compact_after` changes are merged into one. The snapshot is rewritten only once they
+    amount to `rewrite_share` of its size. `superseded` lists what a retention job may then delete.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, compact_after: int = 24):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        compact_after: int = 24,
+        rewrite_share: float = 0.25,
+    ):
         self.spark = spark
         self.path = path
         self.key = key
         self.compact_after = compact_after
+        self.rewrite_share = rewrite_share
 
     def _versions(self) -> list[_Version]:
         parts = ((name, *name.partition("-")) for name in child_names(self.spark, self.path))
@@ -75,15 +86,23 @@ class KeyedTable:
         )
 
     def _current(self) -> list[str]:
-        """The folders of the last finished snapshot and of the finished changes after it."""
-        folders = []
+        """The folders of the last finished snapshot and of the changes to it that still count."""
+        changes, all_found = [], False
         for version in reversed(self._versions()):
-            if write_finished(self.spark, version.folder):
-                folders.append(version.folder)
-                if version.kind == "snapshot":
-                    return folders[::-1]
+            if version.kind == "snapshot":
+                if write_finished(self.spark, version.folder):
+                    return [version.folder, *reversed(changes)]
+            elif not all_found and write_finished(self.spark, version.folder):
+                changes.append(version.folder)
+                all_found = version.kind == "merged"
         return []
 
+    def superseded(self) -> list[str]:
+        """The folders that no reader needs who starts from now on."""
+        folders, current = [version.folder for version in self._versions()], self._current()
+        older = folders[: folders.index(current[-1])] if current else []
+        return [folder for folder in older if folder not in current]
+
     def _next_number(self) -> int:
         return max((version.number for version in self._versions()), default=0) + 1
 
@@ -112,13 +131,27 @@ class KeyedTable:
             change.withColumn("_version", F.lit(number)), f"{self.path}/{number:08d}-change"
         )
         if len(current) >= self.compact_after:
-            self.compact()
+            self._tidy()
         return changed
 
+    def _tidy(self) -> None:
+        snapshot, *changes = self._current()
+        changed_bytes = sum(folder_bytes(self.spark, folder) for folder in changes)
+        if changed_bytes >= self.rewrite_share * folder_bytes(self.spark, snapshot):
+            self.compact()
+        else:
+            merged = self._latest(self.spark.read.parquet(*changes))
+            write_parquet(merged, f"{self.path}/{self._next_number():08d}-merged")
+
     def compact(self) -> None:
         """Fold the changes into a new snapshot, after which reading is a plain scan."""
         self.replace(self.read())
 
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(column(self.key)).orderBy(F.desc("_version"))
+        aged = changes.withColumn("_age", F.row_number().over(newest_first))
+        return aged.where("_age = 1").drop("_age")
+
     def read(self) -> DataFrame:
         """The table's content now. Later changes do not alter the returned DataFrame."""
         current = self._current()
@@ -128,11 +161,6 @@ class KeyedTable:
         if len(current) == 1:
             return snapshot
         changes = self.spark.read.parquet(*current[1:])
-        newest_first = Window.partitionBy(column(self.key)).orderBy(F.desc("_version"))
-        latest = (
-            changes.withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1 AND NOT _deleted")
-            .drop("_age", "_version", "_deleted")
-        )
+        latest = self._latest(changes).where("NOT _deleted").drop("_version", "_deleted")
         changed_keys = changes.select(column(self.key))
         return join_lookup(snapshot, changed_keys, self.key, "left_anti").unionByName(latest)

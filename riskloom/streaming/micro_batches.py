@@ -10,14 +10,15 @@ from riskloom.sources.filesystem import is_file
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: StructType, max_files: int = 1000
+    spark: SparkSession, path: str, schema: StructType, max_files: int | None = 1000
 ) -> DataFrame:
     """Parquet files as they arrive in a folder. A backlog is worked off `max_files` at a time."""
     if is_file(spark, path):
         # A file source takes a folder or a glob, so one file is given as a glob.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
+    pace = {} if max_files is None else {"maxFilesPerTrigger": max_files}
+    return spark.readStream.schema(schema).options(**pace).parquet(path)
 
 
 def start(

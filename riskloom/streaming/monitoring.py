@@ -50,14 +50,15 @@ def track_rfm(
 ) -> StreamingQuery:
     """Keep each customer's latest time, count and sum current, starting from the history.
 
-    The history is summed up once and enters the stream as its first rows. After that, a
+    The history is summed up once and enters the first micro-batch whole. After that, a
     micro-batch costs only its own size.
     """
     spark = feed.sparkSession
     opening, opening_path = combine_activity(as_activity(history)), f"{output}/opening"
     if not write_finished(spark, opening_path):
         write_parquet(opening, opening_path)
-    activity = read_stream(spark, opening_path, opening.schema).unionByName(as_activity(feed))
+    at_once = read_stream(spark, opening_path, opening.schema, max_files=None)
+    activity = at_once.unionByName(as_activity(feed))
     # Rows without a customer may hold the latest time, so they are stored too, under ''.
     key = F.coalesce(F.concat(F.lit("="), F.col(CUSTOMER)), F.lit(""))
     totals = combine_activity(activity).withColumn(_CUSTOMER_KEY, key)

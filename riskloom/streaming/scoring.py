@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.ml.models import RiskModel
 from riskloom.ml.store import SERVED_EXPERIMENT, ModelStore, Reign
 from riskloom.operators.deliveries import as_scoring_records
+from riskloom.operators.joins import join_lookup
 from riskloom.operators.rfm import measure_rfm
 from riskloom.operators.validation import broken_fields, check_records, is_valid
 from riskloom.plans.scoring import PREDICTION_COLUMNS, predictions
@@ -65,7 +66,9 @@ class _AnsweredRequests:
             return requests
         reader = spark.read.schema(f"request_id bigint, received_on date, {BATCH_NO} bigint")
         answered = reader.option("basePath", self.path).parquet(*folders)
-        return requests.join(answered.where(F.col(BATCH_NO) < batch_no), "request_id", "left_anti")
+        earlier = answered.where(F.col(BATCH_NO) < batch_no).select("request_id")
+        repeated = join_lookup(earlier, requests.select("request_id"), "request_id", "left_semi")
+        return requests.join(repeated, "request_id", "left_anti")
 
     def add(self, requests: DataFrame, batch_no: int) -> None:
         day = F.col("received_at").cast("date").alias("received_on")
@@ -81,7 +84,7 @@ def score_requests(
     answered = _AnsweredRequests(f"{output}/answered")
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        decoded = request_log.decode_requests(answered.exclude(batch.distinct(), batch_no))
+        decoded = request_log.decode_requests(answered.exclude(batch, batch_no))
         with cached(request_log.check_requests(decoded)) as checked:
             accepted, rejected = request_log.by_verdict(checked)
             scored = model.score(request_log.request_records(accepted))

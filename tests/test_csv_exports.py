@@ -4,10 +4,9 @@ from datetime import datetime
 
 import pytest
 
-from riskloom.plans.loading import ingest_exports
+from riskloom.plans.loading import ingest_exports, read_quarantined_lines
 from riskloom.schemas import LINE_SCHEMA, TRANSACTION_COLUMNS
 from riskloom.sources import csv_exports
-from riskloom.sources.stored import BatchTable
 from riskloom.sources.tables import local_table
 from tests.builders import TRANSACTION
 from tests.support import configured, keyed, values
@@ -101,7 +100,7 @@ def test_file_verdicts(spark):
         header_only=[HEADER, ""],
         renamed=[HEADER.replace("amount", "Amount").replace("batch_id", "batch_id "), line()],
     )
-    files = keyed(csv_exports.check_files(lines), "file_name")
+    files = keyed(csv_exports.check_files(csv_exports.describe_files(lines)), "file_name")
     assert {name: row[1:] for name, row in files.items()} == {
         "good": (1, [], "ok", 2),
         "blank": (0, list(TRANSACTION_COLUMNS), "empty", 1),
@@ -138,10 +137,22 @@ def test_reruns_load_only_new_lines(spark, tmp_path):
     loads = [lines_of(spark, a=first), lines_of(spark, a=first), grown]
     results = [ingest_exports(lines, str(tmp_path)) for lines in loads]
     counts = [(report["loaded"], report["quarantined"]) for _, report in results]
-    assert counts == [(2, 1), (0, 0), (2, 0)]
+    assert counts == [(2, 1), (0, 1), (2, 1)]
     loaded = keyed(results[-1].table, "file_name", "line_no")
     assert sorted(loaded) == [("a", 2), ("a", 3), ("a", 5), ("b", 2)]
-    assert values(spark.read.parquet(str(tmp_path / "quarantine")), "line_text") == ["broken"]
+    assert values(read_quarantined_lines(spark, str(tmp_path)), "line_text") == ["broken"]
+
+
+def test_late_lines_and_corrected_files_are_loaded_exactly_once(spark, tmp_path):
+    whole, misnamed = [HEADER, line(), line(), line()], HEADER.replace("amount", "sum")
+    early = lines_of(spark, a=whole, b=[misnamed, line()], c=[HEADER, "x"], d=[HEADER, "y"])
+    ingest_exports(early.where("NOT (file_name = 'a' AND line_no = 3)"), str(tmp_path))
+    corrected = lines_of(spark, a=whole, b=[HEADER, line()], c=[HEADER, line()])
+    loaded, report = ingest_exports(corrected, str(tmp_path))
+    assert report["loaded"] == 3
+    expected = [("a", 2), ("a", 3), ("a", 4), ("b", 2), ("c", 2)]
+    assert sorted(keyed(loaded, "file_name", "line_no")) == expected
+    assert values(read_quarantined_lines(spark, str(tmp_path)), "line_text") == ["y"]
 
 
 def test_a_load_that_stopped_half_way_is_redone(spark, tmp_path, monkeypatch):
@@ -150,7 +161,7 @@ def test_a_load_that_stopped_half_way_is_redone(spark, tmp_path, monkeypatch):
         patch.setattr(csv_exports, "check_files", lambda _: 1 / 0)
         ingest_exports(lines, str(tmp_path))
     assert ingest_exports(lines, str(tmp_path)).table.count() == 1
-    assert BatchTable(spark, str(tmp_path / "quarantine")).read().count() == 1
+    assert read_quarantined_lines(spark, str(tmp_path)).count() == 1
 
 
 def test_an_empty_input_fails(spark, tmp_path):

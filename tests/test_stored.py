@@ -6,7 +6,7 @@ from riskloom.plans.loading import apply_feed
 from riskloom.schemas import FEED_SCHEMA
 from riskloom.sources.stored import BatchTable, KeyedTable
 from riskloom.sources.tables import local_table
-from tests.builders import delivery, table_of, transactions
+from tests.builders import delivery, drop_file, table_of, transactions
 from tests.support import assert_same_rows, plan_of
 
 
@@ -49,6 +49,25 @@ def test_changes_are_folded_into_a_snapshot(spark, tmp_path):
     assert "Join" not in plan_of(table.read())
 
 
+def test_small_changes_are_merged_without_rewriting_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key", compact_after=2)
+    table.replace(spark.range(20_000).selectExpr("string(id) AS key", "hash(id) AS value"))
+    table.upsert(pairs(spark, ("1", 1)), deleted=pairs(spark, ("2", 0)))
+    for value in (2, 3):
+        table.upsert(pairs(spark, ("1", value)))
+    assert content(table.read().where("key IN ('1', '2')")) == [("1", 3)]
+    assert table.read().count() == 19_999
+    needed = {str(folder) for folder in tmp_path.iterdir()} - set(table.superseded())
+    assert needed == {f"{tmp_path}/00000001-snapshot", f"{tmp_path}/00000006-merged"}
+
+
+def test_a_batch_whose_write_did_not_finish_is_invisible(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path))
+    table.write(pairs(spark, ("a", 0)), 0)
+    drop_file(tmp_path / "batch_no=1", "part-0", [{"key": "a", "value": 1}], pairs(spark).schema)
+    assert content(table.read()) == [("a", 0)] and table.next_batch_no() == 1
+
+
 def test_writing_a_batch_again_adds_nothing(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path / "table"))
     assert table.next_batch_no() == 0
