@@ -1,17 +1,20 @@
-"""K-means over some coordinate columns: from seeded starts, or from no seed at all."""
+"""K-means over some coordinate columns, with all starts sharing each pass over the points.
 
+Spark ML's `KMeans` makes one start per fit, and cannot be told where to start.
+"""
+
+import json
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import batched, product
+from itertools import batched
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.ml.layout import fixed_layout, task_count
+from riskloom.functions.columns import column
 from riskloom.operators.cleaning import is_complete
-from riskloom.session import map_concurrently
 
 # Cluster id to position.
 Centres = Mapping[int, Sequence[float]]
@@ -19,167 +22,156 @@ Centres = Mapping[int, Sequence[float]]
 STARTS = 10
 MAX_ITERATIONS = 300
 
-# Cells are this many standard deviations wide. If pooling loses more than the tolerated share of
-# a clustering's cost, the clusters are too tight for the cells and the points are used instead.
-_CELL_WIDTH = 1 / 128
-_POOLING_TOLERANCE = 0.001
-
-# A seeded clustering has converged when no more than this share of the points still moves.
-_RESTLESS_SHARE = 0.001
+# A mean that shifts less than this has only been summed in another order: nobody has moved.
+_ROUNDING_NOISE = 1e-11
 
 
 class Clustering(NamedTuple):
-    """Centres, and the sum of the points' squared distances to their cluster's mean."""
+    """Centres, and the sum of the points' squared distances to the nearest one."""
 
     cost: float
     centres: Centres
 
 
-def _nearest(coordinates: Sequence[str], centres: Centres) -> Column:
-    """The struct of the smallest squared `distance` to a centre and that centre's `id`."""
+def _squared_distance(coordinates: Sequence[str], centre: Sequence[str]) -> str:
+    gaps = (f"({name} - {position})" for name, position in zip(coordinates, centre, strict=True))
+    return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
 
-    def candidate(cluster_id: int) -> str:
-        centre = zip(coordinates, centres[cluster_id], strict=True)
-        gaps = (f"({name} - {float(position)!r}D)" for name, position in centre)
-        distance = " + ".join(f"{gap} * {gap}" for gap in gaps)
-        return f"struct({distance} AS distance, {cluster_id} AS id)"
+def nearest_centre(coordinates: Sequence[str], centres: Centres) -> Column:
+    """The id of the nearest centre, the lowest on ties; null if a coordinate is or none exists."""
+    if not centres:
+        return F.lit(None).cast("int")
+    candidates = (
+        f"struct({_squared_distance(coordinates, [f'{float(x)!r}D' for x in centre])}, {no} AS id)"
+        for no, centre in centres.items()
+    )
+    return F.when(is_complete(coordinates), F.expr(f"array_min(array({', '.join(candidates)})).id"))
 
-    return F.expr(f"array_min(array({', '.join(map(candidate, centres))}))")
 
+def _assigned(
+    points: DataFrame, coordinates: Sequence[str], attempts: Mapping[int, Centres]
+) -> DataFrame:
+    """Each point once per `attempt`, with its nearest `cluster` and the squared `distance`.
 
-def nearest_centre(coordinates: Sequence[str], centres: Centres) -> Column:
-    """The id of the nearest centre, the lowest on ties; null if a coordinate is."""
-    return F.when(is_complete(coordinates), _nearest(coordinates, centres)["id"])
+    The rows exist only on their way into an aggregate. The centres are data to one formula, so
+    every round reuses the generated code of the first.
+    """
+    width, axes = max(map(len, attempts.values())), range(len(coordinates))
+    rows = []
+    for attempt, centres in attempts.items():
+        ids = (sorted(centres) * width)[:width]
+        rows.append({"attempt": attempt, "ids": ids, "at": [x for no in ids for x in centres[no]]})
+    row_type = "struct<attempt: int, ids: array<int>, at: array<double>>"
+    distances = [
+        _squared_distance(coordinates, [f"at[{slot * len(axes) + axis}]" for axis in axes])
+        for slot in range(width)
+    ]
+    names = [f"distance_{slot}" for slot in range(width)]
+    choices = " ".join(f"WHEN {name} THEN ids[{slot}]" for slot, name in enumerate(names))
+    return (
+        points.select("*", F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<{row_type}>")))
+        .selectExpr("*", *(f"{distance} AS {name}" for distance, name in zip(distances, names)))
+        .selectExpr("*", f"least(NULL, {', '.join(names)}) AS distance")
+        .selectExpr(*points.columns, "attempt", "distance", f"CASE distance {choices} END cluster")
+    )
 
 
 def settle(
     points: DataFrame,
     coordinates: Sequence[str],
-    cluster: Column,
+    starts: Sequence[Centres],
     max_iterations: int = MAX_ITERATIONS,
-    restless_share: float = 0.0,
-) -> Clustering:
-    """From a given assignment, keep moving the points to the nearest cluster mean.
+) -> list[Clustering]:
+    """From each start, move the points to the nearest cluster mean until nobody moves.
 
-    It ends when no more than `restless_share` of the points moved. Each iteration is one
-    aggregation. Spark ML's `KMeans` cannot be told where to start.
+    A round is one aggregation for all the starts that are still moving. Empty clusters go.
     """
-    count = F.count("*")
-    outputs = (
-        count.alias("size"),
-        F.expr("count_if(_now != _before) AS arrivals"),
-        F.array(*map(F.avg, coordinates)).alias("mean"),
-        (count * sum(map(F.var_pop, coordinates))).alias("scatter"),
-    )
-    centres: Centres = {}
-    previous = F.lit(-1)
-    for iteration in range(max_iterations + 1):
-        assigned = points.select(*coordinates, cluster.alias("_now"), previous.alias("_before"))
-        clusters = sorted(assigned.groupBy("_now").agg(*outputs).collect())
-        moved, total = (sum(row[name] for row in clusters) for name in ("arrivals", "size"))
-        if moved <= restless_share * total or iteration == max_iterations:
+    points, moving = points.select(*coordinates), dict(enumerate(starts))
+    reached: dict[int, Clustering] = {}
+    for _ in range(max_iterations):
+        if not moving:
             break
-        centres = {row["_now"]: row.mean for row in clusters}
-        previous, cluster = cluster, nearest_centre(coordinates, centres)
-    occupied = {row["_now"]: centres[row["_now"]] for row in clusters}
-    return Clustering(sum(row.scatter for row in clusters), occupied)
+        clusters = (
+            _assigned(points, coordinates, moving)
+            .groupBy("attempt", "cluster")
+            .agg(F.sum("distance"), *map(F.avg, coordinates))
+        )
+        means, costs = defaultdict(dict), defaultdict(float)
+        for attempt, cluster, cost, *mean in sorted(clusters.collect()):
+            means[attempt][cluster] = mean
+            costs[attempt] += cost
+        for attempt, centres in moving.items():
+            reached[attempt] = Clustering(costs[attempt], {no: centres[no] for no in means[attempt]})
+        moving = {
+            attempt: centres
+            for attempt, centres in means.items()
+            if any(math.dist(centres[no], moving[attempt][no]) > _ROUNDING_NOISE for no in centres)
+        }
+    return [reached[attempt] for attempt in range(len(starts))]
 
 
 def seeded_kmeans(
     points: DataFrame,
+    key: str,
     coordinates: Sequence[str],
     sizes: Sequence[int],
     seed: int,
     starts: int = STARTS,
     max_iterations: int = MAX_ITERATIONS,
 ) -> dict[int, Clustering]:
-    """For each number of clusters in `sizes`, the best of several seeded starts.
-
-    The many passes of the many starts run on the standardised points pooled into weighted cells,
-    of which there are far fewer. Only the winner is then settled on the points themselves.
+    """For each number of clusters in `sizes`, the best of several k-means++ starts on all points.
 
-    A size gets fewer clusters only if there are too few distinct points, and more clusters never
-    cost more than fewer.
+    Draws hash the points' `key`, so the result does not depend on the partitioning. A size gets
+    fewer clusters only if there are too few distinct points, and more clusters never cost more
+    than fewer. Clusters are numbered in the order of their centres.
     """
-    for cell_width in (_CELL_WIDTH, None):
-        cells, scatter = _pooled(points, coordinates, cell_width)
-        winners = _best_starts(cells, coordinates, sizes, seed, starts, max_iterations)
-        if all(scatter <= _POOLING_TOLERANCE * winner.cost for winner in winners):
-            break
-
-    def settled(centres: Centres) -> Clustering:
-        start = nearest_centre(coordinates, centres)
-        return settle(points, coordinates, start, max_iterations, _RESTLESS_SHARE)
-
-    finished = map_concurrently(points.sparkSession, settled, [won.centres for won in winners])
+    if not sizes:
+        return {}
+    drawn = _draw_centres(points, key, coordinates, max(sizes), seed, starts)
+    attempts = [dict(enumerate(centres[:size])) for size in sizes for centres in drawn]
+    settled = batched(settle(points, coordinates, attempts, max_iterations), starts)
     best: dict[int, Clustering] = {}
-    for size, own in sorted(zip(sizes, finished)):
-        best[size] = min([own, *best.values()], key=lambda clustering: clustering.cost)
-        while len(best[size].centres) < size:
-            grown = settled(_with_farthest_point(points, coordinates, best[size].centres))
-            if len(grown.centres) <= len(best[size].centres):
+    for size, own in sorted(zip(sizes, settled)):
+        winner = min([*own, *best.values()], key=lambda clustering: clustering.cost)
+        while len(winner.centres) < size:
+            start = _with_farthest_point(points, coordinates, winner.centres)
+            (grown,) = settle(points, coordinates, [start], max_iterations)
+            if len(grown.centres) <= len(winner.centres):
                 break
-            best[size] = grown
+            winner = grown
+        best[size] = Clustering(winner.cost, dict(enumerate(sorted(winner.centres.values()))))
     return best
 
 
-def _pooled(
-    points: DataFrame, coordinates: Sequence[str], cell_width: float | None
-) -> tuple[DataFrame, float]:
-    """Each cell's mean and `weight`, and the summed squared distances that pooling loses.
-
-    Without a width, only identical points share a cell.
-    """
-    keys = {
-        f"_cell_{no}": F.floor(F.col(name) / cell_width) if cell_width else F.col(name)
-        for no, name in enumerate(coordinates)
-    }
-    count = F.count("*")
-    cells = (
-        points.withColumns(keys)
-        .groupBy(*keys)
-        .agg(
-            count.alias("weight"),
-            (count * sum(map(F.var_pop, coordinates))).alias("scatter"),
-            *(F.avg(name).alias(name) for name in coordinates),
+def _draw_centres(
+    points: DataFrame, key: str, coordinates: Sequence[str], size: int, seed: int, starts: int
+) -> list[list[list[float]]]:
+    """Per start, `size` points, each drawn in proportion to its squared distance from the others."""
+    points = points.select(F.xxhash64(column(key)).alias("identity"), *coordinates)
+    origin = [0.0] * len(coordinates)
+    drawn: list[list[list[float]]] = [[] for _ in range(starts)]
+    for step in range(size):
+        attempts = {no: dict(enumerate(centres or [origin])) for no, centres in enumerate(drawn)}
+        bits = F.xxhash64("identity", F.lit(seed), "attempt", F.lit(step))
+        uniform = (F.shiftrightunsigned(bits, 12) + 0.5) / 2**52
+        # The greatest weight over an exponential draw is a draw in proportion to the weight.
+        priority = (F.col("distance") if step else F.lit(1.0)) / -F.log(uniform)
+        picks = (
+            _assigned(points, coordinates, attempts)
+            .withColumn("priority", priority)
+            .groupBy("attempt")
+            .agg(*(F.max_by(name, "priority") for name in coordinates))
         )
-    )
-    size, scatter = cells.agg(count, F.sum("scatter")).first()
-    return fixed_layout(cells, task_count(size), *keys), scatter
-
-
-def _best_starts(
-    cells: DataFrame,
-    coordinates: Sequence[str],
-    sizes: Sequence[int],
-    seed: int,
-    starts: int,
-    max_iterations: int,
-) -> list[Clustering]:
-    """Per size, the cheapest of its starts. All fits run side by side."""
-    vectors = VectorAssembler(inputCols=list(coordinates), outputCol="features").transform(cells)
-    first_cells = sorted(map(list, cells.select(*coordinates).head(max(sizes, default=0) + 1)))
-
-    # `KMeans` fails if its start finds fewer than k points: when there are no more, or when far
-    # outliers take all the draws of its default two sampling steps.
-    def fit(attempt: tuple[int, int]) -> Clustering:
-        size, start = attempt
-        if len(first_cells) <= size:
-            return Clustering(0.0, dict(enumerate(first_cells)))
-        model = KMeans(
-            k=size, initSteps=size, seed=seed + start, maxIter=max_iterations, weightCol="weight"
-        ).fit(vectors)
-        centres = sorted(centre.tolist() for centre in model.clusterCenters())
-        return Clustering(model.summary.trainingCost, dict(enumerate(centres)))
-
-    fits = map_concurrently(cells.sparkSession, fit, product(sizes, range(starts)))
-    return [min(own, key=lambda fitted: fitted.cost) for own in batched(fits, starts)]
+        for attempt, *point in picks.collect():
+            drawn[attempt].append(point)
+    return drawn
 
 
 def _with_farthest_point(
     points: DataFrame, coordinates: Sequence[str], centres: Centres
 ) -> Centres:
     """The centres, and one more on the point that they serve worst."""
-    distance = _nearest(coordinates, centres)["distance"]
-    farthest = points.select(*coordinates).orderBy(distance.desc(), *coordinates).first()
+    assigned = _assigned(points.select(*coordinates), coordinates, {0: centres})
+    farthest = assigned.orderBy(F.desc("distance"), *coordinates).select(*coordinates).first()
     return dict(enumerate([*centres.values(), list(farthest)]))

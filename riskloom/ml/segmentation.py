@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.calendar import time_literal
+from riskloom.functions.columns import column
 from riskloom.functions.numeric import denoised, percent, round_half_even
 from riskloom.ml import clustering
 from riskloom.ml.persistence import Persistable, setting
@@ -65,7 +66,7 @@ class RiskSegmenter(Estimator, Persistable):
 
     With a seed it keeps the best of several k-means starts. With `seed=None` it starts from
     equal groups of customers ranked by disengagement: possibly a worse optimum, but one that
-    anyone can reproduce from the data alone.
+    anyone can reproduce from the data alone. Only that start accepts fewer than k customers.
     """
 
     k = setting("k", "number of clusters")
@@ -91,17 +92,17 @@ class RiskSegmenter(Estimator, Persistable):
             self.getOrDefault, (self.k, self.seed, self.starts, self.maxIter, self.keyCol)
         )
         count = _checked_count(customers)
-        needed = 1 if seed is None else k
-        if count < needed:
-            raise ValueError(f"Clustering needs at least {needed} usable customers, not {count}")
+        if seed is not None and count < k:
+            raise ValueError(f"Clustering needs at least {k} usable customers, not {count}")
         scales = fit_scales(customers, RFM_COLUMNS)
+        if count == 0:
+            return RiskSegmentModel()._set(scales=scales, centres=[], riskyCluster=0)
         standardised = _standardised(customers, scales)
-        points = standardised.select(key, *_COORDINATES)
+        points = standardised.select(column(key).alias(CUSTOMER), *_COORDINATES)
         if seed is None:
-            centres = _seedless_centres(points, key, k, iterations)
+            centres = _seedless_centres(points, k, iterations)
         else:
-            fits = clustering.seeded_kmeans(points, _COORDINATES, [k], seed, starts, iterations)
-            centres = fits[k].centres
+            centres = _seeded_fits(points, [k], seed, starts, iterations)[k].centres
         clusters = standardised.groupBy(clustering.nearest_centre(_COORDINATES, centres))
         means = {no: mean for no, *mean in clusters.avg(*RFM_COLUMNS).collect()}
         return RiskSegmentModel()._set(
@@ -109,14 +110,24 @@ class RiskSegmenter(Estimator, Persistable):
         )
 
 
-def _seedless_centres(points: DataFrame, key: str, k: int, iterations: int) -> clustering.Centres:
+def _seeded_fits(
+    points: DataFrame, sizes: Sequence[int], seed: int, starts: int, iterations: int
+) -> dict[int, clustering.Clustering]:
+    with cached(points.select(CUSTOMER, *_COORDINATES)) as held:
+        return clustering.seeded_kmeans(
+            held, CUSTOMER, _COORDINATES, sizes, seed, starts, iterations
+        )
+
+
+def _seedless_centres(points: DataFrame, k: int, iterations: int) -> clustering.Centres:
     disengagement = F.expr(" - ".join(_COORDINATES))
     ranked, count = with_position(
-        points.withColumn("_disengagement", disengagement), ["_disengagement", key], "_rank"
+        points.withColumn("_disengagement", disengagement), ["_disengagement", CUSTOMER], "_rank"
     )
-    start = F.expr(f"int({k} * _rank DIV {count})").alias("_start")
-    with cached(ranked.select(*_COORDINATES, start)) as started:
-        return clustering.settle(started, _COORDINATES, F.col("_start"), iterations).centres
+    groups = ranked.groupBy(F.expr(f"int({k} * _rank DIV {count})")).avg(*_COORDINATES)
+    start = {no: mean for no, *mean in groups.collect()}
+    with cached(ranked.select(*_COORDINATES)) as held:
+        return clustering.settle(held, _COORDINATES, [start], iterations)[0].centres
 
 
 class RiskSegmentModel(Model, Persistable):
@@ -194,7 +205,7 @@ def sweep_cluster_counts(
     points = _standardised(customers, fit_scales(customers, RFM_COLUMNS))
     distinct = customers.select(*RFM_COLUMNS).distinct().count()
     possible = [size for size in sizes if size <= distinct]
-    fits = clustering.seeded_kmeans(points, _COORDINATES, possible, seed, starts)
+    fits = _seeded_fits(points, possible, seed, starts, clustering.MAX_ITERATIONS)
     return local_table(
         customers.sparkSession,
         [(size, count, *_describe(points, fitted.centres)) for size, fitted in fits.items()],

@@ -116,7 +116,7 @@ def test_identical_customers_form_one_cluster(spark, seed):
     assert {row[-2:] for row in segmented.collect()} == {(0, 1)}
 
 
-def test_clusters_that_an_outlier_squeezes_into_one_cell_are_still_found(spark):
+def test_clusters_that_an_outlier_squeezes_together_are_still_found(spark):
     spent = [*range(20), *range(1000, 1020), 1e9]
     customers = customers_at(spark, *((1, 1, float(x)) for x in spent))
     segmented = RiskSegmenter(starts=3).fit(customers).transform(customers)
@@ -131,7 +131,7 @@ def segmented(spark, small_data):
 def test_seeded_clusters_are_settled_and_near_the_optimum(segmented):
     customers = segmented.toPandas()
     points, clusters = standard_points(customers), customers.cluster_id.to_numpy()
-    assert (brute_force.nearest_mean(points, clusters) == clusters).mean() >= 0.995
+    assert (brute_force.nearest_mean(points, clusters) == clusters).all()
     assert brute_force.inertia(points, clusters) <= 1.02 * brute_force.least_inertia(points, 3)
 
 
