@@ -4,10 +4,13 @@ For one `transaction_id`, the delivery with the highest `delivery_id` is the tru
 arrives. Stored rows that never came through the feed have no `delivery_id` and lose to any.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.calendar import calendar_features
+from riskloom.functions.columns import column
 from riskloom.operators.cleaning import null_non_finite
 from riskloom.operators.joins import join_lookup
 from riskloom.operators.rfm import RFM_COLUMNS
@@ -17,9 +20,9 @@ TRANSACTION = "transaction_id"
 DELIVERY = "delivery_id"
 
 
-def as_stored(history: DataFrame) -> DataFrame:
+def as_stored(history: DataFrame, columns: Sequence[str] = TRANSACTION_COLUMNS) -> DataFrame:
     """The history in the layout of a table that deliveries are merged into."""
-    stored = null_non_finite(history.select(*TRANSACTION_COLUMNS))
+    stored = null_non_finite(history.select(*map(column, columns)))
     return stored.withColumn(DELIVERY, F.lit(None).cast("bigint"))
 
 
@@ -37,7 +40,7 @@ def newer_deliveries(stored: DataFrame, feed: DataFrame) -> DataFrame:
         .where("_age = 1")
         .join(applied, TRANSACTION, "left")
         .where(F.col("_applied").isNull() | (F.col("_applied") < F.col(DELIVERY)))
-        .select(*TRANSACTION_COLUMNS, DELIVERY)
+        .select(*map(column, stored.columns))
     )
 
 

@@ -4,17 +4,19 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from riskloom.functions.calendar import time_literal, wall_clock, whole_days
 from riskloom.functions.columns import column
 from riskloom.functions.numeric import finite, is_finite
-from riskloom.operators.checks import require_columns, validate_table
+from riskloom.operators.checks import require_columns
 from riskloom.operators.cleaning import null_non_finite
 from riskloom.operators.quantiles import column_quantiles
-from riskloom.schemas import CUSTOMER, TIME, VALUE
+from riskloom.schemas import CUSTOMER, PURCHASE_SCHEMA, TIME, VALUE
 from riskloom.sources.scratch import materialise
 from riskloom.sources.tables import local_table
 
@@ -22,6 +24,8 @@ log = logging.getLogger(__name__)
 
 RFM_COLUMNS = ("recency", "frequency", "monetary")
 
+_DAY = timedelta(days=1)
+
 
 @dataclass(frozen=True)
 class Rfm:
@@ -29,7 +33,7 @@ class Rfm:
 
     `everyone` has one row per non-null customer, with `last_time` beside the three metrics.
     Recency counts whole 24-hour periods up to `reference_time`, which is one day after the
-    latest transaction of anyone, known customer or not.
+    latest transaction of anyone, known customer or not. That field stops at `datetime.max`.
     """
 
     everyone: DataFrame
@@ -48,6 +52,18 @@ class Rfm:
         return self.everyone.where(~_is_usable())
 
 
+class PurchaseColumns(NamedTuple):
+    """What a table calls its customer, time and value."""
+
+    customer: str = CUSTOMER
+    time: str = TIME
+    value: str = VALUE
+
+    def schema(self) -> StructType:
+        """The types of the three columns under these names."""
+        return StructType([StructField(name, f.dataType) for name, f in zip(self, PURCHASE_SCHEMA)])
+
+
 def _is_usable() -> Column:
     return F.expr("last_time IS NOT NULL AND frequency > 0")
 
@@ -100,8 +116,8 @@ def rfm_from_activity(activity: DataFrame, customer_col: str = CUSTOMER) -> Rfm:
     latest, customers, usable = activity.agg(
         F.max("last_time"), F.count_if(known), F.count_if(known & _is_usable())
     ).first()
-    reference_time = latest and latest + timedelta(days=1)
-    recency = whole_days(F.col("last_time"), time_literal(reference_time))
+    reference_time = latest and min(latest, datetime.max - _DAY) + _DAY
+    recency = whole_days(F.col("last_time"), time_literal(latest)) + 1
     everyone = activity.where(known).withColumn("recency", recency)
     return Rfm(everyone, reference_time, usable, customers - usable)
 
@@ -115,9 +131,8 @@ def measure_rfm(
 ) -> Rfm:
     """Measure every customer in one shuffle, which further aggregates in `also` can share.
 
-    Non-finite values count as missing. Fails on an empty table or missing columns.
+    Non-finite values count as missing. Fails on missing columns; an empty table has no customers.
     """
-    validate_table(transactions, [customer_col, time_col, value_col])
     clean = null_non_finite(transactions)
     activity = customer_activity(clean, customer_col, time_col, value_col, also)
     rfm = rfm_from_activity(activity, customer_col)

@@ -7,14 +7,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import quoted
-from riskloom.ml.segmentation import RiskSegmenter, cluster_profiles
+from riskloom.functions.columns import column, quoted
+from riskloom.ml.segmentation import RiskSegmenter, RiskSegmentModel, cluster_profiles
 from riskloom.ml.stages import CalendarFeatures, FiniteNumbers, WoeEncoder
+from riskloom.operators import deliveries
 from riskloom.operators.aggregates import AGGREGATE_COLUMNS, value_statistics
-from riskloom.operators.checks import require_columns
+from riskloom.operators.checks import require_columns, validate_table
 from riskloom.operators.joins import EXPECTED_ROWS, join_lookup
 from riskloom.operators.labels import IMBALANCE_LIMIT
-from riskloom.operators.rfm import RFM_COLUMNS, measure_rfm
+from riskloom.operators.rfm import RFM_COLUMNS, PurchaseColumns, measure_rfm
 from riskloom.plans.features import EVIDENCE_CATEGORIES
 from riskloom.plans.result import JobResult, Writer, finish
 from riskloom.schemas import CLUSTER, CUSTOMER, LABEL, TRANSACTION_COLUMNS
@@ -24,7 +25,7 @@ from riskloom.sources.tables import write_csv
 
 log = logging.getLogger(__name__)
 
-CUSTOMER_COLUMNS = (CUSTOMER, *RFM_COLUMNS, CLUSTER, LABEL)
+SEGMENT_COLUMNS = (*RFM_COLUMNS, CLUSTER, LABEL)
 TARGET_COLUMNS = (LABEL, CLUSTER, *RFM_COLUMNS)
 
 
@@ -34,15 +35,19 @@ def _label(
     segmenter: RiskSegmenter | None,
     write: Writer,
     also: Sequence[Column] = (),
+    names: PurchaseColumns = PurchaseColumns(),
 ) -> JobResult:
-    rfm = measure_rfm(transactions, also=also)
+    validate_table(transactions, names)
+    rfm = measure_rfm(transactions, *names, also)
+    if not rfm.usable_count:
+        raise ValueError("No customer has both a time and a value")
     model = (segmenter or RiskSegmenter()).fit(rfm.usable).measured_at(rfm.reference_time)
     customers, _ = run_concurrently(
         transactions.sparkSession,
         lambda: materialise(model.transform(rfm.usable)),
         lambda: model.write().overwrite().save(f"{output}/segment_model"),
     )
-    write(customers.select(*CUSTOMER_COLUMNS), f"{output}/customers")
+    write(customers.select(column(names.customer), *SEGMENT_COLUMNS), f"{output}/customers")
     classes = dict(sorted(customers.groupBy(LABEL).count().collect()))
     imbalance = max(classes.values()) / min(classes.values())
     if imbalance > IMBALANCE_LIMIT:
@@ -63,14 +68,57 @@ def label_customers(
     output: str,
     segmenter: RiskSegmenter | None = None,
     write: Writer = write_csv,
+    names: PurchaseColumns = PurchaseColumns(),
 ) -> JobResult:
     """Write `<output>/customers` with RFM metrics, cluster and label.
 
     Customers without any time or any value are set aside and counted. `<output>/segment_model`
     keeps the scaling, the centres, the risky cluster and the time that recency was measured at.
     """
-    customers, report = _label(transactions, output, segmenter, write)
-    return JobResult(customers.select(*CUSTOMER_COLUMNS), report)
+    customers, report = _label(transactions, output, segmenter, write, names=names)
+    return JobResult(customers.select(column(names.customer), *SEGMENT_COLUMNS), report)
+
+
+def relabel_customers(
+    history: DataFrame,
+    feed: DataFrame,
+    output: str,
+    write: Writer = write_csv,
+    names: PurchaseColumns = PurchaseColumns(),
+) -> JobResult:
+    """Label the history from the seedless start, then see where the feed moves each customer.
+
+    The saved segments are applied, without a refit, to the history with the feed's transactions
+    and corrections merged in. `<output>/relabelled` has the new metrics, the old and the new
+    cluster and label, and the `movement`: 'new', 'gone', 'worse', 'better' or 'same'.
+    """
+    before, _ = label_customers(history, output, RiskSegmenter(seed=None), write, names)
+    stored = deliveries.as_stored(history, [deliveries.TRANSACTION, *names])
+    merged = deliveries.apply_deliveries(
+        stored, materialise(deliveries.newer_deliveries(stored, feed))
+    )
+    segments = RiskSegmentModel.load(f"{output}/segment_model")
+    after = segments.transform(measure_rfm(merged, *names).usable)
+
+    def verdicts(age: str) -> list[Column]:
+        return [F.col(name).alias(f"{age}_{name}") for name in (CLUSTER, LABEL)]
+
+    customer, old, new = column(names.customer), F.col(f"old_{LABEL}"), F.col(f"new_{LABEL}")
+    movement = (
+        F.when(old.isNull(), "new")
+        .when(new.isNull(), "gone")
+        .when(new > old, "worse")
+        .when(new < old, "better")
+        .otherwise("same")
+    )
+    both = after.select(customer, *RFM_COLUMNS, *verdicts("new")).join(
+        before.select(customer, *verdicts("old")), names.customer, "full"
+    )
+    ordered = both.select(customer, *RFM_COLUMNS, f"old_{CLUSTER}", old, f"new_{CLUSTER}", new)
+    relabelled = materialise(ordered.withColumn("movement", movement))
+    write(relabelled, f"{output}/relabelled")
+    movements = dict(sorted(relabelled.groupBy("movement").count().collect()))
+    return finish("Relabelling", relabelled, customers_by_movement=movements)
 
 
 def attach_target(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.ml import segmentation
 from riskloom.ml.segmentation import RiskSegmenter
 from riskloom.operators import rfm
+from riskloom.operators.checks import validate_table
 from riskloom.operators.evaluation import classification_metrics
 from riskloom.operators.evidence import quartile_evidence
 from riskloom.operators.labels import binary_labels
@@ -16,11 +17,16 @@ from riskloom.schemas import CUSTOMER, LABEL
 from riskloom.sources.scratch import materialise, scratch_folder
 
 
-def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How recently, how often and for how much each measurable customer bought."""
+def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.measure_rfm(inputs.history(spark, data_dir)).usable.select(CUSTOMER, *RFM_COLUMNS)
 
 
+def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How recently, how often and for how much each customer bought. Fails without any history."""
+    validate_table(inputs.history(spark, data_dir))
+    return _customers(spark, data_dir)
+
+
 def rfm_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers break each of the rules that clustering depends on."""
     return rfm.check_raw_transactions(inputs.history(spark, data_dir))
@@ -28,13 +34,13 @@ def rfm_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of customers, and the mean and median of their three metrics."""
-    return rfm.summarise_rfm(rfm_metrics(spark, data_dir))
+    return rfm.summarise_rfm(_customers(spark, data_dir))
 
 
 def rfm_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each metric's quartile bands say about known labels: a test of the proxy's idea."""
     known = binary_labels(inputs.labels(spark, data_dir))
-    labelled = materialise(rfm_metrics(spark, data_dir).join(known, CUSTOMER))
+    labelled = materialise(_customers(spark, data_dir).join(known, CUSTOMER))
     return quartile_evidence(labelled, RFM_COLUMNS)
 
 
@@ -45,13 +51,13 @@ def label_customers_by_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeatable_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments and labels from the seedless start, the same for anyone who has the data."""
-    customers = rfm_metrics(spark, data_dir)
+    customers = _customers(spark, data_dir)
     return RiskSegmenter(seed=None).fit(customers).transform(customers)
 
 
 def proxy_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the seeded and the seedless proxy label match the labels that are known."""
-    customers = rfm_metrics(spark, data_dir)
+    customers = _customers(spark, data_dir)
 
     def proxy(name: str, segmenter: RiskSegmenter) -> DataFrame:
         labelled = segmenter.fit(customers).transform(customers)
@@ -71,10 +77,16 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and size of the segments, and of the high-risk one, for two to six clusters."""
-    return segmentation.sweep_cluster_counts(rfm_metrics(spark, data_dir))
+    return segmentation.sweep_cluster_counts(_customers(spark, data_dir))
 
 
 def build_modeling_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The engineered transactions of all labelled customers, with label, cluster and metrics."""
     history = inputs.history(spark, data_dir)
     return labelling.build_modeling_table(history, scratch_folder(spark)).table
+
+
+def relabel_with_saved_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's segment before and after the feed, by the segments of the history."""
+    history, feed = inputs.history(spark, data_dir), inputs.feed(spark, data_dir)
+    return labelling.relabel_customers(history, feed, scratch_folder(spark)).table

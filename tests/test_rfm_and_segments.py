@@ -1,5 +1,6 @@
 import math
-from datetime import datetime
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -8,14 +9,13 @@ import pytest
 from riskloom.ml.segmentation import (
     RiskSegmenter,
     RiskSegmentModel,
-    cluster_profiles,
     risk_scores,
     riskiest,
     sweep_cluster_counts,
 )
 from riskloom.operators.rfm import RFM_COLUMNS, check_raw_transactions, measure_rfm, summarise_rfm
 from riskloom.plans.labelling import label_customers
-from riskloom.queries import labelling
+from riskloom.queries import features, inputs, labelling, loading, streams, training
 from riskloom.sources.tables import local_table, read_input
 from tests import brute_force
 from tests.builders import MONDAY, three_kinds_of_customers, transactions
@@ -71,9 +71,38 @@ def test_checks_count_each_broken_rule_and_can_be_strict(patchy):
         check_raw_transactions(patchy, strict=True)
 
 
-def test_measuring_needs_rows_and_columns_but_not_customers(spark, patchy):
-    with pytest.raises(ValueError, match="empty"):
-        measure_rfm(transactions(spark))
+def test_a_placeholder_date_at_the_end_of_time_is_measured(spark):
+    table = transactions(spark, purchase("far", datetime(9999, 12, 31), 1.0), {})
+    days = (datetime(9999, 12, 31) - MONDAY).days
+    assert sorted(values(measure_rfm(table).usable, "recency")) == [1, days + 1]
+    assert all(values(check_raw_transactions(table), "passed"))
+
+
+@pytest.mark.parametrize("rows", [[], [purchase("timeless", None, 1.0)]], ids=["empty", "unusable"])
+def test_queries_on_a_history_without_customers(spark, tiny_data, tmp_path, rows):
+    for table in Path(tiny_data).glob("*.parquet"):
+        if table.stem != "transaction_history":
+            (tmp_path / table.name).symlink_to(table)
+    transactions(spark, *rows).write.parquet(f"{tmp_path}/transaction_history.parquet")
+    folder, deliveries = str(tmp_path), inputs.feed(spark, tiny_data).count()
+    assert labelling.rfm_summary(spark, folder).collect() == [(0, *[None] * 6)]
+    for query in (features.build_scoring_records, features.merge_customer_features):
+        assert values(query(spark, folder), "recency") == [None] * deliveries
+    for query in (
+        streams.stream_score_transactions,
+        training.build_training_matrix,
+        labelling.rfm_information_value,
+        labelling.cluster_count_sweep,
+        labelling.repeatable_rfm_segments,
+    ):
+        assert query(spark, folder).isEmpty()
+    failing = [labelling.label_customers_by_rfm, labelling.relabel_with_saved_segments]
+    for query in failing if rows else [*failing, labelling.rfm_metrics]:
+        with pytest.raises(ValueError, match="No customer" if rows else "empty"):
+            query(spark, folder)
+
+
+def test_measuring_needs_columns_but_not_customers(spark, patchy):
     with pytest.raises(KeyError, match="customer_id"):
         measure_rfm(patchy.drop("customer_id"))
     nobody = measure_rfm(transactions(spark, purchase("timeless", None, 1.0))).usable
@@ -149,13 +178,14 @@ def test_agreement_counts_the_proxy_against_known_labels(spark, small_data, segm
     assert sum(found["seedless"][1:5]) == len(both)
 
 
-def test_profiles_equal_pandas(segmented):
-    profiles = keyed(cluster_profiles(segmented, MONDAY), "cluster_id")
+def test_profiles_equal_pandas(spark, small_data, segmented):
+    profiles = keyed(labelling.cluster_profiles(spark, small_data), "cluster_id")
+    latest = inputs.history(spark, small_data).selectExpr("max(transaction_start_time)").first()[0]
     for cluster, members in segmented.toPandas().groupby("cluster_id"):
         profile = profiles.pop(cluster)
         assert profile.cluster_size == len(members)
         assert profile.is_high_risk == members.is_high_risk.max()
-        assert profile.reference_date == MONDAY.date()
+        assert profile.reference_date == latest.date() + timedelta(days=1)
         expected = members[METRICS].agg(["mean", "median", "std"]).round(2).unstack()
         for (metric, statistic), value in expected.items():
             assert profile[f"{metric}_{statistic}"] == (None if math.isnan(value) else value)
@@ -170,6 +200,25 @@ def test_seedless_segments_equal_a_plain_loop(spark, small_data):
     assert list(customers.cluster_id) == list(brute_force.lloyd(standard_points(customers), thirds))
 
 
+def test_relabelling_keeps_the_historys_scaling_and_centres(spark, small_data):
+    old = labelling.repeatable_rfm_segments(spark, small_data).toPandas().set_index("customer_id")
+    merged = loading.upsert_transaction_feed(spark, small_data)
+    new = measure_rfm(merged).usable.toPandas().set_index("customer_id")[METRICS]
+    centres = old.groupby("cluster_id")[METRICS].mean()
+    gaps = (new.to_numpy()[:, None] - centres.to_numpy()) / old[METRICS].std(ddof=0).to_numpy()
+    clusters = dict(zip(new.index, centres.index[(gaps**2).sum(axis=2).argmin(axis=1)]))
+    labels = {**old.groupby("cluster_id").is_high_risk.max(), None: None}
+
+    found = keyed(labelling.relabel_with_saved_segments(spark, small_data), "customer_id")
+    assert found.keys() == {*old.index, *new.index}
+    for customer, row in found.items():
+        before, after = old.cluster_id.get(customer), clusters.get(customer)
+        change = {(0, 1): "worse", (1, 0): "better"}.get((labels[before], labels[after]), "same")
+        movement = "new" if before is None else "gone" if after is None else change
+        assert row[4:] == (before, labels[before], after, labels[after], movement)
+        assert row[1:4] == pytest.approx([None] * 3 if after is None else list(new.loc[customer]))
+
+
 def test_the_sweep_stays_near_the_optimum_for_every_count(spark, tiny_data):
     sweep = labelling.cluster_count_sweep(spark, tiny_data).toPandas()
     points = standard_points(labelling.rfm_metrics(spark, tiny_data).toPandas())
