@@ -177,8 +177,10 @@ class _Reader:
             return
         if is_block and name != "br":
             self._close("p", offset)
-        if name in _ENDED_BY_SIBLING and (name == "a" or self._stack[-1].name == name):
+        if name in _ENDED_BY_SIBLING and self._stack[-1].name == name:
             self._close(name, offset)
+            # The end tag that the author left out costs as much as a written one.
+            self.tokens[-1].count = 2
         self._stack[-1].has_blocks |= is_block
         attributes = markup["attributes"]
         if name in _EMPTY or attributes.endswith("/") and name != "a":
