@@ -1,8 +1 @@
 """Operators that prepare text corpora for training language models."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with each job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
