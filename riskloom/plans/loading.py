@@ -13,7 +13,7 @@ from riskloom.session import run_concurrently
 from riskloom.sources import csv_exports
 from riskloom.sources.scratch import cached, materialise
 from riskloom.sources.stored import BatchTable, KeyedTable
-from riskloom.sources.tables import read_input, write_csv, write_parquet
+from riskloom.sources.tables import conform, read_csv, write_csv, write_parquet
 
 _LINE = ["file_name", "line_no"]
 
@@ -66,7 +66,7 @@ def export_csv(table: DataFrame, output: str) -> JobResult:
     """Overwrite `<output>/csv` with the table as headed CSV, and return what reads back."""
     path = f"{output}/csv"
     rows = write_csv(null_non_finite(table), path)
-    return finish("Export", read_input(table.sparkSession, path, table.schema), rows=rows)
+    return finish("Export", conform(read_csv(table.sparkSession, path), table.schema), rows=rows)
 
 
 def clean_transactions(transactions: DataFrame, output: str, strategy: str = "drop") -> JobResult:

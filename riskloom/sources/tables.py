@@ -15,6 +15,7 @@ from riskloom.functions.columns import column, is_floating, kind_of, text_column
 from riskloom.operators.checks import require_columns
 from riskloom.schemas import TRANSACTION_SCHEMA
 from riskloom.sources.filesystem import first_data_file, holds_only_table_files
+from riskloom.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -99,21 +100,27 @@ def conform(table: DataFrame, schema: StructType, *, lenient_times: bool = False
     return table if table.columns == schema.names else table.select(*map(column, schema.names))
 
 
+def read_csv(spark: SparkSession, path: str, *, infer_types: bool = False) -> DataFrame:
+    """Headed CSV, parsed anew by every scan, as text unless the types are inferred.
+
+    A first, cheap pass looks for a line with an open quote. Without one no field spans lines, and
+    large files are split among tasks; otherwise each file goes to one task.
+    """
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    spans_lines = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    return spark.read.options(**_CSV_READING).csv(
+        path, multiLine=spans_lines, inferSchema=infer_types
+    )
+
+
 def read_input(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | None = None,
-    *,
-    lenient_times: bool = False,
-    multi_line: bool = True,
+    spark: SparkSession, path: str, schema: StructType | None = None, *, lenient_times: bool = False
 ) -> DataFrame:
     """A file, folder or glob of Parquet or headed CSV, told apart by the file names.
 
     The columns of a declared `schema` are found by name, in any order, and others are dropped.
-    Without one, the types of CSV columns are inferred by an extra pass over all values.
-
-    CSV fields may hold line breaks, which gives each file to one task. Pass `multi_line=False`
-    to let Spark split very large files that have none.
+    Without one, the types of CSV columns are inferred by an extra pass over all values. CSV is
+    parsed once into a shared scratch folder, so that a job's scans read only the columns they need.
 
     Raises `FileNotFoundError` for a missing input, `ValueError` for one without content and
     `KeyError` if it lacks a declared column.
@@ -121,19 +128,22 @@ def read_input(
     file_name = first_data_file(spark, path)
     if file_name is None:
         raise ValueError(f"Input holds no files: {path}")
-    if ".csv" in file_name.lower():
-        reader = spark.read.options(**_CSV_READING, multiLine=multi_line)
-        table = reader.csv(path, inferSchema=schema is None)
-    else:
-        table = spark.read.parquet(path)
+    is_csv = ".csv" in file_name.lower()
+    table = read_csv(spark, path, infer_types=not schema) if is_csv else spark.read.parquet(path)
     if not table.columns:
         raise ValueError(f"Input is empty: {path}")
-    return table if schema is None else conform(table, schema, lenient_times=lenient_times)
-
-
-def read_transactions(spark: SparkSession, path: str, **options: bool) -> DataFrame:
-    """The 16 transaction columns from Parquet or headed CSV; see `read_input` for the options."""
-    return read_input(spark, path, TRANSACTION_SCHEMA, **options)
+    if schema is not None:
+        table = conform(table, schema, lenient_times=lenient_times)
+    if not is_csv:
+        return table
+    staged = f"{scratch_folder(spark)}/parsed"
+    table.write.parquet(staged)
+    return spark.read.schema(table.schema).parquet(staged)
+
+
+def read_transactions(spark: SparkSession, path: str, *, lenient_times: bool = False) -> DataFrame:
+    """The 16 transaction columns from Parquet or headed CSV; see `read_input`."""
+    return read_input(spark, path, TRANSACTION_SCHEMA, lenient_times=lenient_times)
 
 
 def _overwrite(table: DataFrame, path: str, file_format: str, **options) -> int:

@@ -15,7 +15,7 @@ from riskloom.schemas import LABEL_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_SCHE
 from riskloom.sources import scratch
 from riskloom.sources.tables import local_table, read_input, read_transactions, write_csv
 from tests.builders import transactions
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, configured, values
 
 
 def write(folder: Path, text: str, name: str = "input.csv") -> str:
@@ -81,6 +81,18 @@ def test_types_are_inferred_without_a_schema(spark, tmp_path):
     assert [data_type for _, data_type in table.dtypes] == ["int", "double", "string"]
 
 
+def test_one_large_csv_is_split_among_tasks_and_parsed_once(spark, tmp_path):
+    lines = "".join(f'"C,""{no}""",1\n' for no in range(5000))
+    path = write(tmp_path, f"customer_id,is_high_risk\n{lines}")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        labels = read_input(spark, path, LABEL_SCHEMA)
+        write(tmp_path, "customer_id,is_high_risk\n" + '"two\nlines",0\n' * 5000)
+        broken_over_lines = read_input(spark, path, LABEL_SCHEMA)
+    assert len(labels.inputFiles()) == 4
+    assert sorted(values(labels, "customer_id")) == sorted(f'C,"{no}"' for no in range(5000))
+    assert values(broken_over_lines, "customer_id") == ["two\nlines"] * 5000
+
+
 def test_missing_empty_and_incomplete_inputs_fail(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_transactions(spark, str(tmp_path / "absent.csv"))
