@@ -76,15 +76,18 @@ def high_cardinality_report(statistics: DataFrame) -> DataFrame:
 
 
 def top_values(table: DataFrame, columns: Sequence[str], top: int = 10) -> DataFrame:
-    """Each column's `top` commonest non-null values, ties in code point order.
+    """Each column's `top` commonest non-null values, ties in code point order."""
+    return rank_values(text_value_counts(table, columns), table.agg(F.count("*")).scalar(), top)
+
+
+def rank_values(counts: DataFrame, all_rows: Column, top: int = 10) -> DataFrame:
+    """`top_values` from (`column_name`, `value_text`, `row_count`).
 
     Spark keeps only the `top` best of every partition before the window's shuffle.
     """
     commonest = Window.partitionBy("column_name").orderBy(F.desc("row_count"), "value_text")
-    all_rows = table.agg(F.count("*")).scalar()
     return (
-        text_value_counts(table, columns)
-        .where("value_text IS NOT NULL")
+        counts.where("value_text IS NOT NULL")
         .withColumn("value_rank", F.row_number().over(commonest))
         .where(F.col("value_rank") <= top)
         .select(

@@ -1,13 +1,17 @@
 """Pearson correlation between columns, each pair over the rows where both have a finite number."""
 
-from collections.abc import Sequence
-from itertools import combinations, product
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import combinations, combinations_with_replacement, product
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column, numeric_columns
-from riskloom.functions.numeric import is_finite, varies
 from riskloom.sources.tables import local_table
 
 
@@ -53,17 +57,73 @@ class Correlations:
         )
 
 
+class _CoMoments(NamedTuple):
+    """Of some pairs (x, y): their means, and the sums of the products of their deviations."""
+
+    count: float = 0.0
+    mean_x: float = 0.0
+    mean_y: float = 0.0
+    xx: float = 0.0
+    yy: float = 0.0
+    xy: float = 0.0
+
+    @classmethod
+    def of(cls, x: np.ndarray, y: np.ndarray) -> "_CoMoments":
+        """Measuring from the first pair keeps a constant's mean exact and its deviations 0."""
+        if not len(x):
+            return cls()
+        mean_x, mean_y = (values[0] + (values - values[0]).mean() for values in (x, y))
+        x, y = x - mean_x, y - mean_y
+        return cls(float(len(x)), mean_x, mean_y, (x * x).sum(), (y * y).sum(), (x * y).sum())
+
+    def merged(self, other: "_CoMoments") -> "_CoMoments":
+        if not (self.count and other.count):
+            return self if self.count else other
+        share = other.count / (self.count + other.count)
+        x, y, weight = other.mean_x - self.mean_x, other.mean_y - self.mean_y, self.count * share
+        return _CoMoments(
+            self.count + other.count,
+            self.mean_x + x * share,
+            self.mean_y + y * share,
+            self.xx + other.xx + x * x * weight,
+            self.yy + other.yy + y * y * weight,
+            self.xy + other.xy + x * y * weight,
+        )
+
+    def pearson_r(self) -> float | None:
+        if not (self.xx > 0 and self.yy > 0):
+            return None
+        spread = self.xx if self.xx == self.yy else math.sqrt(self.xx) * math.sqrt(self.yy)
+        return max(-1.0, min(1.0, self.xy / spread))
+
+
 def _upper_triangle(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fold each row's cells into the co-moments of their columns, before any shuffle."""
-    x, y, first, second = (F.col(name) for name in ("x", "y", "first", "second"))
-    ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    pearson_r = F.when((first == second) | (ratio > 1), 1.0).when(ratio < -1, -1.0).otherwise(ratio)
+    """Each task folds its rows into one row of co-moments per pair of columns, before the shuffle.
+
+    As Spark aggregates, a dozen columns would need a thousand buffers, too many for generated code.
+    """
+    pairs = list(combinations_with_replacement(range(len(columns)), 2))
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        moments = defaultdict(_CoMoments)
+        for batch in batches:
+            cells = [values.to_numpy(zero_copy_only=False) for values in batch.columns]
+            known = list(map(np.isfinite, cells))
+            for a, b in pairs:
+                both = known[a] & known[b]
+                moments[a, b] = moments[a, b].merged(_CoMoments.of(cells[a][both], cells[b][both]))
+        if moments:
+            yield pa.record_batch([*zip(*moments), [*moments.values()]], ["a", "b", "moments"])
+
+    def finish(parts: pa.Table) -> pa.Table:
+        whole = reduce(_CoMoments.merged, map(_CoMoments._make, parts["moments"].to_pylist()))
+        pearson_r = pa.array([whole.pearson_r()], pa.float64())
+        pair = parts.select(["a", "b"]).slice(0, 1)
+        return pair.append_column("rows", [[int(whole.count)]]).append_column("r", pearson_r)
+
     return (
-        table.select(F.array(*(column(name).cast("double") for name in columns)).alias("cells"))
-        .select("cells", F.posexplode("cells").alias("first", "x"))
-        .where(is_finite(x))
-        .select(first, x, F.posexplode("cells").alias("second", "y"))
-        .where((second >= first) & is_finite(y))
-        .groupBy(first, second)
-        .agg(F.count("*"), F.when(varies(x) & varies(y), pearson_r))
+        table.select(*(column(name).cast("double") for name in columns))
+        .mapInArrow(fold, "a bigint, b bigint, moments array<double>")
+        .groupBy("a", "b")
+        .applyInArrow(finish, "a bigint, b bigint, rows bigint, r double")
     )

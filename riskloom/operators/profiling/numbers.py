@@ -10,7 +10,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from riskloom.functions.columns import column, numeric_columns
 from riskloom.functions.numeric import finite, percent, round_half_even
-from riskloom.operators.quantiles import QUARTILES, column_quantiles, numbers_by_column
+from riskloom.operators.profiling.value_counts import ValueCounts
+from riskloom.operators.quantiles import QUARTILES, group_quantiles, numbers_by_column
 from riskloom.operators.ranking import ranked_report
 from riskloom.sources.tables import local_table
 
@@ -41,7 +42,8 @@ class NumericProfile:
     all columns at once, and shared by every report that needs it.
 
     Quartiles are exact, or off by at most the share `rank_error` of the values. Outliers lie
-    more than `fence_multiplier` interquartile ranges outside the quartiles.
+    more than `fence_multiplier` interquartile ranges outside the quartiles. Given the table's
+    `counts`, quartiles, histograms and densities are read from those instead of from its rows.
     """
 
     def __init__(
@@ -51,6 +53,7 @@ class NumericProfile:
         *,
         fence_multiplier: float = 1.5,
         rank_error: float = 0.0,
+        counts: ValueCounts | None = None,
     ):
         self.table = table
         self.columns = list(numeric_columns(table) if columns is None else columns)
@@ -63,6 +66,10 @@ class NumericProfile:
         self._finite = table.select(
             *(finite(column(name).cast("double")).alias(slot) for name, slot in self._slots.items())
         )
+        if counts is None:
+            self._numbers = numbers_by_column(table, self.columns).withColumn("row_count", F.lit(1))
+        else:
+            self._numbers = counts.of(self.columns, "double").drop("column_name")
 
     def _per_column(self, statistics: Callable[[str], Sequence[str]]) -> DataFrame:
         """Aggregate, in one scan, the SQL that `statistics` gives for each column's `{x}`."""
@@ -77,8 +84,7 @@ class NumericProfile:
 
     def _beside(self, one_row_per_column: DataFrame) -> DataFrame:
         """Every finite number as `value`, next to what is known about its column."""
-        numbers = numbers_by_column(self.table, self.columns)
-        return numbers.join(F.broadcast(one_row_per_column), "column_no")
+        return self._numbers.join(F.broadcast(one_row_per_column), "column_no")
 
     @cached_property
     def _moments(self) -> DataFrame:
@@ -86,7 +92,13 @@ class NumericProfile:
 
     @cached_property
     def _quartiles(self) -> dict[str, list[float]]:
-        return column_quantiles(self.table, self.columns, QUARTILES, self.rank_error)
+        found = group_quantiles(self._numbers, ["column_no"], QUARTILES, self.rank_error)
+        return {self.columns[no]: quartiles for (no,), quartiles in found.items()}
+
+    @property
+    def table_rows(self) -> int:
+        """The number of the table's rows, with or without numbers."""
+        return self._moments.first().table_rows
 
     @cached_property
     def fences(self) -> dict[str, tuple[float, float]]:
@@ -247,7 +259,7 @@ class NumericProfile:
         one_count_per_bin = (
             self._beside(spans)
             .groupBy("column_no", bin_of_value.cast("int").alias("bin_no"))
-            .agg(F.count("*").alias("row_count"))
+            .agg(F.sum("row_count").alias("row_count"))
         )
         bin_no, width, count = F.col("bin_no"), span / bins, F.coalesce("row_count", F.lit(0))
         return (
@@ -293,7 +305,10 @@ class NumericProfile:
         one_mass_per_point = (
             self._beside(grids)
             .groupBy("column_no", F.floor((F.col("value") - start) * 8 * reach / bandwidth))
-            .agg(F.avg("value").alias("centre"), F.count("*").alias("pooled"))
+            .agg(
+                F.expr("sum(value * row_count) / sum(row_count) AS centre"),
+                F.sum("row_count").alias("pooled"),
+            )
             .join(F.broadcast(grids), "column_no")
             .where(first <= last)
             .withColumn("point_no", F.explode(F.sequence(first.cast("int"), last.cast("int"))))

@@ -6,18 +6,21 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import column, kind_of
 from riskloom.functions.numeric import percent
 from riskloom.operators.cleaning import count_nulls, null_non_finite
-from riskloom.operators.counting import typed_value_counts
 from riskloom.operators.profiling.numbers import NumericProfile
 from riskloom.operators.ranking import ranked_report
 from riskloom.sources.tables import local_table
 
 
-def null_counts(table: DataFrame) -> DataFrame:
+def null_counts(table: DataFrame, statistics: DataFrame | None = None) -> DataFrame:
     """One row per column: its type and kind, and how its rows split into gaps and values.
 
-    Non-finite numbers are gaps. Empty text is a value.
+    Non-finite numbers are gaps. Empty text is a value. `ValueCounts.statistics` spare the scan.
     """
-    rows, nulls = count_nulls(null_non_finite(table))
+    if statistics is None:
+        rows, nulls = count_nulls(null_non_finite(table))
+    else:
+        rows = statistics.first().row_count
+        nulls = dict(statistics.select("column_name", "missing_count").collect())
     return local_table(
         table.sparkSession,
         [
@@ -77,22 +80,11 @@ def duplicate_counts(table: DataFrame, key: str = "transaction_id") -> DataFrame
     )
 
 
-def distinct_counts(table: DataFrame) -> DataFrame:
-    """One row per column with the exact number of its different non-null values."""
-    values = typed_value_counts(null_non_finite(table), table.columns)
-    found = dict(values.groupBy("column_no").count().collect())
-    return local_table(
-        table.sparkSession,
-        [(name, found.get(no, 0)) for no, name in enumerate(table.columns)],
-        "column_name string, distinct_count bigint",
-    )
-
-
-def column_profile(counts: DataFrame, distinct: DataFrame, numbers: NumericProfile) -> DataFrame:
-    """Put `null_counts`, `distinct_counts` and the numeric columns' statistics side by side."""
+def column_profile(counts: DataFrame, statistics: DataFrame, numbers: NumericProfile) -> DataFrame:
+    """Put `null_counts`, the distinct counts and the numeric columns' statistics side by side."""
     return (
         counts.drop("data_type")
-        .join(distinct, "column_name")
+        .join(statistics.select("column_name", "distinct_count"), "column_name")
         .join(numbers.describe().drop("value_count"), "column_name", "left")
     )
 

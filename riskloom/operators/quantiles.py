@@ -79,7 +79,8 @@ def group_quantiles(
     The first pass counts the values in logarithmic cells, which shows the cell that holds each
     wanted position. Every further pass splits only those cells, until their ends give the value
     away. Two passes are usual for money and six suffice for any doubles. Only counts are
-    shuffled or collected, and all groups and probabilities share the passes.
+    shuffled or collected, and all groups and probabilities share the passes. If `numbers` has a
+    `row_count`, each value stands for that many.
 
     A `rank_error` saves passes by letting a quantile be off by that share of the values.
     """
@@ -113,9 +114,10 @@ def group_quantiles(
 def _count_cells(
     numbers: DataFrame, group_by: Sequence[str], cell_key: Sequence[Column]
 ) -> dict[tuple, list[_Cell]]:
+    size = F.sum("row_count") if "row_count" in numbers.columns else F.count("*")
     counted = (
         numbers.groupBy(*group_by, *cell_key)
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size"))
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"), size.alias("size"))
         .select("low", "high", "size", *group_by)
     )
     cells = defaultdict(list)

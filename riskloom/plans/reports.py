@@ -1,6 +1,6 @@
 """The exploration jobs: data-quality reports, and the numbers behind the standard charts."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +11,9 @@ from riskloom.operators.checks import require_columns
 from riskloom.operators.profiling import categories, quality, times
 from riskloom.operators.profiling.correlation import Correlations
 from riskloom.operators.profiling.numbers import NumericProfile, log_histogram, sign_distribution
+from riskloom.operators.profiling.value_counts import ValueCounts
 from riskloom.plans.result import JobResult, finish
-from riskloom.schemas import CATEGORIES, TRANSACTION_COLUMNS, VALUE
+from riskloom.schemas import CATEGORIES, TIME, TRANSACTION_COLUMNS, VALUE
 from riskloom.session import map_concurrently
 from riskloom.sources.tables import local_table, write_csv
 
@@ -48,14 +49,20 @@ def _publish(spark: SparkSession, output: str, *sections: Section) -> dict[str,
     return dict(pair for written in map_concurrently(spark, run, sections) for pair in written)
 
 
+def _top_values(values: ValueCounts, columns: Sequence[str], rows: int, top: int) -> DataFrame:
+    counts = values.of(columns, "string").withColumnRenamed("value", "value_text")
+    return categories.rank_values(counts, F.lit(rows), top)
+
+
 def profile_transactions(transactions: DataFrame, output: str) -> JobResult:
     """Write every quality and distribution report, and return the column-by-column overview."""
     require_columns(transactions, TRANSACTION_COLUMNS)
-    spark = transactions.sparkSession
-    numbers = NumericProfile(transactions)
+    spark, values = transactions.sparkSession, ValueCounts(transactions)
+    numbers = NumericProfile(transactions, counts=values)
+    statistics = values.statistics(numbers.table_rows)
 
     def gaps() -> dict[str, DataFrame]:
-        counts = quality.null_counts(transactions)
+        counts = quality.null_counts(transactions, statistics)
         return {
             "null_counts": counts,
             "null_fractions": quality.null_fractions(counts),
@@ -73,10 +80,9 @@ def profile_transactions(transactions: DataFrame, output: str) -> JobResult:
         }
 
     def cardinalities() -> dict[str, DataFrame]:
-        texts = categories.category_statistics(transactions)
-        others = quality.distinct_counts(transactions.drop(*text_columns(transactions)))
+        texts = statistics.where(F.col("column_name").isin(text_columns(transactions)))
         return {
-            "distinct_counts": texts.select(*others.columns).union(others),
+            "distinct_counts": statistics.select("column_name", "distinct_count"),
             "cardinality": categories.cardinality_report(texts),
             "high_cardinality": categories.high_cardinality_report(texts),
         }
@@ -89,13 +95,13 @@ def profile_transactions(transactions: DataFrame, output: str) -> JobResult:
         return {
             "duplicates": quality.duplicate_counts(transactions),
             "signs": sign_distribution(transactions),
-            "top_values": categories.top_values(transactions, KEY_CATEGORIES),
-            "time_span": times.time_span(transactions),
+            "top_values": _top_values(values, KEY_CATEGORIES, numbers.table_rows, 10),
+            "time_span": times.time_span(values.of([TIME], "timestamp_ntz"), "value"),
             "calendar_counts": times.calendar_counts(transactions),
         }
 
     reports = _publish(spark, output, gaps, distributions, cardinalities, correlations, tallies)
-    overview = quality.column_profile(reports["null_counts"], reports["distinct_counts"], numbers)
+    overview = quality.column_profile(reports["null_counts"], statistics, numbers)
     reports |= _publish(spark, output, lambda: {"column_profile": overview})
     return finish("Profiling", reports["column_profile"], reports=sorted(reports))
 
@@ -104,20 +110,23 @@ def build_figure_tables(transactions: DataFrame, output: str) -> JobResult:
     """Write one table per chart, and return all their points as (figure, series, item, measure)."""
     require_columns(transactions, TRANSACTION_COLUMNS)
     spark = transactions.sparkSession
+    values = ValueCounts(transactions.select(*CATEGORIES, *BOX_PLOT_COLUMNS))
+    money = NumericProfile(transactions, MONEY_COLUMNS, counts=values)
+    rows = money.table_rows
 
     def top_values() -> DataFrame:
-        distinct = quality.distinct_counts(transactions.select(*CATEGORIES))
-        return categories.top_values(transactions, CATEGORIES, 15).join(distinct, "column_name")
+        distinct = values.statistics(rows).select("column_name", "distinct_count")
+        return _top_values(values, CATEGORIES, rows, 15).join(distinct, "column_name")
 
     def boxes() -> DataFrame:
         names = local_table(spark, [(name,) for name in BOX_PLOT_COLUMNS], "column_name string")
-        found = NumericProfile(transactions, BOX_PLOT_COLUMNS).box_plots()
+        found = NumericProfile(transactions, BOX_PLOT_COLUMNS, counts=values).box_plots()
         return names.join(found, "column_name", "left").fillna(0, ["outlier_count"])
 
     figures = _publish(
         spark,
         output,
-        lambda: {"histogram": NumericProfile(transactions, MONEY_COLUMNS).histogram(100)},
+        lambda: {"histogram": money.histogram(100)},
         lambda: {"log_histogram": log_histogram(transactions, MONEY_COLUMNS, 50)},
         lambda: {"calendar": times.calendar_counts(transactions)},
         lambda: {"top_values": top_values()},

@@ -10,10 +10,19 @@ from riskloom.operators import deliveries
 from riskloom.operators.profiling.numbers import NumericProfile
 from riskloom.operators.ranking import with_running_total
 from riskloom.operators.validation import check_records
+from riskloom.plans import reports
 from riskloom.plans.features import fit_features
+from riskloom.plans.loading import ingest_exports
 from riskloom.queries import features, inputs, profiling
 from riskloom.streaming.micro_batches import read_stream, start
-from tests.support import AS_IF_LARGE, assert_same_rows, configured, jobs_run, plan_of
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    configured,
+    counting_scans,
+    jobs_run,
+    plan_of,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -94,3 +103,16 @@ def test_profiling_more_columns_takes_no_more_passes(spark):
         return len(job_ids)
 
     assert jobs_for(12) == jobs_for(2)
+
+
+@pytest.mark.parametrize("job", [reports.profile_transactions, reports.build_figure_tables])
+def test_reports_share_their_scans(spark, tiny_data, tmp_path, job):
+    history, scans = counting_scans(inputs.history(spark, tiny_data))
+    job(history, str(tmp_path))
+    assert scans() <= 7
+
+
+def test_ingest_scans_its_lines_twice(spark, tiny_data, tmp_path):
+    lines, scans = counting_scans(inputs.export_lines(spark, tiny_data))
+    ingest_exports(lines, str(tmp_path))
+    assert scans() == 2
