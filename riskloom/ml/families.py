@@ -12,45 +12,55 @@ from pyspark.sql import DataFrame
 from riskloom.ml.ensembles import BoostedClassifier, ForestClassifier
 from riskloom.ml.layout import SMALLEST_TASK_ROWS
 
-Settings = Mapping[str, float]
-Grid = Mapping[str, Sequence[float]]
+Settings = Mapping[str, float | str]
+Grid = Mapping[str, Sequence[float | str]]
+
+# Correlated features leave long, flat valleys, in which a looser solver stops far from the minimum.
+_REGRESSION_TOLERANCE = 1e-12
 
 
 @dataclass(frozen=True)
 class Family:
-    """`build` makes the classifier from one grid point, the number of rows and the seed."""
+    """`build` makes the classifier from one grid point, the number of rows and the seed.
+
+    `further` has the values of those settings that are tuned only if a grid names them.
+    """
 
     name: str
     default_grid: Grid
+    further: Settings
     build: Callable[[Settings, int, int], Estimator]
     class_weighted: bool = True
     smallest_task_rows: int = SMALLEST_TASK_ROWS
 
     def points(self, grid: Grid | None = None) -> list[Settings]:
         """Every combination of settings. What `grid` leaves out keeps its default values."""
-        merged = {**self.default_grid, **(grid or {})}
-        if merged.keys() != self.default_grid.keys() or not all(merged.values()):
-            raise ValueError(f"A {self.name} grid lists values for {list(self.default_grid)}")
+        merged, known = {**self.default_grid, **(grid or {})}, [*self.default_grid, *self.further]
+        if not set(merged) <= set(known) or not all(merged.values()):
+            raise ValueError(f"A {self.name} grid lists values for any of {known}")
         return [dict(zip(merged, values)) for values in product(*merged.values())]
 
 
-def penalised_regression(c: float, total_weight: float, tolerance: float = 1e-6) -> Estimator:
+def penalised_regression(c: float, total_weight: float, max_iter: int = 1000) -> Estimator:
     """Minimises half the squared unscaled coefficients plus `c` times the summed log loss.
 
     Spark penalises the mean loss instead, hence the division by the rows' total weight.
     """
     return LogisticRegression(
-        regParam=1 / (c * total_weight), standardization=False, maxIter=1000, tol=tolerance
+        regParam=1 / (c * total_weight),
+        standardization=False,
+        maxIter=max_iter,
+        tol=_REGRESSION_TOLERANCE,
     )
 
 
 def _logistic_regression(settings: Settings, rows: int, seed: int) -> Estimator:
-    return penalised_regression(settings["c"], rows)
+    return penalised_regression(settings["c"], rows, settings["max_iter"])
 
 
 def _decision_tree(settings: Settings, rows: int, seed: int) -> Estimator:
     return DecisionTreeClassifier(
-        impurity="gini",
+        impurity=settings["criterion"],
         maxDepth=settings["max_depth"],
         minInstancesPerNode=settings["min_leaf"],
         seed=seed,
@@ -61,9 +71,10 @@ def _random_forest(settings: Settings, rows: int, seed: int) -> Estimator:
     # Cached node ids spare shipping the whole growing forest to every task of every level.
     return ForestClassifier(
         numTrees=settings["trees"],
+        impurity=settings["criterion"],
         maxDepth=settings["max_depth"],
         minInstancesPerNode=settings["min_leaf"],
-        featureSubsetStrategy="sqrt",
+        featureSubsetStrategy=str(settings["max_features"]),
         cacheNodeIds=True,
         seed=seed,
     )
@@ -74,19 +85,26 @@ def _gradient_boosting(settings: Settings, rows: int, seed: int) -> Estimator:
         maxIter=settings["trees"],
         stepSize=settings["learning_rate"],
         maxDepth=settings["max_depth"],
-        subsamplingRate=0.8,
+        subsamplingRate=settings["subsample"],
         seed=seed,
     )
 
 
-# The families with their default grids. `c` is the inverse strength of the L2 penalty.
-LOGISTIC_REGRESSION = Family("logistic_regression", {"c": (0.1, 1, 10)}, _logistic_regression)
+# The families with their default grids. `c` is the inverse strength of the L2 penalty, and
+# `max_features` is 'sqrt', 'log2', 'all', a share or a number of features per split.
+LOGISTIC_REGRESSION = Family(
+    "logistic_regression", {"c": (0.1, 1, 10)}, {"max_iter": 1000}, _logistic_regression
+)
 DECISION_TREE = Family(
-    "decision_tree", {"max_depth": (5, 10, 20), "min_leaf": (1, 4)}, _decision_tree
+    "decision_tree",
+    {"max_depth": (5, 10, 20), "min_leaf": (1, 4)},
+    {"criterion": "gini"},
+    _decision_tree,
 )
 RANDOM_FOREST = Family(
     "random_forest",
     {"trees": (100,), "max_depth": (10, 20), "min_leaf": (1,)},
+    {"criterion": "gini", "max_features": "sqrt"},
     _random_forest,
     # Each pass grows all trees at once, so a row is much more work than in the other families.
     smallest_task_rows=20_000,
@@ -94,6 +112,7 @@ RANDOM_FOREST = Family(
 GRADIENT_BOOSTING = Family(
     "gradient_boosting",
     {"trees": (100, 200), "learning_rate": (0.1, 0.3), "max_depth": (3, 5)},
+    {"subsample": 0.8},
     _gradient_boosting,
     class_weighted=False,
 )

@@ -46,7 +46,7 @@ def fit_scorecard(
     weighted = assembler.transform(encoder.transform(combinations)).select(
         "features", F.col(LABEL).alias("label"), weight.alias("weight")
     )
-    solver = penalised_regression(c, rows, _TOLERANCE).setWeightCol("weight")
+    solver = penalised_regression(c, rows).setTol(_TOLERANCE).setWeightCol("weight")
     regression = fit_classifier(solver, materialise(weighted))
     terms = zip(["intercept", *categories], [regression.intercept, *regression.coefficients])
     odds_ratios = local_table(

@@ -24,6 +24,8 @@ from riskloom.schemas import LABEL
 from riskloom.session import map_concurrently
 from riskloom.sources.tables import local_table
 
+PARALLEL_FITS = 16
+
 # Spares every fit a pass to count the classes, which a small fold might not both have.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -50,7 +52,8 @@ class Tuned(NamedTuple):
 class TrainingSet:
     """The training side of `assign_splits`, assembled once and shared by every fit.
 
-    Use it in a `with` block, at the end of which the executors let go of the rows.
+    Use it in a `with` block, at the end of which the executors let go of the rows. However many
+    families, grid points and folds are tuned on it, at most `parallel_fits` are fitted at once.
     """
 
     def __init__(
@@ -61,6 +64,7 @@ class TrainingSet:
         *,
         seed: int = 42,
         class_weighted: bool = True,
+        parallel_fits: int = PARALLEL_FITS,
     ):
         train = split.where("split_name = 'train'")
         counted = train.groupBy("fold_no", label_col).count().collect()
@@ -79,6 +83,7 @@ class TrainingSet:
         )
         self._layouts: dict[int, DataFrame] = {}
         self._laying_out = threading.Lock()
+        self._fitting = threading.BoundedSemaphore(parallel_fits)
 
     def __enter__(self) -> Self:
         return self
@@ -104,12 +109,13 @@ class TrainingSet:
         rows = self._vectors(family)
         if held_out is not None:
             rows = rows.where(F.col("fold_no") != held_out)
-        classifier = family.build(settings, class_sizes.total(), self._seed)
+        classifier = family.build({**family.further, **settings}, class_sizes.total(), self._seed)
         if self._class_weighted and family.class_weighted:
             weights = balanced_weights(class_sizes)
             weight = F.when(F.col("label") == 1, weights.get(1)).otherwise(weights.get(0))
             classifier, rows = classifier.setWeightCol("weight"), rows.withColumn("weight", weight)
-        return fit_classifier(classifier, rows)
+        with self._fitting:
+            return fit_classifier(classifier, rows)
 
     def fit(self, family: Family, settings: Settings) -> PipelineModel:
         """Fit one setting on all training rows."""
@@ -163,23 +169,26 @@ def _roc_auc(model: Model, vectors: DataFrame) -> float:
     return evaluator.evaluate(model.transform(vectors))
 
 
+def importances_of(model: PipelineModel) -> dict[str, float]:
+    """Each feature's share of the trees' impurity reduction, or its absolute coefficient.
+
+    Any other kind of model raises `AttributeError`.
+    """
+    assembler, classifier = model.stages[-2:]
+    if hasattr(classifier, "featureImportances"):
+        importances = classifier.featureImportances.toArray()
+    else:
+        importances = abs(classifier.coefficients.toArray())
+    return dict(zip(assembler.getInputCols(), importances.tolist()))
+
+
 def feature_importances(
     spark: SparkSession, models: Mapping[str, PipelineModel], top: int | None = None
 ) -> DataFrame:
-    """Each named model's features by importance, optionally only the `top` ones.
-
-    Trees give a feature's share of the impurity reduction, regressions its absolute coefficient.
-    Any other model raises `AttributeError`.
-    """
+    """Each named model's features by `importances_of`, optionally only the `top` ones."""
     rows = []
     for name, model in models.items():
-        assembler, classifier = model.stages[-2:]
-        if hasattr(classifier, "featureImportances"):
-            importances = classifier.featureImportances.toArray()
-        else:
-            importances = abs(classifier.coefficients.toArray())
-        pairs = zip(assembler.getInputCols(), importances.tolist())
-        ranked = sorted(pairs, key=lambda pair: (-pair[1], pair[0]))[:top]
+        ranked = sorted(importances_of(model).items(), key=lambda pair: (-pair[1], pair[0]))[:top]
         rows += [(name, *pair, rank) for rank, pair in enumerate(ranked, start=1)]
     return local_table(
         spark, rows, "model_type string, feature string, importance double, importance_rank int"
