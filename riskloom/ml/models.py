@@ -4,23 +4,31 @@ import json
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.functions import credit
 from riskloom.functions.columns import quoted
 from riskloom.ml.families import GRADIENT_BOOSTING
 from riskloom.ml.trees import Forest
+from riskloom.ml.tuning import importances_of
 from riskloom.operators.checks import require_columns
 from riskloom.operators.cleaning import is_complete
+from riskloom.operators.evaluation import METRIC_COLUMNS
 from riskloom.schemas import RISK, SCORING_FEATURES
 
 
 class RiskModel(ABC):
-    """The model of one logged run. `run` is its row of the run log."""
+    """The model of one logged run. `run` is its row of the run log.
+
+    `version` is its number in the store's registry, if it is registered.
+    """
+
+    version: int | None = None
 
     def __init__(self, run: Row, features: Sequence[str]):
         self.run = run
@@ -30,12 +38,34 @@ class RiskModel(ABC):
     def _with_probability(self, records: DataFrame, name: str) -> DataFrame:
         """Add the probability of high risk under `name`."""
 
+    @abstractmethod
+    def used_features(self) -> list[str]:
+        """Those of `features` that have a weight or a split."""
+
+    def describe(self) -> dict[str, Any]:
+        """Name, registry version, type, logged metrics, training date and feature list."""
+        logged = self.run.asDict()
+        return {
+            "model_name": logged["experiment_name"],
+            "model_version": self.version,
+            "run_id": logged["run_id"],
+            "model_type": logged["model_type"],
+            "metrics": {name: logged.get(name) for name in METRIC_COLUMNS},
+            "training_date": logged.get("started_at") and logged["started_at"].date(),
+            "features": self.features,
+        }
+
     def with_risk(self, records: DataFrame, name: str = RISK) -> DataFrame:
         """Add the unrounded probability of high risk; null for a record that lacks a feature."""
         require_columns(records, self.features)
         known = F.when(is_complete(self.features), F.col(name))
         return self._with_probability(records, name).withColumn(name, known)
 
+    def with_margin(self, records: DataFrame, name: str) -> DataFrame:
+        """Add a number that rises with the risk, and is positive where the verdict is high risk."""
+        margin = F.col(name) - credit.HIGH_RISK_ABOVE
+        return self.with_risk(records, name).withColumn(name, margin)
+
     def score(self, records: DataFrame) -> DataFrame:
         """Add the unrounded `risk`, the four published verdict columns and the `run_id`."""
         run_id = F.lit(self.run.run_id).cast("bigint")
@@ -55,12 +85,23 @@ class LinearModel(RiskModel):
         logged = run.asDict(recursive=True)
         self.intercept = _or_zero(logged.get("intercept"))
         self.weights = {name: _or_zero(w) for name, w in (logged.get("weights") or {}).items()}
+        if logged.get("features") is not None:
+            self.weights = {name: self.weights[name] for name in logged["features"]}
         super().__init__(run, self.weights)
 
-    def _with_probability(self, records: DataFrame, name: str) -> DataFrame:
+    def used_features(self) -> list[str]:
+        return [name for name, weight in self.weights.items() if weight]
+
+    def _log_odds(self) -> Column:
         terms = (f"{weight!r}D * {quoted(feature)}" for feature, weight in self.weights.items())
-        log_odds = F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
-        return records.withColumn(name, credit.logistic(log_odds))
+        return F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
+
+    def _with_probability(self, records: DataFrame, name: str) -> DataFrame:
+        return records.withColumn(name, credit.logistic(self._log_odds()))
+
+    def with_margin(self, records: DataFrame, name: str) -> DataFrame:
+        """Log-odds still tell records apart where their probabilities round to 0 or 1."""
+        return records.withColumn(name, self._log_odds())
 
 
 class StoredTrees(RiskModel):
@@ -68,15 +109,18 @@ class StoredTrees(RiskModel):
 
     def __init__(self, run: Row, trees: DataFrame):
         super().__init__(run, SCORING_FEATURES)
-        self._forest = Forest(trees, self.features)
+        self.forest = Forest(trees, self.features)
+
+    def used_features(self) -> list[str]:
+        return self.forest.split_features
 
     def _with_probability(self, records: DataFrame, name: str) -> DataFrame:
-        total = F.col(name)
+        total = self.forest.leaf_sum()
         if self.run.model_type == GRADIENT_BOOSTING.name:
             probability = credit.logistic(total)
         else:
-            probability = F.least(F.greatest(total / self._forest.size, F.lit(0.0)), F.lit(1.0))
-        return self._forest.with_leaf_sum(records, name).withColumn(name, probability)
+            probability = F.least(F.greatest(total / self.forest.size, F.lit(0.0)), F.lit(1.0))
+        return records.withColumn(name, probability)
 
 
 class SavedPipeline(RiskModel):
@@ -86,6 +130,9 @@ class SavedPipeline(RiskModel):
         super().__init__(run, pipeline.stages[0].getInputCols())
         self.pipeline = pipeline
 
+    def used_features(self) -> list[str]:
+        return [name for name, importance in importances_of(self.pipeline).items() if importance]
+
     def _with_probability(self, records: DataFrame, name: str) -> DataFrame:
         return with_predicted_risk(self.pipeline, records, name)
 

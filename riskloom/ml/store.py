@@ -2,9 +2,10 @@
 
 import json
 import logging
+import math
 import threading
 import time
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -12,6 +13,7 @@ from typing import NamedTuple
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.functions.calendar import time_literal
 from riskloom.functions.numeric import is_finite
@@ -19,6 +21,7 @@ from riskloom.ml import runs as run_log
 from riskloom.ml.families import FAMILIES, LOGISTIC_REGRESSION
 from riskloom.ml.models import LinearModel, RiskModel, SavedPipeline, StoredTrees
 from riskloom.operators.evaluation import METRIC_COLUMNS
+from riskloom.session import map_concurrently
 from riskloom.sources.filesystem import exists, first_data_file
 from riskloom.sources.scratch import materialise
 from riskloom.sources.stored import KeyedTable
@@ -27,13 +30,14 @@ from riskloom.sources.tables import local_table, read_table, table_path
 log = logging.getLogger(__name__)
 
 SERVED_EXPERIMENT = "checkout"
+MAX_MODELS = 100_000
 
-_TREE_TYPES = [name for name in FAMILIES if name != LOGISTIC_REGRESSION.name]
+_TREE_TYPES = tuple(name for name in FAMILIES if name != LOGISTIC_REGRESSION.name)
 _RUN_SCHEMA = (
     "run_id bigint, session_id bigint, experiment_name string, run_name string, status string, "
     "model_type string, started_at timestamp_ntz, ended_at timestamp_ntz, params string, "
     "accuracy double, precision_score double, recall_score double, f1_score double, "
-    "roc_auc double, model_path string, error string"
+    "roc_auc double, model_path string, features array<string>, error string"
 )
 _REGISTRY_SCHEMA = (
     "experiment_name string, model_version int, session_id bigint, run_id bigint, "
@@ -81,13 +85,15 @@ class Reign(NamedTuple):
 class ModelStore:
     """A folder with the table `model_runs`, and the runs' models in one of three forms.
 
-    The training job saves Spark ML pipelines under `models/`. Runs from elsewhere carry logistic
-    coefficients in their `intercept` and `weights`, or have rows in a table `model_trees`.
+    The training job saves Spark ML pipelines under `models/`. Logistic runs, its own too, carry
+    their `intercept` and `weights` in the log, and trees from elsewhere have rows in a table
+    `model_trees`. The `registry` numbers the winners of the training sessions.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.registry = Registry(spark, f"{path}/registry")
         self._appending = threading.Lock()
 
     def runs(self) -> DataFrame:
@@ -103,28 +109,41 @@ class ModelStore:
         """Save the model and only then log the run, so that a logged model can be loaded."""
         model_path = f"models/{run.run_id}"
         model.write().save(f"{self.path}/{model_path}")
-        self._append(run, run_log.FINISHED, params, metrics, model_path, None)
+        assembler, classifier = model.stages
+        features = assembler.getInputCols()
+        entry = self._entry(
+            run, run_log.FINISHED, params, **metrics, model_path=model_path, features=features
+        )
+        if run.model_type == LOGISTIC_REGRESSION.name:
+            weights = zip(features, classifier.coefficients.toArray().tolist(), strict=True)
+            named = F.struct(*(F.lit(weight).alias(name) for name, weight in weights))
+            entry = entry.withColumns({"intercept": F.lit(classifier.intercept), "weights": named})
+        self._append(entry)
+        log.info("Run %d of %s finished: %s %s", run.run_id, run.model_type, params, metrics)
 
     def log_failed(self, run: Run, params: Mapping, error: Exception) -> None:
         """Log a run that gave no model."""
-        self._append(run, run_log.FAILED, params, {}, None, str(error))
-
-    def _append(
-        self,
-        run: Run,
-        status: str,
-        params: Mapping,
-        metrics: Mapping[str, float],
-        model_path: str | None,
-        error: str | None,
-    ) -> None:
-        identity = (run.run_id, run.session_id, run.experiment, run.model_type)
-        course = (status, run.model_type, run.started_at, utc_now(), json.dumps(params))
-        row = (*identity, *course, *map(metrics.get, METRIC_COLUMNS), model_path, error)
+        self._append(self._entry(run, run_log.FAILED, params, error=str(error)))
+
+    def _entry(self, run: Run, status: str, params: Mapping, **outcome) -> DataFrame:
+        fields = {
+            "run_id": run.run_id,
+            "session_id": run.session_id,
+            "experiment_name": run.experiment,
+            "run_name": run.model_type,
+            "status": status,
+            "model_type": run.model_type,
+            "started_at": run.started_at,
+            "ended_at": utc_now(),
+            "params": json.dumps(params),
+            **outcome,
+        }
+        schema = StructType.fromDDL(_RUN_SCHEMA)
+        return local_table(self.spark, [[fields.get(name) for name in schema.names]], schema)
+
+    def _append(self, entry: DataFrame) -> None:
         with self._appending:
-            entry = local_table(self.spark, [row], _RUN_SCHEMA)
             entry.write.mode("append").parquet(table_path(self.path, "model_runs"))
-        log.info("Run %d of %s %s: %s %s", run.run_id, run.model_type, status, params, metrics)
 
     def _experiment(self, name: str) -> DataFrame:
         return self.runs().where(F.col("experiment_name") == name)
@@ -134,18 +153,52 @@ class ModelStore:
         return read_table(self.spark, self.path, "model_trees") if stored else None
 
     def load(self, run: Row) -> RiskModel:
-        """The model of a row of the run log."""
+        """The model of a row of the run log. Raises `ValueError` for trees that are not stored."""
+        model = self.load_stored(run)
+        if model is None:
+            has_weights = run.asDict().get("weights") is not None
+            if not has_weights and run.model_type in _TREE_TYPES:
+                raise ValueError(f"Run {run.run_id} is a {run.model_type} without stored trees")
+            if not has_weights:
+                log.warning("Run %d has no weights, so it gives every record one score", run.run_id)
+            model = LinearModel(run)
+        model.version = self.registry.version_of(run.run_id)
+        return model
+
+    def load_stored(self, run: Row) -> RiskModel | None:
+        """The run's model if it is there whole: as a pipeline, as trees or with an intercept."""
         logged = run.asDict()
         if logged.get("model_path"):
             return SavedPipeline(run, PipelineModel.load(f"{self.path}/{run.model_path}"))
+        if run.model_type == LOGISTIC_REGRESSION.name:
+            intercept = logged.get("intercept")
+            return LinearModel(run) if intercept is not None and math.isfinite(intercept) else None
         all_trees = self._trees() if run.model_type in _TREE_TYPES else None
-        if all_trees is not None:
-            trees = all_trees.where(F.col("run_id") == run.run_id)
-            if not trees.isEmpty():
-                return StoredTrees(run, trees)
-        if logged.get("weights") is None:
-            log.warning("Run %d has no weights, so it gives every record one score", run.run_id)
-        return LinearModel(run)
+        if all_trees is None:
+            return None
+        trees = all_trees.where(F.col("run_id") == run.run_id)
+        return None if trees.isEmpty() else StoredTrees(run, trees)
+
+    def load_version(self, name: str, version: int | None = None) -> RiskModel:
+        """A registered model, by default the latest. Raises `ValueError` if there is none."""
+        return self.load(self.registered_run(name, version))
+
+    def registered_run(
+        self, name: str, version: int | None = None, registry: "Registry | None" = None
+    ) -> Row:
+        """The logged run behind a version of the store's own registry, or of another one."""
+        wanted = F.col("is_latest") if version is None else F.col("model_version") == version
+        versions = (registry or self.registry).versions()
+        entry = versions.where(wanted & (F.col("experiment_name") == name)).first()
+        if entry is None:
+            raise ValueError(f"No version {version or 'at all'} of {name!r} is registered")
+        return self.runs().where(F.col("run_id") == entry.run_id).first()
+
+    def stored_models(self, experiment: str = SERVED_EXPERIMENT) -> list[RiskModel]:
+        """The models, of any family, of all the experiment's finished runs, oldest first."""
+        finished = self._experiment(experiment).where(F.col("status") == run_log.FINISHED)
+        models = map_concurrently(self.spark, self.load_stored, _listed(finished))
+        return [model for model in models if model is not None]
 
     def load_best(self, experiment: str = SERVED_EXPERIMENT) -> RiskModel:
         """The experiment's best finished model. Raises `ValueError` if it has none."""
@@ -157,7 +210,7 @@ class ModelStore:
 
     def reigns(self, experiment: str = SERVED_EXPERIMENT) -> list[Reign]:
         """The runs that have been the experiment's best, in the order they took over."""
-        champions = run_log.champions(self._experiment(experiment)).collect()
+        champions = _listed(run_log.champions(self._experiment(experiment)))
         champions.sort(key=lambda run: run.ended_at)
         ends = [*(run.ended_at for run in champions[1:]), datetime.max]
         return [Reign(run, run.ended_at, end) for run, end in zip(champions, ends)]
@@ -170,20 +223,24 @@ class ModelStore:
         finished = F.col("status") == run_log.FINISHED
         logistic = F.col("model_type") == LOGISTIC_REGRESSION.name
         stored = runs.where(finished & logistic & is_finite(F.col("intercept")))
-        return [LinearModel(run) for run in stored.collect()]
+        return [LinearModel(run) for run in _listed(stored)]
 
-    def best_tree_models(self) -> list[RiskModel]:
-        """Per tree family, the best finished run of any experiment that has stored trees."""
-        trees = self._trees()
-        if trees is None:
-            return []
-        with_trees = self.runs().where(F.col("model_type").isin(_TREE_TYPES)).join(
-            trees.select("run_id"), "run_id", "left_semi"
-        )
-        return [
-            StoredTrees(run, trees.where(F.col("run_id") == run.run_id))
-            for run in run_log.best_per(with_trees, "model_type").collect()
-        ]
+    def best_tree_models(self, families: Sequence[str] = _TREE_TYPES) -> list[RiskModel]:
+        """Per tree family, the best finished run of any experiment whose trees are stored."""
+        runs, trees = self.runs().where(F.col("model_type").isin(*families)), self._trees()
+        stored = F.isnotnull("model_path") if "model_path" in runs.columns else F.lit(False)
+        if trees is not None:
+            stored |= F.col("run_id").isin(trees.select("run_id"))
+        best = run_log.best_per(runs.where(stored), "model_type").collect()
+        return map_concurrently(self.spark, self.load, best)
+
+
+def _listed(runs: DataFrame) -> list[Row]:
+    """The runs, oldest first. Each becomes a model in a query's plan, so there must be few."""
+    listed = runs.orderBy("run_id").head(MAX_MODELS + 1)
+    if len(listed) > MAX_MODELS:
+        raise ValueError(f"Cannot hold more than {MAX_MODELS} models at once; archive older runs")
+    return listed
 
 
 class Registry:
@@ -203,6 +260,11 @@ class Registry:
         additions = materialise(run_log.new_versions(runs, self._stored()))
         return 0 if additions.isEmpty() else self._table.upsert(additions)
 
+    def version_of(self, run_id: int) -> int | None:
+        """The version that a run is registered as, if any."""
+        entry = self._table.exists() and self._table.read().where(f"run_id = {run_id}").first()
+        return entry.model_version if entry else None
+
     def versions(self) -> DataFrame:
         """All versions, with `is_latest` on each experiment's highest."""
         highest = F.max("model_version").over(Window.partitionBy("experiment_name"))

@@ -6,95 +6,99 @@ finite value, yields 0.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import add
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column
-from riskloom.functions.numeric import finite
-from riskloom.operators.joins import join_lookup
-from riskloom.sources.scratch import materialise
 
-# A model of up to this many nodes, at 32 bytes each, is broadcast.
-BROADCAST_NODES = 4_000_000
+# A forest is broadcast in chunks of about this many nodes, at 32 bytes each.
+CHUNK_NODES = 1_000_000
 
+NO_FEATURE = -1
 
-class Forest:
-    """The trees of one model, as a table of `tree_id` and `nodes`."""
 
-    def __init__(self, trees: DataFrame, features: Sequence[str]):
-        self._trees = trees.select("tree_id", "nodes")
-        self._features = list(features)
-        self._cells = [column(name).cast("double").alias(name) for name in features]
-        self.size, nodes = trees.agg(F.count("*"), F.sum(F.size("nodes"))).first()
-        self._local_walk = self._broadcast() if nodes <= BROADCAST_NODES else None
-
-    def with_leaf_sum(self, records: DataFrame, name: str) -> DataFrame:
-        """Add the sum of the leaves that each record reaches."""
-        if self._local_walk is not None:
-            return records.withColumn(name, self._local_walk)
-        return self._walk_by_joins(records, name)
-
-    def _broadcast(self) -> Column:
-        """A forest is far too large for generated code, so Arrow batches walk it with NumPy."""
-        stored = self._trees.toArrow().sort_by("tree_id")["nodes"]
-        forest = self._trees.sparkSession.sparkContext.broadcast(
-            [_as_arrays(tree.as_py(), self._features) for tree in stored]
-        )
-
-        @F.pandas_udf("double")
-        def walk(records: pd.DataFrame) -> pd.Series:
-            cells = np.nan_to_num(records.to_numpy(dtype=np.float64)).ravel()
-            row_starts = np.arange(len(records)) * records.shape[1]
-            total = np.zeros(len(records))
-            for depth, feature, threshold, left_child, leaf_value in forest.value:
-                slot = np.zeros(len(records), dtype=np.intp)
-                for _ in range(depth):
-                    goes_left = cells[row_starts + feature[slot]] <= threshold[slot]
-                    slot = left_child[slot] + ~goes_left
-                total += leaf_value[slot]
-            return pd.Series(total)
-
-        return walk(F.struct(*self._cells))
-
-    def _walk_by_joins(self, records: DataFrame, name: str) -> DataFrame:
-        """For a model of any size: advance all walks one level per join with the node table."""
-        nodes = materialise(
-            self._trees.select("tree_id", F.inline("nodes"))
-            .selectExpr("array(tree_id, node_no) AS place", "feature", "threshold", "leaf_value")
-            .withColumn("feature_no", F.array_position(F.lit(self._features), F.col("feature")))
-            .dropDuplicates(["place"])
-        )
-        levels = (nodes.selectExpr("max(place[1])").first()[0] or 0).bit_length()
-        tree_ids = F.lit([tree_id for (tree_id,) in self._trees.select("tree_id").collect()])
-        goes_left = "get(cells, int(feature_no) - 1) <= nanvl(threshold, NULL)"
-        child = f"array(place[0], 2 * place[1] + if({goes_left}, 0, 1)) AS place"
-
-        numbered = materialise(records.withColumn("_record", F.monotonically_increasing_id()))
-        walks = (
-            numbered.select("_record", F.array(*self._cells).alias("cells"))
-            .withColumn("tree_id", F.explode(tree_ids))
-            .selectExpr("_record", "cells", "array(tree_id, 1L) AS place")
-        )
-        leaves = numbered.select("_record", F.lit(0.0).alias(name))
-        for _ in range(levels):
-            reached = materialise(join_lookup(walks, nodes, "place", "inner"))
-            ended = reached.where("feature IS NULL")
-            leaves = leaves.union(ended.select("_record", finite(F.col("leaf_value"))))
-            walks = reached.where("feature IS NOT NULL").selectExpr("_record", "cells", child)
-        totals = leaves.groupBy("_record").agg(F.sum(name).alias(name))
-        return numbered.join(totals, "_record").drop("_record")
-
-
-def _as_arrays(nodes: Sequence[dict], features: Sequence[str]) -> tuple:
-    """One tree as (depth, feature, threshold, left child, leaf value), indexed by slot.
+class Tree(NamedTuple):
+    """One tree as arrays that are indexed by slot, with every parent before its children.
 
     A right child's slot follows the left one's. A leaf is its own left child and never sends a
     record right, so all records can take the same number of steps.
     """
+
+    depth: int
+    feature: np.ndarray
+    threshold: np.ndarray
+    left_child: np.ndarray
+    leaf_value: np.ndarray
+
+    def leaves_of(self, cells: np.ndarray) -> np.ndarray:
+        """The slot of the leaf that each row of features reaches."""
+        flat, row_starts = cells.ravel(), np.arange(len(cells)) * cells.shape[1]
+        slot = np.zeros(len(cells), dtype=np.intp)
+        for _ in range(self.depth):
+            goes_left = flat[row_starts + self.feature[slot]] <= self.threshold[slot]
+            slot = self.left_child[slot] + ~goes_left
+        return slot
+
+
+class Forest:
+    """The trees of one model, from a table of `tree_id` and `nodes`.
+
+    A forest is far too large for generated code, so Arrow batches walk it with NumPy. It is fetched
+    and broadcast one chunk at a time, and scoring adds the chunks' sums, whatever its size.
+    """
+
+    def __init__(self, trees: DataFrame, features: Sequence[str]):
+        self.features = list(features)
+        self.size, nodes = trees.agg(F.count("*"), F.sum(F.size("nodes"))).first()
+        self.chunks: list[Broadcast] = []
+        chunk_count, used = max(1, math.ceil((nodes or 0) / CHUNK_NODES)), set()
+        for number in range(chunk_count):
+            own = trees.where(F.pmod(F.hash("tree_id"), F.lit(chunk_count)) == number)
+            stored = own.select("tree_id", "nodes").toArrow().sort_by("tree_id")["nodes"]
+            chunk = [_as_arrays(tree.as_py(), self.features) for tree in stored]
+            used.update(*(tree.feature.tolist() for tree in chunk))
+            # Plain tuples can be read by executors that lack this package.
+            self.chunks.append(trees.sparkSession.sparkContext.broadcast(list(map(tuple, chunk))))
+        self.split_features = [name for no, name in enumerate(self.features) if no in used]
+
+    def cells(self) -> Column:
+        """A record's features, as the struct that `as_matrix` takes."""
+        return F.struct(*(column(name).cast("double").alias(name) for name in self.features))
+
+    def leaf_sum(self) -> Column:
+        """The sum of the leaves that a record reaches."""
+
+        def chunk_sum(chunk: Broadcast) -> Column:
+            @F.pandas_udf("double")
+            def walk(records: pd.DataFrame) -> pd.Series:
+                cells = as_matrix(records)
+                leaves = (tree.leaf_value[tree.leaves_of(cells)] for tree in each_tree([chunk]))
+                return pd.Series(sum(leaves, np.zeros(len(cells))))
+
+            return walk(self.cells())
+
+        return reduce(add, map(chunk_sum, self.chunks))
+
+
+def as_matrix(records: pd.DataFrame) -> np.ndarray:
+    """One row of features per record, with 0 for a gap."""
+    return np.ascontiguousarray(np.nan_to_num(records.to_numpy(dtype=np.float64)))
+
+
+def each_tree(chunks: Sequence[Broadcast]) -> Iterator[Tree]:
+    """The trees of a forest's `chunks`, in a fixed order."""
+    return (Tree(*arrays) for chunk in chunks for arrays in chunk.value)
+
+
+def _as_arrays(nodes: Sequence[dict], features: Sequence[str]) -> Tree:
     by_number = {node["node_no"]: node for node in reversed(nodes) if node}
     numbers, slots = [1], []
     for number in numbers:
@@ -102,11 +106,11 @@ def _as_arrays(nodes: Sequence[dict], features: Sequence[str]) -> tuple:
         if node.get("feature") is None:
             value = node.get("leaf_value")
             usable = value is not None and math.isfinite(value)
-            slots.append((0, math.inf, len(slots), value if usable else 0.0))
+            slots.append((NO_FEATURE, math.inf, len(slots), value if usable else 0.0))
             continue
-        if node["feature"] in features and node["threshold"] is not None:
-            slots.append((features.index(node["feature"]), node["threshold"], len(numbers), 0.0))
-        else:
-            slots.append((0, math.nan, len(numbers), 0.0))
+        known = node["feature"] in features
+        threshold = node["threshold"] if known and node["threshold"] is not None else math.nan
+        feature = features.index(node["feature"]) if known else NO_FEATURE
+        slots.append((feature, threshold, len(numbers), 0.0))
         numbers += [2 * number, 2 * number + 1]
-    return (numbers[-1].bit_length() - 1, *map(np.array, zip(*slots)))
+    return Tree(numbers[-1].bit_length() - 1, *map(np.array, zip(*slots)))

@@ -17,8 +17,8 @@ from riskloom.ml import runs as run_log
 from riskloom.ml.families import FAMILIES, Grid
 from riskloom.ml.models import with_predicted_risk
 from riskloom.ml.stages import CalendarFeatures, FiniteNumbers, WoeEncoder
-from riskloom.ml.store import SERVED_EXPERIMENT, ModelStore, Registry, Run, new_session_id
-from riskloom.ml.tuning import TrainingSet, Tuned
+from riskloom.ml.store import SERVED_EXPERIMENT, ModelStore, Run, new_session_id
+from riskloom.ml.tuning import PARALLEL_FITS, TrainingSet, Tuned
 from riskloom.operators import evaluation
 from riskloom.operators.aggregates import AGGREGATE_COLUMNS, value_statistics
 from riskloom.operators.checks import require_columns
@@ -46,6 +46,9 @@ class TrainingSettings:
 
     `grids` names the families in order, each with its grid or None for the default one. Without
     `features`, all numeric columns are used but for ids, the cluster, the label and `exclude`.
+
+    Every fit is many passes over its rows. `max_fit_rows`, off by default, draws about that many of
+    the training rows to tune and fit on; the test rows stay whole.
     """
 
     grids: Mapping[str, Grid | None] = field(default_factory=lambda: dict.fromkeys(FAMILIES))
@@ -55,6 +58,8 @@ class TrainingSettings:
     split: SplitSettings = SplitSettings()
     class_weighted: bool = True
     experiment: str = SERVED_EXPERIMENT
+    parallel_fits: int = PARALLEL_FITS
+    max_fit_rows: int | None = None
 
     def features_of(self, table: DataFrame) -> list[str]:
         """The ordered feature list for this table."""
@@ -95,7 +100,8 @@ def prepare_matrix(table: DataFrame, settings: TrainingSettings = TrainingSettin
     """Keep row ids, label and features of the rows that are labelled 0 or 1 and have no gap."""
     require_label(table, settings.label_col)
     features = settings.features_of(table)
-    wanted = (*row_ids(table), settings.split.group_col, settings.label_col, *features)
+    splitting = (settings.split.group_col, *settings.split.latest_by)
+    wanted = (*row_ids(table), *splitting, settings.label_col, *features)
     rows = null_non_finite(table.select(*dict.fromkeys(name for name in wanted if name)))
     label = F.col(settings.label_col)
     labelled, complete = label.isNotNull() & label.isin(0, 1), is_complete(features)
@@ -131,6 +137,13 @@ def _measure(model: PipelineModel, split: DataFrame, label_col: str) -> dict[str
     return {**counts.asDict(), "roc_auc": auc.roc_auc}
 
 
+def _rows_to_fit(split: DataFrame, max_rows: int | None) -> DataFrame:
+    train = split.where("split_name = 'train'")
+    if max_rows is None:
+        return train
+    return train.where(F.pmod(F.xxhash64("deal_no"), F.lit(max(train.count(), 1))) < max_rows)
+
+
 def train_families(
     split: DataFrame, features: Sequence[str], store: ModelStore, settings: TrainingSettings
 ) -> list[Trained]:
@@ -162,11 +175,12 @@ def train_families(
         return Trained(run, tuned, measures)
 
     with TrainingSet(
-        split,
+        _rows_to_fit(split, settings.max_fit_rows),
         features,
         settings.label_col,
         seed=settings.split.seed,
         class_weighted=settings.class_weighted,
+        parallel_fits=settings.parallel_fits,
     ) as rows:
         outcomes = map_concurrently(split.sparkSession, lambda run: train(rows, run), runs)
     finished = [outcome for outcome in outcomes if outcome is not None]
@@ -216,7 +230,7 @@ def train_and_compare(
     split, report = split_matrix(table, settings)
     trained = train_families(split, report["features"], store, settings)
     comparison = _comparison(spark, trained, report["class_counts"])
-    Registry(spark, f"{store_path}/registry").register(store.runs())
+    store.registry.register(store.runs())
     write_csv(comparison.coalesce(1), f"{store_path}/comparison")
     return finish("Training", comparison, **report, best_model=comparison.first().model_type)
 

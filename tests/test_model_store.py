@@ -109,14 +109,20 @@ def test_stored_trees_are_walked_and_dead_ends_yield_zero(tree_store, records):
     assert risks == pytest.approx([0.2, 0.6, 0, 0.9, 1, 0.8, *boosted])
 
 
-def test_a_forest_too_large_to_broadcast_gives_the_same_scores(tree_store, records, monkeypatch):
+def test_a_forest_in_several_chunks_gives_the_same_scores(tree_store, records, monkeypatch):
     def risks():
         scored = side_by_side(records, tree_store.best_tree_models(), ["record_id"])
         return values(scored.orderBy("run_id", "record_id"), "risk")
 
-    broadcast = risks()
-    monkeypatch.setattr(trees, "BROADCAST_NODES", 2)
-    assert risks() == pytest.approx(broadcast)
+    in_one_chunk = risks()
+    monkeypatch.setattr(trees, "CHUNK_NODES", 2)
+    assert risks() == pytest.approx(in_one_chunk)
+
+
+def test_a_tree_run_without_its_trees_is_not_served(spark, tmp_path):
+    store = log_runs(spark, tmp_path, {"run_id": 1, "model_type": "random_forest", "weights": None})
+    with pytest.raises(ValueError, match="without stored trees"):
+        store.load_best()
 
 
 def test_each_session_winner_is_registered_once(spark, tmp_path):
@@ -129,3 +135,6 @@ def test_each_session_winner_is_registered_once(spark, tmp_path):
     versions = keyed(registry.versions(), "run_id")
     found = {run_id: (row.model_version, row.is_latest) for run_id, row in versions.items()}
     assert found == {1: (1, False), 3: (2, True), 4: (1, True)}
+    assert [store.load_version("checkout", no).run.run_id for no in (1, 2, None)] == [1, 3, 3]
+    with pytest.raises(ValueError, match="No version 3"):
+        store.load_version("checkout", 3)
