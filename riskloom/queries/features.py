@@ -59,6 +59,12 @@ def build_encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def build_point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction with its customer's totals, recency and tenure as of just before it."""
+    history, labels = inputs.history(spark, data_dir), inputs.labels(spark, data_dir)
+    return features.build_point_in_time_table(history, labels, scratch_folder(spark)).table
+
+
 def apply_fitted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's features by a pipeline that was fitted on the history, saved and loaded."""
     fitted = features.fit_features(inputs.history(spark, data_dir), inputs.labels(spark, data_dir))

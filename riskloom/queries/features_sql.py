@@ -177,3 +177,20 @@ SELECT feature, count(*) FILTER (is_new) AS new_categories,
             ELSE 'stable' END AS drift
 FROM shares GROUP BY feature
 """
+
+POINT_IN_TIME_FEATURES = f"""
+WITH {HISTORY}
+SELECT transaction_id, customer_id, transaction_start_time, transaction_value,
+       count(transaction_value) OVER past AS transaction_count,
+       coalesce(sum(transaction_value) OVER past, 0) AS total_transaction_value,
+       avg(transaction_value) OVER past AS avg_transaction_value,
+       coalesce(stddev_samp(transaction_value) OVER past, 0) AS std_transaction_value,
+       (moment - max(moment) OVER past) // 86400000000 AS days_since_last,
+       (moment - min(moment) OVER past) // 86400000000 AS tenure_days,
+       if(is_high_risk IN (0, 1), is_high_risk, NULL) AS is_high_risk
+FROM (SELECT *, epoch_us(transaction_start_time) AS moment FROM history)
+LEFT JOIN risk_labels USING (customer_id)
+WHERE customer_id IS NOT NULL AND moment IS NOT NULL
+WINDOW past AS (
+    PARTITION BY customer_id ORDER BY moment RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
