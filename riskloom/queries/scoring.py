@@ -4,16 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.credit import VERDICT_COLUMNS, verdict
-from riskloom.ml.models import side_by_side
+from riskloom.ml.explanations import reason_codes, shapley_values
+from riskloom.ml.families import GRADIENT_BOOSTING
+from riskloom.ml.models import LinearModel, side_by_side
 from riskloom.ml.store import ModelStore
 from riskloom.operators.cleaning import drop_incomplete
 from riskloom.operators.portfolio import tier_summary
 from riskloom.operators.validation import check_records
 from riskloom.plans import scoring
 from riskloom.queries import inputs
-from riskloom.schemas import RISK, SCORING_FEATURES
+from riskloom.schemas import CUSTOMER, RISK, SCORING_FEATURES
 from riskloom.sources.requests import check_requests, decode_requests
 from riskloom.sources.scratch import scratch_folder
+from riskloom.sources.tables import local_table
+
+_EXPLANATION_SCHEMA = (
+    "record_id bigint, feature string, run_id bigint, "
+    "contribution double, base_log_odds double, log_odds double"
+)
 
 
 def parse_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +61,24 @@ def score_with_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("record_id", "model_type", "run_id", *VERDICT_COLUMNS)
 
 
+def score_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features behind each high-risk verdict of the served logistic model, strongest first."""
+    valid = check_records(inputs.records(spark, data_dir)).valid
+    model = LinearModel(ModelStore(spark, data_dir).load_best().run)
+    reasons = reason_codes(valid, model, ["record_id", CUSTOMER])
+    return reasons.select("record_id", "feature", *reasons.drop("record_id", "feature").columns)
+
+
+def explain_boosted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature's Shapley value in each complete record's score by the best boosted trees."""
+    records = drop_incomplete(inputs.records(spark, data_dir), SCORING_FEATURES)
+    explained = local_table(spark, [], _EXPLANATION_SCHEMA)
+    for model in ModelStore(spark, data_dir).best_tree_models([GRADIENT_BOOSTING.name]):
+        values = shapley_values(records, model.forest, ["record_id"])
+        explained = explained.unionByName(values.withColumn("run_id", F.lit(model.run.run_id)))
+    return explained
+
+
 def customer_credit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's current score, from their latest valid record, and their range so far."""
     records, model = inputs.records(spark, data_dir), ModelStore(spark, data_dir).load_best()

@@ -111,14 +111,8 @@ FROM {with_served_risk("decoded")} WHERE endpoint = 'batch'
 QUALIFY bool_and({IS_VALID}) OVER (PARTITION BY request_id)
 """
 
-TREE_SCORES = f"""
-WITH RECURSIVE {CONTENDERS},
-chosen AS (
-    SELECT DISTINCT ON (model_type) run_id, model_type
-    FROM contenders SEMI JOIN model_trees USING (run_id)
-    WHERE model_type IN ('decision_tree', 'random_forest', 'gradient_boosting')
-    ORDER BY roc_auc DESC, run_id DESC),
-trees AS (SELECT * FROM model_trees JOIN chosen USING (run_id)),
+# Each complete record's probability by the trees of every `chosen` run.
+TREE_RISKS = f"""trees AS (SELECT * FROM model_trees JOIN chosen USING (run_id)),
 tree_nodes AS (
     SELECT *, list_position({list(FEATURES)}, feature) AS feature_no
     FROM (SELECT tree_id, unnest(nodes, recursive := true) FROM trees)),
@@ -138,11 +132,38 @@ totals AS (
                     FILTER (feature IS NULL AND isfinite(leaf_value)), 0) AS total
     FROM walks JOIN (SELECT tree_id, model_type, run_id FROM trees) USING (tree_id)
     LEFT JOIN tree_nodes USING (tree_id, node_no)
-    GROUP BY record_id, model_type, run_id)
-SELECT record_id, model_type, run_id, {VERDICT_COLUMNS}
-FROM (SELECT *, if(model_type = 'gradient_boosting', 1 / (1 + exp(-total)),
-                   greatest(0, least(1, total / tree_count))) AS p
-      FROM totals)
+    GROUP BY record_id, model_type, run_id),
+tree_risks AS (
+    SELECT *, if(model_type = 'gradient_boosting', 1 / (1 + exp(-total)),
+                 greatest(0, least(1, total / tree_count))) AS p
+    FROM totals)"""
+
+TREE_SCORES = f"""
+WITH RECURSIVE {CONTENDERS},
+chosen AS (
+    SELECT DISTINCT ON (model_type) run_id, model_type
+    FROM contenders SEMI JOIN model_trees USING (run_id)
+    WHERE model_type IN ('decision_tree', 'random_forest', 'gradient_boosting')
+    ORDER BY roc_auc DESC, run_id DESC),
+{TREE_RISKS}
+SELECT record_id, model_type, run_id, {VERDICT_COLUMNS} FROM tree_risks
+"""
+
+_CONTRIBUTIONS = " UNION ALL ".join(
+    f"""SELECT record_id, '{name}' AS feature, customer_id, run_id, credit_score,
+               {name}::DOUBLE AS feature_value, avg({name}) OVER () AS baseline,
+               (SELECT weights.{name} FROM served) * (feature_value - baseline) AS contribution
+        FROM scored"""
+    for name in FEATURES
+)
+
+REASON_CODES = f"""
+WITH {_SCORED_RECORDS}
+SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY contribution DESC, feature)::INT
+          AS reason_rank
+FROM ({_CONTRIBUTIONS})
+WHERE contribution > 0 AND isfinite(contribution)
+  AND record_id IN (SELECT record_id FROM scored WHERE p > 0.5)
 """
 
 CUSTOMER_SCORES = f"""
