@@ -61,6 +61,14 @@ def roc_auc(scored: DataFrame, model_col: str, score_col: str, label_col: str =
     )
 
 
+def all_metrics(
+    scored: DataFrame, group_col: str, score_col: str, predicted: Column, label_col: str = LABEL
+) -> DataFrame:
+    """`classification_metrics` and `roc_auc` side by side. `scored` is read more than once."""
+    aucs = roc_auc(scored, group_col, score_col, label_col).select(group_col, "roc_auc")
+    return classification_metrics(scored, group_col, predicted, label_col).join(aucs, group_col)
+
+
 def roc_curve(scored: DataFrame, risk_col: str, label_col: str = LABEL) -> DataFrame:
     """Hits and false alarms when every probability from `cutoff_bp` / 10,000 up is refused.
 

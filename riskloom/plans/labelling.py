@@ -41,7 +41,9 @@ def _label(
     rfm = measure_rfm(transactions, *names, also)
     if not rfm.usable_count:
         raise ValueError("No customer has both a time and a value")
-    model = (segmenter or RiskSegmenter()).fit(rfm.usable).measured_at(rfm.reference_time)
+    segmenter = segmenter or RiskSegmenter()
+    fitted = segmenter.fit(rfm.usable, {segmenter.keyCol: names.customer})
+    model = fitted.measured_at(rfm.reference_time)
     customers, _ = run_concurrently(
         transactions.sparkSession,
         lambda: materialise(model.transform(rfm.usable)),

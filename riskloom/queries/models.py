@@ -11,6 +11,7 @@ from riskloom.ml.models import linear_scores
 from riskloom.ml.store import ModelStore, Registry
 from riskloom.operators import evaluation
 from riskloom.operators.portfolio import tier_outcomes
+from riskloom.plans import reviews
 from riskloom.plans.training import report_logged_runs
 from riskloom.queries import inputs
 from riskloom.schemas import LABEL, RISK
@@ -54,6 +55,22 @@ def tier_risk_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return tier_outcomes(model.with_risk(inputs.usable_records(spark, data_dir)))
 
 
+def segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The served model's confusion counts and ROC-AUC by usual channel and usual category."""
+    model = ModelStore(spark, data_dir).load_best()
+    records, history = inputs.usable_records(spark, data_dir), inputs.history(spark, data_dir)
+    measured = reviews.measure_segments(records, history, model)
+    return measured.select("dimension", "segment", *evaluation.CONFUSION_COLUMNS, "roc_auc")
+
+
+def replay_registered_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registered version's verdicts on the valid records, and how many differ from before."""
+    store, output = ModelStore(spark, data_dir), scratch_folder(spark)
+    registry = Registry(spark, f"{output}/registry")
+    registry.register(store.runs())
+    return reviews.replay_versions(inputs.records(spark, data_dir), store, output, registry).table
+
+
 def compare_logged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training session's finished runs, ranked by their logged ROC-AUC."""
     return report_logged_runs(ModelStore(spark, data_dir).runs(), scratch_folder(spark)).table

@@ -1,9 +1,12 @@
 """DuckDB statements of what the queries on logged models return."""
 
+from riskloom.queries.scoring_sql import IS_VALID, TREE_RISKS
 from riskloom.queries.shared_sql import (
     CONTENDERS,
+    FEATURES,
     HAS_ALL_FEATURES,
     LOG_ODDS,
+    PROBABILITY,
     SERVED,
     TIER,
     rounded,
@@ -112,3 +115,75 @@ SELECT DISTINCT ON (experiment_name) experiment_name, run_id,
        {", ".join(f"{value} AS {name}" for name, value in _FINITE_METRICS.items())}
 FROM contenders c ORDER BY c.roc_auc DESC, run_id DESC
 """
+
+SEGMENT_PERFORMANCE = f"""
+WITH {SERVED}, {_USABLE},
+usual AS (
+    SELECT DISTINCT ON (customer_id, dimension) customer_id, dimension, category
+    FROM (UNPIVOT transaction_history ON channel_id, product_category
+          INTO NAME dimension VALUE category)
+    GROUP BY ALL ORDER BY count(*) DESC, category),
+scores AS (
+    SELECT customer_id, is_high_risk = 1 AS positive, {LOG_ODDS} AS z,
+           unnest(['channel_id', 'product_category']) AS dimension
+    FROM (SELECT *, unnest(model) FROM (SELECT *, (SELECT s FROM served s) AS model FROM usable))),
+ranked AS (
+    SELECT *, rank() OVER (PARTITION BY dimension, segment ORDER BY z)
+              + (count(*) OVER (PARTITION BY dimension, segment, z) - 1) / 2 AS mid_rank
+    FROM (SELECT *, coalesce(category, '(none)') AS segment
+          FROM scores LEFT JOIN usual USING (customer_id, dimension)))
+SELECT dimension, segment,
+       count(*) FILTER (z > 0 AND positive) AS true_positives,
+       count(*) FILTER (z > 0 AND NOT positive) AS false_positives,
+       count(*) FILTER (z <= 0 AND positive) AS false_negatives,
+       count(*) FILTER (z <= 0 AND NOT positive) AS true_negatives,
+       (avg(mid_rank) FILTER (positive) - (true_positives + false_negatives + 1) / 2)
+           / nullif(false_positives + true_negatives, 0) AS roc_auc
+FROM ranked GROUP BY dimension, segment
+"""
+
+_WEIGHTED_FEATURES = ", ".join(
+    f"if(isfinite(weights.{name}) AND weights.{name} != 0, '{name}', NULL)" for name in FEATURES
+)
+
+VERSION_REVIEW = f"""
+WITH RECURSIVE versions AS (
+    SELECT model_version, model_runs.* FROM ({MODEL_VERSIONS}) JOIN model_runs USING (run_id)),
+linear AS (SELECT * FROM versions WHERE model_type = 'logistic_regression' AND isfinite(intercept)),
+chosen AS (
+    SELECT run_id, model_type FROM versions SEMI JOIN model_trees USING (run_id)
+    WHERE model_type IN ('decision_tree', 'random_forest', 'gradient_boosting')),
+{TREE_RISKS},
+loadable AS (
+    SELECT run_id, [{_WEIGHTED_FEATURES}] AS used FROM linear
+    UNION ALL
+    SELECT run_id, list(feature) FROM trees LEFT JOIN tree_nodes USING (tree_id) GROUP BY run_id),
+described AS (
+    SELECT *, lag(loadable.run_id) OVER (PARTITION BY experiment_name ORDER BY model_version)
+              AS previous_run
+    FROM versions LEFT JOIN loadable USING (run_id)),
+risks AS (
+    SELECT * FROM (SELECT record_id, run_id, p FROM tree_risks
+                   UNION ALL
+                   SELECT record_id, run_id, {PROBABILITY}
+                   FROM (SELECT *, unnest(model) FROM (
+                       SELECT *, unnest((SELECT list(l) FROM linear l)) AS model
+                       FROM scoring_records)))
+    WHERE record_id IN (SELECT record_id FROM scoring_records WHERE {IS_VALID})),
+figures AS (
+    SELECT d.run_id, count(own.p) AS record_count, count(*) FILTER (own.p > 0.5) AS high_risk_count,
+           avg(own.p) AS mean_probability,
+           if(previous_run IS NULL, NULL, count(*) FILTER (own.p > 0.5 AND earlier.p <= 0.5))
+               AS newly_high,
+           if(previous_run IS NULL, NULL, count(*) FILTER (own.p <= 0.5 AND earlier.p > 0.5))
+               AS newly_low
+    FROM described d LEFT JOIN risks own ON own.run_id = d.run_id
+    LEFT JOIN risks earlier ON earlier.run_id = previous_run AND earlier.record_id = own.record_id
+    WHERE used IS NOT NULL GROUP BY d.run_id, previous_run)
+SELECT experiment_name, model_version, run_id, coalesce(run_name, 'unknown') AS run_name,
+       coalesce(model_type, 'unknown') AS model_type, started_at::DATE AS training_date,
+       if(used IS NULL, NULL, list_filter({list(FEATURES)}, lambda name: list_contains(used, name)))
+           AS features,
+       figures.* EXCLUDE (run_id)
+FROM described LEFT JOIN figures USING (run_id)
+"""

@@ -12,8 +12,9 @@ from riskloom.ml.scorecard import fit_scorecard
 from riskloom.ml.store import ModelStore
 from riskloom.ml.tuning import TrainingSet, feature_importances
 from riskloom.operators import labels
+from riskloom.operators.evaluation import METRIC_COLUMNS
 from riskloom.operators.splitting import SplitSettings
-from riskloom.plans import end_to_end, training
+from riskloom.plans import end_to_end, reviews, training
 from riskloom.plans.training import TrainingSettings
 from riskloom.queries import inputs
 from riskloom.schemas import CUSTOMER, LABEL, RISK, SCORING_FEATURES
@@ -136,6 +137,21 @@ def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_and_compare(engineered, scratch_folder(spark)).table
 
 
+def train_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole request log, scored by the registered winner of the four tuned families."""
+    records, log = inputs.records_with_labels(spark, data_dir), inputs.request_log(spark, data_dir)
+    output = scratch_folder(spark)
+    return end_to_end.train_and_serve(records, log, f"{output}/store", output).table
+
+
+def backtest_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each family's risks and metrics on the latest fifth of the records, trained on the rest."""
+    records, output = inputs.records_with_labels(spark, data_dir), scratch_folder(spark)
+    tested = reviews.backtest(records, f"{output}/store", output).table
+    risk = F.col(RISK).alias("risk_probability")
+    return tested.select("model_type", "record_id", LABEL, risk, "best_params", *METRIC_COLUMNS)
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring features ranked by their weight in a forest and in a logistic regression."""
     forest, regression = families.RANDOM_FOREST, families.LOGISTIC_REGRESSION

@@ -42,6 +42,7 @@ STATEMENTS = {
     features.process_transactions: features_sql.PROCESSED_TRANSACTIONS,
     features.build_engineered_features: features_sql.ENGINEERED_HISTORY,
     features.build_encoded_features: features_sql.ENCODED_HISTORY,
+    features.build_point_in_time_features: features_sql.POINT_IN_TIME_FEATURES,
     features.apply_fitted_features: features_sql.ENGINEERED_FEED,
     features.scale_with_saved_fit: features_sql.SCALED_FEED,
     features.label_encode_with_saved_fit: features_sql.CODED_FEED,
@@ -88,6 +89,8 @@ STATEMENTS = {
     models.model_roc_auc: models_sql.ROC_AUCS,
     models.roc_curve: models_sql.ROC_CURVE,
     models.tier_risk_rates: models_sql.TIER_RISK_RATES,
+    models.segment_performance: models_sql.SEGMENT_PERFORMANCE,
+    models.replay_registered_versions: models_sql.VERSION_REVIEW,
     models.compare_logged_runs: models_sql.RUN_COMPARISON,
     models.register_model_versions: models_sql.MODEL_VERSIONS,
     models.best_run_per_experiment: models_sql.SERVED_RUNS,
@@ -97,6 +100,7 @@ STATEMENTS = {
     scoring.score_records: scoring_sql.RECORD_SCORES,
     scoring.score_request_batches: scoring_sql.BATCH_SCORES,
     scoring.score_with_tree_models: scoring_sql.TREE_SCORES,
+    scoring.score_reason_codes: scoring_sql.REASON_CODES,
     scoring.customer_credit_scores: scoring_sql.CUSTOMER_SCORES,
     scoring.lending_tier_summary: scoring_sql.LENDING_TIERS,
     streams.score_request_stream: streams_sql.SINGLE_REQUEST_SCORES,

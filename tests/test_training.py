@@ -1,4 +1,7 @@
 import json
+import math
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -6,7 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from riskloom.ml import families
+from riskloom.ml import families, tuning
 from riskloom.ml.models import with_predicted_risk
 from riskloom.ml.persistence import save_pipeline
 from riskloom.ml.scorecard import fit_scorecard
@@ -20,6 +23,7 @@ from riskloom.plans.training import (
     train_and_compare,
 )
 from riskloom.queries import inputs, training
+from riskloom.queries.scoring import parse_scoring_requests
 from riskloom.schemas import CATEGORIES, SCORING_FEATURES
 from riskloom.sources.tables import local_table, read_input
 from tests.brute_force import balanced_logistic_fit, pairwise_auc
@@ -106,6 +110,30 @@ def test_fold_scores_equal_those_of_separate_fits(split, rows):
     assert short.fold_aucs[1] == pytest.approx(pairwise_auc(held_out.is_high_risk, held_out.risk))
 
 
+def test_further_settings_reach_the_fits_and_all_share_one_limit(planted, tmp_path, monkeypatch):
+    seats, seen = threading.BoundedSemaphore(2), set()
+
+    def watched_fit(classifier, vectors):
+        assert seats.acquire(blocking=False)
+        seen.update((param.name, value) for param, value in classifier.extractParamMap().items())
+        model = families.fit_classifier(classifier, vectors)
+        seats.release()
+        return model
+
+    monkeypatch.setattr(tuning, "fit_classifier", watched_fit)
+    further = [{"max_iter": [7]}, {"criterion": ["entropy"]}, {"max_features": ["all"]}]
+    further.append({"subsample": [0.5]})
+    grids = {name: grid | more for (name, grid), more in zip(SMALL_GRIDS.items(), further)}
+    settings = TrainingSettings(grids, parallel_fits=2)
+    assert train_and_compare(planted, str(tmp_path), settings).table.count() == 4
+    assert seen >= {
+        ("maxIter", 7),
+        ("impurity", "entropy"),
+        ("featureSubsetStrategy", "all"),
+        ("subsamplingRate", 0.5),
+    }
+
+
 def test_neither_test_rows_nor_the_layout_affect_a_seeded_fit(split, rows):
     settings = {"trees": 5, "max_depth": 4, "min_leaf": 1}
     flipped = F.expr("if(split_name = 'test', 1 - is_high_risk, is_high_risk)")
@@ -180,45 +208,85 @@ def best_single_feature(records: pd.DataFrame) -> float:
     return max(max(auc, 1 - auc) for auc in aucs)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        training.train_logistic_regression,
-        training.train_decision_tree,
-        pytest.param(training.train_random_forest, marks=pytest.mark.slow),
-        pytest.param(training.train_gradient_boosting, marks=pytest.mark.slow),
-    ],
-)
-def test_tuned_models_hold_up_on_held_out_records(spark, small_data, query):
+SINGLE_FAMILY_QUERIES = [
+    training.train_gradient_boosting,
+    training.train_random_forest,
+    training.train_logistic_regression,
+    training.train_decision_tree,
+]
+
+
+@pytest.fixture(scope="module")
+def tuned(spark, tiny_data, small_data):
+    """The full grids are thousands of short jobs each, so these queries run side by side."""
+    others = (training.backtest_trained_models, training.grid_search_scores)
+    folders = {
+        training.train_and_compare_models: tiny_data,
+        **dict.fromkeys([*SINGLE_FAMILY_QUERIES, *others, training.feature_importance], small_data),
+    }
+    with ThreadPoolExecutor(3) as pool:
+        return {query: pool.submit(query, spark, folder) for query, folder in folders.items()}
+
+
+@pytest.mark.parametrize("query", SINGLE_FAMILY_QUERIES)
+def test_tuned_models_hold_up_on_held_out_records(spark, small_data, tuned, query):
     usable = inputs.usable_records(spark, small_data).toPandas()
-    predicted = query(spark, small_data).toPandas().merge(usable, validate="one_to_one")
+    predicted = tuned[query].result().toPandas().merge(usable, validate="one_to_one")
     assert len(predicted) == len(usable) and predicted.risk_probability.between(0, 1).all()
     test = predicted[predicted.split_name == "test"]
-    assert pairwise_auc(
-        test.is_high_risk, test.risk_probability
-    ) >= best_single_feature(test) - 0.05
+    auc = pairwise_auc(test.is_high_risk, test.risk_probability)
+    assert auc >= best_single_feature(test) - 0.05
 
 
 @pytest.mark.slow
-def test_all_families_hold_up_on_held_out_transactions(spark, tiny_data):
-    comparison = training.train_and_compare_models(spark, tiny_data).toPandas()
+def test_the_served_winner_holds_up_on_the_request_log(spark, small_data):
+    served = training.train_and_serve(spark, small_data).toPandas()
+    assert set(served.model_version) == {1} and served.model_type.nunique() == 1
+    requested = parse_scoring_requests(spark, small_data).toPandas()
+    known = served.merge(requested).merge(inputs.labels(spark, small_data).toPandas())
+    auc = pairwise_auc(known.is_high_risk, known.risk_probability)
+    assert auc >= best_single_feature(known) - 0.05
+
+
+def test_back_tested_models_hold_up_on_the_latest_records(spark, small_data, tuned):
+    usable = inputs.usable_records(spark, small_data).toPandas()
+    latest = usable.sort_values(["received_at", "record_id"]).tail(math.ceil(len(usable) / 5))
+    tested = tuned[training.backtest_trained_models].result().toPandas()
+    assert set(tested.model_type) == set(families.FAMILIES)
+    for _, own in tested.groupby("model_type"):
+        assert sorted(own.record_id) == sorted(latest.record_id)
+        auc = pairwise_auc(own.is_high_risk, own.risk_probability)
+        accuracy = ((own.risk_probability > 0.5) == own.is_high_risk).mean()
+        assert np.allclose(own[["accuracy", "roc_auc"]], [accuracy, auc])
+        assert auc >= best_single_feature(latest) - 0.05
+
+
+def test_all_families_hold_up_on_held_out_transactions(spark, tiny_data, tuned):
+    comparison = tuned[training.train_and_compare_models].result().toPandas()
     matrix = training.build_training_matrix(spark, tiny_data).toPandas()
     assert set(comparison.model_type) == set(families.FAMILIES)
     assert set(comparison.train_rows + comparison.test_rows) == {len(matrix)}
     assert comparison.roc_auc.min() >= best_single_feature(matrix) - 0.05
 
 
-def test_the_grid_report_marks_the_best_mean(spark, tiny_data):
-    grid = training.grid_search_scores(spark, tiny_data).toPandas()
+def test_the_grid_report_marks_the_best_mean(spark, small_data, tuned):
+    grid = tuned[training.grid_search_scores].result().toPandas()
+    usable = inputs.usable_records(spark, small_data).toPandas()
+    assert grid.mean_auc.max() >= best_single_feature(usable) - 0.05
     assert list(zip(grid.max_depth, grid.min_leaf)) == [(d, n) for d in (5, 10, 20) for n in (1, 4)]
     assert list(grid.mean_auc) == pytest.approx(list(grid.filter(like="fold").mean(axis=1)))
     assert list(grid.index[grid.is_best]) == [grid.mean_auc.idxmax()]
 
 
-def test_importances_cover_every_scoring_feature(spark, tiny_data):
-    importances = keyed(training.feature_importance(spark, tiny_data), "model_type", "feature")
+def test_importances_cover_every_scoring_feature_and_match_a_newton_fit(spark, small_data, tuned):
+    importances = keyed(tuned[training.feature_importance].result(), "model_type", "feature")
     models = ("random_forest", "logistic_regression")
     assert set(importances) == {(model, name) for model in models for name in SCORING_FEATURES}
+    usable = inputs.usable_records(spark, small_data).toPandas()
+    cells = usable[list(SCORING_FEATURES)].to_numpy(float)
+    _, *expected = balanced_logistic_fit(cells - cells[0], usable.is_high_risk.to_numpy(), 1)
+    found = [importances["logistic_regression", name].importance for name in SCORING_FEATURES]
+    assert found == pytest.approx(np.abs(expected), rel=0.01)
 
 
 def test_scorecard_odds_ratios_equal_a_newton_fit_on_all_rows(spark, small_data):
