@@ -102,7 +102,8 @@ def settle(
             means[attempt][cluster] = mean
             costs[attempt] += cost
         for attempt, centres in moving.items():
-            reached[attempt] = Clustering(costs[attempt], {no: centres[no] for no in means[attempt]})
+            occupied = {no: centres[no] for no in means[attempt]}
+            reached[attempt] = Clustering(costs[attempt], occupied)
         moving = {
             attempt: centres
             for attempt, centres in means.items()
@@ -147,7 +148,7 @@ def seeded_kmeans(
 def _draw_centres(
     points: DataFrame, key: str, coordinates: Sequence[str], size: int, seed: int, starts: int
 ) -> list[list[list[float]]]:
-    """Per start, `size` points, each drawn in proportion to its squared distance from the others."""
+    """Per start, `size` points, each drawn in proportion to its squared distance from the rest."""
     points = points.select(F.xxhash64(column(key)).alias("identity"), *coordinates)
     origin = [0.0] * len(coordinates)
     drawn: list[list[list[float]]] = [[] for _ in range(starts)]

@@ -20,7 +20,6 @@ from riskloom.functions.numeric import is_finite
 from riskloom.ml import runs as run_log
 from riskloom.ml.families import FAMILIES, LOGISTIC_REGRESSION
 from riskloom.ml.models import LinearModel, RiskModel, SavedPipeline, StoredTrees
-from riskloom.operators.evaluation import METRIC_COLUMNS
 from riskloom.session import map_concurrently
 from riskloom.sources.filesystem import exists, first_data_file
 from riskloom.sources.scratch import materialise

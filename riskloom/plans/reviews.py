@@ -114,9 +114,9 @@ def replay_versions(
 ) -> JobResult:
     """Write `<output>/review`: each registered version, and its verdicts on the valid records.
 
-    `newly_high` and `newly_low` count the verdicts that differ from the previous version's. They are
-    null unless both models are stored, and a version without its model has no figures at all. All
-    versions share one scan.
+    `newly_high` and `newly_low` count the verdicts that differ from the previous version's. They
+    are null unless both models are stored, and a version without its model has no figures at all.
+    All versions share one scan.
     """
     spark, registry = records.sparkSession, registry or store.registry
     versions = sorted(registry.versions().select("experiment_name", "model_version").collect())

@@ -43,7 +43,8 @@ def test_contributions_equal_the_mean_gain_over_all_orders(spark, monkeypatch):
     rng = np.random.default_rng(3)
     stored = [random_tree(rng) for _ in range(3)] + [[leaf(1, 0.25)]]
     records = [dict(zip(FEATURES, rng.integers(0, 5, 4).tolist())) for _ in range(12)]
-    forest = Forest(local_table(spark, [(no, 1, t) for no, t in enumerate(stored)], TREE_SCHEMA), FEATURES)
+    tree_rows = [(no, 1, nodes) for no, nodes in enumerate(stored)]
+    forest = Forest(local_table(spark, tree_rows, TREE_SCHEMA), FEATURES)
     rows = [(no, *record.values()) for no, record in enumerate(records)]
     table = local_table(spark, rows, "no int, a int, b int, c int, d int")
     found = keyed(shapley_values(table, forest, ["no"]), "no", "feature")
@@ -55,8 +56,9 @@ def test_contributions_equal_the_mean_gain_over_all_orders(spark, monkeypatch):
     assert len(found) == len(records) * len(FEATURES)
     for (no, name), row in found.items():
         before = [order[: order.index(name)] for order in permutations(FEATURES)]
-        gains = [value(records[no], (*others, name)) - value(records[no], others) for others in before]
-        expected = (np.mean(gains), value(records[no], ()), value(records[no], FEATURES))
+        record = records[no]
+        gains = [value(record, (*others, name)) - value(record, others) for others in before]
+        expected = (np.mean(gains), value(record, ()), value(record, FEATURES))
         assert row[2:] == pytest.approx(expected)
 
 
