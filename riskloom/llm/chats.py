@@ -20,8 +20,8 @@ TURN_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 def thread_messages(messages: DataFrame) -> DataFrame:
     """The messages (`conv_id`, `turn`, `role`, `text`) without quotes, and their places in reply.
 
-    A message answers the earlier one that it quotes at the lowest `quote_level`; the longest passage
-    and then the latest message break ties. If it has no quote with an earlier original,
+    A message answers the earlier one that it quotes at the lowest `quote_level`; the longest
+    passage and then the latest message break ties. If it has no quote with an earlier original,
     `quote_level` is null and it answers the message before it. `reply_to` is the answered `turn`.
     `position` numbers a conversation's messages depth first from 0, with earlier answers first, and
     `depth` counts the answers since its opening message.
@@ -59,7 +59,7 @@ def format_conversations(
 
     A conversation continues in a further `part` after every `part_messages` messages, which bounds
     a row. `messages` describes its turns in order, and `template` takes each role and text. A null
-    role is 'unknown'. Messages with nothing of their own are listed, but add no empty turn to `text`.
+    role is 'unknown'. Messages with nothing of their own are listed, but add no turn to `text`.
     A space is put into any '<|' that a message holds, so that none can forge a turn.
     """
     if part_messages < 1:
@@ -88,7 +88,7 @@ def _message_key() -> Column:
 
 
 def _quoted_originals(numbered: DataFrame) -> DataFrame:
-    """For each `node` with a traceable quote, the `original` that it answers and the `quote_level`."""
+    """Per `node` with a traceable quote: the `original` that it answers, and the `quote_level`."""
     pieces = numbered.selectExpr("node", "message.conv_id", "inline(passages)")
     originals = (
         pieces.where("level = 0").groupBy("conv_id", "passage").agg(F.min("node").alias("original"))
@@ -111,6 +111,9 @@ def _replies(numbered: DataFrame) -> DataFrame:
         .join(_quoted_originals(numbered), "node", "left")
         .join(openings.selectExpr("node", "true AS opens"), "node", "left")
         .selectExpr(
-            "node", "message", "if(opens, NULL, ifnull(original, node - 1)) AS parent", "quote_level"
+            "node",
+            "message",
+            "if(opens, NULL, ifnull(original, node - 1)) AS parent",
+            "quote_level",
         )
     )

@@ -82,8 +82,8 @@ def main_text(source: Column | str, weights: Mapping[Feature, float]) -> Column:
 
     The best region is widened to whole blocks, and furniture inside it, such as an advert between
     paragraphs, adds no text. Character references are decoded, white space becomes one space, and
-    blocks are joined by a space. Of equally good regions the first wins. A null page, or one without
-    main text, gives empty text from 0 to 0.
+    blocks are joined by a space. Of equally good regions the first wins. A null page, or one
+    without main text, gives empty text from 0 to 0.
     """
     extract = partial(_extract, weights=dict(weights))
     return map_text(extract, source, "text string, start int, stop int")

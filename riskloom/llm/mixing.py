@@ -122,7 +122,7 @@ def tempered_shares(
     """Targets in proportion to each value's `n_tokens` raised to `power`: 0 is even, 1 as found.
 
     Null and the values below `min_share` of the tokens are too thin to calibrate one by one. They
-    are left to `rake`'s pool, which keeps its share; hence at most 1 / `min_share` values are named.
+    are left to `rake`'s pool, which keeps its share. So at most 1 / `min_share` values are named.
     """
     per_value = docs.where("n_tokens > 0").groupBy(column(dimension).cast("string").alias("value"))
     sizes = per_value.agg(F.sum("n_tokens").alias("tokens"))

@@ -77,7 +77,8 @@ def pack_documents(
             "bigint(doc_id)", "at AS token_start", f"int(least(n_tokens - at, {longest})) n_tokens"
         )
     )
-    ranked, count = with_position(materialise(pieces), ["n_tokens", "doc_id", "token_start"], "rank")
+    by_size = ["n_tokens", "doc_id", "token_start"]
+    ranked, count = with_position(materialise(pieces), by_size, "rank")
     shards = max(1, math.ceil(count / shard_pieces))
 
     def pack(shard: pa.Table) -> pa.Table:

@@ -100,7 +100,8 @@ SELECT located.*, winner.rule, coalesce(winner.verdict, 'allow') AS verdict
 FROM located LEFT JOIN LATERAL (
     SELECT rules.host || rules.path AS rule, verdict
     FROM rules
-    WHERE ends_with('.' || located.host, '.' || rules.host) AND starts_with(located.path, rules.path)
+    WHERE ends_with('.' || located.host, '.' || rules.host)
+      AND starts_with(located.path, rules.path)
     ORDER BY length(rule) DESC
     LIMIT 1
 ) winner ON true

@@ -78,7 +78,7 @@ def top_k_inner_product(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search_shard(shard, block, k, length, layout.leaf_rows)
 
-    ranking = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
+    rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
     best = queries.sparkSession.createDataFrame([], f"{_HITS}, rank int").limit(0)
     for wave in layout.waves(shards):
         floors = best.where(F.col("rank") == k).selectExpr(
@@ -92,7 +92,7 @@ def top_k_inner_product(
             .cogroup(asking.groupBy("shard", "block"))
             .applyInArrow(search, _HITS)
         )
-        merged = hits.unionByName(best.drop("rank")).withColumn("rank", F.row_number().over(ranking))
+        merged = hits.unionByName(best.drop("rank")).withColumn("rank", rank)
         best = materialise(merged.where(F.col("rank") <= k))
     return best.select("query_id", "rank", "vec_id", "score")
 

@@ -49,7 +49,7 @@ class SimHashSettings:
         if self.segments not in (2, 4, 8, 16, 32):
             raise ValueError("segments must be 2, 4, 8, 16 or 32")
         if self.shingle_words < 1 or self.tile_rows < 1 or self.max_distance < 0:
-            raise ValueError("shingle_words and tile_rows must be positive, max_distance at least 0")
+            raise ValueError("Sizes must be positive, and max_distance at least 0")
 
     @property
     def segment_bits(self) -> int:
@@ -97,7 +97,9 @@ def drop_near_duplicates(
 def spanning_links(fingerprints: DataFrame, settings: SimHashSettings) -> DataFrame:
     """Links (`a`, `b`) that connect the same distinct `fingerprint`s as all pairs in range would.
 
-    A tile yields fewer links than it has members, however many of its pairs are in range.
+    A cell holds only fingerprints that differ and yet agree in nearly all their counts, so even a
+    huge family of near copies spreads over many cells. Crowded cells are compared tile by tile, and
+    a tile yields fewer links than it has members, however many of its pairs are in range.
     """
     population = F.count("*").over(Window.partitionBy("cell"))
     shared = _grid_entries(fingerprints, settings).withColumn("population", population)

@@ -32,7 +32,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tiny_data, tmp_path
         results[name] = results["last"] = spark.read.parquet(str(tmp_path / name))
     *filters, packed = (results[name] for name, _ in corpus_pipeline.STAGES)
     assert all(table.dtypes == docs.dtypes for table in filters)
-    accepted, cleaned, distinct, mixed = (table.select("doc_id", "text").collect() for table in filters)
+    accepted, cleaned, distinct, mixed = (t.select("doc_id", "text").collect() for t in filters)
 
     assert dict(accepted).keys() >= {1000, 1001, 1002, 1003, None} and 1004 not in dict(accepted)
     assert len(cleaned) == len(accepted) and dict(cleaned)[1003] == own

@@ -23,7 +23,8 @@ def plain_digest(text):
 
 
 def compared(spark, pairs, measure):
-    table = local_table(spark, [(no, *pair) for no, pair in enumerate(pairs)], "n int, a string, b string")
+    rows = [(no, *pair) for no, pair in enumerate(pairs)]
+    table = local_table(spark, rows, "n int, a string, b string")
     return [value for _, value in sorted(table.select("n", measure).collect())]
 
 

@@ -47,7 +47,8 @@ def extracted(spark, pages, weights=None):
 def test_the_article_is_found_in_every_layout(spark, tiny_data, learned):
     labelled = labelled_by_markup(read_table(spark, tiny_data, "pages")) if learned else None
     found = extracted(spark, LAYOUTS.values(), fit_weights(labelled))
-    assert {name: main.text for name, main in zip(LAYOUTS, found)} == dict.fromkeys(LAYOUTS, ARTICLE)
+    texts = {name: main.text for name, main in zip(LAYOUTS, found)}
+    assert texts == dict.fromkeys(LAYOUTS, ARTICLE)
 
 
 def test_odd_pages(spark):

@@ -78,7 +78,8 @@ def test_without_tokens_every_row_is_kept(spark, rows):
 
 def test_texts_with_one_keyword_share_a_topic(spark):
     texts = [None, "a b c", "Planets orbits planets", "the planets " * 100_000]
-    found = sorted(documents(spark, enumerate(texts)).select("doc_id", keyword_topic("text")).collect())
+    topics = documents(spark, enumerate(texts)).select("doc_id", keyword_topic("text"))
+    found = sorted(topics.collect())
     assert [topic for _, topic in found] == [None, None, found[2][1], found[2][1]] != [None] * 4
 
 
@@ -86,4 +87,5 @@ def test_the_query_draws_its_share_of_the_tokens(spark, small_data):
     profile, mixture = recipes.calibrate_mixture(read_table(spark, small_data, "documents"))
     drawn = sum(values(queries.mixed_sample(spark, small_data), "n_tokens"))
     assert mixture.converged
-    assert drawn / sum(values(profile, "n_tokens")) == pytest.approx(recipes.MIX_KEEP_SHARE, abs=0.06)
+    share = drawn / sum(values(profile, "n_tokens"))
+    assert share == pytest.approx(recipes.MIX_KEEP_SHARE, abs=0.06)

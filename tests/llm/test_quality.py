@@ -28,7 +28,8 @@ def labelled_texts(seed, count):
 def examples(spark):
     rows = [*labelled_texts(15, 300), (300, None, 0), (301, "", 0), (None, "no id", 1)]
     labels = [(no, label) for no, _, label in rows] + [(1, 1), (1, 0), (3, None), (999, 1)]
-    return documents(spark, [row[:2] for row in rows + rows[:9]]), local_table(spark, labels, LABELS)
+    docs = documents(spark, [row[:2] for row in rows + rows[:9]])
+    return docs, local_table(spark, labels, LABELS)
 
 
 @pytest.fixture(scope="module")
@@ -81,10 +82,14 @@ def test_held_out_labels_and_partitioning_do_not_reach_the_model(examples, model
     assert recipes.fit_quality(docs.repartition(7), labels.withColumn("quality", flipped)) == model
 
 
+def test_no_more_than_the_bound_is_learned_from(examples):
+    assert not fit_rule_ensemble(*examples, QualitySettings(max_rows=3)).weights
+
+
 @pytest.mark.parametrize("labels, predicted", [([], 1), ([(1, 1)], 1), ([(1, 0), (2, 0)], 0)])
 def test_without_both_classes_all_texts_score_alike(spark, labels, predicted):
     docs = documents(spark, [(1, "some text"), (2, None)])
-    fitted = fit_rule_ensemble(docs, local_table(spark, labels, LABELS), QualitySettings(max_rows=1))
+    fitted = fit_rule_ensemble(docs, local_table(spark, labels, LABELS))
     assert values(fitted.score(docs), "predicted") == [predicted] * 2
     assert fitted.score(documents(spark, [])).isEmpty()
 

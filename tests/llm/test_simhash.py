@@ -43,8 +43,8 @@ def near_enough(prints, a, b, max_distance):
 
 
 def test_fingerprints_follow_their_definition(spark):
-    long_text = " ".join(words(random.Random(6), 200_000))
-    texts = [None, "", " \t\n", "One", "a b", "A\x0bb\r\nC", "É\xa0é \x1c x y", "a a a a b", long_text]
+    texts = [None, "", " \t\n", "One", "a b", "A\x0bb\r\nC", "É\xa0é \x1c x y", "a a a a b"]
+    texts.append(" ".join(words(random.Random(6), 200_000)))
     found = documents(spark, enumerate(texts)).select("doc_id", simhash("text")).collect()
     assert [value % 2**64 for _, value in sorted(found)] == list(map(plain_fingerprint, texts))
 
