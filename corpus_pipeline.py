@@ -32,7 +32,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each SimHash group. Texts without words are one group."""
+    """Keep each SimHash group's row with the smallest id. Texts without words are one group."""
     return simhash.drop_near_duplicates(docs)
 
 
