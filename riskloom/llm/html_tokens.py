@@ -15,6 +15,8 @@ _PARAGRAPHS = frozenset(
     ul""".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_WHOLE_PAGE = frozenset("body html main".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ENDED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
 
 # Elements, ARIA roles, and words of class names and ids that announce page furniture.
@@ -126,10 +128,12 @@ def _collapse(tokens: list[Token], furniture: list[_Element]) -> list[Token]:
     return kept
 
 
-def _announces_furniture(attributes: str) -> bool:
+def _announces_furniture(element: str, attributes: str) -> bool:
+    """A heading's id merely repeats its words, as in 'related-work'."""
+    telling = ("class", "role") if element in _HEADINGS else ("class", "id", "role")
     for name, quoted_value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), quoted_value.strip("\"'")
-        if name in ("class", "id", "role"):
+        if name in telling:
             words = _NAME_WORD.findall(_ABOUT_SOMETHING_ELSE.sub("", value))
             if not _FURNITURE_WORDS.isdisjoint(map(str.lower, words)):
                 return True
@@ -187,10 +191,12 @@ class _Reader:
             return
         element = _Element(name, offset, has_headline=name in ("h1", "main"))
         element.in_article = self._open["article"] > 0
+        # Classes inside code only colour it.
+        named_by_role = name not in _WHOLE_PAGE and not self._open["pre"]
         element.looks_like_furniture = (
             name in _FURNITURE_ELEMENTS
             or (name == "article" and element.in_article)
-            or (name not in ("html", "body", "main") and _announces_furniture(attributes))
+            or (named_by_role and _announces_furniture(name, attributes))
         )
         self.elements.append(element)
         self._stack.append(element)

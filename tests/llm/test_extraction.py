@@ -60,6 +60,7 @@ def test_odd_pages(spark):
         "<P TITLE='a>b'>un<B>broken</B>\n &lt;b&gt; &amp;amp; &#233;&#x1F600;</P>": (
             "unbroken <b> &amp; é😀"
         ),
+        '<h2 id="related-work">Work</h2><pre><i class="comment"># why</i></pre>': "Work # why",
         "<p>cut off <a href='": "cut off",
         f"<p>huge &#{'9' * 5000};": "huge \ufffd",
         "<div>" * 50_000 + "deep": "deep",
