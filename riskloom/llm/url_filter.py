@@ -6,6 +6,7 @@ The full digest then confirms each match, and the longest confirmed rule decides
 """
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,14 @@ _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
+class _RuleShapes(NamedTuple):
+    """What occurs among the rules. The longest rule and the alphabet bound these lists."""
+
+    label_counts: list[int]
+    path_lengths: list[int]
+    last_characters: list[str]
+
+
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A short list of (`verdict`, `host`, `path`) as a table. Read long lists from storage."""
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
@@ -46,9 +55,8 @@ def judge_urls(
     rules = rules.select(
         "verdict", _lower_case(F.col("host")).alias("host"), F.expr("ifnull(path, '') AS path")
     ).where(f"verdict IN {VERDICTS} AND host RLIKE '^[^/]+$' AND left(path, 1) IN ('', '/')")
-    label_counts, path_lengths = rules.agg(
-        F.collect_set(F.size(F.split("host", r"\."))), F.collect_set(F.length("path"))
-    ).first()
+    measures = F.size(F.split("host", r"\.")), F.length("path"), F.expr("right(path, 1)")
+    shapes = _RuleShapes(*map(sorted, rules.agg(*map(F.collect_set, measures)).first()))
 
     url = F.coalesce("url", F.lit(""))
     located = pages.withColumns(
@@ -58,11 +66,11 @@ def judge_urls(
         }
     )
     visible = {
-        "host_end": F.substring_index("host", ".", -max(label_counts, default=0)),
-        "path_start": F.left("path", F.lit(max(path_lengths, default=0))),
+        "host_end": F.substring_index("host", ".", -max(shapes.label_counts, default=0)),
+        "path_start": F.left("path", F.lit(max(shapes.path_lengths, default=0))),
     }
     targets = located.select(*(value.alias(name) for name, value in visible.items())).distinct()
-    expressions = _expressions(targets, sorted(label_counts), sorted(path_lengths))
+    expressions = _expressions(targets, shapes)
 
     rule = F.concat("host", "path")
     precedence = F.struct(F.length(rule), F.length("host"), "verdict", rule.alias("rule"))
@@ -85,13 +93,17 @@ def _prefix(prefix_bytes: int) -> Column:
     return F.conv(F.left("digest", F.lit(2 * prefix_bytes)), 16, 10).cast("bigint")
 
 
-def _expressions(targets: DataFrame, label_counts: list[int], path_lengths: list[int]) -> DataFrame:
-    """The `digest` of each host suffix with each path prefix, in the sizes that rules have."""
-    labels, lengths = (F.lit(sizes).cast("array<int>") for sizes in (label_counts, path_lengths))
+def _expressions(targets: DataFrame, shapes: _RuleShapes) -> DataFrame:
+    """The `digest` of each host suffix with each path prefix, in the shapes that rules have."""
     suffixes = F.transform(
-        labels, lambda count: F.call_function("substring_index", "host_end", F.lit("."), -count)
+        F.lit(shapes.label_counts).cast("array<int>"),
+        lambda count: F.call_function("substring_index", "host_end", F.lit("."), -count),
+    )
+    lengths = F.lit(shapes.path_lengths).cast("array<int>")
+    prefixes = F.filter(
+        F.transform(lengths, lambda length: F.left("path_start", length)),
+        lambda prefix: F.right(prefix, F.lit(1)).isin(shapes.last_characters),
     )
-    prefixes = F.transform(lengths, lambda length: F.left("path_start", length))
     return (
         targets.withColumn("suffix", F.explode(F.array_distinct(suffixes)))
         .withColumn("start", F.explode(F.array_distinct(prefixes)))
