@@ -28,6 +28,7 @@ PRIOR_CHANCES = {
     "link word": (0.50, 0.01, 0.20, 0.02),
     "inline tag": (0.95, 0.10, 0.80, 0.30),
     "paragraph tag": (0.98, 0.20, 0.95, 0.30),
+    "box tag": (0.90, 0.05, 0.90, 0.05),
     "container tag": (0.80, 0.05, 0.60, 0.05),
     "furniture tag": (0.90, 0.05, 0.80, 0.05),
 }

@@ -32,6 +32,8 @@ _FURNITURE_WORDS = frozenset(
     recommended related replies reply respond search share sharing side sidebar signup social
     sponsor sponsored subscribe toolbar topbar widget widgets""".split()
 )
+# Words of class names and ids that stand in for the article element.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -66,7 +68,7 @@ class Token:
 class Page:
     """The tokens of a page, in which each piece of furniture is a single tag.
 
-    `article` are the offsets of the article element that holds most of the text, if there is one.
+    `article` are the offsets of the element that is declared, by tag or name, to hold the text.
     `core` are those of the container with the most paragraph text directly inside it.
     """
 
@@ -77,15 +79,24 @@ class Page:
 
 @dataclass(slots=True)
 class _Element:
+    """`words` are all those inside that are not links, and `prose` those of its own paragraphs."""
+
     name: str
     start: int
-    looks_like_furniture: bool = False
+    tags: list[Token]
     stop: int = 0
     words: int = 0
     prose: float = 0
-    has_blocks: bool = False
+    blocks: int = 0
+    has_loose_text: bool = False
     has_headline: bool = False
     in_article: bool = False
+    looks_like_furniture: bool = False
+    named_like_article: bool = False
+
+    @property
+    def inside(self) -> range:
+        return range(self.start + 1, self.stop)
 
 
 def read_page(source: str) -> Page:
@@ -103,11 +114,12 @@ def read_page(source: str) -> Page:
 
     containers = (e for e in content if e.name not in _INLINE and e.name not in _PARAGRAPHS)
     core = max(containers, key=lambda element: weight(element.prose, element))
-    articles = [element for element in content if element.name == "article"]
-    article = max(articles, key=lambda element: weight(element.words, element), default=None)
+    tagged = (element for element in content if element.name == "article")
+    article = max(tagged, key=lambda element: weight(element.words, element), default=None)
     if article is None or weight(article.words, article) < weight(core.prose, core) / 2:
-        return Page(tokens, None, range(core.start + 1, core.stop))
-    return Page(tokens, range(article.start + 1, article.stop), range(core.start + 1, core.stop))
+        around_core = (element for element in content if element.start <= core.start < element.stop)
+        article = next((element for element in around_core if element.named_like_article), None)
+    return Page(tokens, article and article.inside, core.inside)
 
 
 def _is_furniture(element: _Element, page_words: int) -> bool:
@@ -128,18 +140,18 @@ def _collapse(tokens: list[Token], furniture: list[_Element]) -> list[Token]:
     return kept
 
 
-def _announces_furniture(element: str, attributes: str) -> bool:
-    """A heading's id merely repeats its words, as in 'related-work'."""
+def _describing_words(element: str, attributes: str) -> set[str]:
+    """The words of an element's class, id and role, and '<hidden>' if it is not shown."""
+    # A heading's id merely repeats its text, as in 'related-work'.
     telling = ("class", "role") if element in _HEADINGS else ("class", "id", "role")
+    words = set()
     for name, quoted_value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), quoted_value.strip("\"'")
         if name in telling:
-            words = _NAME_WORD.findall(_ABOUT_SOMETHING_ELSE.sub("", value))
-            if not _FURNITURE_WORDS.isdisjoint(map(str.lower, words)):
-                return True
-        elif name == "hidden" or name == "style" and _INVISIBLE_STYLE.search(value):
-            return True
-    return False
+            words.update(map(str.lower, _NAME_WORD.findall(_ABOUT_SOMETHING_ELSE.sub("", value))))
+        elif name == "hidden" or (name == "style" and _INVISIBLE_STYLE.search(value)):
+            words.add("<hidden>")
+    return words
 
 
 class _Reader:
@@ -147,7 +159,7 @@ class _Reader:
 
     def __init__(self, source: str) -> None:
         self.tokens: list[Token] = []
-        self.elements = [_Element("", -1)]
+        self.elements = [_Element("", -1, [])]
         self._stack = self.elements.copy()
         self._open: Counter[str] = Counter()
         position = 0
@@ -168,6 +180,7 @@ class _Reader:
         words = len(text.split())
         kind = "headline word" if self._open["h1"] else "link word" if self._open["a"] else "word"
         self.tokens.append(Token(offset, kind, text, words))
+        self._stack[-1].has_loose_text |= words > 0
         if kind != "link word":
             self._stack[-1].words += words
             self._stack[-1].prose += words
@@ -185,19 +198,21 @@ class _Reader:
             self._close(name, offset)
             # The end tag that the author left out costs as much as a written one.
             self.tokens[-1].count = 2
-        self._stack[-1].has_blocks |= is_block
-        attributes = markup["attributes"]
-        if name in _EMPTY or attributes.endswith("/") and name != "a":
-            return
-        element = _Element(name, offset, has_headline=name in ("h1", "main"))
+        self._stack[-1].blocks += is_block
+        closes_itself = markup["attributes"].endswith("/") and name != "a"
+        if name not in _EMPTY and not closes_itself:
+            self._start_element(name, offset, markup["attributes"])
+
+    def _start_element(self, name: str, offset: int, attributes: str) -> None:
+        element = _Element(name, offset, self.tokens[-1:], has_headline=name in ("h1", "main"))
         element.in_article = self._open["article"] > 0
+        nested_article = name == "article" and element.in_article
+        element.looks_like_furniture = name in _FURNITURE_ELEMENTS or nested_article
         # Classes inside code only colour it.
-        named_by_role = name not in _WHOLE_PAGE and not self._open["pre"]
-        element.looks_like_furniture = (
-            name in _FURNITURE_ELEMENTS
-            or (name == "article" and element.in_article)
-            or (named_by_role and _announces_furniture(name, attributes))
-        )
+        if attributes and name not in _WHOLE_PAGE and not self._open["pre"]:
+            words = _describing_words(name, attributes)
+            element.looks_like_furniture |= "<hidden>" in words or bool(words & _FURNITURE_WORDS)
+            element.named_like_article = bool(words & _ARTICLE_WORDS)
         self.elements.append(element)
         self._stack.append(element)
         self._open[name] += 1
@@ -207,6 +222,8 @@ class _Reader:
         if self._open[name]:
             while self._stack[-1].name != name:
                 self._close_innermost(offset)
+            if with_end_tag:
+                self._stack[-1].tags.append(self.tokens[-1])
             self._close_innermost(offset + with_end_tag)
 
     def _close_innermost(self, stop: int) -> None:
@@ -218,11 +235,14 @@ class _Reader:
         parent.has_headline |= element.has_headline
         if element.looks_like_furniture:
             return
+        parent.has_loose_text |= element.has_loose_text and element.name in _INLINE
         if element.name in _INLINE or element.name in _PARAGRAPHS:
             parent.prose += element.prose
-        elif not element.has_blocks:
-            # A box of bare text may be a paragraph, but alone it should outweigh its parent.
+        elif element.name == "section" or element.blocks + element.has_loose_text == 1:
+            # A box around one piece of text may be one of many, but alone it beats its parent.
             parent.prose += 0.7 * element.prose
+            for tag in element.tags:
+                tag.kind = "box tag"
 
 
 def _decoded(raw: str) -> str:

@@ -32,6 +32,10 @@ LAYOUTS = {
     "furniture inside": f"<article><header><h1>{TITLE}</h1></header><p>{FIRST}</p>"
     f'<div class="ad">{OTHER}</div><p hidden>{OTHER}<p>{SECOND}</p><aside>{MENU * 9}</aside>'
     f"<script>let a = '</p>';</script><!-- <p>{OTHER} --><p>{LAST}<article>{OTHER}</article>",
+    "a box per paragraph": f"{MENU}<div><h1>{TITLE}</h1><div><p>{FIRST}</p></div>"
+    f"<div>{SECOND}</div><section><p>{LAST}</p><hr></section></div><div>{REMARKS}</div>",
+    "named parts": f'<div class="story"><div><h2>{TITLE}</h2><p>{FIRST}</p></div>'
+    f"<div><p>{SECOND}</p><p>{LAST}</p></div></div><div>{OTHER}</div>",
     "form around all": f"<form><nav>{MENU}</nav><div>{BODY}</div><button>Send</button></form>",
     "teasers as articles": f"<div>{BODY}</div><div><article><a href=x>Read this</a> now</article>",
 }
