@@ -1,30 +1,27 @@
 """A readable quality classifier: a sparse ensemble of rules (Friedman and Popescu, 2008).
 
-A forest of shallow trees is grown on text statistics. The path to each of its nodes is a rule, a
+Shallow boosted trees are grown on text statistics. The path to each of their nodes is a rule, a
 conjunction of thresholds. A lasso logistic regression keeps and weighs the few rules that matter,
 and those are compiled into one column expression.
 """
 
 import json
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.frames import unused_name
+from riskloom.llm.rule_fitting import Split, lasso_logistic, tree_paths
 from riskloom.llm.text_statistics import STATISTICS, text_statistics
-from riskloom.sources.scratch import materialise
 
 THRESHOLD = 0.7
 
-_BRANCH = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
 _CERTAIN_LOG_ODDS = 10.0
 
 
@@ -38,8 +35,8 @@ class QualitySettings:
     """
 
     max_rows: int = 30_000
-    trees: int = 20
-    depth: int = 5
+    trees: int = 30
+    depth: int = 3
     min_support: int = 2
     penalty: float = 0.002
     seed: int = 42
@@ -119,27 +116,20 @@ def fit_rule_ensemble(
     and a tie is ignored; repeated rows count once. Without a bad example every text scores almost
     1, and with only bad ones almost 0. The model does not depend on how the tables are partitioned.
     """
-    examples = materialise(_examples(docs, labels, settings))
-    good, bad = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    if not (good and bad):
-        return RuleEnsemble(-_CERTAIN_LOG_ODDS if bad else _CERTAIN_LOG_ODDS, {})
-    rules = _candidate_rules(examples, settings)
-    if not rules:
-        return RuleEnsemble(math.log(good / bad), {})
-
-    fits = F.expr(f"array({', '.join(_indicator(rule, 'statistics') for rule in rules)})")
-    # Noise in a rule's gradient falls with the root of the rows, so few labels need more penalty.
-    penalty = settings.penalty + 0.1 / math.sqrt(good + bad)
-    lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, tol=1e-4)
-    design = materialise(examples.select("label", array_to_vector(fits).alias("features")))
-    model = lasso.fit(design)
-    weighted = zip(rules, model.coefficients.toArray().tolist(), strict=True)
-    strongest_first = sorted(weighted, key=lambda pair: -abs(pair[1]))
-    return RuleEnsemble(model.intercept, {rule: w for rule, w in strongest_first if w})
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [np.column_stack(batch.columns) for batch in batches]
+        if rows:
+            yield pa.record_batch({"model": [_fit(np.vstack(rows), settings).to_json()]})
+
+    fitted = _examples(docs, labels, settings).coalesce(1).mapInArrow(fit, "model string").collect()
+    if not fitted:
+        return RuleEnsemble(_CERTAIN_LOG_ODDS, {})
+    return RuleEnsemble.from_json(fitted[0].model)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, settings: QualitySettings) -> DataFrame:
-    """(`label`, `statistics`) of at most `max_rows` documents, in a fixed order."""
+    """The label and the statistics of at most `max_rows` documents, in a fixed order."""
     draw = F.xxhash64("doc_id", F.lit(settings.seed))
     votes = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id")
     chosen = (
@@ -153,30 +143,28 @@ def _examples(docs: DataFrame, labels: DataFrame, settings: QualitySettings) ->
     measured = labelled.select(
         "doc_id", F.round("vote").alias("label"), text_statistics("text").alias("statistics")
     )
-    return measured.distinct().orderBy(draw, "statistics").limit(settings.max_rows).drop("doc_id")
+    ordered = measured.distinct().orderBy(draw, "statistics").limit(settings.max_rows)
+    return ordered.select("label", "statistics.*")
 
 
-def _candidate_rules(examples: DataFrame, settings: QualitySettings) -> list[Rule]:
-    # Regression trees keep the splits that change a probability without changing the class.
-    forest = RandomForestRegressor(
-        numTrees=settings.trees,
-        maxDepth=settings.depth,
-        minInstancesPerNode=settings.min_support,
-        maxBins=256,
-        seed=settings.seed,
-    )
-    features = array_to_vector(F.array("statistics.*")).alias("features")
-    return sorted(set(_paths(forest.fit(examples.select("label", features)).toDebugString)))
-
-
-def _paths(printed_trees: str) -> Iterator[Rule]:
-    """The conditions that lead to each node. A later bound replaces a looser, earlier one."""
-    path: dict[int, Condition] = {}
-    for indent, feature, operator, threshold in _BRANCH.findall(printed_trees):
-        path = {depth: condition for depth, condition in path.items() if depth < len(indent)}
-        path[len(indent)] = Condition(STATISTICS[int(feature)], operator, float(threshold))
-        tightest = {(step.statistic, step.operator): step for step in path.values()}
-        yield tuple(sorted(tightest.values()))
+def _fit(examples: np.ndarray, settings: QualitySettings) -> RuleEnsemble:
+    labels, statistics = examples[:, 0], examples[:, 1:]
+    if labels.min() == labels.max():
+        return RuleEnsemble(_CERTAIN_LOG_ODDS if labels[0] else -_CERTAIN_LOG_ODDS, {})
+    growth = settings.trees, settings.depth, settings.min_support, settings.seed
+    candidates = {_as_rule(path): fits for path, fits in tree_paths(statistics, labels, *growth)}
+    fits = np.array(list(candidates.values()), bool).reshape(-1, len(labels)).T
+    # Noise in a rule's gradient falls with the root of the rows, so few labels need more penalty.
+    penalty = settings.penalty + 0.1 / math.sqrt(len(labels))
+    intercept, *weights = lasso_logistic(fits, labels, penalty).tolist()
+    strongest_first = sorted(zip(candidates, weights, strict=True), key=lambda pair: -abs(pair[1]))
+    return RuleEnsemble(intercept, {rule: weight for rule, weight in strongest_first if weight})
+
+
+def _as_rule(path: tuple[Split, ...]) -> Rule:
+    """A later bound on a statistic replaces the looser, earlier one."""
+    tightest = {(STATISTICS[no], ">" if above else "<="): limit for no, above, limit in path}
+    return tuple(Condition(*bound, limit) for bound, limit in sorted(tightest.items()))
 
 
 def _indicator(rule: Rule, statistics: str) -> str:

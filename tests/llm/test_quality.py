@@ -2,11 +2,13 @@ import math
 import random
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.llm import queries, recipes
 from riskloom.llm.quality import QualitySettings, RuleEnsemble, fit_rule_ensemble, is_held_out
+from riskloom.llm.rule_fitting import lasso_logistic
 from riskloom.llm.text_statistics import text_statistics
 from riskloom.sources.tables import local_table, read_table
 from tests.llm.corpus import documents, prose, with_clashes
@@ -54,6 +56,18 @@ def test_statistics_of_a_small_text(spark):
     assert {name: found[1][name] for name in expected} == pytest.approx(expected)
 
 
+def test_the_lasso_reaches_its_optimum_and_is_sparse():
+    rng = np.random.default_rng(20)
+    fits = rng.random((2000, 30)) < rng.uniform(0.05, 0.6, 30)
+    labels = (fits[:, :3] @ [3, -2, 1] + rng.logistic(size=2000) > 1).astype(float)
+    intercept, *weights = lasso_logistic(fits, labels, penalty=0.02)
+    errors = 1 / (1 + np.exp(-intercept - fits @ weights)) - labels
+    slopes, kept = errors @ fits / 2000 / (0.02 * fits.std(axis=0)), np.flatnonzero(weights)
+    assert abs(errors.mean()) < 1e-6 and abs(slopes).max() < 1.001
+    assert slopes[kept] == pytest.approx(-np.sign(weights)[kept], abs=1e-3)
+    assert {0, 1, 2} <= set(kept) and len(kept) < 8
+
+
 def test_a_few_rules_classify_unseen_texts(spark, model):
     rows = list(labelled_texts(16, 200))
     docs = with_clashes(documents(spark, [row[:2] for row in rows]), "score", "statistics")
