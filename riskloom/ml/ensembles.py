@@ -5,6 +5,9 @@ wraps each tree in a Python object, which takes seconds per model and holds up a
 It also offers no way to use the start of a boosting run without repeating it.
 """
 
+import re
+from collections.abc import Iterator, Sequence
+
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -13,6 +16,8 @@ from pyspark.ml.classification import (
 )
 from pyspark.sql import SparkSession
 
+_PRINTED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+
 
 class _TreesOnRequest:
     @property
@@ -48,3 +53,19 @@ class BoostedClassifier(GBTClassifier):
 
     def _create_model(self, java_model) -> BoostedModel:
         return BoostedModel(java_model)
+
+
+def numbered_nodes(model: GBTClassificationModel, features: Sequence[str]) -> Iterator[list[tuple]]:
+    """Each boosted tree as (node number, feature, threshold, leaf value in log-odds)."""
+    printed_trees = model.toDebugString.split("  Tree ")[1:]
+    for printed, weight in zip(printed_trees, model.treeWeights, strict=True):
+        nodes, upcoming = [], [1]
+        for feature, threshold, prediction in _PRINTED_NODE.findall(printed):
+            number = upcoming.pop()
+            if prediction:
+                # Spark's margin is half the log-odds.
+                nodes.append((number, None, None, 2 * weight * float(prediction)))
+            else:
+                nodes.append((number, features[int(feature)], float(threshold), None))
+                upcoming += [2 * number + 1, 2 * number]
+        yield nodes

@@ -4,22 +4,25 @@ import json
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import cached_property
 from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import credit
 from riskloom.functions.columns import quoted
+from riskloom.ml.ensembles import numbered_nodes
 from riskloom.ml.families import GRADIENT_BOOSTING
-from riskloom.ml.trees import Forest
+from riskloom.ml.trees import TREE_SCHEMA, Forest
 from riskloom.ml.tuning import importances_of
 from riskloom.operators.checks import require_columns
 from riskloom.operators.cleaning import is_complete
 from riskloom.operators.evaluation import METRIC_COLUMNS
 from riskloom.schemas import RISK, SCORING_FEATURES
+from riskloom.sources.tables import local_table
 
 
 class RiskModel(ABC):
@@ -136,6 +139,12 @@ class SavedPipeline(RiskModel):
     def _with_probability(self, records: DataFrame, name: str) -> DataFrame:
         return with_predicted_risk(self.pipeline, records, name)
 
+    @cached_property
+    def forest(self) -> Forest:
+        """The trees of a boosted model, in the form that can be explained."""
+        trees = enumerate(numbered_nodes(self.pipeline.stages[-1], self.features))
+        return Forest(local_table(SparkSession.active(), trees, TREE_SCHEMA), self.features)
+
 
 def with_predicted_risk(pipeline: PipelineModel, records: DataFrame, name: str = RISK) -> DataFrame:
     """The records with a Spark ML classifier's probability of class 1, and nothing else added."""

@@ -19,6 +19,11 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column
 
+TREE_SCHEMA = (
+    "tree_id bigint, "
+    "nodes array<struct<node_no: bigint, feature: string, threshold: double, leaf_value: double>>"
+)
+
 # A forest is broadcast in chunks of about this many nodes, at 32 bytes each.
 CHUNK_NODES = 1_000_000
 

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import credit
 from riskloom.functions.columns import row_ids
-from riskloom.ml.models import RiskModel, side_by_side
+from riskloom.ml.explanations import reason_codes, shapley_values
+from riskloom.ml.families import GRADIENT_BOOSTING, LOGISTIC_REGRESSION
+from riskloom.ml.models import LinearModel, RiskModel, side_by_side
 from riskloom.ml.store import SERVED_EXPERIMENT, ModelStore, Registry
 from riskloom.operators.aggregates import usual_categories
-from riskloom.operators.cleaning import null_non_finite
+from riskloom.operators.cleaning import drop_incomplete, null_non_finite
 from riskloom.operators.counting import texts_by_feature
 from riskloom.operators.evaluation import all_metrics
 from riskloom.operators.joins import join_lookup
@@ -89,6 +91,23 @@ def backtest(
     return finish("Back-test", tested, **report, **evaluation)
 
 
+def explain_scores(records: DataFrame, model: RiskModel, output: str) -> JobResult:
+    """Write `<output>/explanations` of the complete records' scores.
+
+    A logistic model gives `reason_codes` and boosted trees give `shapley_values`. Any other model
+    raises `ValueError`.
+    """
+    complete, ids = drop_incomplete(records, model.features), row_ids(records)
+    if model.run.model_type == LOGISTIC_REGRESSION.name:
+        explained = reason_codes(complete, LinearModel(model.run), ids)
+    elif model.run.model_type == GRADIENT_BOOSTING.name:
+        explained = shapley_values(complete, model.forest, ids)
+    else:
+        raise ValueError(f"The scores of a {model.run.model_type} cannot be explained")
+    rows = write_parquet(explained, f"{output}/explanations")
+    return finish("Explanation", explained, rows=rows, model=model.describe())
+
+
 def measure_segments(
     labelled: DataFrame,
     history: DataFrame,

@@ -6,8 +6,11 @@ import pytest
 
 from riskloom.ml import trees
 from riskloom.ml.explanations import shapley_values
+from riskloom.ml.store import ModelStore
 from riskloom.ml.trees import Forest
-from riskloom.queries import scoring
+from riskloom.plans.reviews import explain_scores
+from riskloom.plans.training import TrainingSettings, train_and_compare
+from riskloom.queries import inputs, scoring
 from riskloom.sources.tables import local_table
 from tests.builders import log_runs
 from tests.support import keyed
@@ -74,6 +77,26 @@ def test_the_explanations_add_up_to_the_boosted_scores(spark, tiny_data):
     assert log_odds.empty
 
 
+@pytest.mark.parametrize(
+    "grids",
+    [
+        {"gradient_boosting": {"trees": [4], "learning_rate": [0.3], "max_depth": [3]}},
+        {"logistic_regression": {"c": [1], "max_iter": [20]}},
+    ],
+)
+def test_models_trained_here_are_explained_too(spark, tiny_data, tmp_path, grids):
+    records = inputs.usable_records(spark, tiny_data)
+    train_and_compare(records, str(tmp_path), TrainingSettings(grids, ["recency", "amount"]))
+    model = ModelStore(spark, str(tmp_path)).load_best()
+    explained = explain_scores(records, model, str(tmp_path)).table.toPandas()
+    risks = model.with_risk(records).toPandas().set_index("record_id").risk[explained.record_id]
+    assert len(explained) and set(explained.feature) <= {"recency", "amount"}
+    if "gradient_boosting" in grids:
+        assert np.allclose(1 / (1 + np.exp(-explained.log_odds)), risks)
+    else:
+        assert list(explained.credit_score) == list(np.floor(850 - 550 * risks))
+
+
 def test_without_boosted_trees_nothing_is_explained(spark, tiny_data, tmp_path):
     log_runs(spark, tmp_path, {"run_id": 1})
     (tmp_path / "scoring_records.parquet").symlink_to(f"{tiny_data}/scoring_records.parquet")
