@@ -28,27 +28,21 @@ def thread_messages(messages: DataFrame) -> DataFrame:
 
     Rows equal in these four columns count once, and other columns are ignored. Null ids form one
     conversation, null turns come last, and a hash of role and text orders equal turns. A null text
-    becomes empty. No step gathers a conversation, so one may hold any share of the messages.
+    becomes empty. No step gathers a long conversation, so one may hold any share of the messages.
     """
     keyed = messages.select(_message_key().alias("message"), "role", "text")
     parsed = keyed.select("message", passages(F.col("text")).alias("passages"))
     numbered, _ = with_position(parsed.dropDuplicates(["message"]), ["message"], "node")
-    replies = materialise(_replies(numbered))
-    turns = replies.selectExpr("node AS parent", "message.turn AS reply_to")
-    places = attach(replies.join(depth_first_order(replies), "node"), turns, "parent")
-    return (
-        keyed.dropDuplicates(["message"])
-        .join(places, "message")
-        .select(
-            "message.conv_id",
-            "position",
-            "depth",
-            "message.turn",
-            "reply_to",
-            "quote_level",
-            "role",
-            without_quotes(F.col("text")).alias("text"),
-        )
+    own_words = keyed.withColumn("text", without_quotes(F.col("text"))).dropDuplicates(["message"])
+    return own_words.join(_places(numbered), "message").select(
+        "message.conv_id",
+        "position",
+        "depth",
+        "message.turn",
+        "reply_to",
+        "quote_level",
+        "role",
+        "text",
     )
 
 
@@ -103,17 +97,23 @@ def _quoted_originals(numbered: DataFrame) -> DataFrame:
     )
 
 
-def _replies(numbered: DataFrame) -> DataFrame:
-    """(`node`, `message`, `parent`, `quote_level`). Only opening messages have no parent."""
-    openings = numbered.groupBy("message.conv_id").agg(F.min("node").alias("node"))
-    return (
-        numbered.select("node", "message")
-        .join(_quoted_originals(numbered), "node", "left")
-        .join(openings.selectExpr("node", "true AS opens"), "node", "left")
-        .selectExpr(
-            "node",
-            "message",
-            "if(opens, NULL, ifnull(original, node - 1)) AS parent",
-            "quote_level",
-        )
+def _places(numbered: DataFrame) -> DataFrame:
+    """Each `message`'s place in reply order. Only conversations that branch need to be walked."""
+    linked = numbered.select("node", "message").join(_quoted_originals(numbered), "node", "left")
+    linked = materialise(linked.withColumn("conv_id", F.col("message.conv_id")))
+    conversations = linked.groupBy("conv_id").agg(
+        F.min("node").alias("root"),
+        F.count("*").alias("tree_size"),
+        F.expr("bool_or(original < node - 1) AS branches"),
+    )
+    parent = F.expr("if(node = root, NULL, ifnull(original, node - 1))")
+    replies = materialise(attach(linked, conversations, "conv_id").withColumn("parent", parent))
+    walked = replies.join(depth_first_order(replies.where("branches")), "node", "left")
+    turns = replies.selectExpr("node AS parent", "message.turn AS reply_to")
+    return attach(walked, turns, "parent").selectExpr(
+        "message",
+        "ifnull(position, node - root) AS position",
+        "ifnull(depth, node - root) AS depth",
+        "reply_to",
+        "quote_level",
     )

@@ -1,9 +1,4 @@
-"""Depth-first order of a forest of any shape, with built-in functions only.
-
-A walk around a tree enters and leaves every node once, and each step's predecessor follows from the
-node's parent, previous sibling and last child. Pointer doubling then counts the steps before each
-step in logarithmically many rounds. Every step precedes only one other, so no key is ever hot.
-"""
+"""Depth-first order of a forest of any shape and size, with built-in functions only."""
 
 from functools import reduce
 
@@ -13,18 +8,45 @@ from pyspark.sql import functions as F
 from riskloom.operators.ranking import with_position
 from riskloom.sources.scratch import materialise
 
+# The paths of a tree of this many nodes take at most a megabyte.
+ROW_NODES = 512
+
+
+def depth_first_order(nodes: DataFrame, row_nodes: int = ROW_NODES) -> DataFrame:
+    """(`node`, `position`, `depth`), both from 0 within each tree. Siblings ascend.
+
+    `nodes` has (`node`, `parent`, `root`, `tree_size`) and is read more than once. A tree's nodes
+    are consecutive numbers from its root, which is at least 0 and has no parent, and a parent is
+    smaller than its children. Trees of up to `row_nodes` nodes are ordered inside one row each, and
+    larger ones across tasks, with the same result.
+    """
+    fits_a_row = F.col("tree_size") <= row_nodes
+    small, large = _by_sorted_paths(nodes.where(fits_a_row)), nodes.where(~fits_a_row)
+    return small if large.isEmpty() else small.unionByName(_by_pointer_doubling(large))
+
+
+def _by_sorted_paths(nodes: DataFrame) -> DataFrame:
+    paths = """aggregate(members, CAST(array() AS array<array<bigint>>), (paths, member) ->
+        paths || array(ifnull(paths[int(member.parent - root)], array()) || array(member.node)))"""
+    ends = f"transform(sort_array({paths}), path -> (array_max(path) AS node, size(path) AS n))"
+    return (
+        nodes.groupBy("root")
+        .agg(F.sort_array(F.collect_list(F.struct("node", "parent"))).alias("members"))
+        .selectExpr(f"posexplode({ends}) AS (position, visit)")
+        .selectExpr("visit.node", "bigint(position)", "visit.n - 1L AS depth")
+    )
+
 
-def depth_first_order(nodes: DataFrame) -> DataFrame:
-    """(`node`, `position`, `depth`), both from 0 within each tree, for rows of (`node`, `parent`).
+def _by_pointer_doubling(nodes: DataFrame) -> DataFrame:
+    """Rank the steps of a walk around each tree, in logarithmically many rounds.
 
-    Nodes are distinct numbers from 0, and a parent is smaller than its children or null at a root.
-    Siblings are visited in ascending order. `nodes` is read more than once.
+    The walk enters and leaves every node once. A step precedes only one other, so no key is hot.
     """
     counted, steps = [], materialise(_walk(nodes))
     while True:
         counted.append(steps.where("previous IS NULL"))
         pending = steps.where("previous IS NOT NULL")
-        if pending.count() == 0:
+        if pending.isEmpty():
             break
         known = reduce(DataFrame.union, counted, pending).alias("earlier")
         doubled = pending.alias("own").join(known, F.expr("own.previous = earlier.step"))

@@ -41,6 +41,14 @@ def test_replies_follow_what_they_quote(spark):
     assert not runs_python(transcripts)
 
 
+def test_a_conversation_too_long_for_one_row_is_ordered_alike(spark):
+    two_strands = spark.range(600).selectExpr(
+        "1L AS conv_id", "id AS turn", "'a' AS role", "printf('> m%d\nm%d', id - 2, id) AS text"
+    )
+    threaded = thread_messages(two_strands).orderBy("position")
+    assert values(threaded, "turn") == [0, *range(1, 600, 2), *range(2, 600, 2)]
+
+
 def test_only_quotes_are_removed(spark):
     cases = {
         None: "",

@@ -64,11 +64,15 @@ def test_components_equal_a_flood_fill(spark, shape):
     assert sorted(found.collect()) == sorted(pair for pair in root.items() if pair[0] != pair[1])
 
 
-def test_depth_first_order_equals_a_recursive_walk(spark):
-    rng = random.Random(2)
-    parents = {0: None, 1: None, 2: None}
-    for node in range(3, 90):
-        parents[node] = rng.choice([0, node - 1, node - 1, rng.randrange(node)])
+@pytest.mark.parametrize("row_nodes", [0, 30, 100])
+def test_depth_first_order_equals_a_recursive_walk(spark, row_nodes):
+    rng, sizes, rows = random.Random(2), {0: 1, 1: 20, 21: 70}, []
+    for root, size in sizes.items():
+        rows.append((root, None, root, size))
+        for node in range(root + 1, root + size):
+            parent = rng.choice([root, node - 1, node - 1, rng.randrange(root, node)])
+            rows.append((node, parent, root, size))
+    parents = {node: parent for node, parent, *_ in rows}
     expected = {}
 
     def visit(node, depth, order):
@@ -77,7 +81,8 @@ def test_depth_first_order_equals_a_recursive_walk(spark):
         for child in (child for child, parent in parents.items() if parent == node):
             visit(child, depth + 1, order)
 
-    for root in range(3):
+    for root in sizes:
         visit(root, 0, [])
-    found = depth_first_order(local_table(spark, parents.items(), "node bigint, parent bigint"))
+    nodes = local_table(spark, rows, "node bigint, parent bigint, root bigint, tree_size bigint")
+    found = depth_first_order(nodes, row_nodes)
     assert {node: (position, depth) for node, position, depth in found.collect()} == expected
