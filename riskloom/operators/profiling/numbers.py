@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Callable, Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from riskloom.functions.numeric import finite, percent, round_half_even
 from riskloom.operators.profiling.value_counts import ValueCounts
 from riskloom.operators.quantiles import QUARTILES, group_quantiles, numbers_by_column
 from riskloom.operators.ranking import ranked_report
+from riskloom.session import computed_once
 from riskloom.sources.tables import local_table
 
 # Beyond this many bandwidths a Gaussian kernel is smaller than the smallest double.
@@ -66,10 +66,13 @@ class NumericProfile:
         self._finite = table.select(
             *(finite(column(name).cast("double")).alias(slot) for name, slot in self._slots.items())
         )
-        if counts is None:
-            self._numbers = numbers_by_column(table, self.columns).withColumn("row_count", F.lit(1))
-        else:
-            self._numbers = counts.of(self.columns, "double").drop("column_name")
+        self._counts = counts
+
+    @property
+    def _numbers(self) -> DataFrame:
+        if self._counts is None:
+            return numbers_by_column(self.table, self.columns).withColumn("row_count", F.lit(1))
+        return self._counts.of(self.columns, "double").drop("column_name")
 
     def _per_column(self, statistics: Callable[[str], Sequence[str]]) -> DataFrame:
         """Aggregate, in one scan, the SQL that `statistics` gives for each column's `{x}`."""
@@ -86,21 +89,16 @@ class NumericProfile:
         """Every finite number as `value`, next to what is known about its column."""
         return self._numbers.join(F.broadcast(one_row_per_column), "column_no")
 
-    @cached_property
+    @computed_once
     def _moments(self) -> DataFrame:
         return self._per_column(lambda name: _EXTENT + _MOMENTS)
 
-    @cached_property
+    @computed_once
     def _quartiles(self) -> dict[str, list[float]]:
         found = group_quantiles(self._numbers, ["column_no"], QUARTILES, self.rank_error)
         return {self.columns[no]: quartiles for (no,), quartiles in found.items()}
 
-    @property
-    def table_rows(self) -> int:
-        """The number of the table's rows, with or without numbers."""
-        return self._moments.first().table_rows
-
-    @cached_property
+    @computed_once
     def fences(self) -> dict[str, tuple[float, float]]:
         """The lower and upper outlier fence of every column that has a number."""
         reach = self.fence_multiplier
@@ -116,7 +114,7 @@ class NumericProfile:
         added = (StructField(name, DoubleType()) for name in names)
         return local_table(self._spark, rows, StructType([*known.schema, *added]))
 
-    @cached_property
+    @computed_once
     def _boxes(self) -> DataFrame:
         def statistics(name: str) -> Sequence[str]:
             lower, upper = (f"double('{fence}')" for fence in self.fences.get(name, _NO_FENCES))

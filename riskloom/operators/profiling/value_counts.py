@@ -7,32 +7,48 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.cleaning import null_non_finite
 from riskloom.operators.counting import typed_value_counts
-from riskloom.sources.scratch import materialise
+from riskloom.session import computed_once
+from riskloom.sources.scratch import staged
 from riskloom.sources.tables import local_table
 
 
 class ValueCounts:
-    """How often each column holds each non-null, finite value, counted when this object is made."""
+    """How often each column holds each non-null, finite value, counted on first use.
+
+    The counts are stored by column, so a report on a few columns does not read those of the ids.
+    """
 
     def __init__(self, table: DataFrame):
+        self._table = table
         self._schema = table.schema
-        self._counts = materialise(typed_value_counts(null_non_finite(table), table.columns))
+
+    @computed_once
+    def _counts(self) -> DataFrame:
+        counts = typed_value_counts(null_non_finite(self._table), self._schema.names)
+        return staged(counts, "column_no")
 
     def of(self, columns: Sequence[str], data_type: str) -> DataFrame:
         """(`column_no`, `column_name`, `value`, `row_count`), numbered as `columns` are listed."""
         slots = {slot.dataType: slot.name for slot in self._counts.schema["value"].dataType}
         used = dict.fromkeys(slots[self._schema[name].dataType] for name in columns)
-        wanted = F.lit([self._schema.names.index(name) for name in columns])
-        place = F.array_position(wanted, F.col("column_no")).cast("int") - 1
-        return self._counts.where(place >= 0).select(
+        wanted = [self._schema.names.index(name) for name in columns]
+        place = F.array_position(F.lit(wanted), F.col("column_no")).cast("int") - 1
+        return self._counts.where(F.col("column_no").isin(wanted)).select(
             place.alias("column_no"),
             F.get(F.lit(list(columns)), place).alias("column_name"),
             F.coalesce(*(F.col("value")[slot].try_cast(data_type) for slot in used)).alias("value"),
             "row_count",
         )
 
-    def statistics(self, table_rows: int) -> DataFrame:
+    @computed_once
+    def table_rows(self) -> int:
+        """The number of rows, which Parquet knows without a scan."""
+        return self._table.count()
+
+    @computed_once
+    def statistics(self) -> DataFrame:
         """Per column: rows, gaps, distinct values and the count of the commonest one."""
+        table_rows = self.table_rows
         columns = self._counts.groupBy("column_no").agg(
             table_rows - F.sum("row_count"), F.count("*"), F.max("row_count")
         )

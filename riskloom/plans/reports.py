@@ -49,9 +49,9 @@ def _publish(spark: SparkSession, output: str, *sections: Section) -> dict[str,
     return dict(pair for written in map_concurrently(spark, run, sections) for pair in written)
 
 
-def _top_values(values: ValueCounts, columns: Sequence[str], rows: int, top: int) -> DataFrame:
+def _top_values(values: ValueCounts, columns: Sequence[str], top: int) -> DataFrame:
     counts = values.of(columns, "string").withColumnRenamed("value", "value_text")
-    return categories.rank_values(counts, F.lit(rows), top)
+    return categories.rank_values(counts, F.lit(values.table_rows), top)
 
 
 def profile_transactions(transactions: DataFrame, output: str) -> JobResult:
@@ -59,30 +59,33 @@ def profile_transactions(transactions: DataFrame, output: str) -> JobResult:
     require_columns(transactions, TRANSACTION_COLUMNS)
     spark, values = transactions.sparkSession, ValueCounts(transactions)
     numbers = NumericProfile(transactions, counts=values)
-    statistics = values.statistics(numbers.table_rows)
 
     def gaps() -> dict[str, DataFrame]:
-        counts = quality.null_counts(transactions, statistics)
+        counts = quality.null_counts(transactions, values.statistics)
         return {
             "null_counts": counts,
             "null_fractions": quality.null_fractions(counts),
             "missing_values": quality.missing_value_report(counts),
         }
 
-    def distributions() -> dict[str, DataFrame]:
+    def quartiles() -> dict[str, DataFrame]:
         return {
             "shape": numbers.shape(),
+            "outliers": numbers.outliers(),
+            "box_plots": numbers.box_plots(),
+        }
+
+    def densities() -> dict[str, DataFrame]:
+        return {
             "skewness": numbers.skewness(),
             "density_histogram": numbers.histogram(50, keep_constant=False),
             "density_curve": numbers.density_curve(),
-            "outliers": numbers.outliers(),
-            "box_plots": numbers.box_plots(),
         }
 
     def cardinalities() -> dict[str, DataFrame]:
-        texts = statistics.where(F.col("column_name").isin(text_columns(transactions)))
+        texts = values.statistics.where(F.col("column_name").isin(text_columns(transactions)))
         return {
-            "distinct_counts": statistics.select("column_name", "distinct_count"),
+            "distinct_counts": values.statistics.select("column_name", "distinct_count"),
             "cardinality": categories.cardinality_report(texts),
             "high_cardinality": categories.high_cardinality_report(texts),
         }
@@ -91,17 +94,22 @@ def profile_transactions(transactions: DataFrame, output: str) -> JobResult:
         measured = Correlations(transactions)
         return {"correlation": measured.matrix(), "correlated_pairs": measured.strong_pairs()}
 
+    def extremes() -> dict[str, DataFrame]:
+        return {
+            "top_values": _top_values(values, KEY_CATEGORIES, 10),
+            "time_span": times.time_span(values.of([TIME], "timestamp_ntz"), "value"),
+        }
+
     def tallies() -> dict[str, DataFrame]:
         return {
             "duplicates": quality.duplicate_counts(transactions),
             "signs": sign_distribution(transactions),
-            "top_values": _top_values(values, KEY_CATEGORIES, numbers.table_rows, 10),
-            "time_span": times.time_span(values.of([TIME], "timestamp_ntz"), "value"),
             "calendar_counts": times.calendar_counts(transactions),
         }
 
-    reports = _publish(spark, output, gaps, distributions, cardinalities, correlations, tallies)
-    overview = quality.column_profile(reports["null_counts"], statistics, numbers)
+    sections = (gaps, quartiles, densities, cardinalities, correlations, extremes, tallies)
+    reports = _publish(spark, output, *sections)
+    overview = quality.column_profile(reports["null_counts"], values.statistics, numbers)
     reports |= _publish(spark, output, lambda: {"column_profile": overview})
     return finish("Profiling", reports["column_profile"], reports=sorted(reports))
 
@@ -112,11 +120,10 @@ def build_figure_tables(transactions: DataFrame, output: str) -> JobResult:
     spark = transactions.sparkSession
     values = ValueCounts(transactions.select(*CATEGORIES, *BOX_PLOT_COLUMNS))
     money = NumericProfile(transactions, MONEY_COLUMNS, counts=values)
-    rows = money.table_rows
 
     def top_values() -> DataFrame:
-        distinct = values.statistics(rows).select("column_name", "distinct_count")
-        return _top_values(values, CATEGORIES, rows, 15).join(distinct, "column_name")
+        distinct = values.statistics.select("column_name", "distinct_count")
+        return _top_values(values, CATEGORIES, 15).join(distinct, "column_name")
 
     def boxes() -> DataFrame:
         names = local_table(spark, [(name,) for name in BOX_PLOT_COLUMNS], "column_name string")

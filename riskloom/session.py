@@ -1,7 +1,9 @@
 """The Spark session that the jobs are tuned for, and running several jobs on it at once."""
 
+import threading
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import wraps
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -58,3 +60,17 @@ def map_concurrently(
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Outcome]) -> list[Outcome]:
     """Run different Spark actions side by side, and return their outcomes in order."""
     return map_concurrently(spark, lambda action: action(), actions)
+
+
+def computed_once(method: Callable[[Item], Outcome]) -> property:
+    """A cached property that concurrent readers wait for, instead of each running its jobs."""
+
+    @wraps(method)
+    def read(owner: Item) -> Outcome:
+        state, name = vars(owner), method.__name__
+        with state.setdefault(f"{name}_lock", threading.Lock()):
+            if name not in state:
+                state[name] = method(owner)
+        return state[name]
+
+    return property(read)

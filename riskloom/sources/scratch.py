@@ -46,6 +46,17 @@ def materialise(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def staged(table: DataFrame, *partition_by: str) -> DataFrame:
+    """Write the table as Parquet into the shared folder, and read it back.
+
+    Unlike a checkpoint, this can be read by column, and drops the optimizer's size estimates and
+    constraints. Those compound with every join, until a long loop no longer gets its plan made.
+    """
+    path = f"{scratch_folder(table.sparkSession)}/table"
+    table.write.partitionBy(*partition_by).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Keep the table on the executors while the block runs. Lost partitions are recomputed."""

@@ -15,7 +15,7 @@ from riskloom.functions.columns import column, is_floating, kind_of, text_column
 from riskloom.operators.checks import require_columns
 from riskloom.schemas import TRANSACTION_SCHEMA
 from riskloom.sources.filesystem import first_data_file, holds_only_table_files
-from riskloom.sources.scratch import scratch_folder
+from riskloom.sources.scratch import staged
 
 log = logging.getLogger(__name__)
 
@@ -134,11 +134,7 @@ def read_input(
         raise ValueError(f"Input is empty: {path}")
     if schema is not None:
         table = conform(table, schema, lenient_times=lenient_times)
-    if not is_csv:
-        return table
-    staged = f"{scratch_folder(spark)}/parsed"
-    table.write.parquet(staged)
-    return spark.read.schema(table.schema).parquet(staged)
+    return staged(table) if is_csv else table
 
 
 def read_transactions(spark: SparkSession, path: str, *, lenient_times: bool = False) -> DataFrame:

@@ -109,7 +109,8 @@ def test_profiling_more_columns_takes_no_more_passes(spark):
 def test_reports_share_their_scans(spark, tiny_data, tmp_path, job):
     history, scans = counting_scans(inputs.history(spark, tiny_data))
     job(history, str(tmp_path))
-    assert scans() <= 7
+    row_counts = 1
+    assert scans() <= 7 + row_counts
 
 
 def test_ingest_scans_its_lines_twice(spark, tiny_data, tmp_path):
