@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.frames import attach
-from riskloom.sources.scratch import materialise
+from riskloom.sources.scratch import materialise, staged
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     while True:
-        edges = materialise(edges.distinct())
+        edges = staged(edges.distinct())
         middles = materialise(_middle_nodes(edges))
         if middles.count() == 0:
             return edges.toDF("node", "root")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.ball_tree import HIGHEST, LOWEST, Search, build_tree
-from riskloom.sources.scratch import materialise
+from riskloom.sources.scratch import materialise, staged
 
 _HITS = "query_row bigint, query_id bigint, vec_id bigint, score bigint"
 _QUERIES_PER_WALK = 4096
@@ -93,7 +93,7 @@ def top_k_inner_product(
             .applyInArrow(search, _HITS)
         )
         merged = hits.unionByName(best.drop("rank")).withColumn("rank", rank)
-        best = materialise(merged.where(F.col("rank") <= k))
+        best = staged(merged.where(F.col("rank") <= k))
     return best.select("query_id", "rank", "vec_id", "score")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.ranking import with_position
-from riskloom.sources.scratch import materialise
+from riskloom.sources.scratch import staged
 
 # The paths of a tree of this many nodes take at most a megabyte.
 ROW_NODES = 512
@@ -42,7 +42,7 @@ def _by_pointer_doubling(nodes: DataFrame) -> DataFrame:
 
     The walk enters and leaves every node once. A step precedes only one other, so no key is hot.
     """
-    counted, steps = [], materialise(_walk(nodes))
+    counted, steps = [], staged(_walk(nodes))
     while True:
         counted.append(steps.where("previous IS NULL"))
         pending = steps.where("previous IS NOT NULL")
@@ -50,7 +50,7 @@ def _by_pointer_doubling(nodes: DataFrame) -> DataFrame:
             break
         known = reduce(DataFrame.union, counted, pending).alias("earlier")
         doubled = pending.alias("own").join(known, F.expr("own.previous = earlier.step"))
-        steps = materialise(
+        steps = staged(
             doubled.selectExpr(
                 "own.step",
                 "earlier.previous",

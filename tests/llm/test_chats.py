@@ -42,11 +42,11 @@ def test_replies_follow_what_they_quote(spark):
 
 
 def test_a_conversation_too_long_for_one_row_is_ordered_alike(spark):
-    two_strands = spark.range(600).selectExpr(
+    two_strands = spark.range(20_000).selectExpr(
         "1L AS conv_id", "id AS turn", "'a' AS role", "printf('> m%d\nm%d', id - 2, id) AS text"
     )
     threaded = thread_messages(two_strands).orderBy("position")
-    assert values(threaded, "turn") == [0, *range(1, 600, 2), *range(2, 600, 2)]
+    assert values(threaded, "turn") == [0, *range(1, 20_000, 2), *range(2, 20_000, 2)]
 
 
 def test_only_quotes_are_removed(spark):

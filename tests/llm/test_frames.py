@@ -64,6 +64,11 @@ def test_components_equal_a_flood_fill(spark, shape):
     assert sorted(found.collect()) == sorted(pair for pair in root.items() if pair[0] != pair[1])
 
 
+def test_a_chain_that_takes_many_rounds_is_one_component(spark):
+    found = connected_components(spark.range(20_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert found.groupBy("root").count().collect() == [(0, 20_000)]
+
+
 @pytest.mark.parametrize("row_nodes", [0, 30, 100])
 def test_depth_first_order_equals_a_recursive_walk(spark, row_nodes):
     rng, sizes, rows = random.Random(2), {0: 1, 1: 20, 21: 70}, []
