@@ -1,4 +1,7 @@
-"""Statistics that tell prose from junk in any language that puts spaces between words."""
+"""Statistics that tell prose from junk in any language that puts spaces between words.
+
+None looks at where lines end, or a model would learn to reject good prose that is hard-wrapped.
+"""
 
 import unicodedata
 from collections import Counter
@@ -10,7 +13,6 @@ from pyspark.sql import Column
 from riskloom.llm.texts import map_text
 
 _SENTENCE_ENDS = ".!?。！？"
-_CLOSING_MARKS = "\"')»”’"
 _LETTER, _CAPITAL, _DIGIT, _SPACE, _SENTENCE_END, _PUNCTUATION, _SYMBOL = range(7)
 # Any long text runs out of new words, so their variety is measured in stretches of this many.
 _STRETCH_WORDS = 500
@@ -35,8 +37,6 @@ class TextStatistics(NamedTuple):
     distinct_word_share: float
     top_word_share: float
     repeated_triple_share: float
-    words_per_line: float
-    finished_line_share: float
     repeated_line_share: float
     repeated_line_char_share: float
 
@@ -84,7 +84,6 @@ def _measure(text: str) -> TextStatistics:
     lines = [line for line in map(str.strip, text.split("\n")) if line]
     distinct_lines = set(lines)
     line_chars = sum(map(len, lines))
-    finished_lines = sum(line[-1] in _SENTENCE_ENDS + _CLOSING_MARKS for line in lines)
     return TextStatistics(
         chars=float(len(text)),
         words=float(len(words)),
@@ -102,8 +101,6 @@ def _measure(text: str) -> TextStatistics:
         distinct_word_share=_share(sum(map(len, map(set, stretches))), len(words)),
         top_word_share=_share(max(Counter(words).values(), default=0), len(words)),
         repeated_triple_share=_share(triples - len(set(zip(words, words[1:], words[2:]))), triples),
-        words_per_line=_share(len(words), len(lines)),
-        finished_line_share=_share(finished_lines, len(lines)),
         repeated_line_share=_share(len(lines) - len(distinct_lines), len(lines)),
         repeated_line_char_share=_share(line_chars - sum(map(len, distinct_lines)), line_chars),
     )

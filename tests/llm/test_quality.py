@@ -1,5 +1,6 @@
 import math
 import random
+import textwrap
 import zlib
 
 import numpy as np
@@ -50,7 +51,7 @@ def test_statistics_of_a_small_text(spark):
         "capital_share": 0.1,
         "symbol_share": 0.1,
         "distinct_word_share": 0.5,
-        "finished_line_share": 1 / 3,
+        "sentence_end_share": 0.1,
         "repeated_line_share": 1 / 3,
     }
     assert {name: found[1][name] for name in expected} == pytest.approx(expected)
@@ -78,6 +79,13 @@ def test_a_few_rules_classify_unseen_texts(spark, model):
     assert set(values(kept, "score")) == {"theirs"}
 
 
+def test_wrapping_a_text_does_not_change_its_verdict(spark, model):
+    texts = [text for _, text, label in labelled_texts(21, 40) if label]
+    wrapped = [textwrap.fill(text, 60) for text in texts]
+    scores = [model.score(documents(spark, enumerate(side))) for side in (texts, wrapped)]
+    assert values(scores[0], "predicted") == values(scores[1], "predicted")
+
+
 def test_the_compiled_expression_is_the_sum_of_the_rules(spark, model):
     texts = [None, "", "word " * 300_000, *(text for _, text, _ in labelled_texts(17, 20))]
     docs = documents(spark, enumerate(texts)).withColumn("measured", text_statistics("text"))
