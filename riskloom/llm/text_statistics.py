@@ -80,7 +80,7 @@ def _measure(text: str) -> TextStatistics:
     words = text.split()
     stretches = (words[at : at + _STRETCH_WORDS] for at in range(0, len(words), _STRETCH_WORDS))
     lengths = np.fromiter(map(len, words), np.float64, len(words))
-    triples = len(words) - 2
+    triples = np.sort(np.fromiter(map(hash, zip(words, words[1:], words[2:])), np.int64))
     lines = [line for line in map(str.strip, text.split("\n")) if line]
     distinct_lines = set(lines)
     line_chars = sum(map(len, lines))
@@ -100,7 +100,7 @@ def _measure(text: str) -> TextStatistics:
         short_word_share=_share(np.count_nonzero(lengths <= 3), len(words)),
         distinct_word_share=_share(sum(map(len, map(set, stretches))), len(words)),
         top_word_share=_share(max(Counter(words).values(), default=0), len(words)),
-        repeated_triple_share=_share(triples - len(set(zip(words, words[1:], words[2:]))), triples),
+        repeated_triple_share=_share(np.count_nonzero(triples[1:] == triples[:-1]), len(triples)),
         repeated_line_share=_share(len(lines) - len(distinct_lines), len(lines)),
         repeated_line_char_share=_share(line_chars - sum(map(len, distinct_lines)), line_chars),
     )

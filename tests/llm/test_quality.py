@@ -41,9 +41,9 @@ def model(examples):
 
 
 def test_statistics_of_a_small_text(spark):
-    table = documents(spark, [(1, "Go on. Go on.\n\n#1\n#1"), (2, None)])
+    table = documents(spark, [(1, "Go on. Go on.\n\n#1\n#1"), (2, None), (3, "a b a b a b")])
     found = dict(table.select("doc_id", text_statistics("text")).collect())
-    assert set(found[2]) == {0}
+    assert set(found[2]) == {0} and found[3].repeated_triple_share == 0.5
     expected = {
         "chars": 20,
         "words": 6,
