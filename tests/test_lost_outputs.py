@@ -26,7 +26,8 @@ def losing_outputs(spark: SparkSession) -> Iterator[set[int]]:
             known = tracker.shuffleStatuses().keys().mkString(" ").split()
             for shuffle in {no for no in map(int, known) if no > first_shuffle} - lost:
                 missing = tracker.findMissingPartitions(shuffle)
-                if missing.isDefined() and missing.get().isEmpty():
+                written = missing.isDefined() and missing.get().isEmpty()
+                if written and tracker.getNumAvailableOutputs(shuffle):
                     tracker.unregisterMapOutput(shuffle, 0, blocks.shuffleServerId())
                     lost.add(shuffle)
                     for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
