@@ -28,6 +28,10 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every Column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs repeat their plans, and would push their own generated code out of the cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds artifacts of its own, so none needs the slower class loader that isolates them.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
