@@ -132,20 +132,25 @@ def estimate_cardinality(table: DataFrame, columns: Sequence[str] | None = None)
 def frequent_values(table: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
     """The values held by at least `share` of the rows, without counting all the others.
 
-    A first pass counts rows per hash bucket. A frequent value must lie in a frequent bucket, of
-    which a column has at most 1 / `share`, and a second pass counts only the values in those.
+    A first pass counts rows per hash bucket, which also gives their total. A frequent value must
+    lie in a frequent bucket, of which a column has at most 1 / `share`, and a second pass counts
+    only the values in those. Nulls have a null bucket, which the second pass never matches.
     """
-    cells = (
-        texts_by_feature(table, columns)
-        .toDF("column_name", "value_text")
-        .dropna()
-        .withColumn("bucket", F.pmod(F.hash("value_text"), F.lit(_VALUE_BUCKETS)))
+    bucket = F.when(F.isnotnull("value_text"), F.pmod(F.hash("value_text"), F.lit(_VALUE_BUCKETS)))
+    cells = texts_by_feature(table, columns).toDF("column_name", "value_text")
+    cells = cells.withColumn("bucket", bucket)
+    rows, is_frequent = F.count("*").alias("row_count"), F.expr("row_count / table_rows") >= share
+    buckets = (
+        cells.groupBy("column_name", "bucket")
+        .agg(rows)
+        .withColumn("table_rows", F.sum("row_count").over(Window.partitionBy("column_name")))
+        .where(is_frequent)
+        .drop("row_count")
+    )
+    return (
+        cells.join(F.broadcast(buckets), ["column_name", "bucket"])
+        .groupBy("column_name", "value_text", "table_rows")
+        .agg(rows)
+        .where(is_frequent)
+        .drop("table_rows")
     )
-    is_frequent = F.try_divide("row_count", F.lit(table.count())) >= share
-
-    def frequent(rows: DataFrame, unit: str) -> DataFrame:
-        counts = rows.groupBy("column_name", unit).agg(F.count("*").alias("row_count"))
-        return counts.where(is_frequent)
-
-    buckets = F.broadcast(frequent(cells, "bucket"))
-    return frequent(cells.join(buckets, ["column_name", "bucket"], "left_semi"), "value_text")

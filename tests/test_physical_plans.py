@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.ml.store import ModelStore
 from riskloom.operators import deliveries
+from riskloom.operators.profiling.categories import frequent_values
 from riskloom.operators.profiling.numbers import NumericProfile
 from riskloom.operators.ranking import with_running_total
 from riskloom.operators.validation import check_records
@@ -113,6 +114,13 @@ def test_reports_share_their_scans(spark, tiny_data, tmp_path, job):
     assert scans() <= 7 + row_counts
 
 
+def test_frequent_values_take_two_scans_and_count_nulls_among_the_rows(spark):
+    mostly_null = "CASE WHEN id < 10 THEN 'often' WHEN id < 19 THEN 'rare' END AS a"
+    table, scans = counting_scans(spark.range(1000).selectExpr(mostly_null))
+    assert frequent_values(table, ["a"]).collect() == [("a", "often", 10)]
+    assert scans() == 2
+
+
 def test_ingest_scans_its_lines_twice(spark, tiny_data, tmp_path):
     lines, scans = counting_scans(inputs.export_lines(spark, tiny_data))
     ingest_exports(lines, str(tmp_path))
