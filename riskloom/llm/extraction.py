@@ -23,9 +23,9 @@ Feature = tuple[str, str]
 ZONES = ("article", "beside article", "core", "beside core")
 # The chance of being main text in each of the zones, as believed before any labelled page is seen.
 PRIOR_CHANCES = {
-    "word": (0.99, 0.02, 0.98, 0.30),
+    "word": (0.99, 0.001, 0.98, 0.30),
     "headline word": (0.99, 0.90, 0.99, 0.90),
-    "link word": (0.50, 0.01, 0.20, 0.02),
+    "link word": (0.50, 0.001, 0.20, 0.02),
     "inline tag": (0.95, 0.10, 0.80, 0.30),
     "paragraph tag": (0.98, 0.20, 0.95, 0.30),
     "box tag": (0.90, 0.05, 0.90, 0.05),
@@ -33,7 +33,7 @@ PRIOR_CHANCES = {
     "furniture tag": (0.90, 0.05, 0.80, 0.05),
 }
 _PRIOR_TOKENS = 50
-_LEAST_CHANCE = 0.02
+_LEAST_TAG_CHANCE = 0.02
 
 
 def fit_weights(labelled: DataFrame | None = None) -> dict[Feature, float]:
@@ -56,26 +56,28 @@ def fit_weights(labelled: DataFrame | None = None) -> dict[Feature, float]:
     for kind, priors in PRIOR_CHANCES.items():
         for zone, prior in zip(ZONES, priors, strict=True):
             inside, seen = counts.get((zone, kind), (0, 0))
-            chance = max((inside + prior * _PRIOR_TOKENS) / (seen + _PRIOR_TOKENS), _LEAST_CHANCE)
-            weights[zone, kind] = chance if kind.endswith("word") else 2 * math.log(chance)
+            chance = (inside + prior * _PRIOR_TOKENS) / (seen + _PRIOR_TOKENS)
+            as_tag = 2 * math.log(max(chance, _LEAST_TAG_CHANCE))
+            weights[zone, kind] = chance if kind.endswith("word") else as_tag
     return weights
 
 
-def labelled_by_markup(pages: DataFrame, max_pages: int = 20_000) -> DataFrame:
+def labelled_by_markup(
+    pages: DataFrame, max_pages: int = 20_000, id_cols: Sequence[str] = ()
+) -> DataFrame:
     """Labelled pages for free: those whose authors marked their text with one article element.
 
-    They are drawn from about `max_pages` of the pages at most, by a hash of their `html`.
+    They are drawn from about `max_pages` of the pages at most, by a hash of their `id_cols` and
+    `html`. Without ids, all copies of a page share one draw, and many copies can exceed the bound.
     """
     opening, closing = F.lit(r"(?i)<article[\s>]"), F.lit(r"(?i)</article\s*>")
-    drawn = pages.where(uniform_hash("html") * pages.count() < max_pages)
+    drawn = pages.where(uniform_hash(*id_cols, "html") * pages.count() < max_pages)
     spans = drawn.where(F.regexp_count("html", opening) == 1).select(
         "html",
-        *(
-            (F.length(F.split("html", tag, 2)[0]) + 1).alias(name)
-            for name, tag in (("content_start", opening), ("content_stop", closing))
-        ),
+        (F.length(F.split("html", opening, 2)[0]) + 1).alias("content_start"),
+        F.length(F.split("html", closing, 2)[0]).alias("content_stop"),
     )
-    return spans.where("content_start < content_stop AND content_stop <= length(html)")
+    return spans.where("content_start < content_stop AND content_stop < length(html)")
 
 
 def main_text(source: Column | str, weights: Mapping[Feature, float]) -> Column:

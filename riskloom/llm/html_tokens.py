@@ -34,6 +34,10 @@ _FURNITURE_WORDS = frozenset(
 )
 # Words of class names and ids that stand in for the article element.
 _ARTICLE_WORDS = frozenset("article entry post story".split())
+# Elements and words that point to the main text, and furniture words that also name page layouts.
+_LANDMARK_ELEMENTS = frozenset("article h1 main".split())
+_LANDMARK_WORDS = _ARTICLE_WORDS | {"content", "main"}
+_LAYOUT_WORDS = frozenset("side sidebar".split())
 
 _TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -49,7 +53,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names such as 'has-sidebar' describe an element's neighbours or subject, not the element.
-_ABOUT_SOMETHING_ELSE = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
+_ABOUT_SOMETHING_ELSE = re.compile(
+    r"(?<![a-z])(?:(?:category|has|no|tag|with|without)[-_]\S*|comments[-_](?:open|closed))"
+)
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -79,7 +85,10 @@ class Page:
 
 @dataclass(slots=True)
 class _Element:
-    """`words` are all those inside that are not links, and `prose` those of its own paragraphs."""
+    """`words` are all those inside that are not links, and `prose` those of its own paragraphs.
+
+    `landmarks` counts the innermost ones inside, except in furniture that cannot wrap the page.
+    """
 
     name: str
     start: int
@@ -88,25 +97,33 @@ class _Element:
     words: int = 0
     prose: float = 0
     blocks: int = 0
+    landmarks: int = 0
     has_loose_text: bool = False
     has_headline: bool = False
     in_article: bool = False
+    is_landmark: bool = False
     looks_like_furniture: bool = False
+    may_wrap_page: bool = False
     named_like_article: bool = False
 
     @property
     def inside(self) -> range:
-        return range(self.start + 1, self.stop)
+        """The offsets between its own tags."""
+        return range(self.start + 1, self.tags[1].offset if self.has_end_tag else self.stop)
+
+    @property
+    def has_end_tag(self) -> bool:
+        return len(self.tags) == 2
 
 
 def read_page(source: str) -> Page:
     """Tokenise a page in linear time. Comments, scripts, styles and the title yield nothing."""
     reader = _Reader(source)
-    page_words = reader.elements[0].words
+    whole = reader.elements[0]
     furniture, content = [], []
     for element in reader.elements:
         if not furniture or element.start >= furniture[-1].stop:
-            (furniture if _is_furniture(element, page_words) else content).append(element)
+            (furniture if _is_furniture(element, whole) else content).append(element)
     tokens = _collapse(reader.tokens, furniture)
 
     def weight(words: float, element: _Element) -> float:
@@ -122,10 +139,12 @@ def read_page(source: str) -> Page:
     return Page(tokens, article and article.inside, core.inside)
 
 
-def _is_furniture(element: _Element, page_words: int) -> bool:
+def _is_furniture(element: _Element, whole: _Element) -> bool:
     """An article's own heading, and a form or layout box around the whole page, are not."""
-    holds_content = element.has_headline and (element.in_article or 2 * element.words > page_words)
-    return element.looks_like_furniture and not holds_content
+    if not element.looks_like_furniture or (element.has_headline and element.in_article):
+        return False
+    has_all_landmarks = element.may_wrap_page and element.landmarks == whole.landmarks > 0
+    return 2 * element.words <= whole.words or not (element.has_headline or has_all_landmarks)
 
 
 def _collapse(tokens: list[Token], furniture: list[_Element]) -> list[Token]:
@@ -207,12 +226,16 @@ class _Reader:
         element = _Element(name, offset, self.tokens[-1:], has_headline=name in ("h1", "main"))
         element.in_article = self._open["article"] > 0
         nested_article = name == "article" and element.in_article
-        element.looks_like_furniture = name in _FURNITURE_ELEMENTS or nested_article
+        signs = {name} if name in _FURNITURE_ELEMENTS or nested_article else set()
+        element.is_landmark = name in _LANDMARK_ELEMENTS
         # Classes inside code only colour it.
         if attributes and name not in _WHOLE_PAGE and not self._open["pre"]:
             words = _describing_words(name, attributes)
-            element.looks_like_furniture |= "<hidden>" in words or bool(words & _FURNITURE_WORDS)
+            signs.update(words & _FURNITURE_WORDS, words & {"<hidden>"})
             element.named_like_article = bool(words & _ARTICLE_WORDS)
+            element.is_landmark |= bool(words & _LANDMARK_WORDS)
+        element.looks_like_furniture = bool(signs)
+        element.may_wrap_page = signs == {"form"} or signs <= _LAYOUT_WORDS
         self.elements.append(element)
         self._stack.append(element)
         self._open[name] += 1
@@ -233,8 +256,13 @@ class _Reader:
         parent = self._stack[-1]
         parent.words += element.words
         parent.has_headline |= element.has_headline
+        # A header or menu whose end tag is missing swallows all that follows it.
+        element.may_wrap_page |= element.name in ("header", "nav") and not element.has_end_tag
+        if element.may_wrap_page:
+            parent.landmarks += element.landmarks
         if element.looks_like_furniture:
             return
+        parent.landmarks += element.is_landmark and not element.landmarks
         parent.has_loose_text |= element.has_loose_text and element.name in _INLINE
         if element.name in _INLINE or element.name in _PARAGRAPHS:
             parent.prose += element.prose

@@ -44,7 +44,7 @@ QUALIFY rank <= 5
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page, with weights from the pages that mark their article."""
     pages = read_table(spark, data_dir, "pages")
-    weights = extraction.fit_weights(extraction.labelled_by_markup(pages))
+    weights = extraction.fit_weights(extraction.labelled_by_markup(pages, id_cols=["page_id"]))
     extracted = pages.select("page_id", "url", extraction.main_text("html", weights).alias("main"))
     return extracted.selectExpr(
         "page_id", "url", "main.text", "bigint(length(main.text)) AS n_chars"

@@ -19,6 +19,7 @@ ARTICLE = f"{TITLE} {FIRST} {SECOND} {LAST}"
 OTHER = prose(_rng, 3)
 MENU = "<ul>" + '<li><a href="/x">Menu entry</a></li>' * 6 + "</ul>"
 BODY = f"<h1>{TITLE}</h1><p>{FIRST}</p>\n<p>{SECOND}<p>{LAST}</p>"
+PLAIN_BODY = BODY.replace("h1>", "h2>")
 REMARKS = f"<div><span>Reader</span><p>{OTHER}</p><a href=#>Reply</a></div>" * 4
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1><nav>{MENU}</nav></header><main><article>{BODY}</article>"
@@ -37,6 +38,18 @@ LAYOUTS = {
     "named parts": f'<div class="story"><div><h2>{TITLE}</h2><p>{FIRST}</p></div>'
     f"<div><p>{SECOND}</p><p>{LAST}</p></div></div><div>{OTHER}</div>",
     "form around all": f"<form><nav>{MENU}</nav><div>{BODY}</div><button>Send</button></form>",
+    "form around all, no headline": f"<div id=main><form><nav>{MENU}</nav>"
+    f"<div class=content>{PLAIN_BODY}</div></form></div><footer><div class=content>{OTHER}",
+    "layout named after its sidebar": f'<div class="content-sidebar-wrap"><article>{PLAIN_BODY}'
+    f"</article><div class=sidebar>{OTHER}</div></div>",
+    "long sidebar": f"<article>{PLAIN_BODY}</article>"
+    f"<div class=sidebar><div class=content>{f'<p>{OTHER}' * 40}</div></div>",
+    "header left open": f"<header>{MENU}<article>{PLAIN_BODY}</article><footer>{OTHER}</footer>",
+    "open for comments": f'<article class="post comments-open">{PLAIN_BODY}</article>{OTHER}',
+    "one long remark": f"<article>{BODY}</article><div><p>{f'{OTHER} ' * 9}</p></div>",
+    "loose text behind it": f"<article>{BODY}</article>{f'{OTHER} ' * 9}",
+    "comments as articles": f"<div>{PLAIN_BODY}</div>"
+    f"<div id=comments>{f'<article>{OTHER}</article>' * 20}</div>",
     "teasers as articles": f"<div>{BODY}</div><div><article><a href=x>Read this</a> now</article>",
 }
 
@@ -60,6 +73,7 @@ def test_odd_pages(spark):
         None: "",
         "": "",
         f"<nav>{MENU}</nav><footer>{OTHER}": "",
+        f"<form><p>{OTHER}</form><footer><div class=content>{OTHER * 3}": "",
         "no markup, and 1 < 2": "no markup, and 1 < 2",
         "<P TITLE='a>b'>un<B>broken</B>\n &lt;b&gt; &amp;amp; &#233;&#x1F600;</P>": (
             "unbroken <b> &amp; é😀"
@@ -92,6 +106,11 @@ def test_labelled_pages_change_the_weights_and_the_result(spark):
     assert fit_weights(labelled_by_markup(local_table(spark, [], schema))) == fit_weights()
 
 
+def test_copies_of_one_page_do_not_flood_the_labelled_sample(spark):
+    copies = spark.range(5000).selectExpr("id", "'<article>One text.</article>' AS html")
+    assert 50 < labelled_by_markup(copies, max_pages=100, id_cols=["id"]).count() < 150
+
+
 @settings(max_examples=200)
 @given(st.lists(st.integers(-5, 5), max_size=12))
 def test_the_scan_finds_the_highest_sum(scores):
