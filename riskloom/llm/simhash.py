@@ -86,12 +86,16 @@ def drop_near_duplicates(
     """One row, with all its columns, of each of the `near_duplicate_groups`.
 
     It is the one with the smallest `doc_id`; null ids come last and the text's hash breaks ties.
+    The texts stream past the kept keys unsorted. Only rows equal in both id and text, which no key
+    tells apart, are also sorted to leave one of them.
     """
-    key = unused_name(docs)
-    firsts = _first_documents(_fingerprints(docs, settings), settings)
-    kept = firsts.select(F.col("first").alias(key)).distinct()
-    once_each = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return once_each.join(kept, key, "left_semi").drop(key)
+    prints, work = _fingerprints(docs, settings), unused_name(docs)
+    firsts = _first_documents(prints, settings).selectExpr("first AS document").distinct()
+    copies = prints.groupBy("document").agg(F.count("*").alias(work))
+    kept = materialise(copies.join(firsts, "document", "left_semi"))
+    chosen = attach(docs, kept.hint("shuffle_hash"), {"document": document_key()}, "inner")
+    repeated = chosen.where(F.col(work) > 1).withColumn(work, document_key()).dropDuplicates([work])
+    return chosen.where(F.col(work) == 1).drop(work).union(repeated.drop(work))
 
 
 def spanning_links(fingerprints: DataFrame, settings: SimHashSettings) -> DataFrame:

@@ -86,6 +86,12 @@ def test_groups_and_survivors_on_odd_rows(spark):
     assert survivors == sorted([rows[2], *rows[4:7], rows[8]], key=repr)
 
 
+def test_a_row_that_fills_a_third_of_the_table_stays_once(spark):
+    ids = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS doc_id")
+    kept = drop_near_duplicates(ids.selectExpr("doc_id", "printf('text %d', doc_id) AS text"))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, *(n for n in range(3000) if n % 3)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
