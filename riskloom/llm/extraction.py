@@ -28,6 +28,7 @@ PRIOR_CHANCES = {
     "link word": (0.50, 0.001, 0.20, 0.02),
     "inline tag": (0.95, 0.10, 0.80, 0.30),
     "paragraph tag": (0.98, 0.20, 0.95, 0.30),
+    "table tag": (0.98, 0.05, 0.95, 0.05),
     "box tag": (0.90, 0.05, 0.90, 0.05),
     "container tag": (0.80, 0.05, 0.60, 0.05),
     "furniture tag": (0.90, 0.05, 0.80, 0.05),
@@ -86,7 +87,7 @@ def main_text(source: Column | str, weights: Mapping[Feature, float]) -> Column:
     The best region is widened to whole blocks, and furniture inside it, such as an advert between
     paragraphs, adds no text. Character references are decoded, white space becomes one space, and
     blocks are joined by a space. Of equally good regions the first wins. A null page, or one
-    without main text, gives empty text from 0 to 0.
+    without main text, such as a bare list of links, gives empty text from 0 to 0.
     """
     extract = partial(_extract, weights=dict(weights))
     return map_text(extract, source, "text string, start int, stop int")
@@ -105,11 +106,16 @@ def best_region(scores: Sequence[float]) -> range:
 
 
 def _features(page: Page, trust_article: bool) -> list[Feature]:
-    if trust_article and page.article is not None:
-        offsets, inside, outside = page.article, "article", "beside article"
-    else:
-        offsets, inside, outside = page.core, "core", "beside core"
-    return [(inside if token.offset in offsets else outside, token.kind) for token in page.tokens]
+    def by_article(offset: int) -> str:
+        return "article" if offset in page.article else "beside article"
+
+    def by_core(offset: int) -> str:
+        if offset in page.core:
+            return "core"
+        return "beside core" if offset in page.main else "beside article"
+
+    zone = by_article if trust_article and page.article is not None else by_core
+    return [(zone(token.offset), token.kind) for token in page.tokens]
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +137,8 @@ def _extract(source: str, weights: Mapping[Feature, float]) -> tuple[str, int, i
     page = read_page(source)
     tokens, features = page.tokens, _features(page, trust_article=True)
     region = best_region([weights[feature] * t.count for t, feature in zip(tokens, features)])
-    if not region:
+    only_links = all(tokens[no].kind == "link word" for no in region if tokens[no].text.strip())
+    if not region or (only_links and page.article is None):
         return "", 0, 0
     start, stop = region.start, region.stop
     while start > 0 and not tokens[start - 1].ends_block:

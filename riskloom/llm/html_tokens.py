@@ -14,6 +14,7 @@ _PARAGRAPHS = frozenset(
     """blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre
     ul""".split()
 )
+_TABLE_PARTS = frozenset("col colgroup table tbody td tfoot th thead tr".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _WHOLE_PAGE = frozenset("body html main".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -30,8 +31,21 @@ _FURNITURE_WORDS = frozenset(
     cookies copyright dialog disclaimer discussion foot footer gdpr header login masthead menu
     menubar modal nav navbar navigation newsletter notice pager pagination popup promo
     recommended related replies reply respond search share sharing side sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget widgets""".split()
+    sponsor sponsored subscribe toolbar topbar widget widgets
+
+    anzeige kommentar kommentare werbung
+    commentaire commentaires publicite
+    comentario comentarios publicidad""".split()
+)
+# Headings that announce furniture when a box opens with them, as in '3 Comments'.
+_FURNITURE_HEADING = re.compile(
+    r"[\W\d]*+(?:(?:reader |user )?comments|leave a (?:comment|reply)|advertisement"
+    r"|related (?:articles|posts|stories)|kommentare|commentaires|comentarios)[\W\d]*+",
+    re.IGNORECASE,
 )
+# Ids and roles that stand in for the main element.
+_MAIN_NAMES = frozenset("content main main-content".split())
+_LEAST_MAIN_WORDS = 10
 # Words of class names and ids that stand in for the article element.
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 # Elements and words that point to the main text, and furniture words that also name page layouts.
@@ -75,11 +89,13 @@ class Page:
     """The tokens of a page, in which each piece of furniture is a single tag.
 
     `article` are the offsets of the element that is declared, by tag or name, to hold the text.
-    `core` are those of the container with the most paragraph text directly inside it.
+    `main` are those of the page's declared main part, or of all of it. `core` are those of the
+    container in that part with the most paragraph text directly inside it.
     """
 
     tokens: list[Token]
     article: range | None
+    main: range
     core: range
 
 
@@ -99,9 +115,11 @@ class _Element:
     blocks: int = 0
     landmarks: int = 0
     has_loose_text: bool = False
+    has_heading: bool = False
     has_headline: bool = False
     in_article: bool = False
     is_landmark: bool = False
+    is_main: bool = False
     looks_like_furniture: bool = False
     may_wrap_page: bool = False
     named_like_article: bool = False
@@ -115,6 +133,9 @@ class _Element:
     def has_end_tag(self) -> bool:
         return len(self.tags) == 2
 
+    def holds(self, other: "_Element") -> bool:
+        return self.start <= other.start < self.stop
+
 
 def read_page(source: str) -> Page:
     """Tokenise a page in linear time. Comments, scripts, styles and the title yield nothing."""
@@ -129,19 +150,21 @@ def read_page(source: str) -> Page:
     def weight(words: float, element: _Element) -> float:
         return words * (4 if element.has_headline else 1)
 
-    containers = (e for e in content if e.name not in _INLINE and e.name not in _PARAGRAPHS)
-    core = max(containers, key=lambda element: weight(element.prose, element))
+    containers = [e for e in content if e.name not in _INLINE and e.name not in _PARAGRAPHS]
+    declared = (e for e in containers if e.is_main and e.words >= _LEAST_MAIN_WORDS)
+    main = max(declared, key=lambda element: element.words, default=whole)
+    core = max(filter(main.holds, containers), key=lambda element: weight(element.prose, element))
     tagged = (element for element in content if element.name == "article")
     article = max(tagged, key=lambda element: weight(element.words, element), default=None)
     if article is None or weight(article.words, article) < weight(core.prose, core) / 2:
-        around_core = (element for element in content if element.start <= core.start < element.stop)
-        article = next((element for element in around_core if element.named_like_article), None)
-    return Page(tokens, article and article.inside, core.inside)
+        article = next((e for e in content if e.named_like_article and e.holds(core)), None)
+    return Page(tokens, article and article.inside, main.inside, core.inside)
 
 
 def _is_furniture(element: _Element, whole: _Element) -> bool:
     """An article's own heading, and a form or layout box around the whole page, are not."""
-    if not element.looks_like_furniture or (element.has_headline and element.in_article):
+    has_title = element.has_headline or (element.name == "header" and element.has_heading)
+    if not element.looks_like_furniture or (has_title and element.in_article):
         return False
     has_all_landmarks = element.may_wrap_page and element.landmarks == whole.landmarks > 0
     return 2 * element.words <= whole.words or not (element.has_headline or has_all_landmarks)
@@ -160,7 +183,11 @@ def _collapse(tokens: list[Token], furniture: list[_Element]) -> list[Token]:
 
 
 def _describing_words(element: str, attributes: str) -> set[str]:
-    """The words of an element's class, id and role, and '<hidden>' if it is not shown."""
+    """The words of an element's class, id and role, and what its attributes declare it to be.
+
+    That is '<hidden>' if it is not shown, '<main>' for the page's main part, and '<article>' for an
+    article element that one of its class names confirms.
+    """
     # A heading's id merely repeats its text, as in 'related-work'.
     telling = ("class", "role") if element in _HEADINGS else ("class", "id", "role")
     words = set()
@@ -168,11 +195,29 @@ def _describing_words(element: str, attributes: str) -> set[str]:
         name, value = name.lower(), quoted_value.strip("\"'")
         if name in telling:
             words.update(map(str.lower, _NAME_WORD.findall(_ABOUT_SOMETHING_ELSE.sub("", value))))
-        elif name == "hidden" or (name == "style" and _INVISIBLE_STYLE.search(value)):
+            if name != "class" and value.lower() in _MAIN_NAMES:
+                words.add("<main>")
+            if element == "article" and name == "class" and _ARTICLE_WORDS & set(value.split()):
+                words.add("<article>")
+        elif _hides(name, value):
             words.add("<hidden>")
     return words
 
 
+def _hides(attribute: str, value: str) -> bool:
+    if attribute == "style":
+        return _INVISIBLE_STYLE.search(value) is not None
+    return attribute == "hidden" or (attribute, value.lower()) == ("aria-hidden", "true")
+
+
+def _tag_kind(name: str) -> str:
+    if name in _INLINE:
+        return "inline tag"
+    if name in _PARAGRAPHS:
+        return "paragraph tag"
+    return "table tag" if name in _TABLE_PARTS else "container tag"
+
+
 class _Reader:
     """One pass that lists a page's tokens, and its elements in the order in which they open."""
 
@@ -203,11 +248,18 @@ class _Reader:
         if kind != "link word":
             self._stack[-1].words += words
             self._stack[-1].prose += words
+        if kind == "word" and self._stack[-1].name in _HEADINGS:
+            self._judge_by_heading(self._stack[-2], text)
+
+    @staticmethod
+    def _judge_by_heading(box: _Element, heading: str) -> None:
+        opens_box = box.name in ("div", "section") and not box.words
+        if opens_box and _FURNITURE_HEADING.fullmatch(heading):
+            box.looks_like_furniture, box.may_wrap_page = True, False
 
     def _tag(self, name: str, markup: re.Match) -> None:
         offset, is_block = markup.start(), name not in _INLINE
-        kind = "paragraph" if name in _PARAGRAPHS else "container" if is_block else "inline"
-        self.tokens.append(Token(offset, f"{kind} tag", ends_block=is_block))
+        self.tokens.append(Token(offset, _tag_kind(name), ends_block=is_block))
         if markup["end"]:
             self._close(name, offset, with_end_tag=True)
             return
@@ -224,6 +276,7 @@ class _Reader:
 
     def _start_element(self, name: str, offset: int, attributes: str) -> None:
         element = _Element(name, offset, self.tokens[-1:], has_headline=name in ("h1", "main"))
+        element.has_heading, element.is_main = name in _HEADINGS, name == "main"
         element.in_article = self._open["article"] > 0
         nested_article = name == "article" and element.in_article
         signs = {name} if name in _FURNITURE_ELEMENTS or nested_article else set()
@@ -231,7 +284,11 @@ class _Reader:
         # Classes inside code only colour it.
         if attributes and name not in _WHOLE_PAGE and not self._open["pre"]:
             words = _describing_words(name, attributes)
-            signs.update(words & _FURNITURE_WORDS, words & {"<hidden>"})
+            signs.update(words & {"<hidden>"})
+            # A post's further class names tell its subject, as in 'post social-media'.
+            if "<article>" not in words:
+                signs.update(words & _FURNITURE_WORDS)
+            element.is_main = "<main>" in words
             element.named_like_article = bool(words & _ARTICLE_WORDS)
             element.is_landmark |= bool(words & _LANDMARK_WORDS)
         element.looks_like_furniture = bool(signs)
@@ -255,6 +312,7 @@ class _Reader:
         self._open[element.name] -= 1
         parent = self._stack[-1]
         parent.words += element.words
+        parent.has_heading |= element.has_heading
         parent.has_headline |= element.has_headline
         # A header or menu whose end tag is missing swallows all that follows it.
         element.may_wrap_page |= element.name in ("header", "nav") and not element.has_end_tag

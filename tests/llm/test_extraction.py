@@ -51,6 +51,14 @@ LAYOUTS = {
     "comments as articles": f"<div>{PLAIN_BODY}</div>"
     f"<div id=comments>{f'<article>{OTHER}</article>' * 20}</div>",
     "teasers as articles": f"<div>{BODY}</div><div><article><a href=x>Read this</a> now</article>",
+    "comments under a heading": f"<div>{BODY}</div>"
+    f"<section><h3>9 Comments</h3>{f'<div><p>{OTHER * 9}</p></div>' * 9}</section>",
+    "comments in German": f"<div>{BODY}</div><div id=kommentare><p>{OTHER * 30}</div>",
+    "more text beside the main element": f"<main>{BODY}</main><div><p>{OTHER * 30}</div>",
+    "more text beside the content": f"<div id=content>{PLAIN_BODY}</div><div><p>{OTHER * 30}</div>",
+    "subject among the classes": f'{MENU}<article class="post social-media">{PLAIN_BODY}</article>',
+    "lesser title in a header": f"<article><header><h2>{TITLE}</h2></header><p>{FIRST}</p>"
+    f'<div aria-hidden="true">{OTHER}</div><p>{SECOND}<p>{LAST}</article>',
 }
 
 
@@ -68,11 +76,20 @@ def test_the_article_is_found_in_every_layout(spark, tiny_data, learned):
     assert texts == dict.fromkeys(LAYOUTS, ARTICLE)
 
 
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_tables_and_headings_inside_the_text_do_not_end_it(spark, element):
+    table = f"<table>{'<tr><td>north</td><td></td><td>12</td></tr>' * 200}</table>"
+    page = f"{MENU}<{element}><p>{FIRST}</p>{table}<h2>Comments</h2><p>{SECOND}</p></{element}>"
+    assert extracted(spark, [page])[0].text == f"{FIRST} {'north 12 ' * 200}Comments {SECOND}"
+
+
 def test_odd_pages(spark):
     cases = {
         None: "",
         "": "",
         f"<nav>{MENU}</nav><footer>{OTHER}": "",
+        f"<div>{MENU}</div>": "",
+        "<article><a href=x>One link</a></article>": "One link",
         f"<form><p>{OTHER}</form><footer><div class=content>{OTHER * 3}": "",
         "no markup, and 1 < 2": "no markup, and 1 < 2",
         "<P TITLE='a>b'>un<B>broken</B>\n &lt;b&gt; &amp;amp; &#233;&#x1F600;</P>": (
