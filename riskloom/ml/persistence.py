@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.session import map_concurrently
+from riskloom.sources.filesystem import child_names
+
+# What the folder of a saved stage holds, be it one of Spark ML's or a `Persistable`.
+_STAGE_CONTENTS = {"data", "metadata", "table"}
 
 
 def setting(name: str, doc: str) -> Param:
@@ -47,6 +51,13 @@ def _write_metadata(spark: SparkSession, stage: Params, path: str, **content) ->
     line.write.mode("overwrite").text(f"{path}/metadata")
 
 
+def save_stage(spark: SparkSession, stage: MLWritable, path: str) -> None:
+    """Save one stage in place of an earlier one. Raises `FileExistsError` for any other content."""
+    if not _STAGE_CONTENTS.issuperset(child_names(spark, path)):
+        raise FileExistsError(f"Refusing to overwrite {path}, which is not a saved model")
+    stage.write().session(spark).overwrite().save(path)
+
+
 def save_pipeline(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Save the stages side by side, for `PipelineModel.load`, in place of any earlier model.
 
@@ -59,7 +70,7 @@ def save_pipeline(spark: SparkSession, model: PipelineModel, path: str) -> None:
         folder = PipelineSharedReadWrite.getStagePath(
             stage.uid, position, len(stages), f"{path}/stages"
         )
-        stage.write().session(spark).overwrite().save(folder)
+        save_stage(spark, stage, folder)
 
     map_concurrently(spark, save, range(len(stages)))
     listing = {"stageUids": [stage.uid for stage in stages], "language": "Python"}

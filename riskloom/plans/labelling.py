@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column, quoted
+from riskloom.ml.persistence import save_stage
 from riskloom.ml.segmentation import RiskSegmenter, RiskSegmentModel, cluster_profiles
 from riskloom.ml.stages import CalendarFeatures, FiniteNumbers, WoeEncoder
 from riskloom.operators import deliveries
@@ -47,7 +48,7 @@ def _label(
     customers, _ = run_concurrently(
         transactions.sparkSession,
         lambda: materialise(model.transform(rfm.usable)),
-        lambda: model.write().overwrite().save(f"{output}/segment_model"),
+        lambda: save_stage(transactions.sparkSession, model, f"{output}/segment_model"),
     )
     write(customers.select(column(names.customer), *SEGMENT_COLUMNS), f"{output}/customers")
     classes = dict(sorted(customers.groupBy(LABEL).count().collect()))
