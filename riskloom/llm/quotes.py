@@ -9,6 +9,8 @@ _MARKERS = r"^[ \t>]*"
 _BEFORE_CODE_FENCE = r"\n(?=[ \t]*```)"
 # A line such as 'On Monday, Ada wrote:' just before a quote, in English, German, French or Spanish.
 _ATTRIBUTION = r"(?md)^(?=.*:[ \t]*\n\s*>)(?=.*(?:wrote|writes|said|schrieb|a écrit|escribió)).*"
+_BETWEEN_SENTENCES = r" (?<=[.!?] )"
+_SHORTEST_SENTENCE = 20
 
 
 def quote_lines(text: Column) -> Column:
@@ -47,30 +49,33 @@ def without_quotes(text: Column) -> Column:
 
 
 def passages(text: Column) -> Column:
-    """Structs of quote `level`, `passage` hash and `chars`, for each line and each paragraph.
+    """Structs of quote `level`, `passage` hash and `chars`, for each paragraph, line and sentence.
 
-    Case and white space are normalised, so a paragraph is recognised however it was wrapped. A
-    paragraph ends at a blank line and wherever the quote level changes.
+    Case and white space are normalised, so paragraphs and sentences are recognised however they
+    were wrapped. A paragraph ends at a blank line and wherever the quote level changes. A sentence
+    of under 20 characters could be anyone's, and counts only if it is a whole line or paragraph.
     """
 
     def normalised(line: Column) -> Column:
         words = F.trim(F.regexp_replace(F.lower(line.line), r"[\s\p{Z}]{2,}|[\s\p{Z}&&[^ ]]", " "))
         return line.withField("line", words)
 
-    def hashed(piece: Column) -> Column:
-        return F.struct(
-            piece.level.alias("level"),
-            F.xxhash64(piece.line).alias("passage"),
-            F.length(piece.line).alias("chars"),
+    def hashed(paragraph: Column) -> Column:
+        return F.transform(
+            _quotable(paragraph["line"]),
+            lambda piece: F.struct(
+                paragraph[0].level.alias("level"),
+                F.xxhash64(piece).alias("passage"),
+                F.length(piece).alias("chars"),
+            ),
         )
 
     lines = F.transform(quote_lines(F.coalesce(text, F.lit(""))), normalised)
-    pieces = let(lines, lambda bound: F.concat(bound, _paragraphs(bound)))
-    return F.transform(F.filter(pieces, lambda piece: piece.line != ""), hashed)
+    return F.flatten(F.transform(let(lines, _paragraphs), hashed))
 
 
 def _paragraphs(lines: Column) -> Column:
-    """The paragraphs of two or more lines, each joined into one line."""
+    """The lines that are not blank, as one array per paragraph."""
 
     def breaks_before(number: Column) -> Column:
         above, below = F.get(lines, number - 1), F.get(lines, number)
@@ -78,9 +83,21 @@ def _paragraphs(lines: Column) -> Column:
         return ~continues.eqNullSafe(True)
 
     def between(start: Column, stop: Column) -> Column:
-        joined = F.array_join(F.slice(lines, start + 1, stop - start)["line"], " ")
-        return F.when(stop - start > 1, F.get(lines, start).withField("line", joined))
+        return F.when(F.get(lines, start).line != "", F.slice(lines, start + 1, stop - start))
 
     breaks = F.filter(F.sequence(F.lit(0), F.size(lines)), breaks_before)
     spans = let(breaks, lambda at: F.zip_with(at, F.slice(at, 2, F.size(at)), between))
     return F.array_compact(spans)
+
+
+def _quotable(lines: Column) -> Column:
+    """A paragraph as one line, then its lines and long sentences if it has several."""
+
+    def with_parts(whole: Column) -> Column:
+        sentences = F.filter(
+            F.split(whole, _BETWEEN_SENTENCES), lambda part: F.length(part) >= _SHORTEST_SENTENCE
+        )
+        parts = F.filter(F.concat(lines, sentences), lambda part: part != whole)
+        return F.concat(F.array(whole), parts)
+
+    return let(F.array_join(lines, " "), with_parts)

@@ -41,6 +41,20 @@ def test_replies_follow_what_they_quote(spark):
     assert not runs_python(transcripts)
 
 
+def test_one_sentence_quoted_from_a_paragraph_is_traced_unless_it_is_short(spark):
+    texts = [
+        "Good news. The ferry runs again\nfrom next week on! Tickets cost more, though.",
+        "I would rather take the bridge.",
+        "> the ferry runs\n> again from next week on!\nAt last.",
+        "> Good news.\nIs it?",
+        "> Tickets cost more, though. A sentence from elsewhere.\nHow much?",
+    ]
+    rows = [(1, turn, "a", text) for turn, text in enumerate(texts)]
+    threaded = thread_messages(local_table(spark, rows, SCHEMA)).orderBy("turn")
+    links = threaded.select("reply_to", "quote_level").collect()
+    assert links == [(None, None), (0, None), (0, 1), (2, None), (0, 1)]
+
+
 def test_a_conversation_too_long_for_one_row_is_ordered_alike(spark):
     two_strands = spark.range(20_000).selectExpr(
         "1L AS conv_id", "id AS turn", "'a' AS role", "printf('> m%d\nm%d', id - 2, id) AS text"
