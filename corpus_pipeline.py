@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import line_dedup, mixing, recipes, simhash
+from riskloom.llm import mixing, recipes, simhash
 from riskloom.llm.frames import unused_name
 from riskloom.session import build_session
 from riskloom.sources.scratch import scratch_folder
@@ -25,9 +25,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines and recount `n_chars`. Every row stays, even emptied."""
+    """Delete every later copy of a line and recount `n_chars`. Every row stays, even emptied."""
     removed = unused_name(docs)
-    cleaned = line_dedup.remove_repeated_runs(docs, removed_col=removed).drop(removed)
+    cleaned = recipes.deduplicate_lines(docs, removed_col=removed).drop(removed)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import extraction, line_dedup, quality, recipes, search, simhash
+from riskloom.llm import extraction, quality, recipes, search, simhash
 from riskloom.llm.url_filter import judge_urls, rule_table
 from riskloom.sources.tables import read_table
 
@@ -58,8 +58,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of lines that occur earlier, and which lines it lost."""
-    cleaned = line_dedup.remove_repeated_runs(read_table(spark, data_dir, "documents"))
+    """Every document without the lines that occur earlier, however short, and which lines it lost."""
+    cleaned = recipes.deduplicate_lines(read_table(spark, data_dir, "documents"))
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

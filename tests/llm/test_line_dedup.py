@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from riskloom.llm import queries
 from riskloom.llm.line_dedup import _winnow, remove_repeated_runs
 from riskloom.sources.tables import read_table
@@ -67,8 +68,25 @@ def test_very_long_texts(spark):
     assert [found[no][0] for no in (1, 2, 3)] == [long_text, "start\nend", "again"]
 
 
+def test_the_query_and_the_stage_delete_short_repeats(spark, tmp_path):
+    # The notices are made up for the test.
+    rows = [
+        (1, "First.\nAll rights reserved.\nShare\nPrint"),
+        (2, "All rights reserved.\nSecond."),
+        (3, "Third.\nShare\nPrint\n\nEnd.\nThird."),
+    ]
+    docs = documents(spark, rows)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for cleaned in (
+        queries.deduplicated_lines(spark, str(tmp_path)),
+        corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path)),
+    ):
+        found = sorted(cleaned.select("doc_id", "text").collect())
+        assert found == [rows[0], (2, "Second."), (3, "Third.\nEnd.")]
+
+
 def test_the_query_equals_brute_force(spark, small_data):
     rows = read_table(spark, small_data, "documents").select("doc_id", "text").collect()
     cleaned = queries.deduplicated_lines(spark, small_data)
-    assert outcome(cleaned) == brute_force(rows)
+    assert outcome(cleaned) == brute_force(rows, min_lines=1)
     assert cleaned.where("n_chars != length(text)").isEmpty()
