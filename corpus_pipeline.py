@@ -37,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample to the target shares of sources, languages and topics. Null ones are pooled."""
+    """Sample to the target shares of sources, languages and topics. Null keeps its share."""
     _, mixture = recipes.calibrate_mixture(docs)
     topic = mixing.keyword_topic("text").alias("topic")
     described = docs.select(F.struct("*").alias("document"), "doc_id", "source", "lang", topic)

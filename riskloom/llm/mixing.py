@@ -58,7 +58,12 @@ class Mixture:
         The draw is a hash of `doc_id` and `seed`, so reruns agree. Rows with equal ids, or null
         ones, share their draw.
         """
-        return docs.where(uniform_hash("doc_id", F.lit(f"mixture {seed}")) < self.probability())
+        return docs.where(draw(seed) < self.probability())
+
+
+def draw(seed: int) -> Column:
+    """The number in [0, 1) that a document's probability must exceed for it to be kept."""
+    return uniform_hash("doc_id", F.lit(f"mixture {seed}"))
 
 
 def rake(
@@ -85,6 +90,25 @@ def rake(
     numbers = [_value_number(name, list(wanted)) for name, wanted in targets.items()]
     cells = docs.where("n_tokens > 0").groupBy(*numbers).agg(F.sum("n_tokens")).collect()
     *codes, tokens = np.array(sorted(cells), np.int64).reshape(-1, len(targets) + 1).T
+    fitted, converged = fit_factors(codes, tokens, shares, keep_share, max_rounds, tolerance)
+    if not converged:
+        log.warning("The targets of %s cannot all be met at once", ", ".join(targets))
+    margins = {name: Margin(list(targets[name]), *arrays) for name, arrays in zip(targets, fitted)}
+    return Mixture(margins, converged)
+
+
+def fit_factors(
+    codes: Sequence[np.ndarray],
+    tokens: np.ndarray,
+    shares: Sequence[np.ndarray],
+    keep_share: float,
+    max_rounds: int,
+    tolerance: float,
+) -> tuple[list[tuple[np.ndarray, ...]], bool]:
+    """Per dimension the log factors, target and expected tokens; and whether all targets are met.
+
+    `tokens` has one entry per cell, and `codes` gives its position in each dimension's `shares`.
+    """
 
     def totals(dimension: int, cell_tokens: np.ndarray) -> np.ndarray:
         return np.bincount(codes[dimension], cell_tokens, len(shares[dimension])).astype(float)
@@ -104,32 +128,30 @@ def rake(
         for no, goal in enumerate(goals):
             found = expected(no)
             log_factors[no][found > 0] += np.log(goal[found > 0]) - np.log(found[found > 0])
-        gap = max(np.abs(expected(no) - goal).max() for no, goal in enumerate(goals))
+        gap = max(np.abs(expected(no) - goal).max(initial=0) for no, goal in enumerate(goals))
         if converged := bool(gap <= tolerance * budget):
             break
-    else:
-        log.warning("The targets of %s cannot all be met at once", ", ".join(targets))
-    margins = {
-        name: Margin(list(wanted), log_factors[no], goals[no], expected(no))
-        for no, (name, wanted) in enumerate(targets.items())
-    }
-    return Mixture(margins, converged)
+    return [(log_factors[no], goal, expected(no)) for no, goal in enumerate(goals)], converged
 
 
-def tempered_shares(
-    docs: DataFrame, dimension: str, power: float, min_share: float = 0.002
-) -> dict[str, float]:
-    """Targets in proportion to each value's `n_tokens` raised to `power`: 0 is even, 1 as found.
+def tempered_table(docs: DataFrame, dimension: str, power: float) -> DataFrame:
+    """Every `value`, its `tokens`, and a `share` in proportion to those raised to `power`.
 
-    Null and the values below `min_share` of the tokens are too thin to calibrate one by one. They
-    are left to `rake`'s pool, which keeps its share. So at most 1 / `min_share` values are named.
+    A power of 0 is even, and 1 as found. Null keeps the share that it has.
     """
     per_value = docs.where("n_tokens > 0").groupBy(column(dimension).cast("string").alias("value"))
     sizes = per_value.agg(F.sum("n_tokens").alias("tokens"))
-    total = sizes.agg(F.sum("tokens")).first()[0] or 0
-    named = dict(sorted(sizes.dropna().where(F.col("tokens") >= min_share * total).collect()))
-    named_tokens, weight = sum(named.values()), sum(tokens**power for tokens in named.values())
-    return {value: tokens**power / weight * named_tokens / total for value, tokens in named.items()}
+    tokens, named = F.col("tokens"), F.isnotnull("value")
+    weight = F.when(named, F.pow(tokens, float(power)))
+    sums = sizes.agg(F.sum(tokens), F.sum(F.when(named, tokens)), F.sum(weight)).first()
+    total, named_tokens, weights = (F.lit(found).cast("double") for found in sums)
+    return sizes.withColumn("share", F.coalesce(weight / weights * named_tokens, tokens) / total)
+
+
+def tempered_shares(docs: DataFrame, dimension: str, power: float) -> dict[str, float]:
+    """`tempered_table` as targets for `rake`. For very many values, use `rake_tempered`."""
+    named = tempered_table(docs, dimension, power).dropna()
+    return dict(sorted(named.select("value", "share").collect()))
 
 
 def keyword_topic(text: Column | str, topics: int = 8) -> Column:

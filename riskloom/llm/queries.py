@@ -71,7 +71,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents drawn to even out the token shares of sources, languages and topics."""
     profile, mixture = recipes.calibrate_mixture(read_table(spark, data_dir, "documents"))
-    return mixture.sample(profile).withColumn("probability", mixture.probability())
+    return mixture.with_probability(mixture.sample(profile))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import queries, recipes
 from riskloom.llm.mixing import keyword_topic, rake, tempered_shares
+from riskloom.llm.tempering import rake_tempered
 from riskloom.sources.tables import local_table, read_table
 from tests.llm.corpus import documents, with_clashes
 from tests.support import plan_of, values
@@ -63,10 +64,37 @@ def test_contradictory_targets_are_reported(spark):
     assert mixture.margins["lang"].expected_tokens == pytest.approx([10, 90])
 
 
-def test_tempering_flattens_shares_and_pools_thin_values(spark):
+def test_tempering_flattens_the_shares_of_thin_values_too(spark):
     sizes = {"a": 6400, "b": 1600, "thin": 1, None: 1999}
     table = local_table(spark, [(0, name, "en", 0, n) for name, n in sizes.items()], SCHEMA)
-    assert tempered_shares(table, "source", 0.5) == pytest.approx({"a": 1.6 / 3, "b": 0.8 / 3})
+    expected = {name: root / 121 * 0.8001 for name, root in {"a": 80, "b": 40, "thin": 1}.items()}
+    assert tempered_shares(table, "source", 0.5) == pytest.approx(expected)
+
+
+def test_a_thousand_small_sources_outweigh_a_large_one(spark, tmp_path):
+    source = "if(id < 1000, string(id), 'large') AS source"
+    made = spark.range(1500).selectExpr("id AS doc_id", "'planets' AS text", "'en' AS lang", source)
+    made.coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    drawn = queries.mixed_sample(spark, str(tmp_path))
+    chances = dict(drawn.select("source", "probability").collect())
+    small = recipes.MIX_KEEP_SHARE * 1500 / (1000 + 500**0.5)
+    assert chances.pop("large") == pytest.approx(small / 500**0.5)
+    assert len(chances) > 800 and list(chances.values()) == pytest.approx([small] * len(chances))
+
+
+def test_a_rare_language_is_kept_whole_in_memory_and_on_the_cluster(spark):
+    sources, langs = {"a": 9, "b": 4, None: 2}, {"en": 9981, "rare": 19}
+    rows = [(0, s, lang, 0, sources[s] * langs[lang]) for s in sources for lang in langs]
+    table = with_clashes(local_table(spark, rows, SCHEMA), "value", "log_factor")
+    found = []
+    for cells in (len(rows), 0):
+        powers = {"source": 0.5, "lang": 0.7}
+        mixture = rake_tempered(table, powers, 0.6, tolerance=1e-4, cells_in_memory=cells)
+        targets = dict(mixture.margins["lang"].select("value", "target_tokens").collect())
+        assert mixture.converged and targets == pytest.approx({"en": 90_000 - 285, "rare": 285})
+        assert mixture.sample(table).columns == table.columns
+        found.append(values(mixture.with_probability(table).orderBy("n_tokens"), "probability"))
+    assert found[0] == pytest.approx(found[1])
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None, None)] * 2 + [(1, "a", "x", 0, 0)]])
@@ -74,6 +102,7 @@ def test_without_tokens_every_row_is_kept(spark, rows):
     table = local_table(spark, rows, SCHEMA)
     targets = {**TARGETS, "lang": tempered_shares(table, "lang", 0.5)}
     assert rake(table, targets, keep_share=0.5).sample(table).count() == len(rows)
+    assert rake_tempered(table, {"lang": 0.5}, 0.5).sample(table).count() == len(rows)
 
 
 def test_texts_with_one_keyword_share_a_topic(spark):
