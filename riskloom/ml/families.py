@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.ml.ensembles import BoostedClassifier, ForestClassifier
 from riskloom.ml.layout import SMALLEST_TASK_ROWS
+from riskloom.ml.together import BAGGED, Together
 
 Settings = Mapping[str, float | str]
 Grid = Mapping[str, Sequence[float | str]]
@@ -24,6 +25,7 @@ class Family:
     """`build` makes the classifier from one grid point, the number of rows and the seed.
 
     `further` has the values of those settings that are tuned only if a grid names them.
+    `together`, if given, fits many of the classifiers in shared passes over a large training set.
     """
 
     name: str
@@ -32,6 +34,7 @@ class Family:
     build: Callable[[Settings, int, int], Estimator]
     class_weighted: bool = True
     smallest_task_rows: int = SMALLEST_TASK_ROWS
+    together: Together | None = None
 
     def points(self, grid: Grid | None = None) -> list[Settings]:
         """Every combination of settings. What `grid` leaves out keeps its default values."""
@@ -100,6 +103,7 @@ DECISION_TREE = Family(
     {"max_depth": (5, 10, 20), "min_leaf": (1, 4)},
     {"criterion": "gini"},
     _decision_tree,
+    together=BAGGED,
 )
 RANDOM_FOREST = Family(
     "random_forest",
@@ -108,6 +112,7 @@ RANDOM_FOREST = Family(
     _random_forest,
     # Each pass grows all trees at once, so a row is much more work than in the other families.
     smallest_task_rows=20_000,
+    together=BAGGED,
 )
 GRADIENT_BOOSTING = Family(
     "gradient_boosting",

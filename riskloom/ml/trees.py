@@ -48,8 +48,8 @@ class Tree(NamedTuple):
         flat, row_starts = cells.ravel(), np.arange(len(cells)) * cells.shape[1]
         slot = np.zeros(len(cells), dtype=np.intp)
         for _ in range(self.depth):
-            goes_left = flat[row_starts + self.feature[slot]] <= self.threshold[slot]
-            slot = self.left_child[slot] + ~goes_left
+            goes_left = flat.take(row_starts + self.feature.take(slot)) <= self.threshold.take(slot)
+            slot = np.add(self.left_child.take(slot), ~goes_left, dtype=np.intp)
         return slot
 
 
