@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.ml.ensembles import BoostedClassifier, ForestClassifier
 from riskloom.ml.layout import SMALLEST_TASK_ROWS
-from riskloom.ml.together import BAGGED, Together
+from riskloom.ml.together import BAGGED, BOOSTED, Together
 
 Settings = Mapping[str, float | str]
 Grid = Mapping[str, Sequence[float | str]]
@@ -120,6 +120,7 @@ GRADIENT_BOOSTING = Family(
     {"subsample": 0.8},
     _gradient_boosting,
     class_weighted=False,
+    together=BOOSTED,
 )
 FAMILIES = {
     family.name: family

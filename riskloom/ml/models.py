@@ -16,6 +16,7 @@ from riskloom.functions import credit
 from riskloom.functions.columns import quoted
 from riskloom.ml.ensembles import numbered_nodes
 from riskloom.ml.families import GRADIENT_BOOSTING
+from riskloom.ml.grown import GrownTrees
 from riskloom.ml.trees import TREE_SCHEMA, Forest
 from riskloom.ml.tuning import importances_of
 from riskloom.operators.checks import require_columns
@@ -142,7 +143,9 @@ class SavedPipeline(RiskModel):
     @cached_property
     def forest(self) -> Forest:
         """The trees of a boosted model, in the form that can be explained."""
-        trees = enumerate(numbered_nodes(self.pipeline.stages[-1], self.features))
+        boosted = self.pipeline.stages[-1]
+        nodes_of = GrownTrees.numbered_nodes if isinstance(boosted, GrownTrees) else numbered_nodes
+        trees = enumerate(nodes_of(boosted, self.features))
         return Forest(local_table(SparkSession.active(), trees, TREE_SCHEMA), self.features)
 
 

@@ -49,27 +49,34 @@ class Criterion(NamedTuple):
         bits = sum(np.where(p > 0, -p * np.log2(p), 0) for p in (share, 1 - share))
         return self.weight(totals) * bits
 
+    def _gains(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        with np.errstate(divide="ignore", invalid="ignore"):
+            if self.impurity == "entropy":
+                gains = self._entropy(left + right) - self._entropy(left) - self._entropy(right)
+            else:
+                on_left, on_right = self.weight(left), self.weight(right)
+                gap = self.class_weights[1] * (left.imag / on_left - right.imag / on_right)
+                gains = on_left * on_right / (on_left + on_right) * gap**2
+        return np.where(np.minimum(left.real, right.real) < self.min_leaf, 0, gains)
+
     def best_splits(self, nodes: np.ndarray, tried: np.ndarray, totals: np.ndarray) -> np.ndarray:
         """The splits of those nodes that gain by one; ties go to the first feature and bin.
 
         `totals` is indexed by node, place among its `tried` features, and bin.
         """
-        left = totals.cumsum(2).reshape(len(nodes), tried.shape[1] * BINS)
-        whole = left[:, -1:]
-        right = whole - left
-        with np.errstate(divide="ignore", invalid="ignore"):
-            if self.impurity == "entropy":
-                gains = self._entropy(whole) - self._entropy(left) - self._entropy(right)
-            else:
-                balance = self.weight(left) * self.weight(right) / self.weight(whole)
-                gains = balance * (self.mean(left) - self.mean(right)) ** 2
-        gains[np.minimum(left.real, right.real) < self.min_leaf] = 0
+        width = tried.shape[1] * BINS
+        up_to = totals.cumsum(2).reshape(len(nodes), width)
+        # An empty bin, as most are in small nodes, splits the rows like the bin before it.
+        filled, whole = np.flatnonzero(totals.real > 0), up_to[:, -1]
+        left = up_to.take(filled)
+        gains = np.zeros(up_to.shape)
+        gains.put(filled, self._gains(left, whole.take(filled // width) - left))
         each, best = np.arange(len(nodes)), gains.argmax(1)
         splits = np.zeros(len(nodes), SPLIT)
         splits["node"], splits["gain"] = nodes, gains[each, best]
         splits["feature"], splits["last_left_bin"] = tried[each, best // BINS], best % BINS
-        splits["sides"] = np.stack([left[each, best], right[each, best]], 1)
-        return splits[splits["gain"] > _LEAST_GAIN * self.weight(whole[:, 0])]
+        splits["sides"] = np.stack([up_to[each, best], whole - up_to[each, best]], 1)
+        return splits[splits["gain"] > _LEAST_GAIN * self.weight(whole)]
 
 
 def children(splits: np.ndarray) -> np.ndarray:
@@ -115,6 +122,8 @@ def bin_totals(
 ) -> np.ndarray:
     """Sum the `amounts` of some `rows` by their node's `place`, its `tried` features and bin."""
     (features, width), (nodes, tries) = bins.shape, tried.shape
+    if tries == features and len(rows) >= 2 * nodes * BINS**2:
+        return _paired_totals(bins, rows, place, amounts, nodes)
     totals, first_cell = np.zeros((tries, nodes * BINS), complex), place * BINS
     for no, own in enumerate(totals):
         if tries == features:
@@ -123,3 +132,16 @@ def bin_totals(
             found = bins.take((tried[:, no] * width).take(place) + rows)
         np.add.at(own, first_cell + found, amounts)
     return totals.reshape(tries, nodes, BINS).swapaxes(0, 1)
+
+
+def _paired_totals(
+    bins: np.ndarray, rows: np.ndarray, place: np.ndarray, amounts: np.ndarray, nodes: int
+) -> np.ndarray:
+    """`bin_totals` of all features in half the additions, as the margins of two-way tables."""
+    totals, first_cell = [], place * BINS**2
+    for no in range(0, len(bins), 2):
+        pair, table = bins[no : no + 2], np.zeros((nodes, BINS, BINS), complex)
+        cell = pair[0].astype(np.uint16) * BINS + pair[-1]
+        np.add.at(table.ravel(), first_cell + cell.take(rows), amounts)
+        totals += [table.sum(2), table.sum(1)]
+    return np.stack(totals[: len(bins)], 1)

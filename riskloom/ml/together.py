@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from riskloom.ml.bagging import Bagging, bag
 from riskloom.ml.binning import Binned, HeldOut
+from riskloom.ml.boosting import Boosting, boost
 from riskloom.ml.grown import GrownTrees
 from riskloom.ml.splits import Criterion
 
@@ -57,4 +58,19 @@ def _bagging(
     )
 
 
+def _boosting(
+    classifier: Estimator, held_out: HeldOut, weights: ClassWeights, features: int
+) -> Boosting:
+    own = _checked(classifier)
+    return Boosting(
+        held_out,
+        trees=own.getMaxIter(),
+        max_depth=own.getMaxDepth(),
+        learning_rate=own.getStepSize(),
+        subsample=own.getSubsamplingRate(),
+        seed=own.getSeed(),
+    )
+
+
 BAGGED = Together(_bagging, bag)
+BOOSTED = Together(_boosting, boost)

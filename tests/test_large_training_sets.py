@@ -83,3 +83,35 @@ def test_rows_and_features_are_drawn_evenly_and_anew_for_every_tree():
 def test_settings_out_of_range_are_refused(split):
     with as_if_large(split) as rows, pytest.raises(IllegalArgumentException, match="numTrees"):
         rows.fit(families.RANDOM_FOREST, {"trees": 0, "max_depth": 3, "min_leaf": 1})
+
+
+def test_boosting_on_all_rows_equals_spark_ml(split):
+    settings = {"trees": 23, "learning_rate": 0.3, "max_depth": 3, "subsample": 1.0}
+    assert_equals_spark_ml(split, families.GRADIENT_BOOSTING, settings)
+
+
+def test_a_boosting_grid_shares_its_passes_and_scores_like_separate_fits(spark, split):
+    family, grid = families.GRADIENT_BOOSTING, {"trees": [3, 6]}
+    with as_if_large(split) as rows:
+        with jobs_run(spark) as job_ids:
+            rows._grow(family, family.points(grid), [0, 1, 2])
+        point = rows.cross_validate(family, grid)[1]
+    assert len(job_ids) <= 6 * 5 + 3
+    with as_if_large(split.where("fold_no != 1")) as other_folds:
+        held_out = risks(other_folds.fit(family, point.settings), split.where("fold_no = 1"))
+    assert point.fold_aucs[1] == pytest.approx(pairwise_auc(held_out.is_high_risk, held_out.risk))
+
+
+def test_boosted_trees_are_stored_served_and_explained(spark, planted, split, tmp_path):
+    grids = {"gradient_boosting": {"trees": [4], "learning_rate": [0.3], "max_depth": [3]}}
+    with configured(spark, TOGETHER):
+        train_and_compare(planted, str(tmp_path), TrainingSettings(grids))
+    model = ModelStore(spark, str(tmp_path)).load_best()
+    assert model.pipeline.stages[-1].table.count() == 4 and "constant" not in model.used_features()
+    test = split.where("split_name = 'test'")
+    scored = model.with_risk(test).toPandas().set_index("record_id")
+    assert pairwise_auc(scored.is_high_risk, scored.risk) == pytest.approx(model.run.roc_auc)
+    explained = explain_scores(test, model, str(tmp_path)).table.toPandas()
+    assert np.allclose(1 / (1 + np.exp(-explained.log_odds)), scored.risk[explained.record_id])
+    gaps = test.selectExpr("signal", "weak", "noise", "CAST(NULL AS INT) AS constant")
+    assert model.score(gaps).where("credit_score IS NOT NULL").isEmpty()
