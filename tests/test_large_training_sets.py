@@ -115,3 +115,10 @@ def test_boosted_trees_are_stored_served_and_explained(spark, planted, split, tm
     assert np.allclose(1 / (1 + np.exp(-explained.log_odds)), scored.risk[explained.record_id])
     gaps = test.selectExpr("signal", "weak", "noise", "CAST(NULL AS INT) AS constant")
     assert model.score(gaps).where("credit_score IS NOT NULL").isEmpty()
+
+
+@pytest.mark.parametrize("criterion, depth, leaf", [("gini", 20, 25), ("entropy", 7, 40)])
+def test_a_decision_tree_equals_spark_ml(split, criterion, depth, leaf):
+    settings = {"criterion": criterion, "max_depth": depth, "min_leaf": leaf}
+    found, expected = assert_equals_spark_ml(split, families.DECISION_TREE, settings)
+    assert importances_of(found) == pytest.approx(importances_of(expected))
