@@ -122,3 +122,13 @@ def test_a_decision_tree_equals_spark_ml(split, criterion, depth, leaf):
     settings = {"criterion": criterion, "max_depth": depth, "min_leaf": leaf}
     found, expected = assert_equals_spark_ml(split, families.DECISION_TREE, settings)
     assert importances_of(found) == pytest.approx(importances_of(expected))
+
+
+def test_shallow_trees_cut_from_a_deep_one_score_like_separate_fits(split, monkeypatch):
+    monkeypatch.delattr(tuning, "fit_classifier")
+    family = families.DECISION_TREE
+    with as_if_large(split) as rows, as_if_large(split.where("fold_no != 2")) as other_folds:
+        for point in rows.cross_validate(family)[::5]:
+            held_out = risks(other_folds.fit(family, point.settings), split.where("fold_no = 2"))
+            auc = pairwise_auc(held_out.is_high_risk, held_out.risk)
+            assert point.fold_aucs[2] == pytest.approx(auc)
