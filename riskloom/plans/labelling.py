@@ -21,8 +21,8 @@ from riskloom.plans.features import EVIDENCE_CATEGORIES
 from riskloom.plans.result import JobResult, Writer, finish
 from riskloom.schemas import CLUSTER, CUSTOMER, LABEL, TRANSACTION_COLUMNS
 from riskloom.session import run_concurrently
-from riskloom.sources.scratch import materialise
-from riskloom.sources.tables import write_csv
+from riskloom.sources.scratch import materialise, staged
+from riskloom.sources.tables import write_csv, write_gzipped_csv
 
 log = logging.getLogger(__name__)
 
@@ -141,7 +141,7 @@ def build_modeling_table(
     output: str,
     engineered: DataFrame | None = None,
     segmenter: RiskSegmenter | None = None,
-    write: Writer = write_csv,
+    write: Writer = write_gzipped_csv,
 ) -> JobResult:
     """Run `label_customers`, then write `<output>/modeling`: engineered rows with their label.
 
@@ -158,7 +158,8 @@ def build_modeling_table(
         customers, report = _label(transactions, output, segmenter, write)
         merged = attach_target(engineered, customers, "left")
 
-    label = F.col(LABEL)
+    # The evidence, the written table and the returned one share the join.
+    merged, label = staged(merged), F.col(LABEL)
     evidence, profiles = run_concurrently(
         transactions.sparkSession,
         lambda: WoeEncoder(EVIDENCE_CATEGORIES).fit(merged),

@@ -3,6 +3,7 @@
 import pytest
 
 from riskloom.plans.features import engineer_features
+from riskloom.plans.labelling import build_modeling_table
 from riskloom.sources.tables import read_input
 from tests.builders import three_kinds_of_customers
 from tests.support import assert_same_rows, counting_scans
@@ -27,3 +28,9 @@ def test_the_engineered_table(spark, labels, tmp_path):
     assert_written_and_returned_from_one_join(
         spark, lambda rows: engineer_features(rows, labels, str(tmp_path)), tmp_path / "features"
     )
+
+
+def test_the_modeling_table(spark, tmp_path):
+    assert_written_and_returned_from_one_join(
+        spark, lambda rows: build_modeling_table(rows, str(tmp_path)), tmp_path / "modeling"
+    )
