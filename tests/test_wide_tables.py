@@ -2,7 +2,7 @@
 
 import pytest
 
-from riskloom.plans.features import engineer_features
+from riskloom.plans.features import encode_features, engineer_features
 from riskloom.plans.labelling import build_modeling_table
 from riskloom.sources.tables import read_input
 from tests.builders import three_kinds_of_customers
@@ -34,3 +34,9 @@ def test_the_modeling_table(spark, tmp_path):
     assert_written_and_returned_from_one_join(
         spark, lambda rows: build_modeling_table(rows, str(tmp_path)), tmp_path / "modeling"
     )
+
+
+def test_the_encoded_table(spark, labels, tmp_path):
+    assert_written_and_returned_from_one_join(
+        spark, lambda rows: encode_features(rows, labels, str(tmp_path)), tmp_path / "features"
+    )
