@@ -1,5 +1,6 @@
 """The exploration jobs: data-quality reports, and the numbers behind the standard charts."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
@@ -14,7 +15,7 @@ from riskloom.operators.profiling.numbers import NumericProfile, log_histogram,
 from riskloom.operators.profiling.value_counts import ValueCounts
 from riskloom.plans.result import JobResult, finish
 from riskloom.schemas import CATEGORIES, TIME, TRANSACTION_COLUMNS, VALUE
-from riskloom.session import map_concurrently
+from riskloom.session import at_least_tasks, map_concurrently
 from riskloom.sources.tables import local_table, write_csv
 
 KEY_CATEGORIES = (
@@ -27,6 +28,9 @@ KEY_CATEGORIES = (
 MONEY_COLUMNS = ("amount", VALUE)
 BOX_PLOT_COLUMNS = (*MONEY_COLUMNS, "pricing_strategy", "fraud_result")
 
+# Ids and whole rows hardly repeat, so a task that counts them holds about as many as it reads.
+COUNTING_TASK_ROWS = 400_000
+
 # Computes some reports that share their passes over the data.
 Section = Callable[[], Mapping[str, DataFrame]]
 
@@ -108,7 +112,8 @@ def profile_transactions(transactions: DataFrame, output: str) -> JobResult:
         }
 
     sections = (gaps, quartiles, densities, cardinalities, correlations, extremes, tallies)
-    reports = _publish(spark, output, *sections)
+    with at_least_tasks(spark, math.ceil(values.table_rows / COUNTING_TASK_ROWS)):
+        reports = _publish(spark, output, *sections)
     overview = quality.column_profile(reports["null_counts"], values.statistics, numbers)
     reports |= _publish(spark, output, lambda: {"column_profile": overview})
     return finish("Profiling", reports["column_profile"], reports=sorted(reports))

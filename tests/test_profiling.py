@@ -160,3 +160,19 @@ def test_every_report_is_written_even_for_next_to_no_data(spark, tmp_path, rows)
     drawn = reports.build_figure_tables(table, str(tmp_path / "figures")).report
     for kind, names in {**profiled, **drawn}.items():
         assert sorted(path.parent.name for path in tmp_path.glob(f"{kind}/*/*.csv")) == names
+
+
+def test_more_rows_are_counted_by_more_tasks(spark, tmp_path, monkeypatch):
+    table = transactions(spark, *({"transaction_id": f"T-{no}"} for no in range(40)))
+    count_duplicates, seen = quality.duplicate_counts, []
+
+    def watched(rows):
+        seen.append(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return count_duplicates(rows)
+
+    monkeypatch.setattr(quality, "duplicate_counts", watched)
+    monkeypatch.setattr(reports, "COUNTING_TASK_ROWS", 2)
+    settings = spark.conf.getAll
+    profile = keyed(reports.profile_transactions(table, str(tmp_path)).table, "column_name")
+    assert seen == ["20"] and spark.conf.getAll == settings
+    assert profile["transaction_id"].distinct_count == 40
