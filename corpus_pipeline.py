@@ -25,7 +25,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete every later copy of a line and recount `n_chars`. Every row stays, even emptied."""
+    """Delete repeated runs and boilerplate, and recount `n_chars`. Every row stays, even emptied."""
     removed = unused_name(docs)
     cleaned = recipes.deduplicate_lines(docs, removed_col=removed).drop(removed)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -24,10 +24,15 @@ _FINGERPRINTS = """array<struct<
     fingerprint: bigint, line: int, before: array<bigint>, after: array<bigint>,
     windows: array<struct<back: int, forward: int, start: int, stop: int>>
 >>"""
+_LINES = "array<struct<content: bigint, line: int, stop: int>>"
 
 
 def remove_repeated_runs(
-    docs: DataFrame, min_lines: int = 3, min_chars: int = 100, removed_col: str = "removed_lines"
+    docs: DataFrame,
+    min_lines: int = 3,
+    min_chars: int = 100,
+    removed_col: str = "removed_lines",
+    boilerplate_copies: int | None = None,
 ) -> DataFrame:
     """Delete from `text` every run of lines that also occurs earlier, in any document.
 
@@ -36,6 +41,9 @@ def remove_repeated_runs(
     interrupt a run, and go with the line before them. Earlier means a smaller `doc_id` (null ids
     last, then by the text's hash) or a smaller line number, so each line's first occurrence stays.
 
+    With `boilerplate_copies`, an exact count follows. A line that the corpus has at least that often
+    loses its later copies too, however short it is and whatever stands around it.
+
     Every row is returned with its other columns, even if nothing is left of its text. The column
     `removed_col` is added or replaced, and lists the deleted lines from 0. A null text stays
     null. Rows equal in `doc_id` and `text` are one document and get the same result.
@@ -43,14 +51,17 @@ def remove_repeated_runs(
     if min_lines < 1 or min_chars < 1:
         raise ValueError("min_lines and min_chars must be positive")
     winnow = partial(_winnow, min_lines=min_lines, min_chars=min_chars)
-    winnowed = docs.select(
-        document_key().alias("document"), map_text(winnow, "text", _FINGERPRINTS).alias("found")
-    )
-    fingerprints = materialise(winnowed.select("document", F.inline("found")))
-    repeated = _repeated_lines if min_lines == 1 else _repeated_windows
+    hashes = [map_text(winnow, "text", _FINGERPRINTS).alias("fingerprints")]
+    if boilerplate_copies is not None:
+        hashes.append(map_text(_hashed_lines, "text", _LINES).alias("lines"))
+    hashed = materialise(docs.select(document_key().alias("document"), *hashes))
+    repeated = _repeated_windows(hashed.select("document", F.inline("fingerprints")))
+    if boilerplate_copies is not None:
+        lines = hashed.select("document", "lines").distinct().select("document", F.inline("lines"))
+        boilerplate = _joined_to_first(lines, "content", min_copies=boilerplate_copies)
+        repeated = repeated.union(boilerplate.select("document", "line", "stop"))
     removals = (
-        repeated(fingerprints)
-        .selectExpr("document", "explode(sequence(start, stop - 1)) AS line")
+        repeated.selectExpr("document", "explode(sequence(start, stop - 1)) AS line")
         .groupBy("document")
         .agg(F.sort_array(F.collect_set("line")).alias(removed_col))
     )
@@ -65,12 +76,6 @@ def remove_repeated_runs(
     )
 
 
-def _repeated_lines(fingerprints: DataFrame) -> DataFrame:
-    """`_repeated_windows` where each window is its fingerprint's line, and needs no extension."""
-    lines = fingerprints.selectExpr("document", "fingerprint", "line", "windows[0].stop AS stop")
-    return _joined_to_first(lines, "fingerprint").selectExpr("document", "line AS start", "stop")
-
-
 def _repeated_windows(fingerprints: DataFrame) -> DataFrame:
     """(`document`, `start`, `stop`) of exactly the windows that occur earlier too.
 
@@ -98,12 +103,14 @@ def _repeated_windows(fingerprints: DataFrame) -> DataFrame:
     return windows.where("covered").unionByName(among_the_rest).select("document", "start", "stop")
 
 
-def _joined_to_first(positions: DataFrame, key: str, carried: Sequence[str] = ()) -> DataFrame:
-    """All but the first position of each key, with that `first` position beside them."""
+def _joined_to_first(
+    positions: DataFrame, key: str, carried: Sequence[str] = (), min_copies: int = 2
+) -> DataFrame:
+    """The later positions of each key that has `min_copies`, with the `first` one beside them."""
     firsts = (
         positions.groupBy(key)
         .agg(F.min(F.struct("document", "line", *carried)).alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
+        .where(F.col("n") >= min_copies)
         .drop("n")
     )
     joined = attach(positions, firsts, key, "inner")
@@ -143,15 +150,26 @@ def _shortest_runs(sizes: Sequence[int], min_lines: int, min_chars: int) -> Iter
         chars -= size
 
 
-def _winnow(text: str, min_lines: int, min_chars: int) -> list[tuple]:
-    """The rightmost minimum of every window, once each, laid out as `_FINGERPRINTS`."""
+def _filled_lines(text: str) -> tuple[list[int], list[int], list[int]]:
+    """The hashes, lengths and numbers of the non-blank lines. The numbers end with the line count."""
     lines = [line.strip() for line in text.split("\n")]
     numbers = [number for number, line in enumerate(lines) if line]
     hashes = [xxh3_64_intdigest(lines[number].encode()) - 2**63 for number in numbers]
+    return hashes, [len(lines[number]) for number in numbers], [*numbers, len(lines)]
+
+
+def _hashed_lines(text: str) -> list[tuple]:
+    """Every non-blank line, laid out as `_LINES`."""
+    hashes, _, numbers = _filled_lines(text)
+    return list(zip(hashes, numbers, numbers[1:]))
+
+
+def _winnow(text: str, min_lines: int, min_chars: int) -> list[tuple]:
+    """The rightmost minimum of every window, once each, laid out as `_FINGERPRINTS`."""
+    hashes, sizes, numbers = _filled_lines(text)
     chosen_by = defaultdict(list)
-    for window in _windows([len(lines[number]) for number in numbers], min_lines, min_chars):
+    for window in _windows(sizes, min_lines, min_chars):
         chosen_by[min(reversed(window), key=hashes.__getitem__)].append(window)
-    numbers.append(len(lines))
     return [
         (
             hashes[at],

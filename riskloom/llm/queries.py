@@ -58,7 +58,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that occur earlier, however short, and which lines it lost."""
+    """Every document without the runs and boilerplate that occur earlier, and which lines it lost."""
     cleaned = recipes.deduplicate_lines(read_table(spark, data_dir, "documents"))
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 

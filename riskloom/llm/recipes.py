@@ -10,6 +10,9 @@ from riskloom.sources.scratch import materialise
 MIX_POWERS = {"source": 0.5, "lang": 0.7, "topic": 0.8}
 MIX_KEEP_SHARE = 0.6
 
+# A short line may come twice by chance. One that comes this often is boilerplate.
+BOILERPLATE_COPIES = 3
+
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> quality.RuleEnsemble:
     """The quality model of the labels that are not held out."""
@@ -17,8 +20,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> quality.RuleEnsemble:
 
 
 def deduplicate_lines(docs: DataFrame, removed_col: str = "removed_lines") -> DataFrame:
-    """The documents without any later copy of a line. Most boilerplate is a single short one."""
-    return line_dedup.remove_repeated_runs(docs, min_lines=1, removed_col=removed_col)
+    """The documents without the later copies of repeated runs and of boilerplate lines."""
+    return line_dedup.remove_repeated_runs(
+        docs, removed_col=removed_col, boilerplate_copies=BOILERPLATE_COPIES
+    )
 
 
 def calibrate_mixture(docs: DataFrame) -> tuple[DataFrame, tempering.TemperedMixture]:

@@ -1,17 +1,19 @@
 import random
+from collections import Counter
 
 import pytest
 
 import corpus_pipeline
-from riskloom.llm import queries
+from riskloom.llm import queries, recipes
 from riskloom.llm.line_dedup import _winnow, remove_repeated_runs
 from riskloom.sources.tables import read_table
 from tests.llm.corpus import documents, prose, with_clashes
 from tests.support import keyed
 
 
-def brute_force(rows, min_lines=3, min_chars=100):
-    """Each text without the lines of any long enough run that was seen before."""
+def brute_force(rows, min_lines=3, min_chars=100, boilerplate_copies=None):
+    """Each text without any long enough run, or frequent enough line, that was seen before."""
+    copies = Counter((line.strip(),) for _, text in rows for line in text.split("\n"))
     seen, cleaned = set(), {}
     for doc_id, text in sorted(rows):
         lines = text.split("\n")
@@ -20,7 +22,8 @@ def brute_force(rows, min_lines=3, min_chars=100):
         for start in range(len(filled)):
             for stop in range(start + 1, min(start + min_lines + 2, len(filled))):
                 run = tuple(lines[no].strip() for no in filled[start:stop])
-                if len(run) >= min_lines or len("".join(run)) >= min_chars:
+                frequent = boilerplate_copies and copies[run] >= boilerplate_copies
+                if len(run) >= min_lines or len("".join(run)) >= min_chars or frequent:
                     if run in seen:
                         removed.update(range(filled[start], filled[stop]))
                     seen.add(run)
@@ -74,6 +77,7 @@ def test_the_query_and_the_stage_delete_short_repeats(spark, tmp_path):
         (1, "First.\nAll rights reserved.\nShare\nPrint"),
         (2, "All rights reserved.\nSecond."),
         (3, "Third.\nShare\nPrint\n\nEnd.\nThird."),
+        (4, "Print\nFourth.\nAll rights reserved.\nShare"),
     ]
     docs = documents(spark, rows)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
@@ -82,11 +86,23 @@ def test_the_query_and_the_stage_delete_short_repeats(spark, tmp_path):
         corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path)),
     ):
         found = sorted(cleaned.select("doc_id", "text").collect())
-        assert found == [rows[0], (2, "Second."), (3, "Third.\nEnd.")]
+        assert found == [rows[0], (2, "Second."), (3, "Third.\nEnd.\nThird."), (4, "Fourth.")]
 
 
 def test_the_query_equals_brute_force(spark, small_data):
     rows = read_table(spark, small_data, "documents").select("doc_id", "text").collect()
     cleaned = queries.deduplicated_lines(spark, small_data)
-    assert outcome(cleaned) == brute_force(rows, min_lines=1)
+    assert outcome(cleaned) == brute_force(rows, boilerplate_copies=3)
     assert cleaned.where("n_chars != length(text)").isEmpty()
+
+
+def test_lines_that_come_twice_go_only_as_part_of_a_run(spark):
+    rows = [(1, "a\nb\nc\nd\nYes."), (2, "Yes.\nown\na\nb\nc\nd\nend")]
+    cleaned = recipes.deduplicate_lines(documents(spark, rows))
+    assert outcome(cleaned) == {1: (rows[0][1], []), 2: ("Yes.\nown\nend", [2, 3, 4, 5])}
+
+
+def test_a_repeated_row_counts_once_towards_boilerplate(spark):
+    rows = [(1, "Yes."), (2, "own\nYes."), (2, "own\nYes.")]
+    cleaned = recipes.deduplicate_lines(documents(spark, rows))
+    assert sorted(cleaned.select("doc_id", "text").collect()) == rows
