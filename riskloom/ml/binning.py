@@ -70,20 +70,24 @@ def _doubles(columns: Iterable[pa.Array]) -> np.ndarray:
     return np.array([values.to_numpy(zero_copy_only=False) for values in columns], np.float64)
 
 
-def find_thresholds(
-    rows: DataFrame,
-    sizes: Mapping[HeldOut, int],
-    class_weights: Mapping[HeldOut, tuple[float, float]],
-    seed: int,
-) -> dict[HeldOut, np.ndarray]:
-    """The upper end of each feature's bins, per held-out fold from the `sizes` rows outside it.
+def quantile_sample(rows: DataFrame, smallest_size: int, seed: int) -> np.ndarray:
+    """Enough rows, by column, to place the quantiles of any fit on `smallest_size` rows or more.
 
     `rows` has the columns `deal_no`, `fold_no` and `label`, and then the features.
     """
     draw = F.pmod(F.xxhash64("deal_no", F.lit(seed)), F.lit(2**52)) / 2**52
+    drawn = rows.where(draw < _QUANTILE_ROWS / smallest_size).select(draw, *rows.columns[1:])
+    return _doubles(drawn.toArrow().columns)
+
+
+def find_thresholds(
+    sample: np.ndarray,
+    sizes: Mapping[HeldOut, int],
+    class_weights: Mapping[HeldOut, tuple[float, float]],
+) -> dict[HeldOut, np.ndarray]:
+    """The upper end of each feature's bins, per held-out fold from the `sizes` rows outside it."""
     shares = {held_out: _QUANTILE_ROWS / size for held_out, size in sizes.items()}
-    drawn = rows.where(draw < max(shares.values())).select(draw, *rows.columns[1:])
-    lots, folds, labels, *features = _doubles(drawn.toArrow().columns)
+    lots, folds, labels, *features = sample
     thresholds = {}
     for held_out, share in shares.items():
         own = np.flatnonzero((lots < share) & (folds != held_out))
