@@ -21,3 +21,12 @@ def test_all_families_are_tuned_on_three_scans(split):
         rows.tune(families.DECISION_TREE, {"max_depth": [1, 2]})
         rows.tune(families.GRADIENT_BOOSTING, {"trees": [2], "max_depth": [1]})
     assert scans() == 3
+
+
+def test_a_forest_and_a_regression_share_one_copy_of_the_rows(split):
+    counted, scans = support.counting_scans(split)
+    with as_if_large(counted) as rows:
+        rows.fit(families.RANDOM_FOREST, {"trees": 3, "max_depth": 2, "min_leaf": 1})
+        for_the_forest = scans()
+        rows.fit(families.LOGISTIC_REGRESSION, {"c": 1})
+    assert scans() == for_the_forest
