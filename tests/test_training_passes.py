@@ -1,9 +1,10 @@
 """How often a large training set is read, and how much of it is handed on."""
 
+import numpy as np
 import pytest
 
-from riskloom.ml import families
-from riskloom.operators import splitting
+from riskloom.ml import blocks, families
+from riskloom.operators import evaluation, splitting
 from tests import support
 from tests.test_large_training_sets import as_if_large
 
@@ -30,3 +31,12 @@ def test_a_forest_and_a_regression_share_one_copy_of_the_rows(split):
         for_the_forest = scans()
         rows.fit(families.LOGISTIC_REGRESSION, {"c": 1})
     assert scans() == for_the_forest
+
+
+def test_validation_hands_on_a_row_per_distinct_risk(spark):
+    block = 0, np.tile([[0.2, 0.2, 0.7]], 100), np.tile(np.int8([0, 1, 1]), 100), np.arange(300)
+    found = spark.sparkContext.parallelize([block, block], 2)
+    counts = blocks.risk_counts(spark, found, [lambda x: x[0], lambda x: 1 - x[0]])
+    assert counts.count() == 8
+    aucs = evaluation.roc_auc_of_counts(counts, "model_no", "risk")
+    assert sorted(aucs.collect()) == [(0, 400, 200, 0.75), (1, 400, 200, 0.25)]
