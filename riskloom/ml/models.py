@@ -8,12 +8,13 @@ from functools import cached_property
 from typing import Any
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import credit
-from riskloom.functions.columns import quoted
+from riskloom.functions.columns import column, quoted
 from riskloom.ml.ensembles import numbered_nodes
 from riskloom.ml.families import GRADIENT_BOOSTING
 from riskloom.ml.grown import GrownTrees
@@ -151,9 +152,15 @@ class SavedPipeline(RiskModel):
 
 def with_predicted_risk(pipeline: PipelineModel, records: DataFrame, name: str = RISK) -> DataFrame:
     """The records with a Spark ML classifier's probability of class 1, and nothing else added."""
-    risk = vector_to_array(F.col("probability"))[1]
     kept = map(quoted, [*records.columns, name])
-    return pipeline.transform(records).withColumn(name, risk).selectExpr(*kept)
+    match pipeline.stages:
+        case [VectorAssembler() as assembler, GrownTrees() as trees]:
+            # Packing each row into vectors and out again would cost more than walking a tree.
+            cells = [column(feature).cast("double") for feature in assembler.getInputCols()]
+            risk = trees.risk(F.array(cells))
+        case _:
+            records, risk = pipeline.transform(records), vector_to_array(F.col("probability"))[1]
+    return records.withColumn(name, risk).selectExpr(*kept)
 
 
 def side_by_side(records: DataFrame, models: Sequence[RiskModel], keep: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from riskloom.ml import blocks, families
+from riskloom.ml import blocks, families, models
 from riskloom.operators import evaluation, splitting
 from tests import support
 from tests.test_large_training_sets import as_if_large
@@ -40,3 +40,13 @@ def test_validation_hands_on_a_row_per_distinct_risk(spark):
     assert counts.count() == 8
     aucs = evaluation.roc_auc_of_counts(counts, "model_no", "risk")
     assert sorted(aucs.collect()) == [(0, 400, 200, 0.75), (1, 400, 200, 0.25)]
+
+
+def test_a_grown_tree_scores_without_vectors_as_its_pipeline_does(split):
+    with as_if_large(split) as rows:
+        model = rows.fit(families.DECISION_TREE, {"max_depth": 7, "min_leaf": 1})
+    gaps = split.replace(2, None, "weak")
+    scored = models.with_predicted_risk(model, gaps)
+    assert "VectorAssembler" not in support.plan_of(scored)
+    expected = {row.id: row.probability[1] for row in model.transform(gaps).collect()}
+    assert dict(scored.select("id", "risk").collect()) == expected
