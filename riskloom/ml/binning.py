@@ -97,6 +97,20 @@ def find_thresholds(
     return thresholds
 
 
+def joined_blocks(blocks: Iterable[tuple], rows: int) -> Iterator[tuple]:
+    """Join the blocks of each held-out fold until they have at least so many `rows`."""
+    waiting = defaultdict(list)
+
+    def joined(held_out: HeldOut) -> tuple:
+        return held_out, *(np.concatenate(part, -1) for part in zip(*waiting.pop(held_out)))
+
+    for held_out, *piece in blocks:
+        waiting[held_out].append(piece)
+        if sum(len(keys) for *_, keys in waiting[held_out]) >= rows:
+            yield joined(held_out)
+    yield from map(joined, list(waiting))
+
+
 def bin_rows(rows: RDD, row_count: int, thresholds: Mapping[HeldOut, np.ndarray]) -> Binned:
     """Bin the `unpacked` blocks of `rows` in one pass, and deal them evenly over the cores."""
 
@@ -116,16 +130,7 @@ def bin_rows(rows: RDD, row_count: int, thresholds: Mapping[HeldOut, np.ndarray]
                     yield next(turns), (held_out, *piece)
 
     def blocks(dealt: Iterator) -> Iterator[tuple]:
-        waiting = defaultdict(list)
-
-        def joined(held_out: HeldOut) -> tuple:
-            return held_out, *(np.concatenate(part, -1) for part in zip(*waiting.pop(held_out)))
-
-        for _, (held_out, *piece) in dealt:
-            waiting[held_out].append(piece)
-            if sum(len(keys) for *_, keys in waiting[held_out]) >= _BLOCK_ROWS:
-                yield joined(held_out)
-        yield from map(joined, list(waiting))
+        return joined_blocks((piece for _, piece in dealt), _BLOCK_ROWS)
 
     cores = rows.context.defaultParallelism
     waves = math.ceil(row_count / (cores * _LARGEST_TASK_ROWS))

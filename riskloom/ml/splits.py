@@ -180,7 +180,7 @@ def as_totals(counts: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return totals
 
 
-def class_totals(
+def class_counts(
     bins: np.ndarray,
     labels: np.ndarray,
     rows: np.ndarray,
@@ -188,7 +188,24 @@ def class_totals(
     copies: np.ndarray,
     tried: np.ndarray,
 ) -> np.ndarray:
-    """The totals of `copies` of some `rows`, by their node's `place`, `tried` feature and bin."""
+    """Count `copies` of some `rows` by their node's `place`, label, `tried` feature and bin."""
     by_class = 2 * place + pick(labels, rows)
     (sums,) = bin_sums(bins, rows, by_class, [copies.astype(float)], tried.repeat(2, 0))
-    return as_totals(sums[::2] + sums[1::2], sums[1::2])
+    return sums.reshape(len(tried), 2, -1, BINS)
+
+
+def totals_of(counts: np.ndarray) -> np.ndarray:
+    """`class_counts` as totals by node, tried feature and bin."""
+    return as_totals(counts[:, 0] + counts[:, 1], counts[:, 1])
+
+
+def class_totals(
+    bins: np.ndarray,
+    labels: np.ndarray,
+    rows: np.ndarray,
+    place: np.ndarray,
+    copies: np.ndarray,
+    tried: np.ndarray,
+) -> np.ndarray:
+    """The totals of `copies` of some `rows`, by their node's `place`, `tried` feature and bin."""
+    return totals_of(class_counts(bins, labels, rows, place, copies, tried))
